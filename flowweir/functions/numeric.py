@@ -16,9 +16,14 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value.cast("double"))
 
 
-def finite_or_zero(value: Column) -> Column:
-    """The value as a double; 0 in place of null, NaN and infinities."""
-    return finite_or_null(value).otherwise(0.0)
+def finite_or_zero_sql(name: str) -> str:
+    """``finite_or_zero`` as SQL text, the form in which it can be stored with an MLlib model."""
+    return f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), 0D)"
+
+
+def finite_or_zero(name: str) -> Column:
+    """The named column as a double; 0 in place of null, NaN and infinities."""
+    return F.expr(finite_or_zero_sql(name))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -16,9 +16,14 @@ CSV_DIALECT = {
 }
 
 
-def csv_record(line: Column | str, names: list[str]) -> Column:
-    """A struct with the leading fields of a line as text. Empty and absent fields are null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+def explode_csv_fields(line: Column | str, width: int) -> Column:
+    """An array with the first ``width`` fields of a line as text. Empty and absent fields are null.
+
+    It is a generator of one row, so that later filters cannot inline it and parse the line again per field.
+    """
+    names = [f"field_{index}" for index in range(width)]
+    record = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+    return F.explode(F.transform(F.array(record), lambda fields: F.array(*(fields[name] for name in names))))
 
 
 def csv_field_count(line: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Logistic models with their scaling: applying them as plain column arithmetic, and storing them."""
 
+import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from flowweir.errors import MissingInput
 from flowweir.functions.numeric import finite_or_zero, sigmoid
 from flowweir.ml.metrics import ALERT_MARGIN
-from flowweir.schema import BIGINT, DOUBLE, MODEL_FEATURES, STRING, columns
+from flowweir.schema import BIGINT, DOUBLE, INT, MODEL_FEATURES, STRING, columns
 from flowweir.sources.lake import overwrite_folder, read_folder
 from flowweir.sources.tables import read_table, small_table
 
@@ -22,6 +22,14 @@ MODEL_RECORD = columns(
     intercept=DOUBLE,
     terms=ArrayType(columns(feature=STRING, center=DOUBLE, spread=DOUBLE, weight=DOUBLE)),
 )
+VARIANTS = ArrayType(
+    columns(
+        variant=INT,
+        intercept=DOUBLE,
+        slots=ArrayType(INT),
+        **dict.fromkeys(("centers", "spreads", "weights"), ArrayType(DOUBLE)),
+    )
+)
 COEFFICIENT_TABLE = columns(term=STRING, center=DOUBLE, spread=DOUBLE, coefficient=DOUBLE)
 
 
@@ -34,12 +42,6 @@ class Term:
     spread: float
     weight: float
 
-    @cached_property
-    def contribution(self) -> Column:
-        """What the term adds to a flow's margin. An unusable value, or an unknown feature, is read as 0."""
-        value = finite_or_zero(F.col(self.feature)) if self.feature in MODEL_FEATURES else F.lit(0.0)
-        return self.weight * (value - self.center) / (self.spread or 1.0)
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -50,10 +52,15 @@ class LinearModel:
     model_id: int = 0
     model_name: str = "logistic_regression"
 
-    def margin(self, without: str | None = None) -> Column:
-        """The log-odds of an attack, optionally with one feature's terms left out."""
-        kept = (term.contribution for term in self.terms if term.feature != without)
-        return self.intercept + sum(kept, F.lit(0.0))
+    def margin(self) -> Column:
+        """The log-odds of an attack. An unusable value, or a feature that flows lack, is read as 0."""
+        values = (finite_or_zero(term.feature) if term.feature in MODEL_FEATURES else F.lit(0.0) for term in self.terms)
+        parts = (term.weight * (value - term.center) / (term.spread or 1.0) for term, value in zip(self.terms, values))
+        return self.intercept + sum(parts, F.lit(0.0))
+
+    def without(self, feature: str) -> "LinearModel":
+        """The same model with one feature's terms left out and nothing refitted."""
+        return replace(self, terms=tuple(term for term in self.terms if term.feature != feature))
 
     def score(self, flows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns with ``model_id``, ``margin``, ``probability`` and ``prediction``."""
@@ -91,6 +98,34 @@ class LinearModel:
         return cls.from_record(record)
 
 
+def margins_side_by_side(flows: DataFrame, models: Sequence[LinearModel], *keep: str) -> DataFrame:
+    """Each flow once per model: the ``keep`` columns, the model's index ``variant`` and its margin ``score``.
+
+    The models enter the plan as one constant, so the generated code is as short for thirty as for one.
+    """
+    width = max((len(model.terms) for model in models), default=0)
+    slots = {name: slot for slot, name in enumerate(MODEL_FEATURES, start=1)}
+    variants = []
+    for index, model in enumerate(models):
+        terms = model.terms + (Term("", 0.0, 1.0, 0.0),) * (width - len(model.terms))
+        variants.append(
+            {
+                "variant": index,
+                "intercept": model.intercept,
+                "slots": [slots.get(term.feature, 0) for term in terms],
+                "centers": [term.center for term in terms],
+                "spreads": [term.spread or 1.0 for term in terms],
+                "weights": [term.weight for term in terms],
+            }
+        )
+    parts = (f"weights[{at}] * (inputs[slots[{at}]] - centers[{at}]) / spreads[{at}]" for at in range(width))
+    return (
+        flows.select(*keep, F.array(F.lit(0.0), *map(finite_or_zero, MODEL_FEATURES)).alias("inputs"))
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(variants)), VARIANTS)))
+        .select(*keep, "variant", F.expr(f"intercept + ({' + '.join(['0D', *parts])})").alias("score"))
+    )
+
+
 def _terms(rows: Iterable[Mapping]) -> tuple[Term, ...]:
     return tuple(Term(row["feature"], row["center"], row["spread"], row["weight"]) for row in rows)
 

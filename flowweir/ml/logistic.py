@@ -1,18 +1,19 @@
-"""L2-regularised logistic regression, fitted with Newton steps over Spark aggregates.
+"""L2-regularised logistic regression, fitted with Newton steps over distributed sums.
 
 Flow measures are few but extremely heavy-tailed. On them a first-order solver such as MLlib's reads the
 data fifty to several hundred times and can stop short of the optimum. Newton's method needs about ten
-passes. Each pass is one aggregation to under a hundred sums per model, and any number of models, such as
-a whole cross-validation grid, share it.
+passes. In each pass the tasks reduce their samples to a loss, a gradient and a Hessian, which Spark adds
+up. Any number of models, such as a whole cross-validation grid, share the same passes.
 """
 
-import itertools
-import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +27,6 @@ MAX_ITERATIONS = 1_000
 # A fit ends when a further step promises less than this share of the objective.
 TOLERANCE = 1e-11
 
-TRIALS = """array<struct<
-    trial: int, held_out_fold: int, class_weights: array<double>,
-    centers: array<double>, spreads: array<double>, coefficients: array<double>>>"""
-
 
 @dataclass(frozen=True)
 class Objective:
@@ -48,40 +45,37 @@ class _Descent:
     """The progress of one fit. The last coefficient is the intercept."""
 
     def __init__(self, objective: Objective, features: Sequence[str]):
-        self.objective, self.features = objective, features
+        self.features, self.held_out_fold = features, objective.held_out_fold
+        self.centers = np.array([objective.scaling.centers[name] for name in features])
+        self.spreads = np.array([objective.scaling.spreads[name] for name in features])
+        self.class_weights = np.array([objective.class_weights[label] for label in LABELS])
         self.penalty = np.append(np.full(len(features), 1 / objective.c), 0.0)
-        self.best = np.zeros(len(features) + 1)
+        self.best, self.step = np.zeros_like(self.penalty), np.zeros_like(self.penalty)
         self.best_value = np.inf
-        self.step = np.zeros_like(self.best)
         self.finished = False
 
-    def advance(self, loss: float, gradient: Sequence[float], curvature: Sequence[float]) -> None:
-        """Move to the trial point and plan a Newton step from it, or halve a step that went too far."""
-        if not np.isfinite([loss, *gradient, *curvature]).all():
+    def advance(self, sums: np.ndarray) -> None:
+        """Given the sums at ``best + step``, move there and plan the next step, or halve one that overshot."""
+        if not np.isfinite(sums).all():
             raise OverflowError("the features are too large to fit a model in double precision")
         point = self.best + self.step
+        (loss,), gradient, curvature = np.split(sums, [1, 1 + len(point)])
         value = loss + self.penalty @ point**2 / 2
         if value > self.best_value * (1 + TOLERANCE):
             self.step /= 2
             return
-        upper = np.zeros((len(point), len(point)))
-        upper[np.triu_indices(len(point))] = curvature
-        hessian = upper + np.triu(upper, 1).T + np.diag(self.penalty)
-        slope = np.asarray(gradient) + self.penalty * point
+        slope = gradient + self.penalty * point
+        hessian = curvature.reshape(len(point), -1) + np.diag(self.penalty)
         # Unscaled byte counts would swamp the other entries, so the system is solved with a unit diagonal.
         unit = 1 / np.sqrt(np.diag(hessian))
-        self.step = -unit * np.linalg.lstsq(hessian * np.outer(unit, unit), slope * unit)[0]
+        self.step = -unit * np.linalg.lstsq(hessian * np.outer(unit, unit), slope * unit, rcond=None)[0]
         self.best, self.best_value = point, value
         self.finished = -slope @ self.step <= TOLERANCE * value
 
     def model(self) -> LinearModel:
         """The best model so far."""
         *weights, intercept = (self.best + self.step if self.finished else self.best).tolist()
-        scaling = self.objective.scaling
-        terms = (
-            Term(name, scaling.centers[name], scaling.spreads[name], weight)
-            for name, weight in zip(self.features, weights)
-        )
+        terms = map(Term, self.features, self.centers.tolist(), self.spreads.tolist(), weights)
         return LinearModel(intercept, tuple(terms))
 
 
@@ -92,90 +86,46 @@ def fit_models(
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[LinearModel]:
     """Fit one model per objective. The samples are read once per iteration, so they should be cached."""
+    fold = F.col("fold") if "fold" in samples.columns else F.lit(0)
+    matrix = samples.select("label", fold.alias("fold"), *features, F.lit(1.0).alias("intercept"))
     descents = [_Descent(objective, features) for objective in objectives]
+    active = descents
     for _ in range(max_iterations):
-        trials = [
-            _trial(index, fit.objective, features, (fit.best + fit.step).tolist())
-            for index, fit in enumerate(descents)
-            if not fit.finished
-        ]
-        if not trials:
+        for index, sums in _loss_sums(matrix, active).collect():
+            active[index].advance(sums.toArray())
+        active = [fit for fit in active if not fit.finished]
+        if not active:
             break
-        for sums in _loss_derivatives(samples, features, trials).collect():
-            descents[sums.trial].advance(sums.loss, sums.gradient, sums.curvature)
-    if unfinished := sum(not fit.finished for fit in descents):
-        log.warning("%d of %d fits did not converge in %d iterations", unfinished, len(descents), max_iterations)
+    else:
+        log.warning("%d of %d fits did not converge in %d iterations", len(active), len(descents), max_iterations)
     return [fit.model() for fit in descents]
 
 
-def held_out_margins(
-    samples: DataFrame,
-    objectives: Sequence[Objective],
-    models: Sequence[LinearModel],
-    features: Sequence[str] = MODEL_FEATURES,
-) -> DataFrame:
-    """Each fitted model's margin, as ``score``, on the fold it did not see. ``trial`` is the model's index."""
+def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
+    """Per fit, one vector with the summed log loss, its gradient and its Hessian at the planned point."""
     trials = [
-        _trial(index, objective, features, [*(term.weight for term in model.terms), model.intercept])
-        for index, (objective, model) in enumerate(zip(objectives, models))
+        (fit.best + fit.step, np.append(fit.centers, 0), np.append(fit.spreads, 1), fit.class_weights, fit.held_out_fold)
+        for fit in descents
     ]
-    margins = _margins(samples, features, trials).where("fold = held_out_fold")
-    return margins.select("trial", "label", F.col("margin").alias("score"))
-
-
-def _trial(index: int, objective: Objective, features: Sequence[str], coefficients: Sequence[float]) -> dict:
-    """One element of ``TRIALS``: an objective and the point at which to evaluate it."""
-    return {
-        "trial": index,
-        "held_out_fold": objective.held_out_fold,
-        "class_weights": [objective.class_weights[label] for label in LABELS],
-        "centers": [objective.scaling.centers[name] for name in features],
-        "spreads": [objective.scaling.spreads[name] for name in features],
-        "coefficients": coefficients,
-    }
-
-
-def _inputs(features: Sequence[str]) -> list[str]:
-    """The column names of the scaled features and, last, of the constant that the intercept multiplies."""
-    return [f"z{index}" for index in range(len(features) + 1)]
-
-
-def _margins(samples: DataFrame, features: Sequence[str], trials: Sequence[Mapping]) -> DataFrame:
-    """Each sample once per trial, with its scaled inputs and its ``margin``."""
-    scaled = [*(f"({name} - centers[{index}]) / spreads[{index}]" for index, name in enumerate(features)), "1D"]
-    margin = " + ".join(f"{z} * coefficients[{index}]" for index, z in enumerate(_inputs(features)))
-    # As one nested constant the numbers stay out of the generated code, which is then compiled only once.
-    return (
-        samples.select("*", F.inline(F.from_json(F.lit(json.dumps(trials)), TRIALS)))
-        .selectExpr("*", *(f"{value} AS {z}" for value, z in zip(scaled, _inputs(features))))
-        .selectExpr("*", f"{margin} AS margin")
-    )
-
-
-def _loss_derivatives(samples: DataFrame, features: Sequence[str], trials: Sequence[Mapping]) -> DataFrame:
-    """Per trial: the summed log loss, its gradient, and the upper triangle of its Hessian."""
-    inputs = _inputs(features)
-    gradient = ", ".join(f"sum(residual * {z})" for z in inputs)
-    curvature = ", ".join(f"sum(variance * {a} * {b})" for a, b in itertools.combinations_with_replacement(inputs, 2))
-    margins = _margins(samples, features, trials)
-    if "fold" in samples.columns:
-        margins = margins.where("fold IS DISTINCT FROM held_out_fold")
-    return (
-        margins.selectExpr("*", "class_weights[label] AS weight", "exp(-abs(margin)) AS odds")
-        .selectExpr(
-            "trial",
-            *inputs,
-            "weight * (greatest(margin, 0D) - label * margin + log1p(odds)) AS loss",
-            "weight * (if(margin < 0, odds, 1D) / (1 + odds) - label) AS residual",
-            "weight * odds / (1 + odds) / (1 + odds) AS variance",
-        )
-        .groupBy("trial")
-        .agg(
-            F.sum("loss").alias("loss"),
-            F.expr(f"array({gradient})").alias("gradient"),
-            F.expr(f"array({curvature})").alias("curvature"),
-        )
-    )
+
+    # This closure refers to nothing in the package, so executors need only NumPy and Arrow.
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, folds, *inputs = (column.to_numpy() for column in batch.columns)
+            values, sums = np.column_stack(inputs), []
+            for point, centers, spreads, class_weights, held_out_fold in trials:
+                scaled = (values - centers) / spreads
+                weights = class_weights[labels] * (folds != (held_out_fold or -1))
+                margins = scaled @ point
+                odds = np.exp(-np.abs(margins))
+                loss = weights @ (np.maximum(margins, 0) - labels * margins + np.log1p(odds))
+                residuals = weights * (np.where(margins < 0, odds, 1) / (1 + odds) - labels)
+                curvature = (scaled.T * (weights * odds / (1 + odds) ** 2)) @ scaled
+                sums.append(np.concatenate([[loss], residuals @ scaled, curvature.ravel()]))
+            yield pa.record_batch({"fit": range(len(trials)), "sums": sums})
+
+    partials = matrix.mapInArrow(partial_sums, "fit bigint, sums array<double>")
+    return partials.groupBy("fit").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
 
 
 def fit_balanced(samples: DataFrame, label_counts: Mapping[int, int] | None = None, c: float = 1.0) -> LinearModel:

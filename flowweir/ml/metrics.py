@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions.numeric import ratio_or_zero
-from flowweir.operators.ordered import BLOCK, in_blocks
+from flowweir.operators.ordered import BLOCK, in_blocks, one_block_per_task
 from flowweir.schema import ATTACK, NORMAL
 
 # A score above the threshold predicts an attack. The margin 0 is the probability 0.5.
@@ -70,7 +70,7 @@ def evaluate(scored: DataFrame, by: Sequence[str], threshold: float = ALERT_PROB
     lower_in_block = F.sum(negatives).over(Window.partitionBy(*by, BLOCK).orderBy("score")) - negatives
     in_lower_blocks = F.sum(negatives).over(Window.partitionBy(*by).orderBy(BLOCK)) - negatives
     totals = (
-        in_blocks(score_counts(scored, by), by, ["score"])
+        one_block_per_task(in_blocks(score_counts(scored, by), by, ["score"]))
         .withColumns(
             {
                 "tp": F.when(alert, positives).otherwise(0),

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,15 @@ class Scaling:
             {name: (F.col(name) - center) / self.spreads[name] for name, center in self.centers.items()}
         )
 
+    def correlations(self, samples: DataFrame) -> np.ndarray:
+        """The correlation matrix of the samples that were measured, with zeros for a constant feature."""
+        names = list(self.centers)
+        lower = np.tril_indices(len(names))
+        products = (f"sum({names[row]} * {names[column]}) / count(*)" for row, column in zip(*lower))
+        matrix = np.zeros((len(names), len(names)))
+        matrix[lower] = self.apply(samples).selectExpr(*products).first()
+        return matrix + np.tril(matrix, -1).T
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the scaling, replacing an earlier one."""
         records = (

@@ -30,7 +30,7 @@ DETECTOR_TABLE = columns(feature=STRING, center=DOUBLE, spread=DOUBLE, axis=Arra
 def log_features(flows: DataFrame) -> DataFrame:
     """Put ``ln(1 + x)`` for each model feature, reading unusable and negative values as 0."""
     return flows.withColumns(
-        {name: F.log1p(F.greatest(finite_or_zero(F.col(name)), F.lit(0.0))) for name in MODEL_FEATURES}
+        {name: F.log1p(F.greatest(finite_or_zero(name), F.lit(0.0))) for name in MODEL_FEATURES}
     )
 
 
@@ -62,11 +62,7 @@ class AnomalyDetector:
         """Learn normal traffic in three passes. The threshold is the exact percentile of its own scores."""
         logs = log_features(normal_flows)
         scaling = Scaling.fit(logs)
-        size = len(MODEL_FEATURES)
-        lower = np.tril_indices(size)
-        products = (f"avg({MODEL_FEATURES[row]} * {MODEL_FEATURES[column]})" for row, column in zip(*lower))
-        covariance = RIDGE * np.eye(size)
-        covariance[lower] += scaling.apply(logs).selectExpr(*products).first()
+        covariance = scaling.correlations(logs) + RIDGE * np.eye(len(MODEL_FEATURES))
         axes = np.tril(np.linalg.inv(np.linalg.cholesky(covariance))).tolist()
         scores = _with_distance(normal_flows, scaling, axes).select(F.col("anomaly_score").alias("value"))
         return cls(scaling, axes, value_distribution(scores, []).agg(at_percentile(percentile)).first()[0])

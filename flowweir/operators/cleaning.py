@@ -63,7 +63,7 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 
 def sanitize(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Make the features finite doubles, with 0 for null, NaN and infinities."""
-    return rows.withColumns({name: finite_or_zero(F.col(name)) for name in features})
+    return rows.withColumns({name: finite_or_zero(name) for name in features})
 
 
 def cast_features(rows: DataFrame, features: Sequence[str] = TABLE_FEATURES) -> DataFrame:

@@ -36,10 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.inline(F.array(_edge("src", "dst"), _edge("dst", "src")))
     edges = checkpoint_table(edges.where(F.col("src") != F.col("dst")).select(both_ways).distinct())
     levels = []
-    while not edges.isEmpty():
-        # Edges run both ways, so the hubs among sources are also the hubs among destinations and leaders.
-        hubs = Salting.measure(edges, ["src"])
-        leaders = checkpoint_table(_choose_leaders(edges, seed=len(levels)))
+    # Edges run both ways, so the hubs among sources are also the hubs among destinations and leaders.
+    while (hubs := Salting.measure(edges, ["src"])).row_count:
+        leaders = checkpoint(_choose_leaders(edges, seed=len(levels)))
         levels.append((leaders, hubs))
         edges = checkpoint_table(_contract(edges, leaders, hubs))
 
@@ -58,7 +57,7 @@ def _edge(src: str, dst: str) -> Column:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def candidate(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("priority"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("priority"), F.col(node).alias("node"))
 
     return edges.groupBy("src").agg(F.least(candidate("src"), F.min(candidate("dst")))["node"].alias("leader"))
 
@@ -66,8 +65,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: Salting) -> DataFrame:
     """Replace both ends of each edge by their leaders: rename the source and turn the edge, twice."""
     for _ in range(2):
-        edges = hubs.join(edges, leaders).select(F.col("dst").alias("src"), F.col("leader").alias("dst")).distinct()
-    return edges.where(F.col("src") != F.col("dst"))
+        edges = hubs.join(edges, leaders).select(F.col("dst").alias("src"), F.col("leader").alias("dst"))
+    return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
 @contextmanager

@@ -10,43 +10,51 @@ from flowweir.session import shuffle_partitions
 
 SALT = "_salt"
 
-# The smallest share that Spark's frequent-items sketch can track. It bounds the hot keys at 10,000.
-SMALLEST_HOT_SHARE = 1e-4
+# A key with fewer rows than this burdens no task, whatever its share.
+MIN_HOT_ROWS = 1_000
+MAX_SLICES = 10_000
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The keys that are too frequent for one task, and the number of slices to cut each of them into."""
+    """The keys that are too frequent for one task, and the number of slices to cut each of them into.
+
+    Adaptive execution splits a skewed join only if neither side reuses an earlier partitioning, which the
+    aggregated sides here often do. Without hot keys, all methods come down to a plain join.
+    """
 
     key: Sequence[str]
     hot_hashes: Sequence[int]
     slices: int
+    row_count: int
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> "Salting":
-        """Find, in one pass, every key with more rows than a task's fair share.
-
-        The sketch may also name keys that are not hot. Salting those costs a few rows and changes nothing.
-        """
-        slices = shuffle_partitions(rows.sparkSession)
-        hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
-        hot_hashes = hashes.freqItems(["key_hash"], max(1 / slices, SMALLEST_HOT_SHARE)).first()[0]
-        return cls(key, sorted(hot_hashes), slices)
+        """Find the keys with more rows than a task's fair share, in one pass with a fixed-size sketch."""
+        slices = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(slices), F.lit(10 * slices))
+        row_count, candidates = rows.agg(F.count("*"), frequent).first()
+        enough = max(row_count / slices, MIN_HOT_ROWS)
+        return cls(key, sorted(item for item, count in candidates if count >= enough), slices, row_count)
 
     @property
     def join_key(self) -> list[str]:
         """The columns on which a scattered and a replicated side meet."""
-        return [*self.key, SALT]
+        return [*self.key, SALT] if self.hot_hashes else list(self.key)
 
     def _slice_count(self) -> Column:
         return F.when(F.xxhash64(*self.key).isin(self.hot_hashes), self.slices).otherwise(1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its slices. The salt is a hash, so a retried task agrees."""
+        if not self.hot_hashes:
+            return rows
         return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._slice_count()))
 
     def replicate(self, details: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once for each slice."""
+        if not self.hot_hashes:
+            return details
         return details.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
 
     def join(self, rows: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,8 +1,8 @@
 """Running totals, ranks and exact percentiles for groups of any size.
 
 A plain window sorts each group in one task. Here the rows are range-partitioned into blocks, so a large
-group spreads over many tasks. Each block is scanned on its own, and what earlier blocks contribute is
-carried in from a summary with one row per group and block.
+group spreads over many tasks. Each block is scanned on its own, behind one opening row per group that
+brings forward the balance of all earlier blocks.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions.numeric import or_zero
+from flowweir.session import shuffle_partitions
 from flowweir.sources.storage import checkpoint
 
 BLOCK = "_block"
+OPENING = "_opening"
 
 
 def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -24,6 +26,11 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     return rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def one_block_per_task(blocks: DataFrame) -> DataFrame:
+    """Place blocks for a window over them. Left to a hash, some tasks would get several and others none."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -31,32 +38,36 @@ def running_totals(
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each row what precedes it in its group.
+    """Give each row what precedes it in its group. The order should have no ties that matter.
 
     For each column in ``sums`` this adds ``<name>_before``, the sum over the earlier rows, and
     ``<name>_total``, the sum over the group. For each in ``maxima`` it adds ``<name>_before``, the
-    greatest earlier value or null. Group keys must not be null, and the order should have no ties.
+    greatest earlier value or null.
     """
     blocks = checkpoint(in_blocks(rows, by, order))
-    group = Window.partitionBy(*by)
-    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    summaries = blocks.groupBy(*by, BLOCK).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
-    per_block = blocks.groupBy(*by, BLOCK).agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    carried = per_block.select(
+    group = Window.partitionBy(*by)
+    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    openings = summaries.select(
         *by,
         BLOCK,
-        *(fold(name).over(earlier_blocks).alias(f"_carried_{name}") for name, fold in folds.items()),
+        F.lit(True).alias(OPENING),
+        *(fold(name).over(earlier_blocks).alias(name) for name, fold in folds.items()),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
     )
-    local = blocks.withColumns({f"_local_{name}": fold(name).over(earlier_rows) for name, fold in folds.items()})
-    return local.join(carried, [*by, BLOCK]).select(
+
+    block = Window.partitionBy(*by, BLOCK).orderBy(F.desc(OPENING), *order)
+    earlier_rows = block.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = one_block_per_task(blocks.unionByName(openings, allowMissingColumns=True)).select(
         *rows.columns,
-        *((or_zero(f"_carried_{name}") + or_zero(f"_local_{name}")).alias(f"{name}_before") for name in sums),
-        *(f"{name}_total" for name in sums),
-        *(F.greatest(f"_carried_{name}", f"_local_{name}").alias(f"{name}_before") for name in maxima),
+        OPENING,
+        *(or_zero(F.sum(name).over(earlier_rows)).alias(f"{name}_before") for name in sums),
+        *(F.max(f"{name}_total").over(earlier_rows).alias(f"{name}_total") for name in sums),
+        *(F.max(name).over(earlier_rows).alias(f"{name}_before") for name in maxima),
     )
+    return scanned.where(F.col(OPENING).isNull()).drop(OPENING)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str = "row_id") -> DataFrame:

@@ -51,7 +51,7 @@ def build_features_from_folder(spark: SparkSession, raw_folder: str, feature_pat
 def build_features(delivery: Delivery, feature_path: str) -> DataFrame:
     """Replace the feature folder with one row per line, without a shuffle, and return the stored rows."""
     types = {**dict.fromkeys([*TABLE_FEATURES, "label"], DOUBLE), "attack_cat": STRING}
-    fields = delivery.split_lines().select(*delivery.typed(types), F.col("line_id").alias("row_id"))
+    fields = delivery.typed_fields(types, F.col("line_id").alias("row_id"))
     return overwrite_folder(feature_rows(fields), feature_path)
 
 

@@ -9,7 +9,7 @@ from flowweir.functions.clock import utc_day
 from flowweir.operators.reviews import REVIEW_ORDER, deciding_reviews
 from flowweir.schema import DATE, FLOW_RECORDS, INT, LABEL_REVIEWS, columns, types_of
 from flowweir.sources.batch_table import BatchTable
-from flowweir.sources.storage import cached
+from flowweir.sources.storage import cached, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,17 @@ class ReviewedFlowTable:
         self.table = BatchTable(spark, path, REVIEWED_FLOWS, "received_day")
 
     def load(self, records: DataFrame) -> None:
-        """Store the collector's records as unreviewed flows, replacing the days on which they arrived."""
-        unreviewed = {"received_day": utc_day("received_at"), "original_label": F.col("label"), "withdrawn": F.lit(False)}
-        self.table.replace(records.distinct().withColumns(unreviewed), (), self.table.next_batch_id())
+        """Add those of the collector's flows that the table lacks. Flows that it has keep their reviews."""
+        unreviewed = {
+            "received_day": utc_day("received_at"),
+            "original_label": F.col("label"),
+            "withdrawn": F.lit(False),
+        }
+        flows = records.distinct().withColumns(unreviewed)
+        if self.table.last_batch_id() >= 0:
+            flows = checkpoint(flows.join(self.table.current().select("flow_id"), "flow_id", "left_anti"))
+            flows = self.table.current(self.table.partitions_of(flows)).unionByName(flows, allowMissingColumns=True)
+        self.table.replace(flows, (), self.table.next_batch_id())
 
     def merge(self, reviews: DataFrame) -> None:
         """Apply reviews. Only days with a changed flow are rewritten, and they appear all at once."""

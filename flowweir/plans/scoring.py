@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
 from flowweir.ml import metrics
-from flowweir.ml.linear_model import LinearModel
+from flowweir.ml.linear_model import LinearModel, margins_side_by_side
 from flowweir.ml.logistic import fit_balanced
 from flowweir.ml.registry import ModelRegistry
 from flowweir.ml.run_log import Run, RunLog, now
@@ -39,20 +39,17 @@ def score_flows(flows: DataFrame, model: LinearModel, score_table: str, key: str
     return replace_table(model.score(flows, key).distinct(), score_table)
 
 
-def _judge_on_test_split(flows: DataFrame, margins: Sequence[Column]) -> Mapping[int, Row]:
-    """The metrics of each margin, by its index, from one scan. Empty without labelled test flows."""
-    if not margins:
-        return {}
+def _judge_on_test_split(flows: DataFrame, models: Sequence[LinearModel]) -> Mapping[int, Row]:
+    """The metrics of each model, by its index, from one scan. Empty without labelled test flows."""
     test = flows.where((F.col("dataset_split") == "test") & F.col("label").isin(*LABELS))
-    side_by_side = test.select("label", F.array(*margins).alias("margins"))
-    scored = side_by_side.select("label", F.posexplode("margins").alias("variant", "score"))
+    scored = margins_side_by_side(test, models, "label")
     return {row.variant: row for row in metrics.evaluate(scored, ["variant"], metrics.ALERT_MARGIN).collect()}
 
 
 def evaluate_models(flows: DataFrame, models: Sequence[LinearModel], run_log: RunLog) -> DataFrame:
     """Judge each model on the test split, log it as a run, and return one row per model."""
     started_at = now()
-    judged = _judge_on_test_split(flows, [model.margin() for model in models])
+    judged = _judge_on_test_split(flows, models)
     records = [
         {"model_id": models[index].model_id, "model_name": models[index].model_name, **row.asDict()}
         for index, row in sorted(judged.items())
@@ -69,7 +66,7 @@ def evaluate_models(flows: DataFrame, models: Sequence[LinearModel], run_log: Ru
 def feature_ablation(flows: DataFrame, model: LinearModel) -> DataFrame:
     """The model's test ROC area in full, and with each feature's terms left out and nothing refitted."""
     features = list(dict.fromkeys(term.feature for term in model.terms))
-    judged = _judge_on_test_split(flows, [model.margin(without=name) for name in (None, *features)])
+    judged = _judge_on_test_split(flows, [model, *map(model.without, features)])
     areas = {index: row.auc for index, row in judged.items()}
     records = (
         {"feature": name, "auc_full": areas.get(0), "auc_without": areas.get(index)}
@@ -88,7 +85,7 @@ def retrain_and_promote(flows: DataFrame, registry: ModelRegistry, run_log: RunL
     with cached(labelled_samples(flows, split="train")) as samples:
         label_counts = count_labels(samples)
         challenger = fit_balanced(samples, label_counts)
-    judged = _judge_on_test_split(flows, [champion.margin(), challenger.margin()])
+    judged = _judge_on_test_split(flows, [champion, challenger])
     if not judged or judged[0].auc is None:
         raise NotEnoughSamples("the test split needs flows of both labels to compare models")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
+from flowweir.functions.numeric import finite_or_zero_sql
 from flowweir.functions.traffic import folded_category
 from flowweir.ml import metrics
 from flowweir.ml.run_log import Run, RunLog, now
@@ -103,7 +104,7 @@ def _category_metrics(classified: DataFrame) -> dict[str, float]:
 
 
 def _fit_and_store(samples: DataFrame, stages: list[Estimator | Transformer], model_path: str) -> PipelineModel:
-    inputs = {f"finite_{name}": f"if(abs(double({name})) < double('inf'), {name}, 0D)" for name in MODEL_FEATURES}
+    inputs = {f"finite_{name}": finite_or_zero_sql(name) for name in MODEL_FEATURES}
     listed = ", ".join(f"{expression} AS {name}" for name, expression in inputs.items())
     preparation = [
         SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),

@@ -1,14 +1,15 @@
 """Choosing the classifier's regularisation strength by cross-validation."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowweir.ml import metrics
-from flowweir.ml.logistic import Objective, fit_models, held_out_margins
+from flowweir.ml.linear_model import LinearModel, margins_side_by_side
+from flowweir.ml.logistic import Objective, fit_models
 from flowweir.ml.run_log import Run, RunLog, now
 from flowweir.ml.samples import Scaling, balanced_weights, count_labels, labelled_samples, require_both_labels
 from flowweir.operators.splitting import fold_sizes, stratified_folds
@@ -22,6 +23,13 @@ INVERSE_STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0)
 TUNING_REPORT = columns(c=DOUBLE, fold=INT, flows=BIGINT, fold_flows=BIGINT, auc=DOUBLE, mean_auc=DOUBLE, chosen=BOOLEAN)
 
 
+class Cell(NamedTuple):
+    """A candidate and the fold that is held out for it; None for the fit on all folds."""
+
+    c: float
+    fold: int | None
+
+
 def tune_regularization(
     flows: DataFrame,
     model_path: str,
@@ -40,45 +48,49 @@ def tune_regularization(
         label_counts = count_labels(samples)
         require_both_labels(label_counts, at_least=folds)
         dealt = stratified_folds(samples, key, label_counts, folds)
-        objectives = _grid(dealt, label_counts, candidates, folds)
-        models = fit_models(dealt, objectives)
-        judged = metrics.evaluate(held_out_margins(dealt, objectives, models), ["trial"], metrics.ALERT_MARGIN).collect()
-
-    areas = defaultdict(list)
-    for row in judged:
-        areas[objectives[row.trial].c].append(row.auc)
-    mean_auc = {c: fmean(areas[c]) for c in candidates}
+        models = _fit_grid(dealt, label_counts, candidates, folds)
+        judged = _judge_held_out(dealt, {cell: model for cell, model in models.items() if cell.fold})
+
+    mean_auc = {c: fmean(row.auc for cell, row in judged.items() if cell.c == c) for c in candidates}
     chosen = min(candidates, key=lambda c: (-mean_auc[c], c))
-    final = {objective.c: model for objective, model in zip(objectives, models) if objective.held_out_fold is None}
-    final[chosen].save(flows.sparkSession, model_path)
-    run_log.append(
-        *(
-            Run("regularization", f"c={c}", started_at, {"c": c, "folds": folds, "chosen": c == chosen}, {"val_auc": area})
-            for c, area in mean_auc.items()
-        )
+    models[Cell(chosen, None)].save(flows.sparkSession, model_path)
+    runs = (
+        Run("regularization", f"c={c}", started_at, {"c": c, "folds": folds, "chosen": c == chosen}, {"val_auc": auc})
+        for c, auc in mean_auc.items()
     )
+    run_log.append(*runs)
     records = (
         {
-            "c": objectives[row.trial].c,
-            "fold": objectives[row.trial].held_out_fold,
+            **cell._asdict(),
             "flows": sum(label_counts.values()),
             "fold_flows": row.positives + row.negatives,
             "auc": row.auc,
-            "mean_auc": mean_auc[objectives[row.trial].c],
-            "chosen": objectives[row.trial].c == chosen,
+            "mean_auc": mean_auc[cell.c],
+            "chosen": cell.c == chosen,
         }
-        for row in judged
+        for cell, row in sorted(judged.items())
     )
     return small_table(flows.sparkSession, records, TUNING_REPORT)
 
 
-def _grid(dealt: DataFrame, label_counts: dict[int, int], candidates: Sequence[float], folds: int) -> list[Objective]:
-    """For every candidate, one objective per held-out fold and one that holds nothing out."""
+def _fit_grid(
+    dealt: DataFrame, label_counts: Mapping[int, int], candidates: Sequence[float], folds: int
+) -> dict[Cell, LinearModel]:
+    """For every candidate, a model per held-out fold and one that holds nothing out, each with its own scaling."""
     choices = [None, *range(1, folds + 1)]
     training_sets = dealt.withColumn("held_out", F.explode(F.lit(choices))).where("fold IS DISTINCT FROM held_out")
     scalings = Scaling.fit_each(training_sets, "held_out")
-    objectives = []
+    objectives = {}
     for fold in choices:
         remaining = {label: count - fold_sizes(count, folds).get(fold, 0) for label, count in label_counts.items()}
-        objectives += [Objective(scalings[fold], balanced_weights(remaining), c, fold) for c in candidates]
-    return objectives
+        for c in candidates:
+            objectives[Cell(c, fold)] = Objective(scalings[fold], balanced_weights(remaining), c, fold)
+    return dict(zip(objectives, fit_models(dealt, list(objectives.values()))))
+
+
+def _judge_held_out(dealt: DataFrame, models: Mapping[Cell, LinearModel]) -> dict[Cell, Row]:
+    """Each model's metrics on the fold that it did not see."""
+    cells = list(models)
+    margins = margins_side_by_side(dealt, list(models.values()), "label", "fold")
+    unseen = margins.where(F.col("fold") == F.get(F.lit([cell.fold for cell in cells]), "variant"))
+    return {cells[row.variant]: row for row in metrics.evaluate(unseen, ["variant"], metrics.ALERT_MARGIN).collect()}

@@ -9,12 +9,13 @@ from flowweir.queries import sql_parts as sql
 from flowweir.queries.common import empty_if_refused, work_table
 from flowweir.reports import deliveries
 from flowweir.schema import (
+    BASELINE_FEATURES,
     CURATED_LAKE,
     FLOW_FIELDS,
+    STRING,
     SUMMARY_COLUMNS,
     TABLE_FEATURES,
     WAREHOUSE_SUMMARY,
-    BASELINE_FEATURES,
     columns,
     types_of,
 )
@@ -136,8 +137,7 @@ WHERE field_count <> expected_fields OR bad_fields <> ''
 
 
 def _text_fields(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    delivery = landed_delivery(spark, data_dir)
-    return delivery.split_lines().select("line_id", *(delivery.text(name).alias(name) for name in names))
+    return landed_delivery(spark, data_dir).typed_fields(dict.fromkeys(names, STRING), "line_id")
 
 
 _TEXT_FIELDS = f"(SELECT line_id, {', '.join(map(sql.csv_field, FLOW_FIELDS))} FROM {sql.CSV_LINES})"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowweir.functions.numeric import or_zero
 from flowweir.functions.text import csv_field_count, parse_as
 from flowweir.operators.totals import with_overall_row
-from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, FLOW_FIELDS, INT, NUMERIC_FIELDS, STRING, columns
+from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, FLOW_FIELDS, INT, STRING, columns
 from flowweir.sources.delivery import Delivery
 from flowweir.sources.tables import small_table
 
@@ -27,17 +27,19 @@ def duplicate_report(counted: DataFrame) -> DataFrame:
     return with_overall_row(duplicate_counts(counted, "dataset_split"), "dataset_split")
 
 
+def _narrowest_type(text: Column) -> Column:
+    """The position in ``INFERRED_TYPES`` of the first type that holds a text; null for an empty field."""
+    fits = (F.when(parse_as(text, data_type).isNotNull(), rank) for rank, data_type in enumerate(INFERRED_TYPES))
+    return F.coalesce(*fits)
+
+
 def infer_column_types(delivery: Delivery) -> DataFrame:
     """The narrowest type that fits each column of each file, judged on all lines, and where files differ."""
-    field = F.col("field")
-    narrowest = F.coalesce(
-        *(F.when(parse_as(field, data_type).isNotNull(), rank) for rank, data_type in enumerate(INFERRED_TYPES))
-    )
     observed = (
         delivery.split_lines()
         .select("file_id", F.posexplode("fields").alias("position", "field"))
         .groupBy("file_id", (F.col("position") + 1).alias("ordinal"))
-        .agg(F.max(narrowest).alias("rank"), F.count(field).alias("filled"))
+        .agg(F.max(_narrowest_type(F.col("field"))).alias("rank"), F.count("field").alias("filled"))
     )
     type_names = F.lit([data_type.simpleString() for data_type in INFERRED_TYPES])
     inferred = F.coalesce(F.get(type_names, "rank"), F.lit("string"))
@@ -71,20 +73,21 @@ def _header_table(delivery: Delivery) -> DataFrame:
 
 def damaged_lines(delivery: Delivery) -> DataFrame:
     """The lines with an unreadable number or the wrong number of fields, with their original text."""
+    names = delivery.per_file(lambda file: file.names, "array<string>")
+    declared = delivery.per_file(
+        lambda file: [INFERRED_TYPES.index(FLOW_FIELDS.get(name, STRING)) for name in file.names], "array<int>"
+    )
+
+    def is_unreadable(_name: Column, position: Column) -> Column:
+        is_numeric = declared[position] < INFERRED_TYPES.index(STRING)
+        return is_numeric & (_narrowest_type(F.get("fields", position)) > declared[position])
+
     judged = delivery.split_lines().select(
         "line_id",
         "file_id",
         csv_field_count("line_text").alias("field_count"),
-        delivery.per_file(lambda file: len(file.names)).cast("int").alias("expected_fields"),
-        delivery.per_file(lambda file: tuple(file.names), _bad_fields).cast("string").alias("bad_fields"),
+        F.size(names).alias("expected_fields"),
+        F.array_join(F.filter(names, is_unreadable), ",").alias("bad_fields"),
         "line_text",
     )
     return judged.where((F.col("field_count") != F.col("expected_fields")) | (F.col("bad_fields") != ""))
-
-
-def _bad_fields(header: tuple[str, ...]) -> Column:
-    """The names, in header order, of the numeric fields that are filled but cannot be read."""
-    numeric = [(name, F.get("fields", position)) for position, name in enumerate(header) if name in NUMERIC_FIELDS]
-    return F.concat_ws(
-        ",", *(F.when(text.isNotNull() & parse_as(text, FLOW_FIELDS[name]).isNull(), name) for name, text in numeric)
-    )

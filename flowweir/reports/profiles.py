@@ -4,20 +4,25 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.functions import clock, traffic
 from flowweir.functions.numeric import finite_or_null, is_finite
+from flowweir.ml.samples import Scaling
 from flowweir.operators.features import derive_features
 from flowweir.operators.ordered import at_percentile, value_distribution
 from flowweir.operators.totals import feature_values
-from flowweir.schema import ATTACK, NORMAL, NUMERIC_FIELDS, STRING, columns
+from flowweir.schema import ATTACK, BIGINT, DOUBLE, NORMAL, NUMERIC_FIELDS, STRING, columns
+from flowweir.sources.storage import cached
 from flowweir.sources.tables import small_table
 
 PROFILED_COLUMNS = tuple(name for name in NUMERIC_FIELDS if name != "label")
 PROFILED_FEATURES = ("dur", "sbytes", "dbytes", "spkts", "dpkts")
 
+CORRELATIONS = columns(column_a=STRING, column_b=STRING, flows=BIGINT, correlation=DOUBLE)
+
 
 def column_profile(rows: DataFrame, names: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """One row per numeric column: how many values filling will touch, and the spread of the finite ones."""
@@ -62,16 +67,24 @@ def attack_feature_profile(flows: DataFrame, features: Sequence[str] = PROFILED_
 
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of finite columns, from one pass; null if either is constant."""
-    pairs = list(itertools.combinations(names, 2))
-    # Rounding can leave a constant column a tiny deviation, so constancy is read from its extremes.
-    moments = rows.selectExpr(
-        "count(*) AS flows",
-        *(f"if(min({name}) < max({name}), stddev_pop({name}), NULL) AS spread_{name}" for name in names),
-        *(f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs),
+    """Pearson's coefficient for each pair of finite columns; null if either is constant.
+
+    Means come first and products second, which is several times faster than a running ``corr`` per pair.
+    """
+    with cached(rows.select(*(F.col(name).cast("double") for name in names))) as values:
+        flows = values.count()
+        matrix = Scaling.fit(values, names).correlations(values) if flows else np.zeros((len(names), len(names)))
+    varies = np.diag(matrix) > 0
+    records = (
+        {
+            "column_a": names[a],
+            "column_b": names[b],
+            "flows": flows,
+            "correlation": np.clip(matrix[a, b], -1, 1) if varies[a] and varies[b] else None,
+        }
+        for a, b in itertools.combinations(range(len(names)), 2)
     )
-    cells = ", ".join(f"'{a}', '{b}', flows, try_divide({a}_with_{b}, spread_{a} * spread_{b})" for a, b in pairs)
-    return moments.selectExpr(f"stack({len(pairs)}, {cells}) AS (column_a, column_b, flows, correlation)")
+    return small_table(rows.sparkSession, records, CORRELATIONS)
 
 
 def label_category_conflicts(flows: DataFrame) -> DataFrame:

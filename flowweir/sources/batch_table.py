@@ -45,7 +45,7 @@ class BatchTable:
         self._commit(batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[str], batch_id: int) -> None:
-        """Make the rows the whole content of the named partitions, which may leave some of them empty."""
+        """Make the rows the whole content of their partitions. Named partitions without rows become empty."""
         self._write(rows, batch_id)
         for value in partitions:
             folder = f"{self.path}/{self.partition}={value}/{BATCH_ID}={batch_id}"

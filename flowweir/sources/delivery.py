@@ -5,8 +5,9 @@ Only the headers are held in the application; the lines stay in Spark and are sc
 """
 
 import csv
+import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from flowweir.errors import MissingInput
-from flowweir.functions.text import CSV_DIALECT, csv_record, parse_as
+from flowweir.functions.text import CSV_DIALECT, explode_csv_fields, parse_as
 from flowweir.operators.cleaning import normalize_name
-from flowweir.schema import FLOW_FIELDS, SPLITS
+from flowweir.schema import FLOW_FIELDS, SPLITS, STRING
 from flowweir.sources import storage
 from flowweir.sources.tables import read_table
 
@@ -62,41 +63,54 @@ class Delivery:
         """The session that holds the lines."""
         return self.lines.sparkSession
 
+    @cached_property
+    def _layouts(self) -> list[list[CsvFile]]:
+        """The files, grouped where they share header and split and are therefore read alike."""
+        groups = defaultdict(list)
+        for file in self.files:
+            groups[file.header_line, file.dataset_split].append(file)
+        return list(groups.values())
+
     def require_splits(self) -> None:
         """Raise ``MissingInput`` unless there is a train file and a test file."""
         for split in SPLITS:
             if all(file.dataset_split != split for file in self.files):
                 raise MissingInput(f"the delivery has no {split} file")
 
-    def per_file(self, describe: Callable[[CsvFile], Hashable], build: Callable[..., Column] = F.lit) -> Column:
-        """A column that depends on the line's file. Files described alike share one branch."""
-        file_ids = defaultdict(list)
-        for file in self.files:
-            file_ids[describe(file)].append(file.file_id)
-        branches = [F.when(F.col("file_id").isin(ids), build(value)) for value, ids in file_ids.items()]
-        return F.coalesce(*branches, F.lit(None))
+    def per_file(self, describe: Callable[[CsvFile], object], type_name: str) -> Column:
+        """A column with a value that follows from the header and split of the line's file."""
+        values = json.dumps([describe(files[0]) for files in self._layouts])
+        return F.get(F.from_json(F.lit(values), f"array<{type_name}>"), "layout")
 
     def split_lines(self) -> DataFrame:
-        """The non-empty lines, with their file's ``dataset_split`` and an array of text ``fields``."""
-        slots = [f"field_{index}" for index in range(max((len(file.names) for file in self.files), default=1))]
-        known = F.col("file_id").isin([file.file_id for file in self.files])
-        # Unpacking through a generator keeps later filters from parsing the line once for each field.
-        unpacked = self.lines.where(known & (F.col("line_text") != "")).select(
-            "*", F.inline(F.array(csv_record("line_text", slots)))
+        """The non-empty lines, with their file's ``layout`` and ``dataset_split`` and an array of ``fields``."""
+        width = max((len(file.names) for file in self.files), default=1)
+        matches = (
+            F.when(F.col("file_id").isin([file.file_id for file in files]), layout)
+            for layout, files in enumerate(self._layouts)
         )
-        return unpacked.select(
-            *self.lines.columns,
-            self.per_file(lambda file: file.dataset_split).cast("string").alias("dataset_split"),
-            F.array(*slots).alias("fields"),
+        lines = self.lines.withColumn("layout", F.coalesce(*matches, F.lit(None).cast("int")))
+        return (
+            lines.where(F.col("layout").isNotNull() & (F.col("line_text") != ""))
+            .withColumn("fields", explode_csv_fields("line_text", width))
+            .withColumn("dataset_split", self.per_file(lambda file: file.dataset_split, "string"))
         )
 
-    def text(self, name: str) -> Column:
-        """The named field of a split line; null if it is empty or the file has no such column."""
-        return F.get("fields", self.per_file(lambda file: file.positions.get(name)).cast("int"))
+    def typed_fields(self, types: Mapping[str, DataType], *keep: Column | str) -> DataFrame:
+        """The ``keep`` columns of each split line, and the named fields in the given types.
 
-    def typed(self, types: Mapping[str, DataType]) -> list[Column]:
-        """The named fields of a split line in the given types; null where they cannot be parsed."""
-        return [parse_as(self.text(name), data_type).alias(name) for name, data_type in types.items()]
+        A field is null if it is empty, cannot be parsed, or its file has no such column.
+        """
+        names_by_type = defaultdict(list)
+        for name, data_type in types.items():
+            names_by_type[data_type].append(name)
+        # A loop per type is three times as fast as a parser per column, whose code is too long for the JIT.
+        arrays = {f"_{kind.simpleString()}": self._pick(names, kind) for kind, names in names_by_type.items()}
+        unpacked = {
+            name: F.get(f"_{kind.simpleString()}", names_by_type[kind].index(name)) for name, kind in types.items()
+        }
+        parsed = self.split_lines().select(*keep, *(array.alias(name) for name, array in arrays.items()))
+        return parsed.withColumns(unpacked).drop(*arrays)
 
     def flows(self) -> DataFrame:
         """One typed flow per non-empty line, matched across files by column name.
@@ -104,11 +118,11 @@ class Delivery:
         Columns that are no flow fields stay together as ``other_fields``, since they tell rows apart.
         """
         others = sorted({name for file in self.files for name in file.positions} - FLOW_FIELDS.keys())
-        return self.split_lines().select(
-            "dataset_split",
-            *self.typed(FLOW_FIELDS),
-            F.array(*map(self.text, others)).cast("array<string>").alias("other_fields"),
-        )
+        return self.typed_fields(FLOW_FIELDS, "dataset_split", self._pick(others, STRING).alias("other_fields"))
+
+    def _pick(self, names: Sequence[str], data_type: DataType) -> Column:
+        positions = self.per_file(lambda file: [file.positions.get(name) for name in names], "array<int>")
+        return F.transform(positions, lambda position: parse_as(F.get("fields", position), data_type))
 
 
 def landed_delivery(spark: SparkSession, data_dir: str) -> Delivery:

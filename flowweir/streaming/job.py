@@ -16,6 +16,9 @@ from flowweir.sources.batch_table import BatchTable
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder, and resumes from there after a stop."""
 
+    # The input tables whose streams the job takes, in the order of its arguments.
+    inputs = ("flow_records",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 

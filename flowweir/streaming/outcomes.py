@@ -25,6 +25,8 @@ class DetectorOutcomes(StreamJob):
     A score that is still waiting is logged as unmatched at once, and logged again if its flow turns up.
     """
 
+    inputs = ("flow_records", "detector_scores")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.flows = self._flow_ledger("received_at", "label")
