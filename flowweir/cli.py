@@ -20,6 +20,7 @@ from flowweir.session import build_session
 from flowweir.sources.delivery import read_delivery, read_delivery_folder
 from flowweir.sources.lake import overwrite_folder
 from flowweir.sources.tables import read_flows, read_table, stream_table
+from flowweir.sources.warehouse import attach_tables
 from flowweir.streaming.alerts import FloodAlerts, ScoreAlerts
 from flowweir.streaming.curation import LakeCurator
 from flowweir.streaming.episodes import AttackEpisodes
@@ -176,8 +177,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowweir").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        attach_tables(spark)
     try:
-        result = arguments.pop("command")(SparkSession.getActiveSession() or build_session(), **arguments)
+        result = arguments.pop("command")(spark, **arguments)
     except InputRefused as refusal:
         log.error("refused: %s", refusal)
         return EXIT_REFUSED

@@ -65,7 +65,8 @@ class LinearModel:
     def score(self, flows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns with ``model_id``, ``margin``, ``probability`` and ``prediction``."""
         margin = F.col("margin")
-        margins = flows.select(*keep, F.lit(self.model_id).cast("long").alias("model_id"), self.margin().alias("margin"))
+        model_id = F.lit(self.model_id).cast("long")
+        margins = flows.select(*keep, model_id.alias("model_id"), self.margin().alias("margin"))
         return margins.withColumns({"probability": sigmoid(margin), "prediction": (margin > ALERT_MARGIN).cast("int")})
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:

@@ -65,9 +65,11 @@ class _Descent:
             self.step /= 2
             return
         slope = gradient + self.penalty * point
-        hessian = curvature.reshape(len(point), -1) + np.diag(self.penalty)
+        curvature = curvature.reshape(len(point), -1)
+        hessian = curvature + np.diag(self.penalty)
         # Unscaled byte counts would swamp the other entries, so the system is solved with a unit diagonal.
-        unit = 1 / np.sqrt(np.diag(hessian))
+        # A feature that is 0 throughout is left out, which keeps its weight at exactly 0.
+        unit = (np.diag(curvature) > 0) / np.sqrt(np.diag(hessian))
         self.step = -unit * np.linalg.lstsq(hessian * np.outer(unit, unit), slope * unit, rcond=None)[0]
         self.best, self.best_value = point, value
         self.finished = -slope @ self.step <= TOLERANCE * value
@@ -87,7 +89,7 @@ def fit_models(
 ) -> list[LinearModel]:
     """Fit one model per objective. The samples are read once per iteration, so they should be cached."""
     fold = F.col("fold") if "fold" in samples.columns else F.lit(0)
-    matrix = samples.select("label", fold.alias("fold"), *features, F.lit(1.0).alias("intercept"))
+    matrix = samples.select("label", fold.alias("fold"), *features)
     descents = [_Descent(objective, features) for objective in objectives]
     active = descents
     for _ in range(max_iterations):
@@ -103,10 +105,7 @@ def fit_models(
 
 def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
     """Per fit, one vector with the summed log loss, its gradient and its Hessian at the planned point."""
-    trials = [
-        (fit.best + fit.step, np.append(fit.centers, 0), np.append(fit.spreads, 1), fit.class_weights, fit.held_out_fold)
-        for fit in descents
-    ]
+    trials = [(fit.best + fit.step, fit.centers, fit.spreads, fit.class_weights, fit.held_out_fold) for fit in descents]
 
     # This closure refers to nothing in the package, so executors need only NumPy and Arrow.
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +113,7 @@ def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
             labels, folds, *inputs = (column.to_numpy() for column in batch.columns)
             values, sums = np.column_stack(inputs), []
             for point, centers, spreads, class_weights, held_out_fold in trials:
-                scaled = (values - centers) / spreads
+                scaled = np.column_stack([(values - centers) / spreads, np.ones(len(values))])
                 weights = class_weights[labels] * (folds != (held_out_fold or -1))
                 margins = scaled @ point
                 odds = np.exp(-np.abs(margins))

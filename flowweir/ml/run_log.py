@@ -1,7 +1,7 @@
 """The append-only log of training runs, in the layout that ``reports.runs`` compares."""
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -20,6 +20,13 @@ class Run:
     params: Mapping[str, object]
     metrics: Mapping[str, float | None]
 
+    def entries(self) -> Iterator[dict]:
+        """The kind, name and value of each parameter and metric."""
+        for name, value in self.params.items():
+            yield {"entry_kind": "param", "entry_name": name, "text_value": str(value)}
+        for name, value in self.metrics.items():
+            yield {"entry_kind": "metric", "entry_name": name, "number_value": value}
+
 
 def now() -> datetime:
     """The present instant, to note as a run's start."""
@@ -52,11 +59,9 @@ class RunLog:
                     "ended_at": ended_at,
                 }
             )
-            values = [
-                *({"entry_kind": "param", "entry_name": name, "text_value": str(value)} for name, value in run.params.items()),
-                *({"entry_kind": "metric", "entry_name": name, "number_value": value} for name, value in run.metrics.items()),
+            entries += [
+                {"entry_id": _new_id(), "run_id": run_id, "logged_at": ended_at, **entry} for entry in run.entries()
             ]
-            entries += [{"entry_id": _new_id(), "run_id": run_id, "logged_at": ended_at, **value} for value in values]
         for name, records in (("run_entries", entries), ("training_runs", heads)):
             small_table(self.spark, records, TABLES[name]).write.parquet(f"{self.folder}/{name}.parquet", mode="append")
 

@@ -38,6 +38,9 @@ def cluster_behaviours(flows: DataFrame, clusters: int = BEHAVIOURS) -> DataFram
     """Each flow's k-means ``cluster_id`` on standardised log features, and its ``distance`` to that cluster's mean."""
     logs = checkpoint(log_features(flows).select("flow_id", *MODEL_FEATURES))
     points = assemble_features(Scaling.fit(logs).apply(logs))
+    if points.where(" OR ".join(f"{name} != 0" for name in MODEL_FEATURES)).isEmpty():
+        # MLlib's k-means fails when all points coincide.
+        return logs.select("flow_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     assigned = KMeans(k=clusters, seed=SEED, predictionCol="cluster_id").fit(points).transform(points)
     # One row per cluster. The fitted centres lag one assignment behind these means.
     means = assigned.groupBy("cluster_id").agg(*(F.avg(name).alias(f"mean_{name}") for name in MODEL_FEATURES))
@@ -80,7 +83,7 @@ class AnomalyDetector:
         """Store the detector with its threshold, replacing an earlier one."""
         centers, spreads = self.scaling.centers, self.scaling.spreads
         records = (
-            {"feature": name, "center": centers[name], "spread": spreads[name], "axis": axis, "threshold": self.threshold}
+            dict(feature=name, center=centers[name], spread=spreads[name], axis=axis, threshold=self.threshold)
             for name, axis in zip(MODEL_FEATURES, self.axes)
         )
         overwrite_folder(small_table(spark, records, DETECTOR_TABLE), path)

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from flowweir.errors import InputRefused
 from flowweir.functions.numeric import finite_or_zero
+from flowweir.functions.text import parse_as
 from flowweir.functions.traffic import UNKNOWN
-from flowweir.schema import BASELINE_FEATURES, MODEL_FEATURES, TABLE_FEATURES
+from flowweir.schema import BASELINE_FEATURES, DOUBLE, MODEL_FEATURES, TABLE_FEATURES
 
 
 def normalize_name(name: str) -> str:
@@ -69,11 +70,16 @@ def sanitize(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataF
 def cast_features(rows: DataFrame, features: Sequence[str] = TABLE_FEATURES) -> DataFrame:
     """Cast the features to double and the label to int, where present. What does not fit becomes null.
 
-    The label goes through double so that '1.0' is read as 1.
+    Text is read by the same rules as in a delivery. The label goes through double, so '1.0' is read as 1.
     """
-    casts = {name: F.col(name).try_cast("double") for name in features}
-    casts["label"] = F.col("label").try_cast("double").try_cast("int")
-    return rows.withColumns({name: cast for name, cast in casts.items() if name in rows.columns})
+    casts = {
+        name: parse_as(F.col(name), DOUBLE) if type_name == "string" else F.col(name).try_cast("double")
+        for name, type_name in rows.dtypes
+        if name in (*features, "label")
+    }
+    if "label" in casts:
+        casts["label"] = casts["label"].try_cast("int")
+    return rows.withColumns(casts)
 
 
 def coerce_numeric(rows: DataFrame, features: Sequence[str] = BASELINE_FEATURES) -> DataFrame:

@@ -48,14 +48,15 @@ def running_totals(
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     summaries = blocks.groupBy(*by, BLOCK).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
-    group = Window.partitionBy(*by)
-    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*by).orderBy(BLOCK)
+    earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = summaries.select(
         *by,
         BLOCK,
         F.lit(True).alias(OPENING),
         *(fold(name).over(earlier_blocks).alias(name) for name, fold in folds.items()),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
+        *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in sums),
     )
 
     block = Window.partitionBy(*by, BLOCK).orderBy(F.desc(OPENING), *order)

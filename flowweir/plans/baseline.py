@@ -73,14 +73,16 @@ def train_baseline(spark: SparkSession, feature_table: str, run_log: RunLog, key
     with cached(parts.where(F.col("subset") == "fit").select("label", *BASELINE_FEATURES)) as fit_part:
         fit_counts = count_labels(fit_part)
         require_both_labels(fit_counts)
-        (model,) = fit_models(fit_part, [Objective(Scaling.unscaled(BASELINE_FEATURES))], BASELINE_FEATURES, MAX_ITERATIONS)
+        objective = Objective(Scaling.unscaled(BASELINE_FEATURES))
+        (model,) = fit_models(fit_part, [objective], BASELINE_FEATURES, MAX_ITERATIONS)
 
     scored = model.score(parts, key, "label", "subset")
     held_out = scored.where(F.col("subset") == "holdout").withColumnRenamed("probability", "score")
     holdout = metrics.evaluate(held_out, ["subset"]).first()
     roc_auc = holdout.auc or 0.0
     run_log.append(Run("baseline", MODEL_NAME, started_at, {"model": MODEL_NAME}, {"roc_auc": roc_auc}))
-    return Baseline(scored, label_counts[ATTACK], sum(fit_counts.values()), holdout.positives + holdout.negatives, roc_auc)
+    holdout_samples = holdout.positives + holdout.negatives
+    return Baseline(scored, label_counts[ATTACK], sum(fit_counts.values()), holdout_samples, roc_auc)
 
 
 def run_baseline_chain(delivery: Delivery, feature_path: str, feature_table: str, run_log: RunLog) -> DataFrame:

@@ -54,7 +54,9 @@ class ReviewedFlowTable:
         with cached(news.select("received_day", "flow_id", verdict)) as changes:
             days = self.table.partitions_of(changes)
             if days:
-                updates = {name: F.when(verdict.isNull(), F.col(name)).otherwise(verdict[name]) for name in SET_BY_REVIEW}
+                updates = {
+                    name: F.when(verdict.isNull(), F.col(name)).otherwise(verdict[name]) for name in SET_BY_REVIEW
+                }
                 merged = self.table.current(days).join(changes.drop("received_day"), "flow_id", "left")
                 self.table.replace(merged.withColumns(updates), days, self.table.next_batch_id())
         log.info("reviews changed flows on %d days", len(days))
@@ -62,4 +64,5 @@ class ReviewedFlowTable:
     def flows(self) -> DataFrame:
         """The flows that are not withdrawn, with ``label_changed``."""
         label_changed = ~F.col("label").eqNullSafe(F.col("original_label"))
-        return self.table.current().where(~F.col("withdrawn")).drop("withdrawn").withColumn("label_changed", label_changed)
+        present = self.table.current().where(~F.col("withdrawn")).drop("withdrawn")
+        return present.withColumn("label_changed", label_changed)

@@ -68,9 +68,9 @@ def curate_delivery(delivery: Delivery, lake_path: str, lake_columns: Sequence[s
         quality = check_quality(flows)
         quality.enforce()
         # Past the gate there are at most two splits.
-        splits = flows.groupBy("dataset_split").agg(
-            F.count("*").alias("kept"), F.sum("copies").alias("read"), F.count_if(F.col("label") == ATTACK).alias("attacks")
-        ).collect()
+        attack_count = F.count_if(F.col("label") == ATTACK)
+        counts = [F.count("*").alias("kept"), F.sum("copies").alias("read"), attack_count.alias("attacks")]
+        splits = flows.groupBy("dataset_split").agg(*counts).collect()
         curation = Curation(
             lake=overwrite_lake(select_existing(curate(flows), lake_columns), lake_path),
             quality=quality,

@@ -72,6 +72,7 @@ class DailyWarehouse:
         return f"{self.namespace}.{name}"
 
     def _create_tables(self) -> None:
+        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.namespace})
         for name, layout in (("daily_flows", DAILY_FLOWS), ("summary_history", DAILY_SUMMARY)):
             create_table(self.spark, self._qualified(name), layout, ["load_day"], overwrite_by_partition=True)
         create_table(self.spark, self._qualified("current_summary"), DAILY_SUMMARY)
@@ -87,7 +88,8 @@ class DailyWarehouse:
     def _update_summaries(self, previous: date | None, days: Sequence[date]) -> None:
         """Carry the last summary, and each new day's sums, forward into every later day of this commit."""
         load_day = F.col("load_day")
-        carried = self.table("summary_history").where(load_day == previous).select("load_day", *SUMMARY_KEY, *SUMMARY_TOTALS)
+        last_summary = self.table("summary_history").where(load_day == previous)
+        carried = last_summary.select("load_day", *SUMMARY_KEY, *SUMMARY_TOTALS)
         added = summary_totals(self.table("daily_flows").where(load_day.isin(list(days))), "load_day")
         summaries = (
             carried.unionByName(added)

@@ -18,7 +18,10 @@ from flowweir.sources.tables import small_table
 from flowweir.sources.warehouse import replace_table
 
 EVALUATION_REPORT = columns(
-    model_id=BIGINT, model_name=STRING, **dict.fromkeys(metrics.OUTCOMES, BIGINT), accuracy=DOUBLE, f1=DOUBLE, auc=DOUBLE
+    model_id=BIGINT,
+    model_name=STRING,
+    **dict.fromkeys(metrics.OUTCOMES, BIGINT),
+    **dict.fromkeys(("accuracy", "f1", "auc"), DOUBLE),
 )
 ABLATION_REPORT = columns(feature=STRING, auc_full=DOUBLE, auc_without=DOUBLE)
 PROMOTION_REPORT = columns(

@@ -66,8 +66,8 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     """
     started_at = now()
     category = folded_category(F.col("attack_cat"))
-    attacks = flows.where((F.col("label") == ATTACK) & category.isin(*ATTACK_CATEGORIES)).withColumn("category", category)
-    index = (F.array_position(F.lit(list(ATTACK_CATEGORIES)), F.col("category")) - 1).alias("label")
+    attacks = flows.where((F.col("label") == ATTACK) & category.isin(*ATTACK_CATEGORIES))
+    index = (F.array_position(F.lit(list(ATTACK_CATEGORIES)), category) - 1).alias("label")
     samples = checkpoint(attacks.where(F.col("dataset_split") == "train").select(index, *MODEL_FEATURES))
     counts = dict(samples.groupBy("label").count().collect())
     if len(counts) < 2:
@@ -78,7 +78,7 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     model = _fit_and_store(samples.withColumn("weight", class_weight(counts)), [learner, naming], model_path)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     test = model.transform(attacks.where(F.col("dataset_split") == "test"))
-    classified = checkpoint(test.select(key, "category", "predicted", confidence))
+    classified = checkpoint(test.select(key, category.alias("category"), "predicted", confidence))
 
     params = {**_describe(learner), "total_samples": sum(counts.values()), "categories": len(counts)}
     run_log.append(Run("attack-categories", type(learner).__name__, started_at, params, _category_metrics(classified)))
@@ -116,5 +116,6 @@ def _fit_and_store(samples: DataFrame, stages: list[Estimator | Transformer], mo
 
 
 def _describe(learner: Estimator) -> dict[str, object]:
-    settings = {param.name: value for param, value in learner.extractParamMap().items() if not param.name.endswith("Col")}
+    params = learner.extractParamMap().items()
+    settings = {param.name: value for param, value in params if not param.name.endswith("Col")}
     return {"model_type": type(learner).__name__, "features": ",".join(MODEL_FEATURES), **settings}

@@ -20,7 +20,9 @@ from flowweir.sources.tables import small_table
 FOLDS = 5
 INVERSE_STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0)
 
-TUNING_REPORT = columns(c=DOUBLE, fold=INT, flows=BIGINT, fold_flows=BIGINT, auc=DOUBLE, mean_auc=DOUBLE, chosen=BOOLEAN)
+TUNING_REPORT = columns(
+    c=DOUBLE, fold=INT, flows=BIGINT, fold_flows=BIGINT, auc=DOUBLE, mean_auc=DOUBLE, chosen=BOOLEAN
+)
 
 
 class Cell(NamedTuple):

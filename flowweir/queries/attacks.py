@@ -141,7 +141,8 @@ HAVING count(*) > 0
 
 def attack_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact medians and tails of each attack type's durations, bytes and packets."""
-    return profiles.attack_feature_profile(flows_with(spark, data_dir, "label", "attack_cat", *profiles.PROFILED_FEATURES))
+    flows = flows_with(spark, data_dir, "label", "attack_cat", *profiles.PROFILED_FEATURES)
+    return profiles.attack_feature_profile(flows)
 
 
 ATTACK_FEATURE_PROFILE_SQL = f"""

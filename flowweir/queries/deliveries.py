@@ -31,6 +31,7 @@ _PARSED = f"""(
         list_sort([[names[i], fields[i]] FOR i IN generate_series(1, len(names))
             IF fields[i] IS NOT NULL AND names[i] NOT IN {tuple(FLOW_FIELDS)}]) AS other_fields
     FROM {sql.CSV_LINES})"""
+_MEASURES = ", ".join(sql.csv_field(name, "double") for name in (*TABLE_FEATURES, "label"))
 _ACCEPTED = sql.filled(f"(SELECT DISTINCT * FROM {_PARSED} QUALIFY bool_and({sql.IS_VALID}) OVER ())")
 
 
@@ -69,10 +70,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_FEATURE_TABLE_SQL = f"""
 SELECT {sql.each("if(NOT isnan({0}), {0}, 0) AS {0}", TABLE_FEATURES)},
     coalesce(TRY_CAST(trunc(label) AS INT), 0) AS label, attack_cat
-FROM (
-    SELECT {", ".join(sql.csv_field(name, "double") for name in (*TABLE_FEATURES, "label"))},
-        {sql.csv_field("attack_cat")}
-    FROM {sql.CSV_LINES})
+FROM (SELECT {_MEASURES}, {sql.csv_field("attack_cat")} FROM {sql.CSV_LINES})
 """
 
 
@@ -140,18 +138,14 @@ def _text_fields(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return landed_delivery(spark, data_dir).typed_fields(dict.fromkeys(names, STRING), "line_id")
 
 
-_TEXT_FIELDS = f"(SELECT line_id, {', '.join(map(sql.csv_field, FLOW_FIELDS))} FROM {sql.CSV_LINES})"
-
-
 def cast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's measures cast from text to double and its label to int, with null for bad text."""
     return cleaning.cast_features(_text_fields(spark, data_dir, *TABLE_FEATURES, "label"))
 
 
 CAST_FEATURES_SQL = f"""
-SELECT line_id, {sql.each("TRY_CAST({0} AS DOUBLE) AS {0}", TABLE_FEATURES)},
-    TRY_CAST(trunc(TRY_CAST(label AS DOUBLE)) AS INT) AS label
-FROM {_TEXT_FIELDS}
+SELECT * REPLACE (TRY_CAST(trunc(label) AS INT) AS label)
+FROM (SELECT line_id, {_MEASURES} FROM {sql.CSV_LINES})
 """
 
 

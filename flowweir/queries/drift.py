@@ -43,7 +43,8 @@ def split_distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 SPLIT_DISTRIBUTION_DISTANCE_SQL = f"""
-SELECT feature, label, train_flows, test_flows, max(abs(train_below / train_flows - test_below / test_flows)) AS distance
+SELECT feature, label, train_flows, test_flows,
+    max(abs(train_below / train_flows - test_below / test_flows)) AS distance
 FROM (
     SELECT feature, label,
         count(*) FILTER (dataset_split = 'train') OVER whole AS train_flows,

@@ -1,7 +1,5 @@
 """Queries that show each cleaning step and derived feature on its own, applied to every record."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowweir.operators import cleaning

@@ -20,7 +20,8 @@ _RULES = {
     "invalid_split": "coalesce(dataset_split, '') NOT IN ('train', 'test')",
 }
 _VIOLATIONS = " UNION ALL ".join(
-    f"SELECT '{name}' AS rule_name, count(*) FILTER ({broken}) AS violations, count(*) AS flows_checked FROM {sql.FLOWS}"
+    f"""SELECT '{name}' AS rule_name, count(*) FILTER ({broken}) AS violations, count(*) AS flows_checked
+    FROM {sql.FLOWS}"""
     for name, broken in _RULES.items()
 )
 
@@ -46,7 +47,8 @@ def quarantine_bad_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINE_BAD_FLOWS_SQL = f"""
-SELECT flow_id, concat_ws(',', {", ".join(f"if({broken}, '{name}', NULL)" for name, broken in _RULES.items())}) AS reasons,
+SELECT flow_id,
+    concat_ws(',', {", ".join(f"if({broken}, '{name}', NULL)" for name, broken in _RULES.items())}) AS reasons,
     dataset_split, label, dur, sbytes, dbytes
 FROM {sql.FLOWS}
 WHERE reasons <> ''

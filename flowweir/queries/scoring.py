@@ -6,8 +6,8 @@ from flowweir.ml.linear_model import LinearModel, newest_saved_model, saved_mode
 from flowweir.ml.registry import ModelRegistry
 from flowweir.plans import scoring
 from flowweir.queries import sql_parts as sql
-from flowweir.queries.common import empty_if_refused, flows_with, model_flows, work_run_log, work_table
-from flowweir.schema import BIGINT, DOUBLE, INT, MODEL_FEATURES, columns
+from flowweir.queries.common import empty_if_refused, model_flows, work_run_log, work_table
+from flowweir.schema import BIGINT, DOUBLE, INT, columns
 from flowweir.sources.storage import work_folder
 from flowweir.sources.tables import read_flows
 
@@ -63,7 +63,8 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_LOG_SQL = f"""
 SELECT model_name AS run_name, 'FINISHED' AS run_status,
     unnest(['test_accuracy', 'test_precision', 'test_recall', 'test_f1', 'roc_auc']) AS entry_name,
-    unnest([accuracy, {sql.ratio_or_zero("tp", "tp + fp")}, {sql.ratio_or_zero("tp", "tp + fn")}, f1, auc]) AS number_value
+    unnest([accuracy, {sql.ratio_or_zero("tp", "tp + fp")}, {sql.ratio_or_zero("tp", "tp + fn")}, f1, auc])
+        AS number_value
 FROM ({EVALUATE_SAVED_MODELS_SQL})
 """
 
@@ -76,7 +77,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ABLATED = f"""(
     SELECT dropped, label, model.intercept
-        + coalesce(list_sum([{sql.CONTRIBUTION} FOR t IN model.terms IF t.feature IS DISTINCT FROM dropped]), 0) AS score
+        + coalesce(list_sum([{sql.CONTRIBUTION} FOR t IN model.terms IF t.feature IS DISTINCT FROM dropped]), 0)
+        AS score
     FROM (SELECT *, unnest(list_append(list_distinct([t.feature FOR t IN model.terms]), NULL)) AS dropped
         FROM (SELECT *, unnest({sql.MODELS}[:1]) AS model FROM {_TEST_FLOWS})))"""
 FEATURE_ABLATION_SQL = f"""

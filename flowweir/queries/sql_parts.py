@@ -9,14 +9,16 @@ FLOWS = "(SELECT DISTINCT * FROM flow_records)"
 IS_VALID = """coalesce(dataset_split IN ('train', 'test') AND label IN (0, 1), false)
     AND NOT coalesce(dur < 0 OR sbytes < 0 OR dbytes < 0, false)"""
 
-ATTACK_TYPE = "CASE WHEN attack_cat IS NULL THEN 'unknown' WHEN attack_cat = ' ' THEN 'normal' ELSE trim(attack_cat, ' ') END"
+ATTACK_TYPE = """CASE WHEN attack_cat IS NULL THEN 'unknown' WHEN attack_cat = ' ' THEN 'normal'
+    ELSE trim(attack_cat, ' ') END"""
 CATEGORY = "lower(trim(coalesce(attack_cat, ''), ' '))"
 BYTES = "coalesce(sbytes, 0) + coalesce(dbytes, 0)"
 ATTACKS = "count(*) FILTER (label = 1)"
 
 DURATION_CATEGORY = """CASE WHEN dur < 1 THEN 'very_short' WHEN dur < 10 THEN 'short' WHEN dur < 100 THEN 'medium'
     WHEN dur < 1000 THEN 'long' ELSE 'very_long' END"""
-TRAFFIC_VOLUME = "CASE WHEN sbytes + dbytes < 1000 THEN 'low' WHEN sbytes + dbytes < 100000 THEN 'medium' ELSE 'high' END"
+TRAFFIC_VOLUME = """CASE WHEN sbytes + dbytes < 1000 THEN 'low' WHEN sbytes + dbytes < 100000 THEN 'medium'
+    ELSE 'high' END"""
 
 DERIVED_FEATURES = f"""{DURATION_CATEGORY} AS duration_category,
     sbytes + dbytes AS total_bytes,

@@ -84,7 +84,8 @@ WITH paused AS (
 )
 SELECT srcip, min(started_at) AS first_at, max(started_at) AS last_at, count(*) AS flows,
     count(DISTINCT dstip) AS victims, sum({sql.BYTES})::BIGINT AS total_bytes
-FROM (SELECT *, count(*) FILTER (pause >= 600000000) OVER (PARTITION BY srcip ORDER BY started_at) AS episode FROM paused)
+FROM (
+    SELECT *, count(*) FILTER (pause >= 600000000) OVER (PARTITION BY srcip ORDER BY started_at) AS episode FROM paused)
 GROUP BY srcip, episode
 """
 
@@ -108,7 +109,8 @@ HAVING flows >= 30 AND unanswered > flows / 2
 def stream_detector_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each detector score, from matching the stream of scores with the stream of flows."""
     job = DetectorOutcomes(spark, work_folder(spark, "outcomes"))
-    return job.catch_up(_flow_stream(spark, data_dir), stream_table(spark, data_dir, "detector_scores")).drop("scored_at")
+    outcomes = job.catch_up(_flow_stream(spark, data_dir), stream_table(spark, data_dir, "detector_scores"))
+    return outcomes.drop("scored_at")
 
 
 STREAM_DETECTOR_OUTCOMES_SQL = f"""

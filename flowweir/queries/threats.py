@@ -92,7 +92,7 @@ SELECT srcip, dstip, count(*) AS contacts, avg(gap) AS mean_gap, stddev_pop(gap)
     sum(attacks)::BIGINT AS attacks
 FROM (
     SELECT srcip, dstip, {sql.ATTACKS} AS attacks,
-        (epoch_us(started_at) - lag(epoch_us(started_at)) OVER (PARTITION BY srcip, dstip ORDER BY started_at)) / 1e6 AS gap
+        epoch(started_at - lag(started_at) OVER (PARTITION BY srcip, dstip ORDER BY started_at)) AS gap
     FROM {_LINKED} WHERE started_at IS NOT NULL GROUP BY srcip, dstip, started_at)
 GROUP BY 1, 2
 HAVING contacts >= 10 AND 10 * gap_deviation <= mean_gap

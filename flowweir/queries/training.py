@@ -8,7 +8,18 @@ from flowweir.ml.unsupervised import cluster_behaviours
 from flowweir.plans import anomalies, baseline, loading, training, trees, tuning
 from flowweir.plans.retry import Retry
 from flowweir.queries.common import empty_if_refused, flows_with, model_flows, work_run_log, work_table
-from flowweir.schema import ATTACK, BASELINE_FEATURES, BIGINT, BOOLEAN, DOUBLE, INT, MODEL_FEATURES, SPLITS, STRING, columns
+from flowweir.schema import (
+    ATTACK,
+    BASELINE_FEATURES,
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    MODEL_FEATURES,
+    SPLITS,
+    STRING,
+    columns,
+)
 from flowweir.sources.delivery import landed_delivery
 from flowweir.sources.storage import work_folder
 from flowweir.sources.warehouse import replace_table
@@ -67,7 +78,10 @@ def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the baseline chain, from the CSV delivery to a logged holdout ROC area."""
     return baseline.run_baseline_chain(
-        landed_delivery(spark, data_dir), work_folder(spark, "features"), work_table(spark, "features"), work_run_log(spark)
+        landed_delivery(spark, data_dir),
+        work_folder(spark, "features"),
+        work_table(spark, "features"),
+        work_run_log(spark),
     )
 
 

@@ -1,7 +1,6 @@
 """Queries that write the lake and the warehouse and return what was stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowweir.operators.cleaning import conform
 from flowweir.operators.quality import JUDGED_COLUMNS
@@ -10,7 +9,7 @@ from flowweir.plans.corrections import ReviewedFlowTable
 from flowweir.plans.incremental import DailyWarehouse
 from flowweir.queries import sql_parts as sql
 from flowweir.queries.common import work_table
-from flowweir.schema import FLOW_RECORDS, STORED_FIELDS, SUMMARY_COLUMNS, SUMMARY_KEY, TABLE_FEATURES, WAREHOUSE_FLOWS
+from flowweir.schema import STORED_FIELDS, SUMMARY_COLUMNS, SUMMARY_KEY, TABLE_FEATURES, WAREHOUSE_FLOWS
 from flowweir.sources.lake import overwrite_folder, overwrite_lake, read_folder
 from flowweir.sources.storage import work_folder
 from flowweir.sources.tables import read_flows, read_table
@@ -100,7 +99,8 @@ def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_flows(spark, data_dir)
     overwrite_lake(loading.publishable_flows(records), lake_path)
     loading.load_flow_table(spark, lake_path, flow_table)
-    return loading.reconcile(loading.publishable_flows(records.select("flow_id", *JUDGED_COLUMNS)), lake_path, flow_table)
+    expected = loading.publishable_flows(records.select("flow_id", *JUDGED_COLUMNS))
+    return loading.reconcile(expected, lake_path, flow_table)
 
 
 LAKE_RECONCILIATION_SQL = f"""

@@ -103,7 +103,7 @@ def recall_by_attack_type(scored: DataFrame) -> DataFrame:
 def calibration(scored: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
     """Mean score beside the true share of attacks, per detector and score band."""
     score = F.col("score")
-    # Comparing with each edge is exact where multiplying the score by ten would round.
+    # Comparing with each edge is exact, whereas ten times a score just below an edge can land on it.
     band = sum((score >= edge / bands).cast("int") for edge in range(1, bands))
     return scored.groupBy("detector", band.alias("band")).agg(
         F.count("*").alias("scored"),

@@ -1,5 +1,6 @@
 """Warehouse tables in the session's catalog, where analysts reach them with SQL."""
 
+import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -10,6 +11,16 @@ from flowweir.operators.cleaning import conform
 from flowweir.sources import storage
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    namespace, _, name = table.rpartition(".")
+    folder = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+    return f"{folder}/{name.lower()}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -17,17 +28,23 @@ def create_table(
     partition_by: Sequence[str] = (),
     overwrite_by_partition: bool = False,
 ) -> None:
-    """Create a typed table unless it exists.
+    """Create a typed table unless it exists, taking over the files that an earlier session left for it.
 
     With ``overwrite_by_partition``, ``reload_table`` replaces only the partitions that it has rows for.
     """
+    if spark.catalog.tableExists(table):
+        return
+    location = _location(spark, table)
+    has_files = storage.exists(spark, location)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     mode = "dynamic" if overwrite_by_partition else "static"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toDDL()}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode '{mode}') {partitioning}",
+        f"OPTIONS (partitionOverwriteMode '{mode}') {partitioning} LOCATION {_quoted(location)}",
         args={"table": table},
     )
+    if partition_by and has_files:
+        spark.catalog.recoverPartitions(table)
 
 
 def reload_table(rows: DataFrame, table: str) -> DataFrame:
@@ -48,13 +65,24 @@ def _insert(rows: DataFrame, table: str, overwrite: bool) -> DataFrame:
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace a table together with its definition and return the stored rows."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite")
-    return rows.sparkSession.table(table)
+    spark = rows.sparkSession
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=_location(spark, table))
+    return spark.table(table)
+
+
+def attach_tables(spark: SparkSession) -> None:
+    """Register the current namespace's table folders. Without a metastore, a new session knows none of them."""
+    for marker in storage.matching(spark, f"{_location(spark, '*')}/_SUCCESS"):
+        folder = posixpath.dirname(marker)
+        table = posixpath.basename(folder)
+        if not spark.catalog.tableExists(table) and storage.matching(spark, f"{folder}/[^_.]*"):
+            spark.catalog.createTable(table, folder, "parquet")
+            if any(column.isPartition for column in spark.catalog.listColumns(table)):
+                spark.catalog.recoverPartitions(table)
 
 
 def work_namespace(spark: SparkSession) -> str:
     """A new catalog namespace whose tables lie in the shared folder, for runs that name no warehouse."""
     namespace = f"flowweir_{uuid.uuid4().hex}"
-    location = storage.work_folder(spark, "warehouse").replace("'", r"\'")
-    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{location}'")
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {_quoted(storage.work_folder(spark, 'warehouse'))}")
     return namespace

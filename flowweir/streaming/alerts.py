@@ -71,7 +71,8 @@ class FloodAlerts(StreamJob):
         windows = self._count_windows(self.flows.during(period).where(~self._is_late), batch_id)
         # Counts only grow, so a window below the minimum has never had an alert.
         changed = windows.where((F.col("fresh_flows") > 0) & (F.col("flows") >= self.min_flows)).drop("fresh_flows")
-        unchanged = self.alerts.current(period.days, before=batch_id).join(changed, ["dstip", "window_start"], "left_anti")
+        stored = self.alerts.current(period.days, before=batch_id)
+        unchanged = stored.join(changed, ["dstip", "window_start"], "left_anti")
         floods = changed.where(F.col("unanswered") * 2 > F.col("flows"))
         self.alerts.replace(unchanged.unionByName(floods), period.days, batch_id)
 
@@ -85,7 +86,8 @@ class FloodAlerts(StreamJob):
             F.count_if(F.col(BATCH_ID) == batch_id).alias("fresh_flows"),
         )
         sliding = minutes.withColumn("window_start", F.window("minute", f"{FLOOD_WINDOW} seconds", "1 minute")["start"])
-        return add_up(sliding.drop("minute"), ["dstip", "window_start"]).withColumn("day", clock.utc_day("window_start"))
+        windows = add_up(sliding.drop("minute"), ["dstip", "window_start"])
+        return windows.withColumn("day", clock.utc_day("window_start"))
 
     def too_late(self) -> int:
         """How many flows so far came too late for alerting."""

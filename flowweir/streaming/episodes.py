@@ -69,7 +69,7 @@ def _changed_spans(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         pieces.withColumn("after_pause", clock.seconds_between(active_until, "first_at") >= PAUSE)
         .withColumn("episode", F.count_if("after_pause").over(timeline))
         .groupBy("srcip", "episode")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.bool_or("is_new").alias("changed"))
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.max("is_new").alias("changed"))
         .where("changed")
         .select(*span)
     )

@@ -24,7 +24,9 @@ from flowweir.streaming.job import StreamJob
 MONITOR_WINDOW = 15 * clock.MINUTE
 
 SUMMARY_SUMS = columns(**types_of(FLOW_RECORDS, *SUMMARY_KEY), **SUMMARY_TOTALS)
-WINDOW_SUMS = columns(day=DATE, window_start=TIMESTAMP, flows=BIGINT, attacks=BIGINT, total_bytes=BIGINT, bad_flows=BIGINT)
+WINDOW_SUMS = columns(
+    day=DATE, window_start=TIMESTAMP, flows=BIGINT, attacks=BIGINT, total_bytes=BIGINT, bad_flows=BIGINT
+)
 
 
 class LiveSummary(StreamJob):
@@ -59,7 +61,8 @@ class AttackMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         by_window = self.flows.admit(batch, batch_id).groupBy(
-            clock.utc_day("started_at").alias("day"), clock.slot_start("started_at", MONITOR_WINDOW).alias("window_start")
+            clock.utc_day("started_at").alias("day"),
+            clock.slot_start("started_at", MONITOR_WINDOW).alias("window_start"),
         )
         increments = by_window.agg(
             F.count("*").alias("flows"),

@@ -49,7 +49,8 @@ class DetectorOutcomes(StreamJob):
 
     def _judge(self, scores: DataFrame, flows: DataFrame) -> DataFrame:
         matched = F.abs(clock.seconds_between("received_at", "scored_at")) <= MATCH_WITHIN
-        cell = F.coalesce(*(F.when(condition, name) for name, condition in outcome_conditions().items()), F.lit("unlabelled"))
+        cells = (F.when(condition, name) for name, condition in outcome_conditions().items())
+        cell = F.coalesce(*cells, F.lit("unlabelled"))
         joined = lookup(scores, flows.select(*self.flows.columns), ["flow_id"], "left")
         return joined.withColumn("outcome", F.when(matched, cell).otherwise(UNMATCHED))
 

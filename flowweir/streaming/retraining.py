@@ -20,7 +20,9 @@ from flowweir.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-LIVE_SCORES = columns(day=DATE, flow_id=BIGINT, received_at=TIMESTAMP, model_id=BIGINT, probability=DOUBLE, prediction=INT)
+LIVE_SCORES = columns(
+    day=DATE, flow_id=BIGINT, received_at=TIMESTAMP, model_id=BIGINT, probability=DOUBLE, prediction=INT
+)
 DRIFT_CHECKS = columns(feature=STRING, flows=BIGINT, psi=DOUBLE, drifted=BOOLEAN)
 
 
