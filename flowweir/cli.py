@@ -52,6 +52,11 @@ def daily(
     return curation.run_daily_curation(delivery, lake_path, flow_table, summary_table)
 
 
+def archive(spark: SparkSession, data_dir: str, lake_path: str) -> DataFrame:
+    """Replace a lake with the collector's train and test flows, unchanged."""
+    return loading.archive_records(read_flows(spark, data_dir), lake_path)
+
+
 def quarantine(spark: SparkSession, data_dir: str, output_path: str, quarantine_table: str) -> DataFrame:
     """Publish the collector's valid flows and set the others aside with their reasons."""
     return gate.publish_with_quarantine(read_flows(spark, data_dir), output_path, quarantine_table)
@@ -144,8 +149,8 @@ def sql(spark: SparkSession, statement: str) -> DataFrame:
 
 
 COMMANDS = (
-    curate, load_warehouse, daily, quarantine, load_days, merge_reviews, build_features, baseline.publish_features,
-    baseline_chain, train, promote, score, stream, query, sql,
+    curate, load_warehouse, daily, archive, quarantine, load_days, merge_reviews, build_features,
+    baseline.publish_features, baseline_chain, train, promote, score, stream, query, sql,
 )
 
 

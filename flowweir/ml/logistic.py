@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.ml.linear_model import LinearModel, Term
-from flowweir.ml.samples import Scaling, balanced_weights, count_labels, require_both_labels
+from flowweir.ml.samples import Scaling, balanced_weights, measure_samples, require_both_labels
 from flowweir.schema import LABELS, MODEL_FEATURES
+from flowweir.sources.storage import cached
 
 log = logging.getLogger(__name__)
 
@@ -127,8 +128,12 @@ def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
     return partials.groupBy("fit").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
 
 
-def fit_balanced(samples: DataFrame, label_counts: Mapping[int, int] | None = None, c: float = 1.0) -> LinearModel:
-    """Fit the intrusion classifier: standardised features, and both labels weighted to equal influence."""
-    label_counts = count_labels(samples) if label_counts is None else label_counts
-    require_both_labels(label_counts)
-    return fit_models(samples, [Objective(Scaling.fit(samples), balanced_weights(label_counts), c)])[0]
+def fit_balanced(samples: DataFrame, min_samples: int = 1) -> tuple[LinearModel, dict[int, int]]:
+    """Fit the intrusion classifier: standardised features, and both labels weighted to equal influence.
+
+    Returns the model and the samples per label. Raises ``NotEnoughSamples`` if a label has too few.
+    """
+    with cached(samples.select("label", *MODEL_FEATURES)) as inputs:
+        scaling, label_counts = measure_samples(inputs)
+        require_both_labels(label_counts, min_samples)
+        return fit_models(inputs, [Objective(scaling, balanced_weights(label_counts))])[0], label_counts

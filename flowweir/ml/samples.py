@@ -33,11 +33,30 @@ def assemble_features(samples: DataFrame, features: Sequence[str] = MODEL_FEATUR
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(samples)
 
 
+def winsorize(samples: DataFrame, share: float = 0.99, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Lower each feature's largest values to a high quantile, so that a few giant flows do not steer a fit."""
+    ceilings = samples.approxQuantile(list(features), [share], (1 - share) / 10)
+    return samples.withColumns({name: F.least(name, F.lit(top[0])) for name, top in zip(features, ceilings) if top})
+
+
+def mean_products(samples: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> np.ndarray:
+    """The mean product of every two features. For standardised features, that is their correlation matrix."""
+    lower = np.tril_indices(len(features))
+    products = (f"sum({features[row]} * {features[column]}) / count(*)" for row, column in zip(*lower))
+    matrix = np.zeros((len(features), len(features)))
+    matrix[lower] = samples.selectExpr(*products).first()
+    return matrix + np.tril(matrix, -1).T
+
+
 def count_labels(samples: DataFrame) -> dict[int, int]:
     """The number of samples of each label that is present. The balance is logged."""
-    counts = {row["label"]: row["count"] for row in samples.groupBy("label").count().collect()}
-    log.info("class balance: %d normal, %d attack", counts.get(NORMAL, 0), counts.get(ATTACK, 0))
-    return counts
+    return _read_label_counts(samples.agg(*_label_counts()).first())
+
+
+def measure_samples(samples: DataFrame) -> tuple["Scaling", dict[int, int]]:
+    """``Scaling.fit`` and ``count_labels`` in a single pass."""
+    measures = samples.agg(*_moments(MODEL_FEATURES), *_label_counts()).first()
+    return _read_scaling(measures, MODEL_FEATURES), _read_label_counts(measures)
 
 
 def require_both_labels(label_counts: Mapping[int, int], at_least: int = 1) -> None:
@@ -74,28 +93,13 @@ class Scaling:
     @classmethod
     def fit(cls, samples: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> "Scaling":
         """The means and population deviations, from one pass. A constant feature has spread 1."""
-        return cls._from_moments(samples.agg(*cls._moments(features)).first(), features)
+        return _read_scaling(samples.agg(*_moments(features)).first(), features)
 
     @classmethod
     def fit_each(cls, samples: DataFrame, by: str, features: Sequence[str] = MODEL_FEATURES) -> dict[int, "Scaling"]:
         """A scaling for each of a few groups, such as folds, from one pass."""
-        groups = samples.groupBy(by).agg(*cls._moments(features)).collect()
-        return {row[by]: cls._from_moments(row, features) for row in groups}
-
-    @staticmethod
-    def _moments(features: Sequence[str]) -> list[Column]:
-        # Rounding can leave a constant feature a tiny deviation, so constancy is read from its extremes.
-        return [
-            F.expr(f"if(min({name}) < max({name}), array(avg({name}), stddev_pop({name})), array(min({name}), 1D))")
-            .alias(name)
-            for name in features
-        ]
-
-    @classmethod
-    def _from_moments(cls, row: Row, features: Sequence[str]) -> "Scaling":
-        if any(row[name][0] is None for name in features):
-            raise NotEnoughSamples("there are no samples to measure")
-        return cls({name: row[name][0] for name in features}, {name: row[name][1] or 1.0 for name in features})
+        groups = samples.groupBy(by).agg(*_moments(features)).collect()
+        return {row[by]: _read_scaling(row, features) for row in groups}
 
     def apply(self, samples: DataFrame) -> DataFrame:
         """Standardise the features in place."""
@@ -103,24 +107,36 @@ class Scaling:
             {name: (F.col(name) - center) / self.spreads[name] for name, center in self.centers.items()}
         )
 
-    def correlations(self, samples: DataFrame) -> np.ndarray:
-        """The correlation matrix of the samples that were measured, with zeros for a constant feature."""
-        names = list(self.centers)
-        lower = np.tril_indices(len(names))
-        products = (f"sum({names[row]} * {names[column]}) / count(*)" for row, column in zip(*lower))
-        matrix = np.zeros((len(names), len(names)))
-        matrix[lower] = self.apply(samples).selectExpr(*products).first()
-        return matrix + np.tril(matrix, -1).T
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scaling, replacing an earlier one."""
+    def save(self, spark: SparkSession, path: str) -> DataFrame:
+        """Store the scaling, replacing an earlier one, and return the stored rows."""
         records = (
             {"feature": name, "center": center, "spread": self.spreads[name]} for name, center in self.centers.items()
         )
-        overwrite_folder(small_table(spark, records, SCALING_TABLE), path)
+        return overwrite_folder(small_table(spark, records, SCALING_TABLE), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaling":
         """Read a stored scaling."""
         rows = read_folder(spark, path, SCALING_TABLE).collect()
         return cls({row.feature: row.center for row in rows}, {row.feature: row.spread for row in rows})
+
+
+def _label_counts() -> list[Column]:
+    return [F.count_if(F.col("label") == label).alias(f"label_{label}") for label in LABELS]
+
+
+def _read_label_counts(row: Row) -> dict[int, int]:
+    log.info("class balance: %d normal, %d attack", row[f"label_{NORMAL}"], row[f"label_{ATTACK}"])
+    return {label: row[f"label_{label}"] for label in LABELS if row[f"label_{label}"]}
+
+
+def _moments(features: Sequence[str]) -> list[Column]:
+    # Rounding can leave a constant feature a tiny deviation, so constancy is read from its extremes.
+    center_and_spread = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1D))"
+    return [F.expr(center_and_spread.format(name)).alias(name) for name in features]
+
+
+def _read_scaling(row: Row, features: Sequence[str]) -> Scaling:
+    if any(row[name][0] is None for name in features):
+        raise NotEnoughSamples("there are no samples to measure")
+    return Scaling({name: row[name][0] for name in features}, {name: row[name][1] or 1.0 for name in features})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flowweir.functions.numeric import finite_or_zero
-from flowweir.ml.samples import Scaling, assemble_features
+from flowweir.ml.samples import Scaling, assemble_features, mean_products
 from flowweir.operators.ordered import at_percentile, value_distribution
 from flowweir.operators.splitting import SEED
 from flowweir.schema import DOUBLE, MODEL_FEATURES, STRING, columns
@@ -20,9 +20,10 @@ from flowweir.sources.tables import small_table
 
 BEHAVIOURS = 10
 ALERT_PERCENTILE = 95
-# Added to each standardised variance. It keeps nearly redundant features, and the zeros that stand for
-# missing values among them, from dominating the distance.
+# Added to each standardised variance, so that nearly redundant features do not dominate the distance.
 RIDGE = 0.1
+# No feature counts for more deviations than this, so that the 0 of one missing value makes no anomaly.
+MOST_DEVIATIONS = 3.0
 
 DETECTOR_TABLE = columns(feature=STRING, center=DOUBLE, spread=DOUBLE, axis=ArrayType(DOUBLE), threshold=DOUBLE)
 
@@ -63,9 +64,8 @@ class AnomalyDetector:
     @classmethod
     def fit(cls, normal_flows: DataFrame, percentile: int = ALERT_PERCENTILE) -> "AnomalyDetector":
         """Learn normal traffic in three passes. The threshold is the exact percentile of its own scores."""
-        logs = log_features(normal_flows)
-        scaling = Scaling.fit(logs)
-        covariance = scaling.correlations(logs) + RIDGE * np.eye(len(MODEL_FEATURES))
+        scaling = Scaling.fit(log_features(normal_flows))
+        covariance = mean_products(_deviations(normal_flows, scaling)) + RIDGE * np.eye(len(MODEL_FEATURES))
         axes = np.tril(np.linalg.inv(np.linalg.cholesky(covariance))).tolist()
         scores = _with_distance(normal_flows, scaling, axes).select(F.col("anomaly_score").alias("value"))
         return cls(scaling, axes, value_distribution(scores, []).agg(at_percentile(percentile)).first()[0])
@@ -96,9 +96,15 @@ class AnomalyDetector:
         return cls(Scaling.load(spark, path), axes, rows[MODEL_FEATURES[0]].threshold)
 
 
+def _deviations(flows: DataFrame, scaling: Scaling) -> DataFrame:
+    limit = F.lit(MOST_DEVIATIONS)
+    limited = {name: F.greatest(F.least(name, limit), -limit) for name in MODEL_FEATURES}
+    return scaling.apply(log_features(flows)).withColumns(limited)
+
+
 def _with_distance(flows: DataFrame, scaling: Scaling, axes: Sequence[Sequence[float]]) -> DataFrame:
     positions = (
         " + ".join(f"{weight!r}D * {name}" for weight, name in zip(axis, MODEL_FEATURES) if weight) for axis in axes
     )
     squared_length = " + ".join(f"pow({position}, 2)" for position in positions)
-    return scaling.apply(log_features(flows)).withColumn("anomaly_score", F.expr(f"sqrt({squared_length})"))
+    return _deviations(flows, scaling).withColumn("anomaly_score", F.expr(f"sqrt({squared_length})"))

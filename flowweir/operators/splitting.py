@@ -41,17 +41,12 @@ def stratified_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``subset``: 'validation' for ``ceil(share * n)`` rows with unchanged class shares, else 'fit'."""
-    quotas = validation_quotas(label_counts, share)
+    quotas = apportion(math.ceil(share * sum(label_counts.values())), label_counts)
     cuts = {label: [quota] for label, quota in quotas.items()}
     part = _part_number(rows, key, F.col("label"), cuts, sum(label_counts.values()), seed)
     return rows.withColumn("subset", F.when(part == 0, "validation").otherwise("fit"))
 
 
-def validation_quotas(label_counts: Mapping[int, int], share: Fraction = VALIDATION_SHARE) -> dict[int, int]:
-    """How many rows of each label ``stratified_split`` sets aside."""
-    return apportion(math.ceil(share * sum(label_counts.values())), label_counts)
-
-
 def random_split(
     rows: DataFrame, key: str, row_count: int, share: Fraction = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:

@@ -55,6 +55,11 @@ def build_features(delivery: Delivery, feature_path: str) -> DataFrame:
     return overwrite_folder(feature_rows(fields), feature_path)
 
 
+def build_features_from_records(records: DataFrame, feature_path: str) -> DataFrame:
+    """Replace the feature folder with one row per record of the collector and return the stored rows."""
+    return overwrite_folder(feature_rows(records), feature_path)
+
+
 def publish_features(spark: SparkSession, feature_path: str, feature_table: str) -> DataFrame:
     """Replace a table, definition included, with the feature folder, and return the stored rows."""
     return replace_table(read_folder(spark, feature_path), feature_table)

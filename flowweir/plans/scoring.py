@@ -11,9 +11,8 @@ from flowweir.ml.linear_model import LinearModel, margins_side_by_side
 from flowweir.ml.logistic import fit_balanced
 from flowweir.ml.registry import ModelRegistry
 from flowweir.ml.run_log import Run, RunLog, now
-from flowweir.ml.samples import count_labels, labelled_samples
+from flowweir.ml.samples import labelled_samples
 from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, LABELS, STRING, columns
-from flowweir.sources.storage import cached
 from flowweir.sources.tables import small_table
 from flowweir.sources.warehouse import replace_table
 
@@ -52,17 +51,12 @@ def _judge_on_test_split(flows: DataFrame, models: Sequence[LinearModel]) -> Map
 def evaluate_models(flows: DataFrame, models: Sequence[LinearModel], run_log: RunLog) -> DataFrame:
     """Judge each model on the test split, log it as a run, and return one row per model."""
     started_at = now()
-    judged = _judge_on_test_split(flows, models)
-    records = [
-        {"model_id": models[index].model_id, "model_name": models[index].model_name, **row.asDict()}
-        for index, row in sorted(judged.items())
-    ]
-    run_log.append(
-        *(
-            Run("saved-models", record["model_name"], started_at, {"model_id": record["model_id"]}, metrics.loggable(record))
-            for record in records
-        )
-    )
+    records, runs = [], []
+    for index, row in sorted(_judge_on_test_split(flows, models).items()):
+        names = {"model_id": models[index].model_id, "model_name": models[index].model_name}
+        records.append(names | row.asDict())
+        runs.append(Run("saved-models", models[index].model_name, started_at, names, metrics.loggable(row)))
+    run_log.append(*runs)
     return small_table(flows.sparkSession, records, EVALUATION_REPORT)
 
 
@@ -85,9 +79,7 @@ def retrain_and_promote(flows: DataFrame, registry: ModelRegistry, run_log: RunL
     """
     started_at = now()
     champion = registry.current()
-    with cached(labelled_samples(flows, split="train")) as samples:
-        label_counts = count_labels(samples)
-        challenger = fit_balanced(samples, label_counts)
+    challenger, label_counts = fit_balanced(labelled_samples(flows, split="train"))
     judged = _judge_on_test_split(flows, [champion, challenger])
     if not judged or judged[0].auc is None:
         raise NotEnoughSamples("the test split needs flows of both labels to compare models")

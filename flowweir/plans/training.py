@@ -11,13 +11,12 @@ from flowweir.ml import metrics
 from flowweir.ml.linear_model import LinearModel
 from flowweir.ml.logistic import fit_balanced
 from flowweir.ml.run_log import Run, RunLog, now
-from flowweir.ml.samples import Scaling, class_weight, count_labels, labelled_samples, require_both_labels
+from flowweir.ml.samples import class_weight, count_labels, labelled_samples, measure_samples, require_both_labels
 from flowweir.operators.cleaning import fill_missing, sanitize
-from flowweir.operators.splitting import stratified_split, validation_quotas
+from flowweir.operators.splitting import stratified_split
 from flowweir.plans.retry import Retry
 from flowweir.schema import ATTACK, BIGINT, DOUBLE, FLOW_RECORDS, MODEL_FEATURES, NORMAL, columns, types_of
 from flowweir.sources.lake import read_folder
-from flowweir.sources.storage import cached
 from flowweir.sources.tables import small_table
 
 EXPERIMENT = "attack-detection"
@@ -57,8 +56,7 @@ def scale_features(flows: DataFrame, scaling_path: str) -> DataFrame:
     Train flows also get their balanced ``class_weight``.
     """
     train, test = (labelled_samples(flows, "flow_id", "dataset_split", split=split) for split in ("train", "test"))
-    with cached(train):
-        scaling, label_counts = Scaling.fit(train), count_labels(train)
+    scaling, label_counts = measure_samples(train)
     scaling.save(flows.sparkSession, scaling_path)
     weighted = train.withColumn("class_weight", class_weight(label_counts))
     return scaling.apply(weighted.unionByName(test, allowMissingColumns=True))
@@ -73,17 +71,15 @@ def train_classifier(spark: SparkSession, flow_table: str, model_path: str, key:
     label_counts = count_labels(samples)
     require_both_labels(label_counts, at_least=2)
     parts = stratified_split(samples, key, label_counts)
-    fit_counts = {label: label_counts[label] - quota for label, quota in validation_quotas(label_counts).items()}
-    with cached(parts.where(F.col("subset") == "fit").select("label", *MODEL_FEATURES)) as fit_part:
-        fit_balanced(fit_part, fit_counts).save(spark, model_path)
+    fitted, _ = fit_balanced(parts.where(F.col("subset") == "fit"))
+    fitted.save(spark, model_path)
     model = LinearModel.load(spark, model_path)
     return Training(model, model.score(parts, key, "label", "subset"), label_counts)
 
 
 def refit_classifier(flows: DataFrame, model_path: str) -> LinearModel:
     """Fit the classifier on the whole train split, with nothing held back, and store it."""
-    with cached(labelled_samples(flows, split="train")) as samples:
-        model = fit_balanced(samples)
+    model, _ = fit_balanced(labelled_samples(flows, split="train"))
     model.save(flows.sparkSession, model_path)
     return model
 

@@ -110,9 +110,10 @@ def _fit_and_store(samples: DataFrame, stages: list[Estimator | Transformer], mo
         SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__"),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
     ]
-    Pipeline(stages=[*preparation, *stages]).fit(samples).write().overwrite().save(model_path)
-    # A freshly fitted forest holds on to the session, which cannot always be sent to tasks; a loaded one does not.
-    return PipelineModel.load(model_path)
+    model = Pipeline(stages=[*preparation, *stages]).fit(samples)
+    model.write().overwrite().save(model_path)
+    # A forest's training summary holds the session, which cannot always be sent to tasks. A copy has none.
+    return model.copy()
 
 
 def _describe(learner: Estimator) -> dict[str, object]:

@@ -85,6 +85,19 @@ WHERE dataset_split IN ('train', 'test') AND label IN (0, 1) AND EXISTS (FROM tr
 """
 
 
+@empty_if_refused(samples.SCALING_TABLE)
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mean and population deviation by which each feature is standardised."""
+    return samples.Scaling.fit(_train_samples(spark, data_dir)).save(spark, work_folder(spark, "scaling"))
+
+
+STANDARD_SCALE_SQL = f"""
+SELECT feature, avg(x) AS center, if(min(x) < max(x), stddev_pop(x), 1) AS spread
+FROM (UNPIVOT {sql.TRAIN_SAMPLES} ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE x)
+GROUP BY feature
+"""
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled train flow's MLlib feature vector, shown as one column per position."""
     vector = vector_to_array(F.col("features"))

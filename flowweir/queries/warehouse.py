@@ -68,6 +68,21 @@ FROM flow_records
 """
 
 
+def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train split of the loaded flow table, read with SQL that touches only its partition."""
+    flow_table = work_table(spark, "flows")
+    loading.reload_flows(loading.publishable_flows(read_flows(spark, data_dir)), flow_table)
+    statement = "SELECT * EXCEPT (id, loaded_at) FROM IDENTIFIER(:flow_table) WHERE dataset_split = 'train'"
+    return spark.sql(statement, args={"flow_table": flow_table})
+
+
+WAREHOUSE_SCAN_SQL = f"""
+SELECT flow_id, {sql.TRAFFIC_VOLUME} AS traffic_volume, {_STORED}, dataset_split
+FROM {sql.PUBLISHABLE_FLOWS}
+WHERE dataset_split = 'train'
+"""
+
+
 def load_flow_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed flow table after a full reload from the archived lake."""
     lake_path, flow_table = work_folder(spark, "lake"), work_table(spark, "flows")
@@ -82,7 +97,7 @@ LOAD_FLOW_WAREHOUSE_SQL = f"SELECT dataset_split, traffic_volume, {_STORED} FROM
 def publish_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse feature table, replaced from a feature folder of all records."""
     feature_path = work_folder(spark, "features")
-    overwrite_folder(baseline.feature_rows(read_flows(spark, data_dir)), feature_path)
+    baseline.build_features_from_records(read_flows(spark, data_dir), feature_path)
     return baseline.publish_features(spark, feature_path, work_table(spark, "features"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowweir.functions import clock, traffic
 from flowweir.functions.numeric import finite_or_null, is_finite
-from flowweir.ml.samples import Scaling
+from flowweir.ml.samples import Scaling, mean_products
 from flowweir.operators.features import derive_features
 from flowweir.operators.ordered import at_percentile, value_distribution
 from flowweir.operators.totals import feature_values
@@ -73,7 +73,9 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     with cached(rows.select(*(F.col(name).cast("double") for name in names))) as values:
         flows = values.count()
-        matrix = Scaling.fit(values, names).correlations(values) if flows else np.zeros((len(names), len(names)))
+        matrix = np.zeros((len(names), len(names)))
+        if flows:
+            matrix = mean_products(Scaling.fit(values, names).apply(values), names)
     varies = np.diag(matrix) > 0
     records = (
         {

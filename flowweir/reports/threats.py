@@ -125,6 +125,8 @@ def beaconing_pairs(flows: DataFrame, min_contacts: int = 10, regularity: int =
         .agg(F.count_if(_is_attack()).alias("attacks"))
     )
     gap = clock.seconds_between("started_at_before", "started_at")
+    # The allowance keeps a pair that sits exactly on the limit from depending on the order of summation.
+    is_regular = F.col("gap_deviation") * regularity <= F.col("mean_gap") * (1 + 1e-12)
     return (
         running_totals(contacts, HOST_PAIR, ["started_at"], maxima=["started_at"])
         .groupBy(*HOST_PAIR)
@@ -134,5 +136,5 @@ def beaconing_pairs(flows: DataFrame, min_contacts: int = 10, regularity: int =
             F.stddev_pop(gap).alias("gap_deviation"),
             F.sum("attacks").alias("attacks"),
         )
-        .where((F.col("contacts") >= min_contacts) & (F.col("gap_deviation") * regularity <= F.col("mean_gap")))
+        .where((F.col("contacts") >= min_contacts) & is_regular)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowweir.errors import MissingInput
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -82,7 +83,14 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost partitions are computed again."""
-    rows.persist()
+    # By default a cached shuffle keeps all its partitions, however small, and every later pass pays for them.
+    settings = rows.sparkSession.conf
+    earlier = settings.get(COALESCE_CACHE_SETTING)
+    settings.set(COALESCE_CACHE_SETTING, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(COALESCE_CACHE_SETTING, earlier)
     try:
         yield rows
     finally:

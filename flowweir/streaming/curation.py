@@ -22,17 +22,18 @@ class LakeCurator(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lake_path = f"{folder}/lake"
-        self.flows = self._flow_ledger("received_at", *FLOW_RECORDS.names)
+        self.flows = self._flow_ledger("received_at")
         self.quarantine = self._table("quarantine", columns(**types_of(FLOW_RECORDS), reasons=STRING))
 
     def select(self, flows: DataFrame) -> DataFrame:
-        return flows.select(*self.flows.columns)
+        return flows.select(*FLOW_RECORDS.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.flows.admit(batch, batch_id).select(*FLOW_RECORDS.names)
-        curated = curate(valid_flows(fresh)).withColumn(BATCH_ID, F.lit(batch_id))
-        overwrite_partitions(curated, self.lake_path, [*LAKE_PARTITIONS, BATCH_ID])
-        self.quarantine.append(rejected_flows(fresh), batch_id)
+        with storage.cached(self.flows.first_arrivals(batch, batch_id)) as fresh:
+            curated = curate(valid_flows(fresh)).withColumn(BATCH_ID, F.lit(batch_id))
+            overwrite_partitions(curated, self.lake_path, [*LAKE_PARTITIONS, BATCH_ID])
+            self.quarantine.append(rejected_flows(fresh), batch_id)
+            self.flows.record(fresh, batch_id)
 
     def result(self) -> DataFrame:
         empty = curate(small_table(self.spark, [], FLOW_RECORDS))

@@ -89,13 +89,20 @@ class Ledger:
         self.columns, self.key, self.time = schema.names, key, time
         self.table = BatchTable(spark, path, columns(day=DATE, **types_of(schema)), "day")
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the records that arrive for the first time, each once."""
-        fresh = batch.select(*self.columns).distinct()
-        if batch_id:
-            seen = self.during(Period.of(batch, self.time), before=batch_id)
-            fresh = fresh.join(seen.select(self.key), self.key, "left_anti")
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records of a batch that no earlier batch had, each once."""
+        if batch_id == 0:
+            return batch.distinct()
+        seen = self.during(Period.of(batch, self.time), before=batch_id)
+        return batch.distinct().join(seen.select(self.key), self.key, "left_anti")
+
+    def record(self, fresh: DataFrame, batch_id: int) -> None:
+        """Store the ledger's columns of a batch's first arrivals."""
         self.table.append(fresh.withColumn("day", utc_day(self.time)), batch_id)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's first arrivals and return them as stored."""
+        self.record(self.first_arrivals(batch.select(*self.columns), batch_id), batch_id)
         return self.table.history(since=batch_id, before=batch_id + 1)
 
     def during(self, period: Period, before: int | None = None) -> DataFrame:

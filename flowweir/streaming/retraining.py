@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flowweir.errors import NotEnoughSamples
 from flowweir.ml.linear_model import MODEL_RECORD, LinearModel
 from flowweir.ml.logistic import fit_balanced
-from flowweir.ml.samples import count_labels, labelled_samples, require_both_labels
-from flowweir.operators.reviews import deciding_reviews
+from flowweir.ml.samples import labelled_samples, winsorize
+from flowweir.operators.reviews import with_reviewed_labels
 from flowweir.reports.drift import DECILE_PROFILE, decile_profile, stability_index
 from flowweir.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, MODEL_FEATURES, STRING, TIMESTAMP, columns
 from flowweir.sources.storage import cached
@@ -30,9 +30,10 @@ class SelfRetrainingScorer(StreamJob):
     """Scores each flow once, with the model that is live when it arrives.
 
     The first flows set the profile of usual traffic, and every further ``min_flows`` flows are checked
-    against it. If a feature has drifted, a model is fitted on the flows that analysts have reviewed by then.
-    It scores from the next batch on, and the drifted traffic becomes the new profile. While either label
-    has fewer than ``min_reviews`` reviewed flows, the old model and profile stay and the next check retries.
+    against it. If a feature has drifted, a model is fitted on the flows since that profile, with their labels
+    as analysts have corrected, supplied or withdrawn them by then. It scores from the next batch on, and the
+    drifted traffic becomes the new profile. While either label has fewer than ``min_samples`` flows, the old
+    model and profile stay and the next check tries again.
 
     ``read_reviews`` is called for each retraining, so that it sees the reviews as they are then.
     """
@@ -45,12 +46,12 @@ class SelfRetrainingScorer(StreamJob):
         read_reviews: Callable[[], DataFrame],
         first_new_id: int = 1,
         min_flows: int = 200,
-        min_reviews: int = 20,
+        min_samples: int = 20,
     ):
         super().__init__(spark, folder)
         self.first_model, self.read_reviews, self.first_new_id = first_model, read_reviews, first_new_id
-        self.min_flows, self.min_reviews = min_flows, min_reviews
-        self.flows = self._flow_ledger("received_at", *MODEL_FEATURES)
+        self.min_flows, self.min_samples = min_flows, min_samples
+        self.flows = self._flow_ledger("received_at", "label", *MODEL_FEATURES)
         self.scores = self._table("scores", LIVE_SCORES, "day")
         self.models = self._table("models", MODEL_RECORD)
         self.profiles = self._table("profiles", DECILE_PROFILE)
@@ -72,26 +73,26 @@ class SelfRetrainingScorer(StreamJob):
         unchecked = self.flows.table.history(since=max(profiled, checked) + 1)
         if unchecked.count() < self.min_flows:
             return
-        if profiled < 0 or (self._has_drifted(unchecked, batch_id) and self._retrain(model, unchecked, batch_id)):
-            self.profiles.append(decile_profile(unchecked), batch_id)
+        if profiled >= 0:
+            recent = self.flows.table.history(since=profiled + 1)
+            if not (self._has_drifted(unchecked, batch_id) and self._retrain(model, recent, batch_id)):
+                return
+        self.profiles.append(decile_profile(unchecked), batch_id)
 
     def _has_drifted(self, flows: DataFrame, batch_id: int) -> bool:
         self.checks.append(stability_index(flows, self.profiles.current(before=batch_id)), batch_id)
         return not self.checks.current().where("drifted").isEmpty()
 
     def _retrain(self, outgoing: LinearModel, recent: DataFrame, batch_id: int) -> bool:
-        """Fit and store the next model, and tell whether there were enough reviews to do so."""
+        """Fit and store the next model, and tell whether there were enough labels to do so."""
         stream_time = recent.agg(F.max(F.unix_micros("received_at"))).first()[0]
         reviews = self.read_reviews().where(F.col("reviewed_at") <= F.timestamp_micros(F.lit(stream_time)))
-        labels = deciding_reviews(reviews).where(~F.col("withdrawn")).select("flow_id", "label")
-        with cached(labelled_samples(self.flows.records().join(labels, "flow_id"))) as samples:
-            label_counts = count_labels(samples)
-            try:
-                require_both_labels(label_counts, self.min_reviews)
-            except NotEnoughSamples as shortage:
-                log.warning("batch %d: traffic has drifted, but %s", batch_id, shortage)
-                return False
-            fitted = fit_balanced(samples, label_counts)
+        try:
+            with cached(labelled_samples(with_reviewed_labels(recent, reviews))) as samples:
+                fitted, _ = fit_balanced(winsorize(samples), self.min_samples)
+        except NotEnoughSamples as shortage:
+            log.warning("batch %d: traffic has drifted, but %s", batch_id, shortage)
+            return False
         model = replace(fitted, model_id=max(outgoing.model_id + 1, self.first_new_id), model_name="retrained_on_drift")
         self.models.append(small_table(self.spark, [model.to_record()], MODEL_RECORD), batch_id)
         log.info("batch %d: traffic has drifted; model %d takes over", batch_id, model.model_id)

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from flowweir.ml.run_log import RunLog
-from flowweir.ml.unsupervised import RIDGE, AnomalyDetector
+from flowweir.ml.unsupervised import MOST_DEVIATIONS, RIDGE, AnomalyDetector
 from flowweir.plans import anomalies, trees
 from flowweir.queries import training as queries
 from flowweir.queries.common import model_flows
@@ -87,8 +87,8 @@ def test_anomaly_scores_are_distances_from_normal_training_flows(spark, request,
     scored = by_flow(anomalies.detect_anomalies(model_flows(spark, data_dir), str(tmp_path)))
     flows = exact.distinct_flows(data_dir).query("dataset_split in ('train', 'test')")
     learned = (flows.dataset_split == "train") & (flows.label == 0)
-    points = standardised_logs(flows, learned).to_numpy()
-    precision = np.linalg.inv(np.cov(points[learned].T, ddof=0) + RIDGE * np.eye(len(MODEL_FEATURES)))
+    points = standardised_logs(flows, learned).clip(-MOST_DEVIATIONS, MOST_DEVIATIONS).to_numpy()
+    precision = np.linalg.inv(points[learned].T @ points[learned] / learned.sum() + RIDGE * np.eye(len(MODEL_FEATURES)))
     assert scored.anomaly_score.to_numpy() == pytest.approx(np.sqrt((points @ precision * points).sum(axis=1)))
     assert scored.flagged[learned].mean() <= 0.05 <= (scored.anomaly_score >= scored.threshold)[learned].mean()
     again = by_flow(AnomalyDetector.load(spark, str(tmp_path)).score(model_flows(spark, data_dir), "flow_id"))
