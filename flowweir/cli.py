@@ -18,6 +18,7 @@ from flowweir.plans.incremental import DailyWarehouse
 from flowweir.queries.catalog import all_queries
 from flowweir.session import build_session
 from flowweir.sources.delivery import read_delivery, read_delivery_folder
+from flowweir.sources.jdbc import JdbcWarehouse
 from flowweir.sources.lake import overwrite_folder
 from flowweir.sources.tables import read_flows, read_table, stream_table
 from flowweir.sources.warehouse import attach_tables
@@ -143,6 +144,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Da
     return overwrite_folder(result, output) if output else result
 
 
+def export(spark: SparkSession, table: str, jdbc_url: str, target_table: str) -> None:
+    """Reload a table of a relational database from a warehouse table."""
+    JdbcWarehouse(jdbc_url).reload(spark.table(table), target_table)
+
+
 def sql(spark: SparkSession, statement: str) -> DataFrame:
     """Answer a SQL question from the warehouse tables."""
     return spark.sql(statement)
@@ -150,7 +156,7 @@ def sql(spark: SparkSession, statement: str) -> DataFrame:
 
 COMMANDS = (
     curate, load_warehouse, daily, archive, quarantine, load_days, merge_reviews, build_features,
-    baseline.publish_features, baseline_chain, train, promote, score, stream, query, sql,
+    baseline.publish_features, baseline_chain, train, promote, score, stream, query, export, sql,
 )
 
 

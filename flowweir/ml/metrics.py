@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowweir.functions.flows import is_attack, is_normal
 from flowweir.functions.numeric import ratio_or_zero
 from flowweir.operators.ordered import BLOCK, in_blocks, one_block_per_task
-from flowweir.schema import ATTACK, NORMAL
 
 # A score above the threshold predicts an attack. The margin 0 is the probability 0.5.
 ALERT_PROBABILITY = 0.5
@@ -22,7 +22,7 @@ RATES = ("accuracy", "precision", "recall", "f1", "auc")
 
 def outcome_conditions(threshold: float = ALERT_PROBABILITY) -> dict[str, Column]:
     """The condition for each cell of the confusion matrix."""
-    alert, normal, attack = F.col("score") > threshold, F.col("label") == NORMAL, F.col("label") == ATTACK
+    alert, normal, attack = F.col("score") > threshold, is_normal(), is_attack()
     return dict(zip(OUTCOMES, [normal & ~alert, normal & alert, attack & ~alert, attack & alert]))
 
 
@@ -53,8 +53,8 @@ def with_rates(confusion: DataFrame) -> DataFrame:
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``positives`` and ``negatives`` per group and distinct score. Ties collapse before the shuffle."""
     return scored.groupBy(*by, "score").agg(
-        F.count_if(F.col("label") == ATTACK).alias("positives"),
-        F.count_if(F.col("label") == NORMAL).alias("negatives"),
+        F.count_if(is_attack()).alias("positives"),
+        F.count_if(is_normal()).alias("negatives"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
+from flowweir.functions.flows import in_split, is_labelled
 from flowweir.operators.cleaning import sanitize
 from flowweir.schema import ATTACK, DOUBLE, LABELS, MODEL_FEATURES, NORMAL, STRING, columns
 from flowweir.sources.lake import overwrite_folder, read_folder
@@ -24,8 +25,8 @@ def labelled_samples(
     flows: DataFrame, *keep: str, split: str | None = None, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
     """The flows with label 0 or 1, of one split or of all, as ``keep`` columns, label and finite features."""
-    chosen = flows if split is None else flows.where(F.col("dataset_split") == split)
-    return sanitize(chosen.where(F.col("label").isin(*LABELS)).select(*keep, "label", *features), features)
+    chosen = flows if split is None else flows.where(in_split(split))
+    return sanitize(chosen.where(is_labelled()).select(*keep, "label", *features), features)
 
 
 def assemble_features(samples: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowweir.operators.sketches import frequent_items
 from flowweir.session import shuffle_partitions
 
 SALT = "_salt"
@@ -32,8 +33,9 @@ class Salting:
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> "Salting":
         """Find the keys with more rows than a task's fair share, in one pass with a fixed-size sketch."""
         slices = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(slices), F.lit(10 * slices))
-        row_count, candidates = rows.agg(F.count("*"), frequent).first()
+        hashes = rows.select(F.lit("all").alias("group"), F.xxhash64(*key).alias("key_hash"))
+        sketched = frequent_items(hashes, ["group"], "key_hash", slices, tracked=10 * slices).collect()
+        row_count, candidates = (sketched[0].row_count, sketched[0].frequent) if sketched else (0, [])
         enough = max(row_count / slices, MIN_HOT_ROWS)
         return cls(key, sorted(item for item, count in candidates if count >= enough), slices, row_count)
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first rows in an order, numbered in ``place``. Only each task's own best rows are merged."""
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), *rows.columns)
+def largest(counts: DataFrame, item: str, size: str, count: int) -> DataFrame:
+    """The largest items, numbered in ``place``; the smaller item wins a tie. Each task sends ``count`` rows."""
+    best = counts.orderBy(F.desc(size), item).limit(count)
+    in_order = best.agg(F.sort_array(F.collect_list(F.struct(-F.col(size), item, size))).alias("entries"))
+    numbered = in_order.select(F.posexplode("entries").alias("position", "entry"))
+    return numbered.select((F.col("position") + 1).alias("place"), f"entry.{item}", f"entry.{size}")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], count: int, order: Sequence[Column | str]) -> DataFrame:

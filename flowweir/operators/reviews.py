@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowweir.functions.flows import is_labelled
 from flowweir.operators.ranking import latest_per_key
-from flowweir.schema import LABELS
 
 REVIEW_ORDER = ("reviewed_at", "review_id")
 
 
 def deciding_reviews(reviews: DataFrame) -> DataFrame:
     """Each flow's last usable review. A review is usable if it withdraws the flow or gives a valid label."""
-    usable = reviews.where(F.col("withdrawn") | F.col("label").isin(*LABELS))
+    usable = reviews.where(F.col("withdrawn") | is_labelled())
     verdicts = usable.select("flow_id", *REVIEW_ORDER, "withdrawn", "label", "attack_cat")
     return latest_per_key(verdicts, ["flow_id"], REVIEW_ORDER)
 

@@ -80,7 +80,7 @@ def _part_number(
     draws = rows.select(stratum.alias("stratum"), draw.alias("draw"))
     last_draws = _draws_at(draws, cuts, row_count)
     passed = [
-        (stratum == group) & (draw > last_draws[group, position] if position else F.lit(True))
+        stratum.isin(group) & (draw > last_draws[group, position] if position else F.lit(True))
         for group, positions in cuts.items()
         for position in positions
     ]

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.errors import LoadMismatch
+from flowweir.functions.flows import is_attack
 from flowweir.operators.cleaning import count_copies, fill_missing, select_existing, stamp
 from flowweir.operators.features import derive_features
 from flowweir.operators.quality import QualityReport, check_quality
 from flowweir.plans.loading import load_flow_table, rebuild_summary
 from flowweir.plans.retry import Retry
 from flowweir.reports import attacks, deliveries
-from flowweir.schema import ATTACK, CURATED_LAKE
+from flowweir.schema import CURATED_LAKE
 from flowweir.sources.delivery import Delivery, read_delivery
 from flowweir.sources.lake import overwrite_lake, read_folder
 from flowweir.sources.storage import cached
@@ -68,7 +69,7 @@ def curate_delivery(delivery: Delivery, lake_path: str, lake_columns: Sequence[s
         quality = check_quality(flows)
         quality.enforce()
         # Past the gate there are at most two splits.
-        attack_count = F.count_if(F.col("label") == ATTACK)
+        attack_count = F.count_if(is_attack())
         counts = [F.count("*").alias("kept"), F.sum("copies").alias("read"), attack_count.alias("attacks")]
         splits = flows.groupBy("dataset_split").agg(*counts).collect()
         curation = Curation(

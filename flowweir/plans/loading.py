@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.errors import LoadMismatch
-from flowweir.functions import traffic
-from flowweir.functions.numeric import or_zero
+from flowweir.functions.flows import counted_bytes, in_split
 from flowweir.operators.cleaning import fill_missing, stamp, with_row_id
 from flowweir.operators.features import derive_features
 from flowweir.operators.quality import valid_flows
@@ -28,7 +27,7 @@ def read_extracts(spark: SparkSession, train_path: str, test_path: str) -> DataF
 
 def archive_records(records: DataFrame, lake_path: str) -> DataFrame:
     """Replace a lake with the collector's train and test flows, each once and unchanged, and return it."""
-    flows = records.where(F.col("dataset_split").isin(*SPLITS)).distinct()
+    flows = records.where(in_split(*SPLITS)).distinct()
     return overwrite_lake(derive_features(flows, "traffic_volume"), lake_path)
 
 
@@ -68,7 +67,7 @@ def reconcile(expected: DataFrame, lake_path: str, flow_table: str) -> DataFrame
     Raises ``MissingInput`` if there is no lake.
     """
     spark = expected.sparkSession
-    flow_bytes = traffic.total_bytes(or_zero("sbytes"), or_zero("dbytes"))
+    flow_bytes = counted_bytes()
 
     def figures(flows: DataFrame, side: str) -> DataFrame:
         return flows.groupBy(*LAKE_PARTITIONS).agg(

@@ -3,16 +3,16 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
+from flowweir.functions.flows import in_split, is_labelled
 from flowweir.ml import metrics
 from flowweir.ml.linear_model import LinearModel, margins_side_by_side
 from flowweir.ml.logistic import fit_balanced
 from flowweir.ml.registry import ModelRegistry
 from flowweir.ml.run_log import Run, RunLog, now
 from flowweir.ml.samples import labelled_samples
-from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, LABELS, STRING, columns
+from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, STRING, columns
 from flowweir.sources.tables import small_table
 from flowweir.sources.warehouse import replace_table
 
@@ -43,7 +43,7 @@ def score_flows(flows: DataFrame, model: LinearModel, score_table: str, key: str
 
 def _judge_on_test_split(flows: DataFrame, models: Sequence[LinearModel]) -> Mapping[int, Row]:
     """The metrics of each model, by its index, from one scan. Empty without labelled test flows."""
-    test = flows.where((F.col("dataset_split") == "test") & F.col("label").isin(*LABELS))
+    test = flows.where(in_split("test") & is_labelled())
     scored = margins_side_by_side(test, models, "label")
     return {row.variant: row for row in metrics.evaluate(scored, ["variant"], metrics.ALERT_MARGIN).collect()}
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
+from flowweir.functions.flows import in_split
 from flowweir.ml import metrics
 from flowweir.ml.linear_model import LinearModel
 from flowweir.ml.logistic import fit_balanced
@@ -39,7 +40,7 @@ class Training:
 
 def require_train_rows(flows: DataFrame) -> None:
     """Raise ``NotEnoughSamples`` unless the train split has a row. The scan stops at the first one."""
-    if flows.where(F.col("dataset_split") == "train").isEmpty():
+    if flows.where(in_split("train")).isEmpty():
         raise NotEnoughSamples("there are no train rows; load the flows first")
 
 

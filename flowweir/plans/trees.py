@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
+from flowweir.functions.flows import in_split, is_attack, is_labelled
 from flowweir.functions.numeric import finite_or_zero_sql
 from flowweir.functions.traffic import folded_category
 from flowweir.ml import metrics
@@ -22,7 +23,7 @@ from flowweir.ml.run_log import Run, RunLog, now
 from flowweir.ml.samples import class_weight, count_labels, labelled_samples, require_both_labels
 from flowweir.operators.splitting import SEED
 from flowweir.plans.training import EXPERIMENT
-from flowweir.schema import ATTACK, ATTACK_CATEGORIES, LABELS, MODEL_FEATURES
+from flowweir.schema import ATTACK, ATTACK_CATEGORIES, MODEL_FEATURES
 from flowweir.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -49,14 +50,14 @@ def train_ensemble(
     model = _fit_and_store(samples, [learner], model_path)
 
     probability = vector_to_array(F.col("probability"))[ATTACK]
-    prediction = (probability > metrics.ALERT_PROBABILITY).cast("int")
-    test = model.transform(flows.where(F.col("dataset_split") == "test"))
-    scored = checkpoint(test.select(key, "label", probability.alias("probability"), prediction.alias("prediction")))
-    labelled = scored.where(F.col("label").isin(*LABELS)).withColumnRenamed("probability", "score")
+    test = model.transform(flows.where(in_split("test")))
+    scored = checkpoint(test.select(key, "dataset_split", "label", probability.alias("probability")))
+    labelled = scored.where(is_labelled()).withColumnRenamed("probability", "score")
     params = {**_describe(learner), "total_samples": sum(label_counts.values())}
-    judged = metrics.loggable(metrics.evaluate(labelled, []).first())
+    judged = metrics.loggable(metrics.evaluate(labelled, ["dataset_split"]).first())
     run_log.append(Run(EXPERIMENT, type(learner).__name__, started_at, params, judged))
-    return scored
+    prediction = (F.col("probability") > metrics.ALERT_PROBABILITY).cast("int")
+    return scored.select(key, "label", "probability", prediction.alias("prediction"))
 
 
 def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog, key: str = "flow_id") -> DataFrame:
@@ -66,9 +67,9 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     """
     started_at = now()
     category = folded_category(F.col("attack_cat"))
-    attacks = flows.where((F.col("label") == ATTACK) & category.isin(*ATTACK_CATEGORIES))
+    attacks = flows.where(is_attack() & category.isin(*ATTACK_CATEGORIES))
     index = (F.array_position(F.lit(list(ATTACK_CATEGORIES)), category) - 1).alias("label")
-    samples = checkpoint(attacks.where(F.col("dataset_split") == "train").select(index, *MODEL_FEATURES))
+    samples = checkpoint(attacks.where(in_split("train")).select(index, *MODEL_FEATURES))
     counts = dict(samples.groupBy("label").count().collect())
     if len(counts) < 2:
         raise NotEnoughSamples("the train split needs attacks of two or more categories")
@@ -77,7 +78,7 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(ATTACK_CATEGORIES))
     model = _fit_and_store(samples.withColumn("weight", class_weight(counts)), [learner, naming], model_path)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    test = model.transform(attacks.where(F.col("dataset_split") == "test"))
+    test = model.transform(attacks.where(in_split("test")))
     classified = checkpoint(test.select(key, category.alias("category"), "predicted", confidence))
 
     params = {**_describe(learner), "total_samples": sum(counts.values()), "categories": len(counts)}

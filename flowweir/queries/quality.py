@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowweir.functions.flows import in_split
 from flowweir.operators import quality
 from flowweir.operators.cleaning import count_copies
 from flowweir.plans import gate
@@ -105,7 +106,7 @@ DQ_INVALID_SPLIT_SQL = _single_rule_sql("invalid_split")
 
 def dq_training_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flows the train split has, and whether training can therefore start."""
-    train_flows = F.count_if(F.col("dataset_split") == "train")
+    train_flows = F.count_if(in_split("train"))
     flows = flows_with(spark, data_dir, "dataset_split")
     return flows.agg(train_flows.alias("train_flows"), (train_flows > 0).alias("ready"))
 

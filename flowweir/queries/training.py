@@ -3,23 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowweir.functions.flows import in_split, is_attack
 from flowweir.ml.linear_model import COEFFICIENT_TABLE
 from flowweir.ml.unsupervised import cluster_behaviours
 from flowweir.plans import anomalies, baseline, loading, training, trees, tuning
 from flowweir.plans.retry import Retry
 from flowweir.queries.common import empty_if_refused, flows_with, model_flows, work_run_log, work_table
-from flowweir.schema import (
-    ATTACK,
-    BASELINE_FEATURES,
-    BIGINT,
-    BOOLEAN,
-    DOUBLE,
-    INT,
-    MODEL_FEATURES,
-    SPLITS,
-    STRING,
-    columns,
-)
+from flowweir.schema import BASELINE_FEATURES, BIGINT, BOOLEAN, DOUBLE, INT, MODEL_FEATURES, SPLITS, STRING, columns
 from flowweir.sources.delivery import landed_delivery
 from flowweir.sources.storage import work_folder
 from flowweir.sources.warehouse import replace_table
@@ -29,7 +19,7 @@ SCORED_TEST_SPLIT = columns(flow_id=BIGINT, label=INT, probability=DOUBLE, predi
 
 def _loaded_flow_table(spark: SparkSession, data_dir: str) -> str:
     flow_table = work_table(spark, "flows")
-    loading.reload_flows(model_flows(spark, data_dir).where(F.col("dataset_split").isin(*SPLITS)), flow_table)
+    loading.reload_flows(model_flows(spark, data_dir).where(in_split(*SPLITS)), flow_table)
     return flow_table
 
 
@@ -109,7 +99,7 @@ def train_attack_type_classifier(spark: SparkSession, data_dir: str) -> DataFram
 @empty_if_refused(columns(flow_id=BIGINT, cluster_id=INT, distance=DOUBLE))
 def cluster_attack_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack flows grouped into ten behaviours, without the use of their categories."""
-    return cluster_behaviours(flows_with(spark, data_dir, "label", *MODEL_FEATURES).where(F.col("label") == ATTACK))
+    return cluster_behaviours(flows_with(spark, data_dir, "label", *MODEL_FEATURES).where(is_attack()))
 
 
 @empty_if_refused(

@@ -7,23 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.functions import traffic
+from flowweir.functions.flows import is_attack, is_normal
 from flowweir.functions.numeric import percentage
 from flowweir.operators.cleaning import fill_numbers, fill_text
 from flowweir.operators.features import derive_features, feature
-from flowweir.operators.ranking import top, top_per_group
+from flowweir.operators.ranking import largest, top_per_group
 from flowweir.operators.totals import with_overall_row
-from flowweir.schema import ATTACK, BIGINT, DOUBLE, NORMAL, SUMMARY_COLUMNS, SUMMARY_KEY
+from flowweir.schema import BIGINT, DOUBLE, SUMMARY_COLUMNS, SUMMARY_KEY
 
 SUMMARY_TOTALS = {"flow_count": BIGINT, "timed_flows": BIGINT, "total_duration": DOUBLE, "total_bytes": BIGINT}
 DASHBOARD_FILTERS = ("proto", "service", "duration_category", "traffic_volume")
 
 
-def _is_attack() -> Column:
-    return F.col("label") == ATTACK
-
-
 def _attack_measures() -> list[Column]:
-    flows, attacks = F.count("*"), F.count_if(_is_attack())
+    flows, attacks = F.count("*"), F.count_if(is_attack())
     return [flows.alias("flows"), attacks.alias("attacks"), percentage(attacks, flows).alias("attack_pct")]
 
 
@@ -65,7 +62,7 @@ def split_counts(flows: DataFrame) -> DataFrame:
 
 def split_label_crosstab(flows: DataFrame) -> DataFrame:
     """Normal, attack and other flows per split, and overall in a row whose split is null."""
-    normal, attacks, total = F.count_if(F.col("label") == NORMAL), F.count_if(_is_attack()), F.count("*")
+    normal, attacks, total = F.count_if(is_normal()), F.count_if(is_attack()), F.count("*")
     per_split = flows.groupBy(traffic.or_unknown("dataset_split").alias("dataset_split")).agg(
         normal.alias("normal_flows"),
         attacks.alias("attack_flows"),
@@ -79,7 +76,7 @@ def split_label_crosstab(flows: DataFrame) -> DataFrame:
 def attack_distribution(flows: DataFrame, count: int = 20) -> DataFrame:
     """The most frequent attack types among all flows."""
     types = flows.groupBy(feature("attack_type")).agg(F.count("*").alias("flows"))
-    return top(types, count, [F.desc("flows"), "attack_type"])
+    return largest(types, "attack_type", "flows", count)
 
 
 def attack_category_counts(spark: SparkSession, flow_table: str) -> DataFrame:
@@ -99,7 +96,7 @@ def attack_category_counts(spark: SparkSession, flow_table: str) -> DataFrame:
 def top_attack_share(flows: DataFrame, count: int = 5) -> DataFrame:
     """The most frequent raw categories among attacks, with their share of all attacks."""
     categories = (
-        flows.where(_is_attack())
+        flows.where(is_attack())
         .groupBy("label", traffic.or_unknown("attack_cat").alias("attack_cat"))
         .agg(F.count("*").alias("total"))
     )
@@ -109,7 +106,7 @@ def top_attack_share(flows: DataFrame, count: int = 5) -> DataFrame:
 def top_ports_per_attack(flows: DataFrame, count: int = 5) -> DataFrame:
     """The destination ports that each attack type hits most, with their victims and share of its flows."""
     ports = (
-        flows.where(_is_attack() & (F.col("dsport") > 0))
+        flows.where(is_attack() & (F.col("dsport") > 0))
         .groupBy(feature("attack_type"), "dsport")
         .agg(F.count("*").alias("flows"), F.count_distinct("dstip").alias("victims"))
     )
@@ -118,10 +115,10 @@ def top_ports_per_attack(flows: DataFrame, count: int = 5) -> DataFrame:
 
 def _top_shares(counts: DataFrame, group: str, item: str, size: str, count: int) -> DataFrame:
     """The largest items of each group, with their percentage of the whole group."""
-    largest = top_per_group(counts, [group], count, [F.desc(size), item])
+    leading = top_per_group(counts, [group], count, [F.desc(size), item])
     wholes = counts.groupBy(group).agg(F.sum(size).alias("whole"))
     share_pct = percentage(F.col(size), F.col("whole")).alias("share_pct")
-    return largest.join(wholes, group).select(group, "place", *counts.drop(group).columns, share_pct)
+    return leading.join(wholes, group).select(group, "place", *counts.drop(group).columns, share_pct)
 
 
 def protocol_distribution(flows: DataFrame) -> DataFrame:
@@ -146,7 +143,7 @@ def dashboard_cube(flows: DataFrame) -> DataFrame:
     filled = fill_text(fill_numbers(flows), ["proto", "service"])
     cells = (
         derive_features(filled, "duration_category", "traffic_volume", "total_bytes")
-        .groupBy(*DASHBOARD_FILTERS, F.when(_is_attack(), F.col("srcip")).alias("attacker"))
+        .groupBy(*DASHBOARD_FILTERS, F.when(is_attack(), F.col("srcip")).alias("attacker"))
         .agg(*_attack_measures(), F.sum("total_bytes").alias("total_bytes"))
     )
     return cells.cube(*DASHBOARD_FILTERS).agg(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions.clock import utc_day
+from flowweir.functions.flows import is_attack, is_labelled
 from flowweir.functions.numeric import or_zero, ratio_or_zero
 from flowweir.ml import metrics
 from flowweir.operators.features import feature
 from flowweir.operators.joins import Salting
 from flowweir.operators.ordered import running_totals
 from flowweir.operators.ranking import latest_per_key
-from flowweir.schema import ATTACK, LABELS
 
 BUDGETS_PER_MILLE = (1, 10, 50)
 CALIBRATION_BANDS = 10
@@ -30,7 +30,7 @@ def labelled_scores(scores: DataFrame, flows: DataFrame, *keep: str) -> DataFram
     """
     usable = usable_scores(scores).select("score_id", "flow_id", "detector", "score", *keep)
     often_scored = Salting.measure(usable, ["flow_id"])
-    return often_scored.join(usable.distinct(), flows.where(F.col("label").isin(*LABELS)))
+    return often_scored.join(usable.distinct(), flows.where(is_labelled()))
 
 
 def classification_metrics(scored: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def recall_by_attack_type(scored: DataFrame) -> DataFrame:
     """How many attacks of each type each detector caught and missed."""
     total, caught = F.count("*"), F.count_if(F.col("score") > metrics.ALERT_PROBABILITY)
     return (
-        scored.where(F.col("label") == ATTACK)
+        scored.where(is_attack())
         .groupBy("detector", feature("attack_type"))
         .agg(
             total.alias("scored"),
@@ -120,8 +120,8 @@ def disagreement(scores: DataFrame, flows: DataFrame) -> DataFrame:
     the comparison with one row for each deployed detector at most.
     """
     last = latest_per_key(usable_scores(scores), ["flow_id", "detector"], ["scored_at", "score_id"])
-    right = (F.col("score") > metrics.ALERT_PROBABILITY) == (F.col("label") == ATTACK)
-    verdicts = last.join(flows.where(F.col("label").isin(*LABELS)), "flow_id").select(
+    right = (F.col("score") > metrics.ALERT_PROBABILITY) == is_attack()
+    verdicts = last.join(flows.where(is_labelled()), "flow_id").select(
         "flow_id", "detector", "score", right.alias("right")
     )
     a, b = (verdicts.toDF("flow_id", f"detector_{side}", f"score_{side}", f"right_{side}") for side in "ab")

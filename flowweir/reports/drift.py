@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flowweir.functions.clock import utc_day
+from flowweir.functions.flows import in_split, is_labelled
 from flowweir.operators.cleaning import fill_text, sanitize
 from flowweir.operators.ordered import at_percentile, running_totals, value_distribution
 from flowweir.operators.totals import feature_values
-from flowweir.schema import DOUBLE, LABELS, MODEL_FEATURES, SPLITS, STRING, columns
+from flowweir.schema import DOUBLE, MODEL_FEATURES, SPLITS, STRING, columns
 from flowweir.sources.storage import checkpoint
 
 DECILES = range(10, 100, 10)
@@ -68,12 +69,12 @@ def daily_feature_drift(flows: DataFrame) -> DataFrame:
 
 
 def _flows_per_split() -> list[Column]:
-    return [F.count_if(F.col("dataset_split") == split).alias(f"{split}_flows") for split in SPLITS]
+    return [F.count_if(in_split(split)).alias(f"{split}_flows") for split in SPLITS]
 
 
 def split_distance(flows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between train and test flows, per feature and label."""
-    labelled = flows.where(F.col("dataset_split").isin(*SPLITS) & F.col("label").isin(*LABELS))
+    labelled = flows.where(in_split(*SPLITS) & is_labelled())
     group = ["feature", "label"]
     counts = (
         feature_values(sanitize(labelled, features), ["dataset_split", "label"], features)
@@ -93,7 +94,7 @@ def split_distance(flows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
 def category_drift(flows: DataFrame, names: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The share of each category in the train and test splits, and whether it is new, gone or in both."""
     counts = (
-        fill_text(flows.where(F.col("dataset_split").isin(*SPLITS)), list(names))
+        fill_text(flows.where(in_split(*SPLITS)), list(names))
         .unpivot("dataset_split", list(names), "column_name", "category")
         .groupBy("column_name", "category")
         .agg(*_flows_per_split())

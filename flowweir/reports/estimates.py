@@ -1,21 +1,22 @@
 """Reports from sketches, whose size per group stays fixed however many flows there are."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions.clock import utc_day
+from flowweir.functions.flows import is_attack, is_labelled
 from flowweir.functions.numeric import is_finite
 from flowweir.operators.features import feature
+from flowweir.operators.sketches import frequent_items, quantile_estimates
 from flowweir.operators.totals import feature_values
-from flowweir.schema import ATTACK, LABELS, MODEL_FEATURES
+from flowweir.schema import MODEL_FEATURES
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 PERCENTILES = (1, 25, 50, 75, 95, 99)
-# The rank of a quantile estimate is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
 HEAVY_SHARE = 0.005
 ADDRESS_SIDES = {"source": "srcip", "destination": "dstip"}
 
@@ -32,7 +33,7 @@ def _estimate(sketch: Column) -> Column:
 
 def distinct_hosts(flows: DataFrame) -> DataFrame:
     """Estimated attackers, victims and pairs of them per day and attack type. Repeated rows change nothing."""
-    attacks = flows.where(F.col("label") == ATTACK).dropna(subset=["srcip", "dstip", "started_at"])
+    attacks = flows.where(is_attack()).dropna(subset=["srcip", "dstip", "started_at"])
     return attacks.groupBy(utc_day("started_at").alias("flow_day"), feature("attack_type")).agg(
         _estimate(_sketch("srcip")).alias("attackers"),
         _estimate(_sketch("dstip")).alias("victims"),
@@ -42,7 +43,7 @@ def distinct_hosts(flows: DataFrame) -> DataFrame:
 
 def daily_attacker_sketches(flows: DataFrame) -> DataFrame:
     """One ``sketch`` of attacking addresses, a few kilobytes at most, per ``flow_day``."""
-    attacks = flows.where(F.col("label") == ATTACK).dropna(subset=["srcip", "started_at"])
+    attacks = flows.where(is_attack()).dropna(subset=["srcip", "started_at"])
     return attacks.groupBy(utc_day("started_at").alias("flow_day")).agg(_sketch("srcip").alias("sketch"))
 
 
@@ -64,16 +65,9 @@ def feature_quantiles(
     flows: DataFrame, features: Sequence[str] = MODEL_FEATURES, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of each feature's finite values, for normal flows and for attacks."""
-    values = feature_values(flows.where(F.col("label").isin(*LABELS)), ["label"], features)
+    values = feature_values(flows.where(is_labelled()), ["label"], features)
     shares = [percent / 100 for percent in percentiles]
-    sketched = (
-        values.where(is_finite(F.col("value")))
-        .groupBy("label", "feature")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-    )
+    sketched = quantile_estimates(values.where(is_finite(F.col("value"))), ["label", "feature"], shares)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
     listed = sketched.select("*", by_percentile.alias("percentile", "estimate"))
     return listed.select("label", "feature", "percentile", "value_count", "estimate")
@@ -82,19 +76,13 @@ def feature_quantiles(
 def heavy_hosts(flows: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The addresses that are source, or destination, of at least a given share of the rows.
 
-    A frequent-items sketch names at most ``2 / share`` candidates per side, among them every heavy host.
-    A second pass counts those and lumps all others together, so no shuffle grows with the addresses.
+    One pass finds them all, and no shuffle grows with the number of addresses. An estimate is too high by
+    at most 6% of that share, and exact as long as the sketch has room for every address.
     """
-    sides = []
-    for side, column in ADDRESS_SIDES.items():
-        hosts = flows.select(F.col(column).alias("host")).dropna()
-        candidates = hosts.freqItems(["host"], share / 2).first()[0]
-        candidate = F.when(F.col("host").isin(candidates), F.col("host"))
-        sides.append(hosts.select(F.lit(side).alias("side"), candidate.alias("host")))
-    return (
-        DataFrame.union(*sides)
-        .groupBy("side", "host")
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("side_rows", F.sum("estimated_rows").over(Window.partitionBy("side")))
-        .where(F.col("host").isNotNull() & (F.col("estimated_rows") / F.col("side_rows") >= share))
+    addresses = flows.select(*(F.col(column).alias(side) for side, column in ADDRESS_SIDES.items()))
+    hosts = addresses.unpivot([], list(ADDRESS_SIDES), "side", "host").dropna()
+    sketched = frequent_items(hosts, ["side"], "host", count=math.ceil(2 / share), tracked=math.ceil(50 / share))
+    listed = sketched.select(
+        "side", F.inline("frequent").alias("host", "estimated_rows"), F.col("row_count").alias("side_rows")
     )
+    return listed.where(F.col("estimated_rows") / F.col("side_rows") >= share)

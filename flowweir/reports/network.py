@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.functions import traffic
+from flowweir.functions.flows import is_attack
 from flowweir.functions.numeric import or_zero
 from flowweir.operators import graph
 from flowweir.operators.joins import lookup
-from flowweir.schema import ATTACK
 from flowweir.sources.storage import checkpoint
 
 # An established attack of one of these categories means that code ran on its destination.
@@ -23,7 +23,7 @@ def attack_campaigns(flows: DataFrame) -> DataFrame:
 
     A campaign is named after its smallest address. ``flows`` has one row per flow.
     """
-    attacks = _between_hosts(flows.where(F.col("label") == ATTACK))
+    attacks = _between_hosts(flows.where(is_attack()))
     links = checkpoint(attacks.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     members = checkpoint(
         graph.outgoing_weights(links)
@@ -43,7 +43,7 @@ def attack_campaigns(flows: DataFrame) -> DataFrame:
 def compromise_reach(flows: DataFrame) -> DataFrame:
     """Each host that established connections lead to from a compromised one, with the hops and the origin."""
     category = traffic.folded_category(F.col("attack_cat"))
-    compromises = (F.col("label") == ATTACK) & category.isin(*COMPROMISING_CATEGORIES)
+    compromises = is_attack() & category.isin(*COMPROMISING_CATEGORIES)
     connections = checkpoint(
         _between_hosts(flows.where(traffic.is_established(F.col("state"))))
         .groupBy("src", "dst")
@@ -59,7 +59,7 @@ def host_centrality(flows: DataFrame, iterations: int = 20) -> DataFrame:
         _between_hosts(flows)
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("weight"), F.count_if(F.col("label") == ATTACK).alias("attacks"))
+        .agg(F.count("*").alias("weight"), F.count_if(is_attack()).alias("attacks"))
     )
     received = traffic_links.groupBy(F.col("dst").alias("node")).agg(F.sum("attacks").alias("attacks"))
     ranks = graph.pagerank(traffic_links.drop("attacks"), iterations)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.functions import clock, traffic
+from flowweir.functions.flows import is_attack
 from flowweir.functions.numeric import finite_or_null, is_finite
 from flowweir.ml.samples import Scaling, mean_products
 from flowweir.operators.features import derive_features
@@ -53,7 +54,7 @@ def column_profile(rows: DataFrame, names: Sequence[str] = PROFILED_COLUMNS) ->
 
 def attack_feature_profile(flows: DataFrame, features: Sequence[str] = PROFILED_FEATURES) -> DataFrame:
     """The mean and the exact median and tails of each attack type's finite feature values."""
-    attacks = derive_features(flows.where(F.col("label") == ATTACK), "attack_type")
+    attacks = derive_features(flows.where(is_attack()), "attack_type")
     values = feature_values(attacks, ["attack_type"], features).where(is_finite(F.col("value")))
     group = ["attack_type", "feature"]
     return (

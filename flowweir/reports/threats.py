@@ -1,29 +1,25 @@
 """Threat hunting: who attacks, when, and in which patterns. Each function expects one row per flow."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions import clock, traffic
+from flowweir.functions.flows import counted_bytes, is_attack
 from flowweir.functions.numeric import or_zero
 from flowweir.operators.features import feature
 from flowweir.operators.ordered import running_totals
-from flowweir.schema import ATTACK
 
 HOST_PAIR = ["srcip", "dstip"]
 
 
-def _is_attack() -> Column:
-    return F.col("label") == ATTACK
-
-
 def source_profiles(flows: DataFrame) -> DataFrame:
     """Each source address with its traffic, peers, victims, time of activity and main attack type."""
     sourced = flows.where(F.col("srcip").isNotNull())
-    attack_time = F.when(_is_attack(), F.col("started_at"))
+    attack_time = F.when(is_attack(), F.col("started_at"))
     per_peer = sourced.groupBy(*HOST_PAIR).agg(
         F.count("*").alias("flows"),
-        F.count_if(_is_attack()).alias("attacks"),
-        F.sum(traffic.total_bytes(or_zero("sbytes"), or_zero("dbytes"))).alias("total_bytes"),
+        F.count_if(is_attack()).alias("attacks"),
+        F.sum(counted_bytes()).alias("total_bytes"),
         F.min(attack_time).alias("first_attack_at"),
         F.max(attack_time).alias("last_attack_at"),
     )
@@ -35,7 +31,7 @@ def source_profiles(flows: DataFrame) -> DataFrame:
         F.max("last_attack_at").alias("last_attack_at"),
     )
     main_types = (
-        sourced.where(_is_attack())
+        sourced.where(is_attack())
         .groupBy("srcip", feature("attack_type"))
         .count()
         .groupBy("srcip")
@@ -47,7 +43,7 @@ def source_profiles(flows: DataFrame) -> DataFrame:
 def hourly_attack_trend(flows: DataFrame, min_attacks: int = 10, factor: int = 3) -> DataFrame:
     """Attacks per type and hour. A spike is an hour above ``factor`` times the mean of the 24 before it."""
     hourly = (
-        flows.where(_is_attack() & F.col("started_at").isNotNull())
+        flows.where(is_attack() & F.col("started_at").isNotNull())
         .groupBy(feature("attack_type"), clock.slot_start("started_at", clock.HOUR).alias("hour_start"))
         .agg(F.count("*").alias("attacks"))
     )
@@ -66,7 +62,7 @@ def scans(flows: DataFrame, window_seconds: int = 10 * clock.MINUTE, min_targets
         .agg(
             F.count("*").alias("flows"),
             F.count_if(traffic.is_established(F.col("state"))).alias("established"),
-            F.count_if(_is_attack()).alias("attacks"),
+            F.count_if(is_attack()).alias("attacks"),
         )
     )
     windows = targets.groupBy("srcip", "window_start").agg(
@@ -89,7 +85,7 @@ def recon_then_exploit(flows: DataFrame, within_seconds: int = clock.HOUR) -> Da
     category = traffic.folded_category(F.col("attack_cat"))
     is_probe, mark = category == "reconnaissance", F.col("mark")
     timeline = (
-        flows.where(_is_attack() & category.isin("reconnaissance", "exploits"))
+        flows.where(is_attack() & category.isin("reconnaissance", "exploits"))
         .dropna(subset=[*HOST_PAIR, "started_at"])
         .withColumn("mark", F.explode(F.when(is_probe, F.lit(["probe"])).otherwise(F.lit(["open", "close"]))))
         .select(
@@ -122,7 +118,7 @@ def beaconing_pairs(flows: DataFrame, min_contacts: int = 10, regularity: int =
     contacts = (
         flows.dropna(subset=[*HOST_PAIR, "started_at"])
         .groupBy(*HOST_PAIR, "started_at")
-        .agg(F.count_if(_is_attack()).alias("attacks"))
+        .agg(F.count_if(is_attack()).alias("attacks"))
     )
     gap = clock.seconds_between("started_at_before", "started_at")
     # The allowance keeps a pair that sits exactly on the limit from depending on the order of summation.

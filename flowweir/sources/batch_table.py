@@ -63,11 +63,16 @@ class BatchTable:
         self, partitions: Collection[str] | None = None, since: int = 0, before: int | None = None
     ) -> DataFrame:
         """The rows of all batches in a range, with their ``batch_id``, in all partitions or the named ones."""
-        return self._read([folder for folder in self._committed(partitions, before) if folder.batch_id >= since])
+        return self._read([folder.path for folder in self._committed(partitions, before) if folder.batch_id >= since])
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has just written, without listing the folders of any other."""
+        level = f"{self.partition}=*/" if self.partition else ""
+        return self._read(storage.matching(self.spark, f"{self.path}/{level}{BATCH_ID}={batch_id}"))
 
     def current(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows that the latest batch left in each partition."""
-        latest = {folder.partition: folder for folder in self._committed(partitions, before)}
+        latest = {folder.partition: folder.path for folder in self._committed(partitions, before)}
         return self._read(list(latest.values())).drop(BATCH_ID)
 
     def partitions(self) -> set[str]:
@@ -114,9 +119,9 @@ class BatchTable:
         committed = {batch_id for batch_id in batch_ids if storage.exists(self.spark, self._marker(batch_id))}
         return sorted(folder for folder in folders if folder.batch_id in committed)
 
-    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         layout = columns(**types_of(self.schema), **{BATCH_ID: BIGINT})
-        if not folders:
+        if not paths:
             return small_table(self.spark, [], layout)
         reader = self.spark.read.schema(layout).option("basePath", self.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*layout.names)
+        return reader.parquet(*paths).select(*layout.names)

@@ -36,6 +36,7 @@ def create_table(
         return
     location = _location(spark, table)
     has_files = storage.exists(spark, location)
+    storage.make_folder(spark, location)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     mode = "dynamic" if overwrite_by_partition else "static"
     spark.sql(

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowweir.functions import clock, traffic
-from flowweir.functions.numeric import or_zero
+from flowweir.functions import clock
+from flowweir.functions.flows import counted_bytes, is_attack
 from flowweir.operators.joins import lookup
-from flowweir.schema import ATTACK, BIGINT, DATE, STRING, TIMESTAMP, columns
+from flowweir.schema import BIGINT, DATE, STRING, TIMESTAMP, columns
 from flowweir.sources.storage import cached
 from flowweir.streaming.job import Period, StreamJob
 
@@ -35,7 +35,7 @@ class AttackEpisodes(StreamJob):
         self.episodes = self._table("episodes", EPISODES, "last_day")
 
     def select(self, flows: DataFrame) -> DataFrame:
-        attacks = flows.where(F.col("label") == ATTACK).dropna(subset=["srcip", "started_at"])
+        attacks = flows.where(is_attack()).dropna(subset=["srcip", "started_at"])
         return attacks.select(*self.flows.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,5 +81,5 @@ def _measure(flows: DataFrame, slots: DataFrame) -> DataFrame:
     return assigned.groupBy(clock.utc_day("last_at").alias("last_day"), "srcip", "first_at", "last_at").agg(
         F.count("*").alias("flows"),
         F.count_distinct("dstip").alias("victims"),
-        F.sum(traffic.total_bytes(or_zero("sbytes"), or_zero("dbytes"))).alias("total_bytes"),
+        F.sum(counted_bytes()).alias("total_bytes"),
     )

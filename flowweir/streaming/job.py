@@ -103,7 +103,7 @@ class Ledger:
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's first arrivals and return them as stored."""
         self.record(self.first_arrivals(batch.select(*self.columns), batch_id), batch_id)
-        return self.table.history(since=batch_id, before=batch_id + 1)
+        return self.table.batch(batch_id)
 
     def during(self, period: Period, before: int | None = None) -> DataFrame:
         """The records admitted in a period."""

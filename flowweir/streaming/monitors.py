@@ -3,22 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowweir.functions import clock, traffic
-from flowweir.functions.numeric import or_zero, percentage
+from flowweir.functions import clock
+from flowweir.functions.flows import counted_bytes, is_attack
+from flowweir.functions.numeric import percentage
 from flowweir.operators.cleaning import fill_missing
 from flowweir.operators.quality import JUDGED_COLUMNS, is_valid, valid_flows
 from flowweir.reports.attacks import SUMMARY_TOTALS, summary_totals, with_mean_duration
-from flowweir.schema import (
-    ATTACK,
-    BIGINT,
-    DATE,
-    FLOW_RECORDS,
-    SUMMARY_COLUMNS,
-    SUMMARY_KEY,
-    TIMESTAMP,
-    columns,
-    types_of,
-)
+from flowweir.schema import BIGINT, DATE, FLOW_RECORDS, SUMMARY_COLUMNS, SUMMARY_KEY, TIMESTAMP, columns, types_of
 from flowweir.streaming.job import StreamJob
 
 MONITOR_WINDOW = 15 * clock.MINUTE
@@ -66,8 +57,8 @@ class AttackMonitor(StreamJob):
         )
         increments = by_window.agg(
             F.count("*").alias("flows"),
-            F.count_if(F.col("label") == ATTACK).alias("attacks"),
-            F.sum(traffic.total_bytes(or_zero("sbytes"), or_zero("dbytes"))).alias("total_bytes"),
+            F.count_if(is_attack()).alias("attacks"),
+            F.sum(counted_bytes()).alias("total_bytes"),
             F.count_if(~is_valid()).alias("bad_flows"),
         )
         self.windows.accumulate(increments, ["day", "window_start"], batch_id)

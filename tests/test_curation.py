@@ -7,9 +7,11 @@ import pytest
 from flowweir.errors import LoadMismatch, MissingInput, QualityGateFailed
 from flowweir.plans import baseline, curation
 from flowweir.plans.retry import Retry
+from flowweir.queries.deliveries import CURATE_FLOW_LAKE_SQL
 from flowweir.schema import CURATED_LAKE, STRING, columns
 from flowweir.sources.delivery import Delivery, read_csv, read_delivery
 from tests.builders import fail_on_call, rows_of, write_csv
+from tests.comparison import assert_matches_sql, connect
 
 HEADER = "id,dur,sbytes,dbytes,proto,state,attack_cat,label"
 TRAIN = ["1,0.5,10,0,tcp,FIN, ,0", '"1",0.50,10,0,tcp,FIN, ,0', "", "2,0.5,10,0,tcp,FIN, ,0", "3,-,5000,,udp,,DoS,1"]
@@ -46,6 +48,19 @@ def test_files_become_a_partitioned_lake_with_a_report(spark, job, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_files_read_in_many_splits_give_the_same_lake_as_landed_lines(spark, request, tmp_path, configure, folder):
+    data_dir = request.getfixturevalue(folder)
+    contents = "SELECT dataset_split, header_line, list(line_text) FROM csv_lines NATURAL JOIN csv_files GROUP BY ALL"
+    paths = {
+        split: write_csv(tmp_path / f"{split}.csv", header, *lines)
+        for split, header, lines in connect(data_dir).sql(contents).fetchall()
+    }
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    lake = curation.curate_files(spark, paths["train"], paths["test"], str(tmp_path / "lake")).lake
+    assert_matches_sql(lake.drop("load_timestamp"), data_dir, CURATE_FLOW_LAKE_SQL)
+
+
 def test_the_whole_lake_is_overwritten_whatever_the_session_prefers(spark, job, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     job.run()

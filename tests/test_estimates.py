@@ -72,3 +72,18 @@ def test_feature_quantiles(spark, data_dir):
         assert group.estimate.is_monotonic_increasing and set(group.value_count) == {len(values)}
         for percent, estimate in zip(group.percentile, group.estimate):
             assert (values < estimate).mean() - 0.002 <= percent / 100 <= (values <= estimate).mean() + 0.002
+
+
+def test_quantiles_of_more_values_than_a_sketch_holds(spark):
+    flows = spark.range(500_000).selectExpr("1 AS label", "id AS dur")
+    for row in estimates.feature_quantiles(flows, ["dur"]).collect():
+        assert row.estimate / 500_000 == pytest.approx(row.percentile / 100, abs=0.002)
+
+
+def test_heavy_hosts_among_more_addresses_than_a_sketch_holds(spark):
+    source = "CASE WHEN id % 200 = 0 THEN 'on the limit' WHEN id % 260 = 1 THEN 'below' ELSE string(id) END"
+    flows = spark.range(400_000).selectExpr(f"{source} AS srcip", "if(id < 10, '', NULL) AS dstip")
+    assert rows_of(estimates.heavy_hosts(flows)) == [
+        ("destination", "", 10, 10),
+        ("source", "on the limit", pytest.approx(2_000, abs=400), 400_000),
+    ]

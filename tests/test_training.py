@@ -15,8 +15,7 @@ from flowweir.ml.samples import Scaling, balanced_weights, count_labels, labelle
 from flowweir.operators.splitting import stratified_folds
 from flowweir.plans import baseline, loading, scoring, training, tuning
 from flowweir.plans.retry import Retry
-from flowweir.queries import scoring as scoring_queries
-from flowweir.queries import training as queries
+from flowweir.queries import scoring as scoring_queries, training as queries
 from flowweir.queries.common import model_flows
 from flowweir.queries.samples import random_split, stratified_split
 from flowweir.reports.runs import compare_runs
