@@ -112,14 +112,14 @@ def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, folds, *inputs = (column.to_numpy() for column in batch.columns)
-            values, sums = np.column_stack(inputs), []
+            values, signs, sums = np.column_stack(inputs), 2 * labels - 1, []
             for point, centers, spreads, class_weights, held_out_fold in trials:
                 scaled = np.column_stack([(values - centers) / spreads, np.ones(len(values))])
                 weights = class_weights[labels] * (folds != (held_out_fold or -1))
-                margins = scaled @ point
-                odds = np.exp(-np.abs(margins))
-                loss = weights @ (np.maximum(margins, 0) - labels * margins + np.log1p(odds))
-                residuals = weights * (np.where(margins < 0, odds, 1) / (1 + odds) - labels)
+                agreement = signs * (scaled @ point)
+                odds = np.exp(-np.abs(agreement))
+                loss = weights @ (np.maximum(-agreement, 0) + np.log1p(odds))
+                residuals = -signs * weights * np.where(agreement < 0, 1, odds) / (1 + odds)
                 curvature = (scaled.T * (weights * odds / (1 + odds) ** 2)) @ scaled
                 sums.append(np.concatenate([[loss], residuals @ scaled, curvature.ravel()]))
             yield pa.record_batch({"fit": range(len(trials)), "sums": sums})

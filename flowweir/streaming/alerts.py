@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowweir.functions import clock, traffic
 from flowweir.functions.numeric import or_zero
 from flowweir.ml.linear_model import LinearModel
-from flowweir.operators.totals import add_up
 from flowweir.schema import ATTACK, BIGINT, DATE, DOUBLE, FLOW_RECORDS, STRING, TIMESTAMP, columns, types_of
 from flowweir.sources.batch_table import BATCH_ID
 from flowweir.streaming.job import Ledger, Period, StreamJob
@@ -25,7 +24,9 @@ SCORE_ALERTS = columns(
     **types_of(FLOW_RECORDS, "srcip", "dstip", "started_at", "received_at"),
     probability=DOUBLE,
 )
-FLOOD_ALERTS = columns(day=DATE, dstip=STRING, window_start=TIMESTAMP, flows=BIGINT, unanswered=BIGINT, bytes_in=BIGINT)
+FLOOD_COUNTS = {"flows": BIGINT, "unanswered": BIGINT, "bytes_in": BIGINT}
+MINUTE_COUNTS = columns(day=DATE, dstip=STRING, minute=TIMESTAMP, **FLOOD_COUNTS)
+FLOOD_ALERTS = columns(day=DATE, dstip=STRING, window_start=TIMESTAMP, **FLOOD_COUNTS)
 
 
 class ScoreAlerts(StreamJob):
@@ -57,7 +58,8 @@ class FloodAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_flows: int = FLOOD_FLOWS):
         super().__init__(spark, folder)
         self.min_flows = min_flows
-        self.flows = self._flow_ledger("started_at", "received_at", "dstip", "state", "sbytes")
+        self.flows = self._flow_ledger("started_at", "dstip", "state", "sbytes")
+        self.minutes = self._table("minutes", MINUTE_COUNTS, "day")
         self.alerts = self._table("alerts", FLOOD_ALERTS, "day")
         self._is_late = clock.seconds_between("started_at", "received_at") > LATEST_ALERT
 
@@ -67,31 +69,41 @@ class FloodAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.flows.admit(batch, batch_id)
         log.info("batch %d: %d flows came too late for alerting", batch_id, fresh.where(self._is_late).count())
-        period = Period.of(fresh.where(~self._is_late), "started_at", margin=FLOOD_WINDOW)
-        windows = self._count_windows(self.flows.during(period).where(~self._is_late), batch_id)
+        timely = fresh.where(~self._is_late)
+        self.minutes.append(_count_minutes(timely), batch_id)
+
+        period = Period.of(timely, "started_at", margin=FLOOD_WINDOW)
+        windows = _count_windows(self.minutes.history(period.days).where(period.covers("minute")))
         # Counts only grow, so a window below the minimum has never had an alert.
-        changed = windows.where((F.col("fresh_flows") > 0) & (F.col("flows") >= self.min_flows)).drop("fresh_flows")
+        changed = windows.where((F.col(BATCH_ID) == batch_id) & (F.col("flows") >= self.min_flows)).drop(BATCH_ID)
         stored = self.alerts.current(period.days, before=batch_id)
         unchanged = stored.join(changed, ["dstip", "window_start"], "left_anti")
         floods = changed.where(F.col("unanswered") * 2 > F.col("flows"))
         self.alerts.replace(unchanged.unionByName(floods), period.days, batch_id)
 
-    @staticmethod
-    def _count_windows(flows: DataFrame, batch_id: int) -> DataFrame:
-        """Sum flows per minute first, so that minutes and not flows are copied into five windows each."""
-        minutes = flows.groupBy("dstip", clock.slot_start("started_at", clock.MINUTE).alias("minute")).agg(
-            F.count("*").alias("flows"),
-            F.count_if(~traffic.is_established(F.col("state"))).alias("unanswered"),
-            F.sum(or_zero("sbytes")).alias("bytes_in"),
-            F.count_if(F.col(BATCH_ID) == batch_id).alias("fresh_flows"),
-        )
-        sliding = minutes.withColumn("window_start", F.window("minute", f"{FLOOD_WINDOW} seconds", "1 minute")["start"])
-        windows = add_up(sliding.drop("minute"), ["dstip", "window_start"])
-        return windows.withColumn("day", clock.utc_day("window_start"))
-
     def too_late(self) -> int:
         """How many flows so far came too late for alerting."""
         return self.flows.records().where(self._is_late).count()
 
     def result(self) -> DataFrame:
         return self.alerts.current().drop("day")
+
+
+def _count_minutes(flows: DataFrame) -> DataFrame:
+    """Sum flows per host and minute, so that minutes and not flows are copied into five windows each."""
+    minute = clock.slot_start("started_at", clock.MINUTE)
+    return flows.groupBy(clock.utc_day("started_at").alias("day"), "dstip", minute.alias("minute")).agg(
+        F.count("*").alias("flows"),
+        F.count_if(~traffic.is_established(F.col("state"))).alias("unanswered"),
+        F.sum(or_zero("sbytes")).alias("bytes_in"),
+    )
+
+
+def _count_windows(minutes: DataFrame) -> DataFrame:
+    """Sum minutes per host and sliding window, with the last batch that added to the window."""
+    window = F.window("minute", f"{FLOOD_WINDOW} seconds", "1 minute")
+    return (
+        minutes.groupBy("dstip", window["start"].alias("window_start"))
+        .agg(*(F.sum(name).alias(name) for name in FLOOD_COUNTS), F.max(BATCH_ID).alias(BATCH_ID))
+        .withColumn("day", clock.utc_day("window_start"))
+    )

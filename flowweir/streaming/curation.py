@@ -22,7 +22,7 @@ class LakeCurator(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lake_path = f"{folder}/lake"
-        self.flows = self._flow_ledger("received_at")
+        self.flows = self._flow_ledger()
         self.quarantine = self._table("quarantine", columns(**types_of(FLOW_RECORDS), reasons=STRING))
 
     def select(self, flows: DataFrame) -> DataFrame:

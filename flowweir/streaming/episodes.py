@@ -1,85 +1,86 @@
 """Folding attack flows into episodes: runs of one source's attacks without a long pause."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions import clock
 from flowweir.functions.flows import counted_bytes, is_attack
-from flowweir.operators.joins import lookup
+from flowweir.operators.joins import Salting
 from flowweir.schema import BIGINT, DATE, STRING, TIMESTAMP, columns
-from flowweir.sources.storage import cached
 from flowweir.streaming.job import Period, StreamJob
 
 # A pause of this many seconds, or more, ends an episode.
 PAUSE = 10 * clock.MINUTE
 
-EPISODES = columns(
-    last_day=DATE, srcip=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, flows=BIGINT, victims=BIGINT, total_bytes=BIGINT
-)
-
-
-def _slot(instant: str) -> Column:
-    return clock.slot_number(instant, PAUSE)
+EPISODE_KEY = {"last_day": DATE, "srcip": STRING, "first_at": TIMESTAMP, "last_at": TIMESTAMP}
+EPISODE_TARGETS = columns(**EPISODE_KEY, dstip=STRING, flows=BIGINT, total_bytes=BIGINT)
+EPISODES = columns(**EPISODE_KEY, flows=BIGINT, victims=BIGINT, total_bytes=BIGINT)
 
 
 class AttackEpisodes(StreamJob):
     """Keeps one row per episode, open ones included. A late flow may extend an episode or join two.
 
-    Time is cut into slots as long as the pause, so a source's flows within a slot always share an episode.
-    Episodes are found among slots, of which even the busiest source has only 144 a day.
+    Behind the episodes lies a table with one row per episode and target, so that victims stay exact when
+    episodes merge and no flow is ever read twice. Both tables are partitioned by an episode's last day, and
+    a batch rewrites the days from its earliest flow on.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.flows = self._flow_ledger("started_at", "srcip", "dstip", "sbytes", "dbytes")
+        self.targets = self._table("episode_targets", EPISODE_TARGETS, "last_day")
         self.episodes = self._table("episodes", EPISODES, "last_day")
 
     def select(self, flows: DataFrame) -> DataFrame:
-        attacks = flows.where(is_attack()).dropna(subset=["srcip", "started_at"])
-        return attacks.select(*self.flows.columns)
+        return flows.where(is_attack()).dropna(subset=["srcip", "started_at"]).select(*self.flows.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.flows.admit(batch, batch_id)
         reach = Period.of(fresh, "started_at", margin=PAUSE)
         if not reach.days:
             return
-        recent_days = {day for day in self.episodes.partitions() if day >= min(reach.days)}
-        with cached(_changed_spans(fresh, self.episodes.current(recent_days, before=batch_id))) as spans:
-            period = Period.of(spans, "first_at", "last_at")
-            slots = spans.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
-            stored = self.episodes.current(period.days, before=batch_id).withColumn("slot", _slot("first_at"))
-            untouched = stored.join(slots, ["srcip", "slot"], "left_anti").drop("slot")
-            measured = _measure(self.flows.during(period), slots)
-            self.episodes.replace(untouched.unionByName(measured), period.days, batch_id)
+        days = {day for day in self.targets.partitions() if day >= min(reach.days)}
+        single_flows = fresh.select(
+            "srcip",
+            F.col("started_at").alias("first_at"),
+            F.col("started_at").alias("last_at"),
+            "dstip",
+            F.lit(1).alias("flows"),
+            counted_bytes().alias("total_bytes"),
+        )
+        stored = self.targets.current(days, before=batch_id).drop("last_day")
+        self.targets.replace(_merge_pieces(single_flows.unionByName(stored)), days, batch_id)
+        episodes = self.targets.batch(batch_id).groupBy(*EPISODE_KEY).agg(
+            F.sum("flows").alias("flows"), F.count("dstip").alias("victims"), F.sum("total_bytes").alias("total_bytes")
+        )
+        self.episodes.replace(episodes, days, batch_id)
 
     def result(self) -> DataFrame:
         return self.episodes.current().drop("last_day")
 
 
-def _changed_spans(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Merge the new flows' slots with the stored episodes, and return the spans that hold a new flow."""
-    new_pieces = fresh.groupBy("srcip", _slot("started_at")).agg(
-        F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at")
-    )
-    span = ["srcip", "first_at", "last_at"]
-    pieces = new_pieces.select(*span, F.lit(True).alias("is_new")).union(stored.select(*span, F.lit(False)))
-    timeline = Window.partitionBy("srcip").orderBy("first_at")
-    active_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("after_pause", clock.seconds_between(active_until, "first_at") >= PAUSE)
-        .withColumn("episode", F.count_if("after_pause").over(timeline))
-        .groupBy("srcip", "episode")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.max("is_new").alias("changed"))
-        .where("changed")
-        .select(*span)
-    )
-
+def _merge_pieces(pieces: DataFrame) -> DataFrame:
+    """Merge each source's pieces of activity that no pause separates, into one row per episode and target.
 
-def _measure(flows: DataFrame, slots: DataFrame) -> DataFrame:
-    """Count the flows, victims and bytes of the episodes that own the given slots."""
-    assigned = lookup(flows.withColumn("slot", _slot("started_at")), slots, ["srcip", "slot"])
-    return assigned.groupBy(clock.utc_day("last_at").alias("last_day"), "srcip", "first_at", "last_at").agg(
-        F.count("*").alias("flows"),
-        F.count_distinct("dstip").alias("victims"),
-        F.sum(counted_bytes()).alias("total_bytes"),
+    Time is cut into slots as long as the pause, so pieces that begin in one slot always share an episode.
+    Episodes are found among the slots, of which even the busiest source has only 144 a day.
+    """
+    slot = ["srcip", "slot"]
+    first_at, last_at = F.min("first_at"), F.max("last_at")
+    extent = [first_at.alias("first_at"), last_at.alias("last_at")]
+    sums = [F.sum(name).alias(name) for name in ("flows", "total_bytes")]
+    slotted = pieces.withColumn("slot", clock.slot_number("first_at", PAUSE))
+
+    timeline = Window.partitionBy("srcip").orderBy("slot")
+    active_until = last_at.over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    episode = Window.partitionBy("srcip", "episode")
+    spans = (
+        slotted.groupBy(*slot)
+        .agg(*extent)
+        .withColumn("after_pause", clock.seconds_between(active_until, "first_at") >= PAUSE)
+        .withColumn("episode", F.count_if("after_pause").over(timeline))
+        .select(*slot, first_at.over(episode).alias("first_at"), last_at.over(episode).alias("last_at"))
+        .withColumn("last_day", clock.utc_day("last_at"))
     )
+    per_target = slotted.groupBy(*slot, "dstip").agg(*sums)
+    return Salting.measure(slotted, slot).join(per_target, spans).groupBy(*EPISODE_KEY, "dstip").agg(*sums)

@@ -48,9 +48,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType, partition: str | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def _flow_ledger(self, time: str, *names: str) -> "Ledger":
-        layout = columns(**types_of(FLOW_RECORDS, "flow_id", time, *names))
-        return Ledger(self.spark, f"{self.folder}/admitted_flows", layout, "flow_id", time)
+    def _flow_ledger(self, *names: str) -> "Ledger":
+        layout = columns(**types_of(FLOW_RECORDS, "flow_id", "received_at", *names))
+        return Ledger(self.spark, f"{self.folder}/admitted_flows", layout, "flow_id", "received_at")
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,9 @@ class Period:
     last: int | None
 
     @classmethod
-    def of(cls, rows: DataFrame, start: str, end: str | None = None, margin: int = 0) -> "Period":
-        """The period from each row's start to its end, widened by ``margin`` seconds on both sides."""
-        opens, closes = shifted(start, -margin), shifted(end or start, margin)
+    def of(cls, rows: DataFrame, time: str, margin: int = 0) -> "Period":
+        """The period of a time column, widened by ``margin`` seconds on both sides."""
+        opens, closes = shifted(time, -margin), shifted(time, margin)
         spans = rows.select(
             F.explode(F.sequence(F.unix_date(utc_day(opens)), F.unix_date(utc_day(closes)))).alias("day"),
             F.unix_micros(opens).alias("first"),
@@ -80,7 +80,7 @@ class Period:
 
 
 class Ledger:
-    """The records that a job has admitted, by the UTC ``day`` of one of their times.
+    """The records that a job has admitted, by the UTC ``day`` of their time of arrival.
 
     Copies share that time, so a batch is checked only against the stored records of its own period.
     """

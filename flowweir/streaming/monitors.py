@@ -25,7 +25,7 @@ class LiveSummary(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.flows = self._flow_ledger("received_at", *JUDGED_COLUMNS, "attack_cat")
+        self.flows = self._flow_ledger(*JUDGED_COLUMNS, "attack_cat")
         self.summary = self._table("summary", SUMMARY_SUMS, "dataset_split")
 
     def select(self, flows: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ class AttackMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.flows = self._flow_ledger("received_at", "started_at", *JUDGED_COLUMNS)
+        self.flows = self._flow_ledger("started_at", *JUDGED_COLUMNS)
         self.windows = self._table("windows", WINDOW_SUMS, "day")
 
     def select(self, flows: DataFrame) -> DataFrame:

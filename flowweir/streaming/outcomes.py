@@ -29,7 +29,7 @@ class DetectorOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.flows = self._flow_ledger("received_at", "label")
+        self.flows = self._flow_ledger("label")
         self.scores = Ledger(spark, f"{folder}/admitted_scores", DETECTOR_SCORES, "score_id", "scored_at")
         self.outcomes = self._table("outcomes", OUTCOME_LOG, "day")
 

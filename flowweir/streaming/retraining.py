@@ -51,7 +51,7 @@ class SelfRetrainingScorer(StreamJob):
         super().__init__(spark, folder)
         self.first_model, self.read_reviews, self.first_new_id = first_model, read_reviews, first_new_id
         self.min_flows, self.min_samples = min_flows, min_samples
-        self.flows = self._flow_ledger("received_at", "label", *MODEL_FEATURES)
+        self.flows = self._flow_ledger("label", *MODEL_FEATURES)
         self.scores = self._table("scores", LIVE_SCORES, "day")
         self.models = self._table("models", MODEL_RECORD)
         self.profiles = self._table("profiles", DECILE_PROFILE)
