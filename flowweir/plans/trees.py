@@ -29,12 +29,12 @@ from flowweir.sources.storage import checkpoint
 log = logging.getLogger(__name__)
 
 
-def random_forest(trees: int = 30, depth: int = 9) -> RandomForestClassifier:
+def random_forest(trees: int = 20, depth: int = 8) -> RandomForestClassifier:
     """A random forest. All trees grow together, one pass over the flows per level."""
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED)
 
 
-def boosted_trees(trees: int = 10, depth: int = 6, step: float = 0.3) -> GBTClassifier:
+def boosted_trees(trees: int = 10, depth: int = 5, step: float = 0.3) -> GBTClassifier:
     """Gradient-boosted trees. They grow one after another, so few trees with a large step are cheapest."""
     return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, minWeightFractionPerNode=0.001, seed=SEED)
 

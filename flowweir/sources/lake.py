@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowweir.errors import MissingInput
 from flowweir.schema import LAKE_PARTITIONS
 from flowweir.sources import storage
 
@@ -16,10 +17,13 @@ def read_folder(
 
     Partition columns come from the ``name=value`` folder names. Naming leading partitions, as in
     ``dataset_split="train"``, keeps the other folders from even being listed. With a schema, columns that
-    the files lack are null, and a folder without files is an empty table.
+    the files lack are null, and a folder without files is an empty table. A folder that is missing or
+    half written raises ``MissingInput``.
     """
     subtree = "/".join([path, *(f"{name}={value}" for name, value in partition.items())])
     storage.require(spark, subtree, "Parquet folder")
+    if storage.exists(spark, f"{path}/_temporary") and not storage.exists(spark, f"{path}/_SUCCESS"):
+        raise MissingInput(f"Parquet folder is still being written, or its writer stopped: {path}")
     reader = spark.read.options(pathGlobFilter="*.parquet")
     if partition:
         reader = reader.option("basePath", path)

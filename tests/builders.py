@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,11 @@ def rows_of(result: DataFrame, *names: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def by_flow(result: DataFrame) -> pd.DataFrame:
+    """A result with one row per flow, indexed and sorted by ``flow_id``."""
+    return result.toPandas().set_index("flow_id", verify_integrity=True).sort_index()
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name in TABLES:

@@ -12,11 +12,7 @@ from flowweir.queries import training as queries
 from flowweir.queries.common import model_flows
 from flowweir.schema import MODEL_FEATURES
 from tests import exact
-from tests.builders import flow, rows_of, write_tables
-
-
-def by_flow(result):
-    return result.toPandas().set_index("flow_id", verify_integrity=True).sort_index()
+from tests.builders import by_flow, flow, rows_of, write_tables
 
 
 def logged_metrics(run_log):

@@ -22,7 +22,7 @@ from flowweir.reports.runs import compare_runs
 from flowweir.schema import BASELINE_FEATURES, MODEL_FEATURES
 from flowweir.sources.delivery import landed_delivery
 from tests import exact
-from tests.builders import fail_on_call, flow, frame, rows_of, table, write_tables
+from tests.builders import by_flow, fail_on_call, flow, frame, rows_of, table, write_tables
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -35,10 +35,6 @@ def run_log(spark, tmp_path):
     return RunLog(spark, str(tmp_path / "runs"))
 
 
-def by_flow(result):
-    return result.toPandas().set_index("flow_id", verify_integrity=True).sort_index()
-
-
 def separable_flows(count=40):
     splits = ("train", "train", "test", "test")
     return [flow(n, label=n % 2, sttl=60 + n % 2 * 150 + n, dataset_split=splits[n % 4]) for n in range(count)]

@@ -39,10 +39,12 @@ def test_a_reload_replaces_all_rows_and_keeps_the_definition(spark, tmp_path, na
         loading.load_flow_table(spark, lake, flow_table, expected_rows=3)
 
 
-def test_a_missing_lake_leaves_the_warehouse(spark, tmp_path, namespace):
+@pytest.mark.parametrize("lake", ["absent", "half_written"])
+def test_an_unusable_lake_leaves_the_warehouse(spark, tmp_path, namespace, lake):
+    (tmp_path / "half_written" / "_temporary").mkdir(parents=True)
     loading.reload_flows(frame(spark, [flow(1)]), f"{namespace}.flows")
     with pytest.raises(MissingInput):
-        loading.load_flow_table(spark, str(tmp_path / "absent"), f"{namespace}.flows")
+        loading.load_flow_table(spark, str(tmp_path / lake), f"{namespace}.flows")
     assert spark.table(f"{namespace}.flows").count() == 1
 
 
