@@ -56,6 +56,7 @@ def _edge(src: str, dst: str) -> Column:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    # A seed given as text stays out of the generated code, which is then compiled only once.
     def candidate(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("priority"), F.col(node).alias("node"))
 
@@ -63,10 +64,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: Salting) -> DataFrame:
-    """Replace both ends of each edge by their leaders: rename the source and turn the edge, twice."""
-    for _ in range(2):
-        edges = hubs.join(edges, leaders).select(F.col("dst").alias("src"), F.col("leader").alias("dst"))
-    return edges.where(F.col("src") != F.col("dst")).distinct()
+    """Replace both ends of each edge by their leaders, one end after the other."""
+    # The old source stays along so that a hub's edges still differ, and so get different salts.
+    turned = hubs.join(edges, leaders).select("dst", "leader", "src").toDF("src", "dst", "old_source")
+    renamed = hubs.join(turned, leaders).select(F.col("leader").alias("src"), "dst")
+    return renamed.where(F.col("src") != F.col("dst")).distinct()
 
 
 @contextmanager

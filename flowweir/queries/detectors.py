@@ -58,8 +58,8 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CURVE = f"""(
     SELECT DISTINCT detector, score AS threshold,
-        {sql.ATTACKS} OVER alerts AS tp, count(*) FILTER (label = 0) OVER alerts AS fp,
-        {sql.ATTACKS} OVER whole AS positives, count(*) FILTER (label = 0) OVER whole AS negatives
+        (sum(label) OVER alerts)::BIGINT AS tp, (sum(1 - label) OVER alerts)::BIGINT AS fp,
+        sum(label) OVER whole AS positives, sum(1 - label) OVER whole AS negatives
     FROM {_SCORED}
     WINDOW whole AS (PARTITION BY detector), alerts AS (PARTITION BY detector ORDER BY score DESC))"""
 THRESHOLD_CURVE_SQL = f"""

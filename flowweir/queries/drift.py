@@ -43,14 +43,14 @@ def split_distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 SPLIT_DISTRIBUTION_DISTANCE_SQL = f"""
-SELECT feature, label, train_flows, test_flows,
+SELECT feature, label, train_flows::BIGINT AS train_flows, test_flows::BIGINT AS test_flows,
     max(abs(train_below / train_flows - test_below / test_flows)) AS distance
 FROM (
     SELECT feature, label,
-        count(*) FILTER (dataset_split = 'train') OVER whole AS train_flows,
-        count(*) FILTER (dataset_split = 'test') OVER whole AS test_flows,
-        count(*) FILTER (dataset_split = 'train') OVER below AS train_below,
-        count(*) FILTER (dataset_split = 'test') OVER below AS test_below
+        sum(if(dataset_split = 'train', 1, 0)) OVER whole AS train_flows,
+        sum(if(dataset_split = 'test', 1, 0)) OVER whole AS test_flows,
+        sum(if(dataset_split = 'train', 1, 0)) OVER below AS train_below,
+        sum(if(dataset_split = 'test', 1, 0)) OVER below AS test_below
     FROM {_VALUES}
     WHERE label IN (0, 1)
     WINDOW whole AS (PARTITION BY feature, label), below AS (PARTITION BY feature, label ORDER BY x))

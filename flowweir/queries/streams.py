@@ -85,7 +85,7 @@ WITH paused AS (
 SELECT srcip, min(started_at) AS first_at, max(started_at) AS last_at, count(*) AS flows,
     count(DISTINCT dstip) AS victims, sum({sql.BYTES})::BIGINT AS total_bytes
 FROM (
-    SELECT *, count(*) FILTER (pause >= 600000000) OVER (PARTITION BY srcip ORDER BY started_at) AS episode FROM paused)
+    SELECT *, sum(if(pause >= 600000000, 1, 0)) OVER (PARTITION BY srcip ORDER BY started_at) AS episode FROM paused)
 GROUP BY srcip, episode
 """
 

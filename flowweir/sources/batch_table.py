@@ -1,5 +1,6 @@
 """Parquet tables that are written in numbered batches, so that a stopped write can be repeated safely."""
 
+import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,10 +21,14 @@ BATCH_ID = "batch_id"
 
 class _Folder(NamedTuple):
     batch_id: int
-    partition: str | None
+    parent: str
     path: str
 
 
+def _value_of(path: str) -> str:
+    return path.rpartition("=")[2]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Folders ``<partition>=<value>/batch_id=<n>``, of which readers see only the committed batches.
@@ -67,17 +72,16 @@ class BatchTable:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch has just written, without listing the folders of any other."""
-        level = f"{self.partition}=*/" if self.partition else ""
-        return self._read(storage.matching(self.spark, f"{self.path}/{level}{BATCH_ID}={batch_id}"))
+        return self._read([folder.path for folder in self._folders(None, batch_id)])
 
     def current(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows that the latest batch left in each partition."""
-        latest = {folder.partition: folder.path for folder in self._committed(partitions, before)}
+        latest = {folder.parent: folder.path for folder in self._committed(partitions, before)}
         return self._read(list(latest.values())).drop(BATCH_ID)
 
     def partitions(self) -> set[str]:
         """The partitions that were ever written."""
-        return {path.rpartition("=")[2] for path in storage.matching(self.spark, f"{self.path}/{self.partition}=*")}
+        return {_value_of(path) for path in storage.matching(self.spark, f"{self.path}/{self.partition}=*")}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the given rows belong."""
@@ -101,23 +105,20 @@ class BatchTable:
     def _commit(self, batch_id: int) -> None:
         storage.touch(self.spark, self._marker(batch_id))
 
-    def _folders(self, partitions: Collection[str] | None) -> list[_Folder]:
-        if self.partition:
-            values = self.partitions() if partitions is None else partitions
-            parents = {value: f"{self.path}/{self.partition}={value}" for value in values}
-        else:
-            parents = {None: self.path}
-        return [
-            _Folder(int(path.rpartition("=")[2]), value, path)
-            for value, parent in parents.items()
-            for path in storage.matching(self.spark, f"{parent}/{BATCH_ID}=*")
-        ]
+    def _folders(self, partitions: Collection[str] | None, batch_id: int | str = "*") -> list[_Folder]:
+        """The folders of one batch or all, in the named partitions or all, oldest batch first."""
+        if partitions is not None and not partitions:
+            return []
+        values = "*" if partitions is None else "{" + ",".join(partitions) + "}"
+        parent = f"{self.path}/{self.partition}={values}" if self.partition else self.path
+        paths = storage.matching(self.spark, f"{parent}/{BATCH_ID}={batch_id}")
+        return sorted(_Folder(int(_value_of(path)), posixpath.dirname(path), path) for path in paths)
 
     def _committed(self, partitions: Collection[str] | None, before: int | None) -> list[_Folder]:
         folders = [folder for folder in self._folders(partitions) if before is None or folder.batch_id < before]
         batch_ids = {folder.batch_id for folder in folders}
         committed = {batch_id for batch_id in batch_ids if storage.exists(self.spark, self._marker(batch_id))}
-        return sorted(folder for folder in folders if folder.batch_id in committed)
+        return [folder for folder in folders if folder.batch_id in committed]
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         layout = columns(**types_of(self.schema), **{BATCH_ID: BIGINT})

@@ -78,9 +78,10 @@ def deliver(folder: Path, name: str, records: Iterable[Mapping]) -> None:
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    path = table_folder / f"part-{number}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(TABLES[name])), path)
-    os.utime(path, (at(number).timestamp(),) * 2)
+    hidden = table_folder / ".arriving"
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(TABLES[name])), hidden)
+    os.utime(hidden, (at(number).timestamp(),) * 2)
+    hidden.rename(table_folder / f"part-{number}.parquet")
 
 
 def write_csv(path: Path, *lines: str) -> str:

@@ -79,6 +79,22 @@ def test_shuffled_batches_and_two_crashes_give_the_batch_result(spark, odd_dir,
         assert_holds(restarted().quarantine.history(), odd_dir, QUARANTINE_BAD_FLOWS_SQL)
 
 
+def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
+    job = LiveSummary(spark, str(tmp_path / "job"))
+    deliver(tmp_path, "flow_records", [flow(1)])
+    query = job.start(stream_table(spark, str(tmp_path), "flow_records"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result(), "label", "flow_count") == [(0, 1)]
+        deliver(tmp_path, "flow_records", [flow(1), flow(2), flow(3, label=1)])
+        # The first call may be answered by a look at the folder that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert rows_of(job.result(), "label", "flow_count") == [(0, 2), (1, 1)]
+    finally:
+        query.stop()
+
+
 def test_a_late_flow_joins_two_episodes_across_midnight(spark, tmp_path):
     job = AttackEpisodes(spark, str(tmp_path / "job"))
     deliver(tmp_path, "flow_records", [flow(1, -300, label=1), flow(2, 300, label=1, dstip="198.51.100.2")])
