@@ -7,36 +7,32 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A(?:[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Inf)\z"
 
-# Fields may stand in double quotes, with inner quotes doubled. Spaces belong to the field.
-CSV_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# A field and the comma after it. It may stand in double quotes, with inner quotes doubled.
+CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def explode_csv_fields(line: Column | str, width: int) -> Column:
-    """An array with the first ``width`` fields of a line as text. Empty and absent fields are null.
+def csv_fields(line: Column) -> Column:
+    """An array with all fields of a line, without their enclosing quotes. Spaces belong to the field.
 
-    It is a generator of one row, so that later filters cannot inline it and parse the line again per field.
+    ``from_csv`` would not tell how many fields a line has, drops NUL characters, and after a U+FFFF carries
+    the rest of a line over into the next row.
     """
-    names = [f"field_{index}" for index in range(width)]
-    record = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    return F.explode(F.transform(F.array(record), lambda fields: F.array(*(fields[name] for name in names))))
 
+    def unquoted(field: Column) -> Column:
+        is_quoted = field.like('"%"')
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def csv_field_count(line: Column | str) -> Column:
-    """The number of fields in a line. Commas inside quotes separate nothing."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^,"]++', "")) + 1
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
-    """Read text as the given type; null unless it is a plain decimal number that fits.
+    """Read text as the given type. It is null if empty or, for a number type, no plain decimal that fits.
 
     A bare cast is too forgiving: it accepts padding, '1d' and 'infinity', which in a delivery mean damage.
     """
     if isinstance(data_type, StringType):
-        return text
+        return F.when(text != "", text)
     pattern = WHOLE_NUMBER if isinstance(data_type, IntegralType) else DECIMAL_NUMBER
     return F.when(text.rlike(pattern), text.try_cast(data_type.simpleString()))

@@ -14,6 +14,7 @@ from flowweir.functions.flows import in_split, is_labelled
 from flowweir.operators.cleaning import sanitize
 from flowweir.schema import ATTACK, DOUBLE, LABELS, MODEL_FEATURES, NORMAL, STRING, columns
 from flowweir.sources.lake import overwrite_folder, read_folder
+from flowweir.sources.storage import checkpoint
 from flowweir.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,11 @@ def assemble_features(samples: DataFrame, features: Sequence[str] = MODEL_FEATUR
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(samples)
 
 
+def in_fixed_order(samples: DataFrame, key: str) -> DataFrame:
+    """Checkpoint samples sorted within each partition. MLlib draws by position, so a seed alone repeats nothing."""
+    return checkpoint(samples.sortWithinPartitions(key))
+
+
 def winsorize(samples: DataFrame, share: float = 0.99, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Lower each feature's largest values to a high quantile, so that a few giant flows do not steer a fit."""
     ceilings = samples.approxQuantile(list(features), [share], (1 - share) / 10)

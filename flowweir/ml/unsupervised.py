@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flowweir.functions.numeric import finite_or_zero
-from flowweir.ml.samples import Scaling, assemble_features, mean_products
+from flowweir.ml.samples import Scaling, assemble_features, in_fixed_order, mean_products
 from flowweir.operators.ordered import at_percentile, value_distribution
 from flowweir.operators.splitting import SEED
 from flowweir.schema import DOUBLE, MODEL_FEATURES, STRING, columns
 from flowweir.sources.lake import overwrite_folder, read_folder
-from flowweir.sources.storage import checkpoint
 from flowweir.sources.tables import small_table
 
 BEHAVIOURS = 10
@@ -37,7 +36,7 @@ def log_features(flows: DataFrame) -> DataFrame:
 
 def cluster_behaviours(flows: DataFrame, clusters: int = BEHAVIOURS) -> DataFrame:
     """Each flow's k-means ``cluster_id`` on standardised log features, and its ``distance`` to that cluster's mean."""
-    logs = checkpoint(log_features(flows).select("flow_id", *MODEL_FEATURES))
+    logs = in_fixed_order(log_features(flows).select("flow_id", *MODEL_FEATURES), "flow_id")
     points = assemble_features(Scaling.fit(logs).apply(logs))
     if points.where(" OR ".join(f"{name} != 0" for name in MODEL_FEATURES)).isEmpty():
         # MLlib's k-means fails when all points coincide.

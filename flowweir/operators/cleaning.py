@@ -37,6 +37,11 @@ def distinct_flows(flows: DataFrame, *columns: Column | str) -> DataFrame:
     return flows.select("flow_id", *columns).distinct()
 
 
+def flow_labels(flows: DataFrame) -> DataFrame:
+    """Each flow's ``label`` once, partitioned by ``flow_id`` alone so that a join on it needs no new shuffle."""
+    return flows.select("flow_id", "label").dropDuplicates(["flow_id"])
+
+
 def drop_duplicates(rows: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Keep one of the rows that agree in all columns, or in a subset. Null equals null, NaN equals NaN."""
     return rows.dropDuplicates(list(subset)) if subset else rows.distinct()

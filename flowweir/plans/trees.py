@@ -20,7 +20,7 @@ from flowweir.functions.numeric import finite_or_zero_sql
 from flowweir.functions.traffic import folded_category
 from flowweir.ml import metrics
 from flowweir.ml.run_log import Run, RunLog, now
-from flowweir.ml.samples import class_weight, count_labels, labelled_samples, require_both_labels
+from flowweir.ml.samples import class_weight, count_labels, in_fixed_order, labelled_samples, require_both_labels
 from flowweir.operators.splitting import SEED
 from flowweir.plans.training import EXPERIMENT
 from flowweir.schema import ATTACK, ATTACK_CATEGORIES, MODEL_FEATURES
@@ -44,7 +44,7 @@ def train_ensemble(
 ) -> DataFrame:
     """Train on the labelled train split, store the model, log its test metrics, and return the scored test split."""
     started_at = now()
-    samples = checkpoint(labelled_samples(flows, split="train"))
+    samples = in_fixed_order(labelled_samples(flows, key, split="train"), key)
     label_counts = count_labels(samples)
     require_both_labels(label_counts)
     model = _fit_and_store(samples, [learner], model_path)
@@ -69,7 +69,7 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     category = folded_category(F.col("attack_cat"))
     attacks = flows.where(is_attack() & category.isin(*ATTACK_CATEGORIES))
     index = (F.array_position(F.lit(list(ATTACK_CATEGORIES)), category) - 1).alias("label")
-    samples = checkpoint(attacks.where(in_split("train")).select(index, *MODEL_FEATURES))
+    samples = in_fixed_order(attacks.where(in_split("train")).select(key, index, *MODEL_FEATURES), key)
     counts = dict(samples.groupBy("label").count().collect())
     if len(counts) < 2:
         raise NotEnoughSamples("the train split needs attacks of two or more categories")

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowweir.ml import metrics
+from flowweir.operators.cleaning import flow_labels
 from flowweir.operators.reviews import with_reviewed_labels
 from flowweir.queries import sql_parts as sql
 from flowweir.queries.common import flows_with
 from flowweir.reports import detectors
-from flowweir.sources.tables import read_table
+from flowweir.sources.tables import read_flows, read_table
 
 
-def _scored(spark: SparkSession, data_dir: str, *flow_columns: str) -> DataFrame:
-    flows = flows_with(spark, data_dir, "label", *flow_columns)
-    return detectors.labelled_scores(read_table(spark, data_dir, "detector_scores"), flows)
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow_labels(read_flows(spark, data_dir))
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detectors.labelled_scores(read_table(spark, data_dir, "detector_scores"), _labels(spark, data_dir))
 
 
 _SCORES = "(SELECT DISTINCT * FROM detector_scores WHERE score BETWEEN 0 AND 1 AND NOT isnan(score))"
@@ -87,7 +91,9 @@ LEFT JOIN {_CURVE} USING (detector, threshold)
 
 def recall_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack types each detector misses."""
-    return detectors.recall_by_attack_type(_scored(spark, data_dir, "attack_cat"))
+    flows = flows_with(spark, data_dir, "label", "attack_cat")
+    scored = detectors.labelled_scores(read_table(spark, data_dir, "detector_scores"), flows)
+    return detectors.recall_by_attack_type(scored)
 
 
 RECALL_BY_ATTACK_TYPE_SQL = f"""
@@ -114,7 +120,7 @@ GROUP BY 1, 2
 
 def detector_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two detectors compared on the flows that both scored."""
-    return detectors.disagreement(read_table(spark, data_dir, "detector_scores"), flows_with(spark, data_dir, "label"))
+    return detectors.disagreement(read_table(spark, data_dir, "detector_scores"), _labels(spark, data_dir))
 
 
 DETECTOR_DISAGREEMENT_SQL = f"""
@@ -134,7 +140,7 @@ GROUP BY 1, 2
 
 def daily_detector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's daily F1 against the labels as analysts corrected them, beside its previous week."""
-    flows = with_reviewed_labels(flows_with(spark, data_dir, "label"), read_table(spark, data_dir, "label_reviews"))
+    flows = with_reviewed_labels(_labels(spark, data_dir), read_table(spark, data_dir, "label_reviews"))
     scored = detectors.labelled_scores(read_table(spark, data_dir, "detector_scores"), flows, "scored_at")
     return detectors.daily_performance(scored)
 

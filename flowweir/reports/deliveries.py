@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowweir.functions.numeric import or_zero
-from flowweir.functions.text import csv_field_count, parse_as
+from flowweir.functions.text import parse_as
 from flowweir.operators.totals import with_overall_row
 from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, FLOW_FIELDS, INT, STRING, columns
 from flowweir.sources.delivery import Delivery
@@ -39,7 +39,7 @@ def infer_column_types(delivery: Delivery) -> DataFrame:
         delivery.split_lines()
         .select("file_id", F.posexplode("fields").alias("position", "field"))
         .groupBy("file_id", (F.col("position") + 1).alias("ordinal"))
-        .agg(F.max(_narrowest_type(F.col("field"))).alias("rank"), F.count("field").alias("filled"))
+        .agg(F.max(_narrowest_type(F.col("field"))).alias("rank"), F.count_if(F.col("field") != "").alias("filled"))
     )
     type_names = F.lit([data_type.simpleString() for data_type in INFERRED_TYPES])
     inferred = F.coalesce(F.get(type_names, "rank"), F.lit("string"))
@@ -85,7 +85,7 @@ def damaged_lines(delivery: Delivery) -> DataFrame:
     judged = delivery.split_lines().select(
         "line_id",
         "file_id",
-        csv_field_count("line_text").alias("field_count"),
+        F.size("fields").alias("field_count"),
         F.size(names).alias("expected_fields"),
         F.array_join(F.filter(names, is_unreadable), ",").alias("bad_fields"),
         "line_text",

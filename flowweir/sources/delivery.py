@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from flowweir.errors import MissingInput
-from flowweir.functions.text import CSV_DIALECT, explode_csv_fields, parse_as
+from flowweir.functions.text import csv_fields, parse_as
 from flowweir.operators.cleaning import normalize_name
 from flowweir.schema import FLOW_FIELDS, SPLITS, STRING
 from flowweir.sources import storage
 from flowweir.sources.tables import read_table
 
+# The options that make Spark's own CSV source follow the format of a delivery.
+CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -84,15 +87,15 @@ class Delivery:
 
     def split_lines(self) -> DataFrame:
         """The non-empty lines, with their file's ``layout`` and ``dataset_split`` and an array of ``fields``."""
-        width = max((len(file.names) for file in self.files), default=1)
         matches = (
             F.when(F.col("file_id").isin([file.file_id for file in files]), layout)
             for layout, files in enumerate(self._layouts)
         )
         lines = self.lines.withColumn("layout", F.coalesce(*matches, F.lit(None).cast("int")))
+        # Going through a generator of one row keeps later filters from splitting the line again per field.
         return (
             lines.where(F.col("layout").isNotNull() & (F.col("line_text") != ""))
-            .withColumn("fields", explode_csv_fields("line_text", width))
+            .withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
             .withColumn("dataset_split", self.per_file(lambda file: file.dataset_split, "string"))
         )
 

@@ -1,5 +1,6 @@
 """Column expressions at their edges."""
 
+import random
 from datetime import UTC, date, datetime
 from math import inf, nan
 
@@ -53,20 +54,26 @@ def test_only_plain_decimal_numbers_are_read(spark, data_type, expected):
     assert evaluate(spark, "x string", expected, text.parse_as(F.col("x"), data_type)) == list(expected.values())
 
 
-def test_csv_fields_keep_spaces_and_lose_quotes(spark):
-    lines = ['a, ,"b,""c"""', '"",', "1,2,3,4"]
-    assert evaluate(spark, "x string", lines, text.explode_csv_fields("x", 3)) == [
-        ["a", " ", 'b,"c"'],
-        [None, None, None],
-        ["1", "2", "3"],
+def test_csv_fields_survive_being_written_and_split(spark):
+    # The fields are made-up jumbles of the characters that CSV parsers stumble over.
+    draw, characters = random.Random(1), 'a1 ,"\\#\t\r\0\uffff😀'
+
+    def written(field):
+        needs_quotes = "," in field or '"' in field
+        return '"' + field.replace('"', '""') + '"' if needs_quotes or draw.random() < 0.3 else field
+
+    records = [
+        ["".join(draw.choices(characters, k=draw.randrange(5))) for _ in range(draw.randint(1, 5))]
+        for _ in range(2_000)
     ]
-    assert evaluate(spark, "x string", lines, text.csv_field_count("x")) == [3, 2, 4]
+    records.append(["1", 'a,"' * 200_000, "2"])
+    lines = [",".join(map(written, fields)) for fields in records]
+    assert evaluate(spark, "x string", lines, text.csv_fields(F.col("x"))) == records
 
 
-def test_a_very_long_quoted_field_is_read_whole(spark):
-    line = '1,"' + 'a,""' * 200_000 + '",2'
-    assert evaluate(spark, "x string", [line], text.explode_csv_fields("x", 3)) == [["1", 'a,"' * 200_000, "2"]]
-    assert evaluate(spark, "x string", [line], text.csv_field_count("x")) == [3]
+def test_a_quote_inside_a_field_is_plain_text(spark):
+    (fields,) = evaluate(spark, "x string", ['5" pipe,6" pipe,"'], text.csv_fields(F.col("x")))
+    assert fields == ['5" pipe', '6" pipe', '"']
 
 
 def test_non_finite_values_become_zero(spark):

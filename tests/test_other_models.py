@@ -13,6 +13,7 @@ from flowweir.queries.common import model_flows
 from flowweir.schema import MODEL_FEATURES
 from tests import exact
 from tests.builders import by_flow, flow, rows_of, write_tables
+from tests.odd_data import odd_tables
 
 
 def logged_metrics(run_log):
@@ -36,6 +37,15 @@ def test_an_ensemble_ranks_unseen_flows_and_can_be_loaded(spark, medium_dir, tmp
     assert by_flow(probabilities).probability.equals(scored.probability)
 
 
+def test_neither_row_order_nor_other_test_flows_change_a_forest(spark, tmp_path):
+    records = odd_tables()["flow_records"]
+    extra = [flow(50_000 + n, dataset_split="test", label=1, sbytes=10**12) for n in range(200)]
+    variants = {"plain": records, "changed": extra + records[::-1]}
+    folders = [write_tables(tmp_path / name, flow_records=flows) for name, flows in variants.items()]
+    first, second = (by_flow(queries.train_random_forest(spark, folder)).probability for folder in folders)
+    assert first.nunique() > 10 and first.equals(second[first.index])
+
+
 def test_categories_are_told_apart(spark, medium_dir, tmp_path):
     flows, run_log = model_flows(spark, medium_dir, "attack_cat"), RunLog(spark, f"{tmp_path}/runs")
     classified = by_flow(trees.train_category_classifier(flows, f"{tmp_path}/model", run_log))

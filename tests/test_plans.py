@@ -56,7 +56,7 @@ def test_lines_are_parsed_once_without_a_shuffle(spark, small_dir, plan_of):
     delivery = landed_delivery(spark, small_dir)
     for result in (delivery.flows().where("label = 1"), damaged_lines(delivery)):
         plan = plan_of(result)
-        assert (plan.count("from_csv"), plan.count("FileScan"), plan.count("Exchange")) == (1, 1, 0)
+        assert (plan.count("regexp_extract_all"), plan.count("FileScan"), plan.count("Exchange")) == (1, 1, 0)
 
 
 def test_the_training_slice_lists_only_the_train_folder(spark, small_dir, tmp_path):
