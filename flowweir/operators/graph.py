@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from flowweir.operators.joins import Salting, lookup
 from flowweir.sources.storage import cached, checkpoint, checkpoint_table
 
-HOPS_PER_CHECKPOINT = 10
+# Up to this many hops, searching one hop at a time is cheaper than preparing leaps.
+ORDINARY_DEPTH = 12
+# Paths around a ring never run out, so their length is kept within what a hop count can hold.
+MAX_DOUBLINGS = 24
 
 
 def outgoing_weights(edges: DataFrame) -> DataFrame:
@@ -86,21 +89,54 @@ def _traversal(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``hops`` and nearest ``origin`` for all that distinct edges lead to from the origins.
 
-    ``origins`` has a ``node`` column. Of equally near origins the smallest is named. The search runs
-    until nothing new is reached, one iteration per hop.
+    ``origins`` has a ``node`` column. Of equally near origins the smallest is named. The search takes one
+    hop per iteration until no route improves. If it is still going after the depth of an ordinary network,
+    it also leaps along chains of nodes, twice as far each time. A leap is a real path, so it can only
+    hasten the result.
     """
-    start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached = frontier = checkpoint(start.distinct())
+    best = checkpoint(origins.select("node", _route(F.lit(0), F.col("node"))).distinct())
+    leaps = _leaps(edges)
     with _traversal(edges) as edges_leaving:
-        for hops in itertools.count(1):
-            arrivals = edges_leaving(frontier).groupBy(F.col("dst").alias("node"))
-            nearest = arrivals.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-            frontier = checkpoint(nearest.join(reached.select("node"), "node", "left_anti"))
-            if frontier.isEmpty():
-                return reached
-            reached = reached.unionByName(frontier)
-            if hops % HOPS_PER_CHECKPOINT == 0:
-                reached = checkpoint(reached.hint("rebalance"))
+        for iteration in itertools.count():
+            routes = best.select("node", "route.*")
+            if routes.where("is_new").isEmpty():
+                return routes.drop("is_new")
+            moves = [(edges_leaving(routes.where("is_new")), 1)]
+            if iteration >= ORDINARY_DEPTH:
+                shortcuts, length = next(leaps)
+                moves.append((lookup(shortcuts, routes.withColumnRenamed("node", "src"), ["src"]), length))
+            offers = routes.select("node", _route(F.col("hops"), F.col("origin"), is_new=False))
+            for moved, length in moves:
+                offers = offers.union(moved.select("dst", _route(F.col("hops") + length, F.col("origin"))))
+            best = checkpoint(offers.groupBy("node").agg(F.min("route").alias("route")))
+
+
+def _route(hops: Column, origin: Column, is_new: bool = True) -> Column:
+    """A route to a node. The smaller of two is the better one, and of two equal ones the old one."""
+    return F.struct(hops.alias("hops"), origin.alias("origin"), F.lit(is_new).alias("is_new")).alias("route")
+
+
+def _leaps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Yield the paths of length 2, 4, 8 and so on along chains, starting over when they run out.
+
+    Two paths are joined only at a node with at most two on either side, so there are never more than four
+    paths per node.
+    """
+
+    def few_neighbours(paths: DataFrame, node: str, other: str) -> DataFrame:
+        ends = F.array_distinct(F.array(F.min(other), F.max(other)))
+        grouped = paths.groupBy(F.col(node).alias("node"))
+        return grouped.agg(F.when(F.count("*") <= 2, ends).alias(other)).dropna()
+
+    while True:
+        paths = edges
+        for doublings in range(1, MAX_DOUBLINGS + 1):
+            meetings = few_neighbours(paths, "dst", "src").join(few_neighbours(paths, "src", "dst"), "node")
+            joined = meetings.select(F.explode("src").alias("src"), "dst").withColumn("dst", F.explode("dst"))
+            paths = checkpoint_table(joined.where(F.col("src") != F.col("dst")).distinct())
+            yield paths, 2**doublings
+            if paths.isEmpty():
+                break
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

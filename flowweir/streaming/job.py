@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from flowweir.errors import InputRefused
 from flowweir.functions.clock import shifted, utc_day
 from flowweir.schema import DATE, FLOW_RECORDS, columns, types_of
+from flowweir.sources import storage
 from flowweir.sources.batch_table import BatchTable
 
 
@@ -36,9 +38,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job: at an interval such as '5 minutes', or else until it has read all present input."""
+        checkpoint = f"{self.folder}/checkpoint"
+        # Without its checkpoint the job would number its batches from 0 again and overwrite stored ones.
+        if not storage.exists(self.spark, checkpoint) and storage.matching(self.spark, f"{self.folder}/*"):
+            raise InputRefused(f"{self.folder} is not empty but has no checkpoint; start in a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.select(*streams).writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, stop, and return the result."""

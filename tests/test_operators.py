@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowweir.ml import metrics
 from flowweir.operators import graph, ordered, splitting
 from flowweir.operators.joins import Salting, lookup
-from tests.builders import rows_of, table
+from tests.builders import fail_on_call, rows_of, table
 from tests.exact import roc_area
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -86,6 +86,22 @@ def test_hops_follow_direction_to_any_depth(spark):
     assert set(rows_of(reached)) == {("a", 0, "a"), ("b", 0, "b"), *((f"n{n}", n + 1, "a") for n in range(13))}
 
 
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_long_chains_are_crossed_in_few_iterations_with_exact_hops(spark, monkeypatch, both_ways):
+    links = [*((n, (n + 1) % 701) for n in range(701)), *((n, 1_000 + n) for n in range(0, 8, 3)), (2_000, 5)]
+    links += [link[::-1] for link in links] if both_ways else []
+    expected, frontier = {}, {0: 0, 2_000: 2_000}
+    for hops in itertools.takewhile(lambda _: frontier, itertools.count()):
+        expected |= {node: (hops, origin) for node, origin in frontier.items()}
+        arrivals = [(dst, frontier[src]) for src, dst in links if src in frontier and dst not in expected]
+        frontier = dict(sorted(arrivals, reverse=True))
+
+    iterations = fail_on_call(monkeypatch, graph, "checkpoint")
+    reached = graph.shortest_hops(table(spark, "src int, dst int", links), table(spark, "node int", [(0,), (2_000,)]))
+    assert {node: (hops, origin) for node, hops, origin in reached.collect()} == expected
+    assert len(iterations) < 30
+
+
 def test_pagerank_with_a_hub_matches_matrix_powers(spark):
     size = 1_200
     edges = [*((0, n, 1 + n % 3) for n in range(1, size)), (1, 2, 5), (2, 0, 1), (2, 1, 3)]

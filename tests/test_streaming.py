@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowweir.errors import InputRefused
 from flowweir.ml.linear_model import LinearModel, newest_saved_model
 from flowweir.queries import streams
 from flowweir.queries.quality import QUARANTINE_BAD_FLOWS_SQL
@@ -95,6 +96,13 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
+def test_tables_without_their_checkpoint_are_not_overwritten(spark, tmp_path):
+    deliver(tmp_path, "flow_records", [flow(1)])
+    (tmp_path / "job" / "summary").mkdir(parents=True)
+    with pytest.raises(InputRefused, match="no checkpoint"):
+        catch_up(LiveSummary(spark, str(tmp_path / "job")), tmp_path)
+
+
 def test_a_late_flow_joins_two_episodes_across_midnight(spark, tmp_path):
     job = AttackEpisodes(spark, str(tmp_path / "job"))
     deliver(tmp_path, "flow_records", [flow(1, -300, label=1), flow(2, 300, label=1, dstip="198.51.100.2")])
