@@ -1,7 +1,7 @@
 """Connected components, shortest paths and PageRank over an edge table with ``src`` and ``dst``.
 
 Hubs are handled in two ways: joins on a node are salted, and whatever flows into a node is combined by
-partial aggregation. Every iteration ends in the shared folder, so plans stay short and survive lost executors.
+partial aggregation. Iterations are checkpointed, so plans stay short and survive lost executors.
 """
 
 import itertools
@@ -11,14 +11,22 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowweir.functions.numeric import or_zero
 from flowweir.operators.joins import Salting, lookup
+from flowweir.schema import DOUBLE, STRING, columns
+from flowweir.session import shuffle_partitions
 from flowweir.sources.storage import cached, checkpoint, checkpoint_table
+from flowweir.sources.tables import small_table
 
 # Up to this many hops, searching one hop at a time is cheaper than preparing leaps.
 ORDINARY_DEPTH = 12
 # Paths around a ring never run out, so their length is kept within what a hop count can hold.
 MAX_DOUBLINGS = 24
 
+# The name of the extra node that holds the part of PageRank which all nodes have alike.
+EVEN_PART = ""
+ITERATIONS_PER_CHECKPOINT = 5
+
 
 def outgoing_weights(edges: DataFrame) -> DataFrame:
     """Every ``node`` at either end of an edge, with the summed ``weight`` of its ``outgoing`` edges."""
@@ -81,7 +89,8 @@ def _traversal(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     The edges are partitioned once and cached, so each iteration shuffles only the nodes.
     """
     hubs = Salting.measure(edges, ["src"])
-    placed = hubs.scatter(edges).repartition(hubs.slices, *hubs.join_key).sortWithinPartitions(*hubs.join_key)
+    tasks = shuffle_partitions(edges.sparkSession)
+    placed = hubs.scatter(edges).repartition(tasks, *hubs.join_key).sortWithinPartitions(*hubs.join_key)
     with cached(placed):
         yield lambda nodes: placed.join(hubs.replicate(nodes.withColumnRenamed("node", "src")), hubs.join_key)
 
@@ -142,22 +151,31 @@ def _leaps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``rank`` after a fixed number of iterations over distinct edges with a ``weight``.
 
-    Nodes without outgoing edges spread their rank evenly over all nodes, so the ranks add up to 1.
+    Nodes are text. Those without outgoing edges spread their rank evenly, so the ranks add up to 1.
+
+    A rank is what reaches a node along edges, plus an even part that all nodes have alike. The even part is
+    held by one extra node, so an iteration is a plain join and sum, with no total to wait for in between.
     """
+    # Real nodes get a prefix, which leaves the empty name free for the extra node.
+    edges = edges.withColumns({end: F.concat(F.lit("."), end) for end in ("src", "dst")})
     nodes = checkpoint(outgoing_weights(edges))
-    node_count = nodes.count()
-    ranks = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("rank"))
-    if not node_count:
-        return ranks
-
+    even_share = 1 / max(nodes.count(), 1)
     weighted = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"])
-    shares = weighted.select("src", "dst", (F.col("weight") / F.col("outgoing")).alias("share"))
-    # An empty loop on every node keeps those without incoming edges in the table.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    with _traversal(shares.unionByName(loops)) as edges_leaving:
-        for _ in range(iterations):
-            inflow = edges_leaving(ranks).groupBy(F.col("dst").alias("node"))
-            inflow = checkpoint(inflow.agg(F.sum(F.col("rank") * F.col("share") * damping).alias("inflow")))
-            passed_on = inflow.agg(F.sum("inflow")).first()[0]
-            ranks = inflow.select("node", (F.col("inflow") + (1 - passed_on) / node_count).alias("rank"))
-    return ranks
+    along_edges = weighted.select("src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+    spread = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
+    from_nodes = along_edges.union(nodes.select("node", F.lit(EVEN_PART), spread * even_share))
+    # Every node passes on the even part too, so that part follows all shares at once.
+    from_even_part = from_nodes.groupBy(F.lit(EVEN_PART), "dst").agg(F.sum("share"))
+
+    start = [{"node": EVEN_PART, "amount": even_share}]
+    amounts = small_table(edges.sparkSession, start, columns(node=STRING, amount=DOUBLE))
+    with _traversal(checkpoint(from_nodes.union(from_even_part))) as edges_leaving:
+        for remaining in reversed(range(iterations)):
+            received = edges_leaving(amounts).groupBy(F.col("dst").alias("node"))
+            amounts = received.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                amounts = checkpoint(amounts)
+    even_part = amounts.where(F.col("node") == EVEN_PART).select("amount").scalar()
+    return nodes.join(amounts, "node", "left").select(
+        F.substr("node", F.lit(2)).alias("node"), (or_zero("amount") + even_part).alias("rank")
+    )

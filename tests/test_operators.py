@@ -112,8 +112,9 @@ def test_pagerank_with_a_hub_matches_matrix_powers(spark):
     expected = np.full(size, 1 / size)
     for _ in range(4):
         expected = 0.15 / size + 0.85 * expected @ (moves / moves.sum(axis=1, keepdims=True))
-    ranks = rows_of(graph.pagerank(table(spark, "src int, dst int, weight long", edges), iterations=4))
-    assert [rank for _, rank in ranks] == pytest.approx(expected, rel=1e-9)
+    named = table(spark, "src string, dst string, weight long", ((str(a), str(b), weight) for a, b, weight in edges))
+    ranks = dict(graph.pagerank(named, iterations=4).collect())
+    assert ranks == pytest.approx({str(node): rank for node, rank in enumerate(expected)}, rel=1e-9)
 
 
 @pytest.mark.parametrize(
