@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from flowweir.ml.run_log import RunLog
 from flowweir.plans import anomalies, baseline, curation, gate, loading, scoring, training, trees, tuning
 from flowweir.plans.corrections import ReviewedFlowTable
 from flowweir.plans.incremental import DailyWarehouse
+from flowweir.plans.retry import Retry
 from flowweir.queries.catalog import all_queries
 from flowweir.session import build_session
 from flowweir.sources.delivery import read_delivery, read_delivery_folder
@@ -46,11 +48,18 @@ def load_warehouse(spark: SparkSession, lake_path: str, flow_table: str, summary
 
 
 def daily(
-    spark: SparkSession, train_path: str, test_path: str, lake_path: str, flow_table: str, summary_table: str
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    lake_path: str,
+    flow_table: str,
+    summary_table: str,
+    retry_delay: float = Retry.delay,
 ) -> DataFrame:
     """Run the daily chain from CSV files to the attack summary, with checks and retries."""
     delivery = read_delivery(spark, train_path, test_path)
-    return curation.run_daily_curation(delivery, lake_path, flow_table, summary_table)
+    retry = replace(curation.DAILY_RETRY, delay=retry_delay)
+    return curation.run_daily_curation(delivery, lake_path, flow_table, summary_table, retry)
 
 
 def archive(spark: SparkSession, data_dir: str, lake_path: str) -> DataFrame:
@@ -89,11 +98,19 @@ def baseline_chain(spark: SparkSession, raw_folder: str, feature_path: str, feat
     return baseline.run_baseline_chain(delivery, feature_path, feature_table, RunLog(spark, runs))
 
 
-def train(spark: SparkSession, flow_table: str, model_path: str, runs: str, kind: str = "logistic") -> DataFrame:
+def train(
+    spark: SparkSession,
+    flow_table: str,
+    model_path: str,
+    runs: str,
+    kind: str = "logistic",
+    retry_delay: float = Retry.delay,
+) -> DataFrame:
     """Train and store a model. Kinds: logistic, tuned, forest, boosted, categories, anomalies."""
     flows, run_log = spark.table(flow_table), RunLog(spark, runs)
+    retry = replace(training.TRAINING_RETRY, delay=retry_delay)
     kinds = {
-        "logistic": lambda: training.run_tracked_training(spark, flow_table, model_path, run_log),
+        "logistic": lambda: training.run_tracked_training(spark, flow_table, model_path, run_log, retry=retry),
         "tuned": lambda: tuning.tune_regularization(flows, model_path, run_log, "id"),
         "forest": lambda: trees.train_ensemble(flows, trees.random_forest(), model_path, run_log, "id"),
         "boosted": lambda: trees.train_ensemble(flows, trees.boosted_trees(), model_path, run_log, "id"),
@@ -179,7 +196,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 subcommand.add_argument(parameter.name)
             else:
-                subcommand.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default)
+                option = f"--{parameter.name.replace('_', '-')}"
+                subcommand.add_argument(option, default=parameter.default, type=parameter.annotation)
     return parser
 
 

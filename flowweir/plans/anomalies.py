@@ -1,9 +1,8 @@
 """Flagging unusual flows with a detector that has seen only normal traffic."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowweir.functions.flows import is_normal
+from flowweir.functions.flows import in_split, is_normal
 from flowweir.ml.unsupervised import AnomalyDetector
 from flowweir.schema import MODEL_FEATURES, SPLITS
 from flowweir.sources.storage import cached
@@ -11,8 +10,7 @@ from flowweir.sources.storage import cached
 
 def detect_anomalies(flows: DataFrame, model_path: str, key: str = "flow_id") -> DataFrame:
     """Learn from the train split's normal flows, store the detector, and score the flows of both splits."""
-    split = F.col("dataset_split")
-    with cached(flows.where((split == "train") & is_normal()).select(*MODEL_FEATURES)) as normal:
+    with cached(flows.where(in_split("train") & is_normal()).select(*MODEL_FEATURES)) as normal:
         detector = AnomalyDetector.fit(normal)
     detector.save(flows.sparkSession, model_path)
-    return detector.score(flows.where(split.isin(*SPLITS)), key, "dataset_split", "label")
+    return detector.score(flows.where(in_split(*SPLITS)), key, "dataset_split", "label")

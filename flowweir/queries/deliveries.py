@@ -1,10 +1,11 @@
 """Queries over the landed CSV delivery."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowweir.operators import cleaning
 from flowweir.plans import baseline, curation
-from flowweir.plans.retry import Retry
 from flowweir.queries import sql_parts as sql
 from flowweir.queries.common import empty_if_refused, work_table
 from flowweir.reports import deliveries
@@ -55,7 +56,7 @@ def daily_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "lake"),
         f"{namespace}.flows",
         f"{namespace}.attack_summary",
-        Retry(curation.DAILY_RETRY.retries, delay=0),
+        replace(curation.DAILY_RETRY, delay=0),
     )
 
 

@@ -1,5 +1,7 @@
 """Queries that fit a model. They have no rows when there are too few flows or classes to fit one."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from flowweir.functions.flows import in_split, is_attack
 from flowweir.ml.linear_model import COEFFICIENT_TABLE
 from flowweir.ml.unsupervised import cluster_behaviours
 from flowweir.plans import anomalies, baseline, loading, training, trees, tuning
-from flowweir.plans.retry import Retry
 from flowweir.queries.common import empty_if_refused, flows_with, model_flows, work_run_log, work_table
 from flowweir.schema import BASELINE_FEATURES, BIGINT, BOOLEAN, DOUBLE, INT, MODEL_FEATURES, SPLITS, STRING, columns
 from flowweir.sources.delivery import landed_delivery
@@ -39,7 +40,7 @@ def tracked_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "model"),
         work_run_log(spark),
         key="flow_id",
-        retry=Retry(training.TRAINING_RETRY.retries, delay=0),
+        retry=replace(training.TRAINING_RETRY, delay=0),
     )
 
 

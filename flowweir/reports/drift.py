@@ -62,9 +62,8 @@ def stability_index(
 
 def daily_feature_drift(flows: DataFrame) -> DataFrame:
     """Each day's test flows measured against the train split, feature by feature."""
-    split = F.col("dataset_split")
-    recent = flows.where((split == "test") & F.col("started_at").isNotNull())
-    profile = checkpoint(decile_profile(flows.where(split == "train")))
+    recent = flows.where(in_split("test") & F.col("started_at").isNotNull())
+    profile = checkpoint(decile_profile(flows.where(in_split("train"))))
     return stability_index(recent.withColumn("flow_day", utc_day("started_at")), profile, ["flow_day"])
 
 

@@ -90,14 +90,22 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost partitions are computed again."""
     # By default a cached shuffle keeps all its partitions, however small, and every later pass pays for them.
-    settings = rows.sparkSession.conf
-    earlier = settings.get(COALESCE_CACHE_SETTING)
-    settings.set(COALESCE_CACHE_SETTING, "true")
-    try:
+    with _setting(rows.sparkSession, COALESCE_CACHE_SETTING, "true"):
         rows.persist()
-    finally:
-        settings.set(COALESCE_CACHE_SETTING, earlier)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use a value for the length of a block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -21,9 +21,9 @@ def test_the_daily_and_training_chains(spark, run, tmp_path, namespace):
     train, test = (write_csv(tmp_path / name, header, *lines) for name in ("train.csv", "test.csv"))
     flows, model, runs = f"{namespace}.flows", tmp_path / "model", tmp_path / "runs"
 
-    assert "DoS" in run("daily", train, test, tmp_path / "lake", flows, f"{namespace}.summary")
+    assert "DoS" in run("daily", train, test, tmp_path / "lake", flows, f"{namespace}.summary", "--retry-delay", 0)
     assert "40" in run("sql", f"SELECT count(*) FROM {flows}")
-    assert "val_auc" in run("train", flows, model, runs)
+    assert "val_auc" in run("train", flows, model, runs, "--retry-delay", 0)
     assert "challenger_auc" in run("promote", flows, tmp_path / "registry", runs, "--first-model", model)
     assert "roc_auc" in run("baseline-chain", tmp_path, tmp_path / "features", f"{namespace}.features", runs)
     run("query", "run_comparison", runs, "--output", tmp_path / "compared")
@@ -34,6 +34,15 @@ def test_the_daily_and_training_chains(spark, run, tmp_path, namespace):
     assert "192.0.2.1" in run("stream", "alerts", data_dir, tmp_path / "alerts", "--model", model)
 
 
+@pytest.mark.parametrize(
+    ("kind", "column"), [("tuned", "mean_auc"), ("categories", "predicted"), ("anomalies", "flagged")]
+)
+def test_other_kinds_of_model_train_from_the_warehouse(run, small_dir, tmp_path, namespace, kind, column):
+    run("archive", small_dir, tmp_path / "lake")
+    run("load-warehouse", tmp_path / "lake", f"{namespace}.flows", f"{namespace}.summary")
+    assert column in run("train", f"{namespace}.flows", tmp_path / "model", tmp_path / "runs", "--kind", kind)
+
+
 def test_the_jobs_on_collected_flows(run, tmp_path, namespace):
     data_dir = write_tables(tmp_path, flow_records=[flow(1), flow(2, label=7)], label_reviews=[review(1, 1, 60)])
     assert "invalid_label" in run("quarantine", data_dir, tmp_path / "published", f"{namespace}.quarantine")

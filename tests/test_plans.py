@@ -8,10 +8,12 @@ import pytest
 from flowweir.plans import loading
 from flowweir.plans.training import read_training_slice
 from flowweir.queries import attacks, detectors, runs, threats
+from flowweir.queries.catalog import sql_of
 from flowweir.reports.deliveries import damaged_lines
 from flowweir.sources import storage
 from flowweir.sources.delivery import landed_delivery
 from flowweir.sources.tables import read_flows
+from tests.comparison import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -65,6 +67,15 @@ def test_the_training_slice_lists_only_the_train_folder(spark, small_dir, tmp_pa
     assert files and all("dataset_split=train" in path for path in files)
 
 
+@pytest.mark.parametrize("query", [detectors.roc_auc, detectors.threshold_curve, threats.recon_then_exploit])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, odd_dir, query):
+    result = query(spark, odd_dir)
+    result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, odd_dir, sql_of(query))
+
+
 def test_work_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert storage.work_folder(spark, "test").startswith(shared)
