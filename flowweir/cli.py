@@ -21,7 +21,6 @@ from flowweir.queries.catalog import all_queries
 from flowweir.session import build_session
 from flowweir.sources.delivery import read_delivery, read_delivery_folder
 from flowweir.sources.jdbc import JdbcWarehouse
-from flowweir.sources.lake import overwrite_folder
 from flowweir.sources.tables import read_flows, read_table, stream_table
 from flowweir.sources.warehouse import attach_tables
 from flowweir.streaming.alerts import FloodAlerts, ScoreAlerts
@@ -156,9 +155,12 @@ def stream(spark: SparkSession, job: str, data_dir: str, folder: str, model: str
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
-    """Run a ready-made query over a data folder, optionally storing its result as Parquet."""
+    """Run a ready-made query over a data folder, optionally storing its result in a new Parquet folder."""
     result = _choose(all_queries(), name)(spark, data_dir)
-    return overwrite_folder(result, output) if output else result
+    if not output:
+        return result
+    result.write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def export(spark: SparkSession, table: str, jdbc_url: str, target_table: str) -> None:

@@ -26,11 +26,12 @@ class ReviewedFlowTable:
     """Flows by day of arrival, each with the review that decides it.
 
     A row changes only for a review later than the one it has, so reviews may come repeatedly and in any
-    order. A withdrawn flow is hidden and not erased, because a later review can bring it back.
+    order. A withdrawn flow leaves the live files for a folder of its own, from which a later review can
+    bring it back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, REVIEWED_FLOWS, "received_day")
+        self.table = BatchTable(spark, path, REVIEWED_FLOWS, "received_day", subfolders=["withdrawn"])
 
     def load(self, records: DataFrame) -> None:
         """Add those of the collector's flows that the table lacks. Flows that it has keep their reviews."""

@@ -24,7 +24,7 @@ from flowweir.ml.samples import class_weight, count_labels, in_fixed_order, labe
 from flowweir.operators.splitting import SEED
 from flowweir.plans.training import EXPERIMENT
 from flowweir.schema import ATTACK, ATTACK_CATEGORIES, MODEL_FEATURES
-from flowweir.sources.storage import checkpoint
+from flowweir.sources.storage import checkpoint, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +105,7 @@ def _category_metrics(classified: DataFrame) -> dict[str, float]:
 
 
 def _fit_and_store(samples: DataFrame, stages: list[Estimator | Transformer], model_path: str) -> PipelineModel:
+    require_replaceable(samples.sparkSession, model_path)
     inputs = {f"finite_{name}": finite_or_zero_sql(name) for name in MODEL_FEATURES}
     listed = ", ".join(f"{expression} AS {name}" for name, expression in inputs.items())
     preparation = [

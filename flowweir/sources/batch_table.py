@@ -36,13 +36,14 @@ class BatchTable:
     A table is either appended to and read with ``history``, or has whole partitions replaced and is read
     with ``current``. Nothing that an earlier batch wrote is changed. So a batch that reads only what came
     ``before`` it gives the same result when it runs again. There is one writer at a time, and partition
-    values are dates or plain words, given as text.
+    values are dates or plain words, given as text. Columns in ``subfolders`` divide a batch's folder further.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str | None = None
+    subfolders: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as one batch. Repeating a batch overwrites its earlier attempt."""
@@ -96,7 +97,7 @@ class BatchTable:
         return max((folder.batch_id for folder in self._folders(None)), default=-1) + 1
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        levels = [self.partition, BATCH_ID] if self.partition else [BATCH_ID]
+        levels = [name for name in (self.partition, BATCH_ID, *self.subfolders) if name]
         overwrite_partitions(conform(rows, self.schema).withColumn(BATCH_ID, F.lit(batch_id)), self.path, levels)
 
     def _marker(self, batch_id: int) -> str:

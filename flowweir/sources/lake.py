@@ -32,6 +32,7 @@ def read_folder(
 
 def overwrite_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset, including partitions that the new rows lack, and return the stored rows."""
+    storage.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema).select(*rows.columns)

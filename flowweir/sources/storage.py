@@ -11,11 +11,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowweir.errors import MissingInput
+from flowweir.errors import InputRefused, MissingInput
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# What a finished or stopped write of a Parquet dataset, or of an MLlib model, leaves in its folder.
+EARLIER_OUTPUT = "{_SUCCESS,_temporary,part-*.parquet,*=*,metadata}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,6 +43,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``InputRefused`` if a path holds anything that does not look like a job's earlier output.
+
+    Spark's overwrite mode clears whatever is at a path, so a mistyped argument must not reach it.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or matching(spark, f"{path}/{EARLIER_OUTPUT}"):
+        return
+    if file_system.listStatus(location):
+        raise InputRefused(f"{path} holds something other than earlier output, so it is not overwritten")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless it is there."""
     file_system, location = _locate(spark, path)

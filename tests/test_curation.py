@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flowweir.errors import LoadMismatch, MissingInput, QualityGateFailed
+from flowweir.errors import InputRefused, LoadMismatch, MissingInput, QualityGateFailed
 from flowweir.plans import baseline, curation
 from flowweir.plans.retry import Retry
 from flowweir.queries.deliveries import CURATE_FLOW_LAKE_SQL
@@ -80,6 +80,13 @@ def test_a_failed_gate_changes_nothing_and_is_not_retried(spark, job, tmp_path,
     assert rows_of(spark.table(job.summary), *FIGURES) == SUMMARY
 
 
+def test_a_lake_path_that_names_the_input_is_not_overwritten(spark, job, tmp_path):
+    for mistaken in (str(tmp_path), job.test):
+        with pytest.raises(InputRefused, match="not overwritten"):
+            curation.curate_files(spark, job.train, job.test, mistaken)
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_file()) == ["test.csv", "train.csv"]
+
+
 def test_a_missing_file_fails_at_once(spark, job):
     with pytest.raises(MissingInput, match="absent.csv"):
         read_delivery(spark, job.train, f"{job.lake}/absent.csv")

@@ -126,6 +126,7 @@ def test_a_merge_is_all_or_nothing_and_touches_only_its_days(spark, tmp_path, mo
         merge(review(1, 1, 10))
     merge(review(2, 2, 10, withdrawn=True))
     assert rows_of(stored.flows(), "flow_id", "label") == [(1, 0)]
+    assert [path.name for path in tmp_path.glob("received_day=2025-03-04/batch_id=2/*")] == ["withdrawn=true"]
     merge(review(3, 2, 20))
     restored = rows_of(stored.flows(), "flow_id", "label", "label_changed", "sbytes")
     assert restored == [(1, 0, False, 100), (2, 1, True, 100)]
