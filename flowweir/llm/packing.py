@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowweir.llm.texts import readable, slices
+from flowweir.llm.expressions import readable
+from flowweir.llm.texts import slices
 from flowweir.llm.tokens import Encoder
 
 ID_BYTES = 4

@@ -2,16 +2,41 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowweir.llm import mixing, near_duplicates, packing, sharding
+from flowweir.llm import (
+    html_extraction,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
 from flowweir.llm.corpus import read_corpus
+from flowweir.llm.personal_candidates import RULES
+from flowweir.llm.spans import span_report
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SHARD_COUNT = 40
 SOURCE_WEIGHTS = (1, 2, 3)
+QUERY_EVERY = 100
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fixed quarter whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def production_quality_model(documents: DataFrame, data_dir: str) -> quality_classifier.QualityModel:
+    """Fit on the corpus folder's labels that are not held out."""
+    labels = read_corpus(documents.sparkSession, data_dir, "labels")
+    return quality_classifier.fit_quality_model(documents, labels.where(~is_held_out()))
 
 
 def production_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -32,6 +57,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality and its verdict, and whether its label was held out."""
+    documents = read_corpus(spark, data_dir, "documents")
+    scored = quality_classifier.score_quality(documents, production_quality_model(documents, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes the fixed rules and is usual for its group."""
+    return quality_rules.apply_quality_rules(read_corpus(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    extracted = html_extraction.extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those that the fixed patterns find."""
+    documents = read_corpus(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.fit_secret_tagger(documents))
+    return found.select("doc_id", *span_report(F.col("spans"), list(secret_scan.PATTERNS)))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's stored size, checksum, shard and slot, and its shard once there is one more."""
     stored = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -45,6 +95,19 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each embedding whose id is a multiple of 100."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, with counts and a digest of what the fixed rules find."""
+    documents = read_corpus(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_personal_data_model(documents))
+    return found.select("doc_id", *span_report(F.col("spans"), [rule.kind for rule in RULES]))
+
+
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.75 over five-word shingles."""
     return near_duplicates.near_duplicate_classes(read_corpus(spark, data_dir, "documents"))

@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowweir.llm.expressions import readable
+
 # Tasks work on about this much text at a time, which bounds their scratch arrays. No text is ever cut.
 SLICE_BYTES = 2 << 20
 
@@ -17,11 +19,6 @@ SLICE_BYTES = 2 << 20
 GOLDEN_GAMMA, FIRST_MIX, SECOND_MIX = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
-def readable(text: Column | str) -> Column:
-    """The text with null as empty, and with a replacement character for bytes that are no UTF-8."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
