@@ -60,10 +60,16 @@ def calibrate(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tu
     positives, negatives = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+
+    def loss(tried: np.ndarray) -> float:
+        return counts @ (np.logaddexp(0, design @ tried) - targets * (design @ tried))
+
     for _ in range(30):
         chances = sigmoid(design @ line)
         hessian = (design.T * counts * chances * (1 - chances)) @ design + np.eye(2)
-        line += np.linalg.solve(hessian, design.T @ (counts * (targets - chances)))
+        step = np.linalg.solve(hessian, design.T @ (counts * (targets - chances)))
+        # Where the classes barely overlap, a whole Newton step can overshoot.
+        line = min((line + step / 2**halvings for halvings in range(10)), key=loss)
     return float(line[0]), float(line[1])
 
 

@@ -43,6 +43,7 @@ class Example(NamedTuple):
     text: str
     start: int = 0
     end: int = 0
+    kind: str = ""
 
 
 def sample_passages(documents: DataFrame, count: int) -> list[list[str]]:

@@ -24,41 +24,46 @@ CALIBRATION_EVERY = 3
 # The thresholds to choose from, the least committal first.
 THRESHOLDS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8)
 
+EXAMPLES = "array<struct<text: string, start: int, end: int, kind: string>>"
+
 # Templates of made-up personal data, and of harmless text that resembles it. See ``examples.fill``.
 # CARD and ACCOUNT stand for numbers with valid check digits.
 _CALL = "{call|Call me at|phone:|Tel.|mobile|fax|Telefon|téléphone :|teléfono}"
 _PHONE = (
-    "{(<high 1><digit 2>) <digit 3>-<digit 4>|<high 1><digit 2>-<digit 3>-<digit 4>|1-<high 1><digit 2>-<digit 3>-<digit 4>|"
-    "<high 1><digit 2>.<digit 3>.<digit 4>|<high 1><digit 2> <digit 3> <digit 4>|0<high 1><digit 1> <digit 4> <digit 4>|"
-    "0<high 1> <digit 2> <digit 2> <digit 2> <digit 2>|(0<high 1><digit 1-3>) <digit 6-7>|0<high 1><digit 1-2>/<digit 6-8>}"
+    "{(<digit 3>) <digit 3>-<digit 4>|<digit 3>-<digit 3>-<digit 4>|1-<digit 3>-<digit 3>-<digit 4>|"
+    "<digit 3>.<digit 3>.<digit 4>|<digit 3> <digit 3> <digit 4>|0<digit 2> <digit 4> <digit 4>|"
+    "0<high 1> <digit 2> <digit 2> <digit 2> <digit 2>|(0<digit 2-4>) <digit 6-7>|0<digit 2-3>/<digit 6-8>}"
 )
 _DATE = (
     "{19<digit 2>-0<high 1>-1<digit 1>|20<digit 2>-11-2<high 1>|1<digit 1>.0<high 1>.19<digit 2>|"
     "0<high 1>/2<high 1>/19<digit 2>|<high 1>/1<digit 1>/20<digit 2>|0<high 1>-12-20<digit 2>}"
 )
 _THING = "{order|Order no.|invoice|Invoice number:|SKU|part|serial|tracking id|ticket #|ref|build|item|timestamp}"
+_SIXTEEN = "{<digit 4> <digit 4> <digit 4> <digit 4>|<digit 4>-<digit 4>-<digit 4>-<digit 4>}"
+_MAILBOX = "<lower 3-9>{|.<lower 3-8>}{ [at] |(at)|[AT]| @ }<lower 3-9>{ [dot] |(dot)| dot |.}{com|de|example}"
+_HOST = "2001:db8:{<hex 1-4>:<hex 1-4>:<hex 4>:<hex 4>:<hex 1-4>:<hex 4>|:<hex 1-4>|<hex 4>::<hex 4>:<hex 2-4>}"
 PERSONAL = (
-    "{||email |write to }«<lower 3-9>{|.<lower 3-8>|<digit 2>}{ [at] |(at)|[AT]| @ }<lower 3-9>{ [dot] |(dot)| dot |.}{com|org|de}»",
-    f"«{_PHONE}»",
-    f"{_CALL} «{_PHONE}»",
-    f"{_CALL} «{{<high 1><digit 9>|0<digit 9-10>|<high 1><digit 2>-<digit 4>|<high 1><digit 2> <digit 3> <digit 3>}}»",
-    "{||card |Visa |credit card: |<digit 1-2> }«CARD»{||| 0<high 1>/2<digit 1>| <digit 3>}",
-    "{card|card number|Visa|Mastercard:|Karte} «{<digit 4> <digit 4> <digit 4> <digit 4>|<digit 4>-<digit 4>-<digit 4>-<digit 4>}»",
-    "{||SSN }«<digit 3>-<digit 2>-<digit 4>»",
-    "{SSN|ssn:|social security number|tax id} «{<digit 9>|<digit 3> <digit 2> <digit 4>}»",
-    "{||IBAN |account: |Konto }«ACCOUNT»",
-    "{||from |IP |client }«2001:db8:{<hex 1-4>:<hex 1-4>:<hex 4>:<hex 4>:<hex 1-4>:<hex 4>|:<hex 1-4>|<hex 4>::<hex 4>:<hex 2-4>}»",
-    "{|MAC |address }«<hex 2>:<hex 2>:<hex 2>:<hex 2>:<hex 2>:<hex 2>»",
-    f"{{born|born on|DOB:|date of birth|Birthday:|geboren am|date de naissance :|fecha de nacimiento}} «{_DATE}»",
+    ("mailbox", f"{{||email |write to }}«{_MAILBOX}»"),
+    ("telephone", f"«{_PHONE}»"),
+    ("telephone", f"{_CALL} «{_PHONE}»"),
+    ("telephone", f"{_CALL} «{{<digit 10>|0<digit 9-10>|<digit 3>-<digit 4>|<digit 3> <digit 3> <digit 3>}}»"),
+    ("payment", "{||card |Visa |credit card: |<digit 1-2> }«CARD»{||| 0<high 1>/2<digit 1>| <digit 3>}"),
+    ("payment", f"{{card|card number|Visa|Mastercard:|Karte}} «{_SIXTEEN}»"),
+    ("ssn", "{||SSN }«<digit 3>-<digit 2>-<digit 4>»"),
+    ("ssn", "{SSN|ssn:|social security number|tax id} «{<digit 9>|<digit 3> <digit 2> <digit 4>}»"),
+    ("iban", "{||IBAN |account: |Konto }«ACCOUNT»"),
+    ("host", f"{{||from |IP |client }}«{_HOST}»"),
+    ("host", "{|MAC |address }«<hex 2>:<hex 2>:<hex 2>:<hex 2>:<hex 2>:<hex 2>»"),
+    ("birthdate", f"{{born|born on|DOB:|date of birth|Birthday:|geboren am|naissance :|nacimiento}} «{_DATE}»"),
 )
 HARMLESS = (
     f"{{||on |since |published |updated: }}{_DATE}{{|| 1<digit 1>:2<digit 1>:0<digit 1>}}",
     f"{_THING} {{<digit 6-19>|<digit 3>-<digit 3>-<digit 4>|<digit 3>-<digit 2>-<digit 4>|<digit 4>-<digit 4>|CARD}}",
     "{<digit 6-12>|<digit 9-10>|<digit 13-19>|<digit 16>}",
-    "{<digit 4> <digit 4> <digit 4> <digit 4>|<digit 4>-<digit 4>-<digit 4>-<digit 4>}",
-    "{|ISBN }{978-<digit 1>-<digit 3>-<digit 5>-<digit 1>|978-<digit 2>-<digit 4>-<digit 3>-<digit 1>|978<digit 10>}",
-    "{|$|€ |total }<high 1><digit 1-2>{ <digit 3>|.<digit 3>.<digit 3>| <digit 3> <digit 3>|<digit 2>.<digit 2-6>}{|| EUR| km| people}",
-    "{|from |pages }{19<digit 2>-20<digit 2>|19<digit 2> 19<digit 2> 20<digit 2>|<digit 3>-<digit 3>|<digit 5>-<digit 4>}",
+    _SIXTEEN,
+    "{|ISBN }978{-<digit 1>-<digit 3>-<digit 5>-|-<digit 2>-<digit 4>-<digit 3>-|<digit 9>}<digit 1>",
+    "{|$|total }<digit 2-3>{ <digit 3>|.<digit 3>.<digit 3>| <digit 3> <digit 3>|.<digit 4-6>}{|| EUR| km| people}",
+    "{|from |pages }{19<digit 2>-20<digit 2>|19<digit 2> 20<digit 2> 20<digit 2>|<digit 3-5>-<digit 3-4>}",
     "{|at |after }<digit 1-2>:<digit 2>:<digit 2>",
     "{|version |build }{<digit 2>.<digit 2>.<digit 2-4>|<high 1><digit 2>.<digit 2-3>.<digit 2-3>.<digit 2-3>}",
     "{|model |part }<upper 2><digit 2>{<code 8-20>| <digit 4> <digit 4> <digit 4>}",
@@ -85,19 +90,21 @@ class PersonalDataModel:
 def fit_personal_data_model(documents: DataFrame, examples: int = 6_000, seed: int = 0) -> PersonalDataModel:
     """Fit on at most ``examples`` short passages of the corpus, with made-up data and look-alikes set into them.
 
-    A guess is right if it is exactly the span that was set in. A third of the examples calibrate the trees and
-    choose each kind's threshold by its F1 score. The same texts give the same model, and a corpus without text
-    gives one fitted on the made-up parts alone.
+    A guess is right if it has the kind and the span that were set in. A third of the examples calibrate the
+    trees and choose each kind's threshold by its F1 score. The same texts give the same model, and a corpus
+    without text gives one fitted on the made-up parts alone.
     """
     made = personal_examples(sample_passages(documents, examples), examples, random.Random(seed))
-    listed = F.from_json(F.lit(json.dumps([example._asdict() for example in made])), "array<struct<text: string, start: int, end: int>>")
+    listed = F.from_json(F.lit(json.dumps([example._asdict() for example in made])), EXAMPLES)
     rows = documents.sparkSession.range(0, 1, 1, 1).select(F.posexplode(listed).alias("number", "example"))
     guess, example = F.col("guess"), F.col("example")
     guesses = rows.withColumn("guess", F.explode(F.filter(candidates(example.text), is_guess)))
-    is_right = (guess.start == example.start) & (guess.start + F.length(guess.value) == example.end)
+    is_same_span = (guess.start == example.start) & (guess.start + F.length(guess.value) == example.end)
+    is_right = is_same_span & (_kind_of(guess) == example.kind)
     is_held_out = F.col("number") % CALIBRATION_EVERY == 0
     described = guesses.select(features(guess), is_right.cast("int"), is_held_out).toDF("features", "label", "held_out")
-    vectors, labels, held_out, counts = map(np.array, zip(*sorted(described.groupBy(described.columns).count().collect())))
+    tallies = sorted(described.groupBy(described.columns).count().collect())
+    vectors, labels, held_out, counts = map(np.array, zip(*tallies))
 
     trees = boosting.fit_boosted_trees(vectors[~held_out], labels[~held_out], counts[~held_out])
     vectors, labels, counts = vectors[held_out], labels[held_out], counts[held_out]
@@ -138,6 +145,10 @@ def _with_spans(documents: DataFrame, model: PersonalDataModel, carried: Column)
     return proposed.select("row", let(F.sort_array(accepted), _outermost).alias("spans"))
 
 
+def _kind_of(candidate: Column) -> Column:
+    return F.lit(list(KINDS))[candidate.generator]
+
+
 def _outermost(accepted: Column) -> Column:
     """The sorted candidates as spans, without the guesses that an earlier one covers."""
 
@@ -145,11 +156,12 @@ def _outermost(accepted: Column) -> Column:
         return candidate.start - candidate.shortness
 
     def unless_covered(candidate: Column, covered: Column) -> Column:
-        kept = F.struct(candidate.start.alias("start"), candidate.generator.alias("generator"), end(candidate).alias("end"))
+        start, generator = candidate.start.alias("start"), candidate.generator.alias("generator")
+        kept = F.struct(start, generator, end(candidate).alias("end"))
         return F.when(candidate.certain | (end(candidate) > covered), kept)
 
     def as_span(kept: Column) -> Column:
-        kind, certain = F.lit(list(KINDS))[kept.generator], ~is_guess(kept)
+        kind, certain = _kind_of(kept), ~is_guess(kept)
         return F.struct(kind.alias("kind"), kept.start.alias("start"), kept.end.alias("end"), certain.alias("certain"))
 
     judged = F.zip_with(accepted, preceding(F.transform(accepted, end), lambda a, b: F.greatest(a, b)), unless_covered)
@@ -169,9 +181,9 @@ def personal_examples(passages: Sequence[Sequence[str]], count: int, chance: ran
     for number in range(count):
         # Numbers that the corpus has in a passage would be unlabelled, so they are left out.
         words = [word for word in passages[number % len(passages)] if not any(map(str.isdigit, word))]
-        template = chance.choice(chance.choice((PERSONAL, HARMLESS))) + "{|||.|,}"
+        kind, template = chance.choice(PERSONAL) if chance.random() < 0.5 else ("", chance.choice(HARMLESS))
         template = template.replace("CARD", _card_number(chance)).replace("ACCOUNT", _account_number(chance))
-        yield set_amid(fill(template, chance), words, chance)
+        yield set_amid(fill(template + "{|||.|,}", chance), words, chance)._replace(kind=kind)
 
 
 def _in_fours(characters: str, separator: str) -> str:
