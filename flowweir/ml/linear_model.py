@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from flowweir.errors import MissingInput
+from flowweir.errors import InputRefused, MissingInput
 from flowweir.functions.numeric import finite_or_zero, sigmoid
 from flowweir.ml.metrics import ALERT_MARGIN
 from flowweir.schema import BIGINT, DOUBLE, INT, MODEL_FEATURES, STRING, columns
@@ -58,6 +58,10 @@ class LinearModel:
         parts = (term.weight * (value - term.center) / (term.spread or 1.0) for term, value in zip(self.terms, values))
         return self.intercept + sum(parts, F.lit(0.0))
 
+    def slope(self, feature: str) -> float:
+        """How much the margin rises per unit of a raw feature."""
+        return sum(term.weight / (term.spread or 1.0) for term in self.terms if term.feature == feature)
+
     def without(self, feature: str) -> "LinearModel":
         """The same model with one feature's terms left out and nothing refitted."""
         return replace(self, terms=tuple(term for term in self.terms if term.feature != feature))
@@ -92,11 +96,13 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        """Read a stored model."""
-        record = read_folder(spark, path, MODEL_RECORD).first()
-        if record is None:
-            raise MissingInput(f"no model is stored in {path}")
-        return cls.from_record(record)
+        """Read a model that ``save`` stored. A folder with several is refused, since any of them might come first."""
+        records = read_folder(spark, path, MODEL_RECORD).where(F.col("intercept").isNotNull()).take(2)
+        if not records:
+            raise MissingInput(f"no logistic model is stored in {path}")
+        if len(records) > 1:
+            raise InputRefused(f"{path} holds several models")
+        return cls.from_record(records[0])
 
 
 def margins_side_by_side(flows: DataFrame, models: Sequence[LinearModel], *keep: str) -> DataFrame:

@@ -27,19 +27,26 @@ log = logging.getLogger(__name__)
 MAX_ITERATIONS = 1_000
 # A fit ends when a further step promises less than this share of the objective.
 TOLERANCE = 1e-11
+# One enormous value can hold nearly all of a feature's curvature and make every step look useless. Each step then
+# cuts that curvature to about a third. So the promise counts only once no curvature falls below this share.
+STEADY = 0.9
+
+NO_PRIOR = LinearModel(0.0, ())
 
 
 @dataclass(frozen=True)
 class Objective:
     """What one fit minimises: half the squared weights, plus ``c`` times the weighted log loss.
 
-    The intercept is not penalised. Samples whose ``fold`` is ``held_out_fold`` are left out.
+    The intercept is not penalised. Samples whose ``fold`` is ``held_out_fold`` are left out. With a ``prior``
+    model, the penalty is on the weights' distance from that model's.
     """
 
     scaling: Scaling
     class_weights: Mapping[int, float] = field(default_factory=lambda: dict.fromkeys(LABELS, 1.0))
     c: float = 1.0
     held_out_fold: int | None = None
+    prior: LinearModel = NO_PRIOR
 
 
 class _Descent:
@@ -51,29 +58,39 @@ class _Descent:
         self.spreads = np.array([objective.scaling.spreads[name] for name in features])
         self.class_weights = np.array([objective.class_weights[label] for label in LABELS])
         self.penalty = np.append(np.full(len(features), 1 / objective.c), 0.0)
+        self.anchor = np.append([objective.prior.slope(name) for name in features] * self.spreads, 0.0)
         self.best, self.step = np.zeros_like(self.penalty), np.zeros_like(self.penalty)
-        self.best_value = np.inf
+        self.best_value, self.slope, self.curvatures = np.inf, np.zeros_like(self.best), np.zeros_like(self.best)
+        self.stretch = np.ones_like(self.best)
         self.finished = False
 
     def advance(self, sums: np.ndarray) -> None:
-        """Given the sums at ``best + step``, move there and plan the next step, or halve one that overshot."""
+        """Given the sums at ``best + step``, move there and plan the next step, or shorten one that overshot.
+
+        A weight that an enormous value holds back takes steps of twice the length each time, until its slope turns.
+        """
         if not np.isfinite(sums).all():
             raise OverflowError("the features are too large to fit a model in double precision")
         point = self.best + self.step
         (loss,), gradient, curvature = np.split(sums, [1, 1 + len(point)])
-        value = loss + self.penalty @ point**2 / 2
-        if value > self.best_value * (1 + TOLERANCE):
-            self.step /= 2
+        value = loss + self.penalty @ (point - self.anchor) ** 2 / 2
+        slope, is_stretched = gradient + self.penalty * (point - self.anchor), self.stretch > 1
+        if value > self.best_value * (1 + TOLERANCE) or (slope * self.slope < 0)[is_stretched].any():
+            self.step /= self.stretch if is_stretched.any() else 2
+            self.stretch[:] = 1
             return
-        slope = gradient + self.penalty * point
         curvature = curvature.reshape(len(point), -1)
         hessian = curvature + np.diag(self.penalty)
         # Unscaled byte counts would swamp the other entries, so the system is solved with a unit diagonal.
         # A feature that is 0 throughout is left out, which keeps its weight at exactly 0.
         unit = (np.diag(curvature) > 0) / np.sqrt(np.diag(hessian))
         self.step = -unit * np.linalg.lstsq(hessian * np.outer(unit, unit), slope * unit, rcond=None)[0]
-        self.best, self.best_value = point, value
-        self.finished = -slope @ self.step <= TOLERANCE * value
+        is_spent = -slope @ self.step <= TOLERANCE * value
+        is_held_back = np.diag(hessian) < STEADY * self.curvatures
+        self.stretch = np.where(is_spent & is_held_back, 2 * self.stretch, 1.0)
+        self.step *= self.stretch
+        self.best, self.best_value, self.slope, self.curvatures = point, value, slope, np.diag(hessian)
+        self.finished = is_spent and not is_held_back.any()
 
     def model(self) -> LinearModel:
         """The best model so far."""
@@ -128,7 +145,9 @@ def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
     return partials.groupBy("fit").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
 
 
-def fit_balanced(samples: DataFrame, min_samples: int = 1) -> tuple[LinearModel, dict[int, int]]:
+def fit_balanced(
+    samples: DataFrame, min_samples: int = 1, c: float = 1.0, prior: LinearModel = NO_PRIOR
+) -> tuple[LinearModel, dict[int, int]]:
     """Fit the intrusion classifier: standardised features, and both labels weighted to equal influence.
 
     Returns the model and the samples per label. Raises ``NotEnoughSamples`` if a label has too few.
@@ -136,4 +155,5 @@ def fit_balanced(samples: DataFrame, min_samples: int = 1) -> tuple[LinearModel,
     with cached(samples.select("label", *MODEL_FEATURES)) as inputs:
         scaling, label_counts = measure_samples(inputs)
         require_both_labels(label_counts, min_samples)
-        return fit_models(inputs, [Objective(scaling, balanced_weights(label_counts))])[0], label_counts
+        objective = Objective(scaling, balanced_weights(label_counts), c, prior=prior)
+        return fit_models(inputs, [objective])[0], label_counts
