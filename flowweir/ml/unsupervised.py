@@ -21,8 +21,6 @@ BEHAVIOURS = 10
 ALERT_PERCENTILE = 95
 # Added to each standardised variance, so that nearly redundant features do not dominate the distance.
 RIDGE = 0.1
-# No feature counts for more deviations than this, so that the 0 of one missing value makes no anomaly.
-MOST_DEVIATIONS = 3.0
 
 DETECTOR_TABLE = columns(feature=STRING, center=DOUBLE, spread=DOUBLE, axis=ArrayType(DOUBLE), threshold=DOUBLE)
 
@@ -96,9 +94,11 @@ class AnomalyDetector:
 
 
 def _deviations(flows: DataFrame, scaling: Scaling) -> DataFrame:
-    limit = F.lit(MOST_DEVIATIONS)
-    limited = {name: F.greatest(F.least(name, limit), -limit) for name in MODEL_FEATURES}
-    return scaling.apply(log_features(flows)).withColumns(limited)
+    """Standardised log features with softened tails, so that the 0 of one missing value does not outweigh the rest.
+
+    The inverse hyperbolic sine rises strictly and without bound, so a more extreme value always counts for more.
+    """
+    return scaling.apply(log_features(flows)).withColumns({name: F.asinh(name) for name in MODEL_FEATURES})
 
 
 def _with_distance(flows: DataFrame, scaling: Scaling, axes: Sequence[Sequence[float]]) -> DataFrame:

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from flowweir.ml.run_log import RunLog
-from flowweir.ml.unsupervised import MOST_DEVIATIONS, RIDGE, AnomalyDetector
+from flowweir.ml.unsupervised import RIDGE, AnomalyDetector
 from flowweir.plans import anomalies, trees
 from flowweir.queries import training as queries
 from flowweir.queries.common import model_flows
@@ -93,7 +94,7 @@ def test_anomaly_scores_are_distances_from_normal_training_flows(spark, request,
     scored = by_flow(anomalies.detect_anomalies(model_flows(spark, data_dir), str(tmp_path)))
     flows = exact.distinct_flows(data_dir).query("dataset_split in ('train', 'test')")
     learned = (flows.dataset_split == "train") & (flows.label == 0)
-    points = standardised_logs(flows, learned).clip(-MOST_DEVIATIONS, MOST_DEVIATIONS).to_numpy()
+    points = np.arcsinh(standardised_logs(flows, learned).to_numpy())
     precision = np.linalg.inv(points[learned].T @ points[learned] / learned.sum() + RIDGE * np.eye(len(MODEL_FEATURES)))
     assert scored.anomaly_score.to_numpy() == pytest.approx(np.sqrt((points @ precision * points).sum(axis=1)))
     assert scored.flagged[learned].mean() <= 0.05 <= (scored.anomaly_score >= scored.threshold)[learned].mean()
@@ -104,3 +105,11 @@ def test_anomaly_scores_are_distances_from_normal_training_flows(spark, request,
 def test_anomaly_scores_find_attacks_without_examples(spark, medium_dir):
     test = by_flow(queries.anomaly_scores(spark, medium_dir)).query("dataset_split == 'test'")
     assert exact.roc_area(test.label, test.anomaly_score) >= 0.7
+
+
+def test_ever_larger_flows_score_ever_higher_and_are_flagged(spark, medium_dir):
+    normal = model_flows(spark, medium_dir).where("dataset_split = 'train' AND label = 0")
+    grown = normal.withColumn("sbytes", F.explode(F.lit([10**9, 10**11, 10**13, 10**15])))
+    scored = AnomalyDetector.fit(normal).score(grown, "flow_id", "sbytes").toPandas()
+    assert (np.diff(scored.pivot(index="flow_id", columns="sbytes", values="anomaly_score")) > 0).all()
+    assert scored.flagged[scored.sbytes == 10**15].all()
