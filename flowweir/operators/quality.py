@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowweir.errors import QualityGateFailed
@@ -56,16 +56,26 @@ class QualityReport:
 
 def count_violations(flows: DataFrame, rules: Mapping[str, str] = FLOW_RULES) -> DataFrame:
     """One row with ``flows_checked`` and a count per rule, from a single pass."""
+    return flows.agg(*quality_counts(rules))
+
+
+def quality_counts(rules: Mapping[str, str] = FLOW_RULES) -> list[Column]:
+    """The aggregates of ``count_violations``, for a pass that measures other things too."""
     counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in rules.items()]
-    return flows.agg(F.count("*").alias("flows_checked"), *counts)
+    return [F.count("*").alias("flows_checked"), *counts]
 
 
 def check_quality(flows: DataFrame, rules: Mapping[str, str] = FLOW_RULES) -> QualityReport:
     """Evaluate all rules and log the outcome of each."""
-    counts = count_violations(flows, rules).first().asDict()
-    report = QualityReport(counts.pop("flows_checked"), counts)
-    for name, violations in report.violations.items():
-        log.log(logging.WARNING if violations else logging.INFO, "rule %s: %d violations", name, violations)
+    return report_quality(count_violations(flows, rules).first(), rules)
+
+
+def report_quality(counts: Row, rules: Mapping[str, str] = FLOW_RULES) -> QualityReport:
+    """Read a row of ``quality_counts``, and log the outcome of each rule."""
+    violations = {name: counts[name] for name in rules}
+    report = QualityReport(counts.flows_checked, violations)
+    for name, count in violations.items():
+        log.log(logging.WARNING if count else logging.INFO, "rule %s: %d violations", name, count)
     log.info("%d of %d rules hold for %d flows", report.rules_passed, len(rules), report.flows_checked)
     return report
 

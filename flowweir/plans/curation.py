@@ -5,27 +5,29 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.errors import LoadMismatch
-from flowweir.functions.flows import is_attack
+from flowweir.functions.flows import in_split, is_attack
+from flowweir.functions.numeric import or_zero
 from flowweir.operators.cleaning import count_copies, fill_missing, select_existing, stamp
-from flowweir.operators.features import derive_features
-from flowweir.operators.quality import QualityReport, check_quality
+from flowweir.operators.features import derive_features, feature
+from flowweir.operators.quality import QualityReport, quality_counts, report_quality
 from flowweir.plans.loading import load_flow_table, rebuild_summary
 from flowweir.plans.retry import Retry
-from flowweir.reports import attacks, deliveries
-from flowweir.schema import CURATED_LAKE
+from flowweir.reports import deliveries
+from flowweir.schema import CURATED_LAKE, SPLITS
 from flowweir.sources.delivery import Delivery, read_delivery
 from flowweir.sources.lake import overwrite_lake, read_folder
-from flowweir.sources.storage import cached
+from flowweir.sources.storage import cached, require_replaceable
 from flowweir.sources.warehouse import replace_table
 
 log = logging.getLogger(__name__)
 
 LAKE_COLUMNS = tuple(CURATED_LAKE.names)
 DAILY_RETRY = Retry(retries=2)
+REPORTED_TYPES = 20
 
 
 @dataclass(frozen=True)
@@ -65,26 +67,38 @@ def curate_delivery(delivery: Delivery, lake_path: str, lake_columns: Sequence[s
 
     Raises ``QualityGateFailed`` before anything is written if a flow breaks a rule.
     """
+    require_replaceable(delivery.spark, lake_path, delivery.lines)
     with cached(count_copies(delivery.flows()).drop("other_fields")) as flows:
-        quality = check_quality(flows)
+        figures, attack_types = _measure(flows)
+        quality = report_quality(figures)
         quality.enforce()
-        # Past the gate there are at most two splits.
-        attack_count = F.count_if(is_attack())
-        counts = [F.count("*").alias("kept"), F.sum("copies").alias("read"), attack_count.alias("attacks")]
-        splits = flows.groupBy("dataset_split").agg(*counts).collect()
         curation = Curation(
             lake=overwrite_lake(select_existing(curate(flows), lake_columns), lake_path),
             quality=quality,
-            rows_per_split={row.dataset_split: row.kept for row in splits},
-            duplicates_removed=sum(row.read - row.kept for row in splits),
-            attacks=sum(row.attacks for row in splits),
-            attack_types={row.attack_type: row.flows for row in attacks.attack_distribution(flows).collect()},
+            rows_per_split={split: figures[split] for split in SPLITS if figures[split]},
+            duplicates_removed=figures.read - quality.flows_checked,
+            attacks=figures.attacks,
+            attack_types=attack_types,
         )
     log.info("curated %s after removing %d duplicates", curation.rows_per_split, curation.duplicates_removed)
     log.info("attack rate %s%%; most frequent types %s", curation.attack_pct, curation.attack_types)
     return curation
 
 
+def _measure(flows: DataFrame) -> tuple[Row, dict[str, int]]:
+    """All counts of a run, and the most frequent attack types, from one pass over the flows."""
+    per_type = flows.groupBy(feature("attack_type")).agg(
+        *quality_counts(),
+        *(F.count_if(in_split(split)).alias(split) for split in SPLITS),
+        F.sum("copies").alias("read"),
+        F.count_if(is_attack()).alias("attacks"),
+    )
+    with cached(per_type):
+        figures = per_type.agg(*(or_zero(F.sum(name)).alias(name) for name in per_type.columns[1:])).first()
+        ranked = per_type.select("attack_type", "flows_checked").orderBy(F.desc("flows_checked"), "attack_type")
+        return figures, dict(ranked.take(REPORTED_TYPES))
+
+
 def verify_lake(curation: Curation, lake_path: str) -> None:
     """Read the lake afresh and raise ``LoadMismatch`` unless each split has the rows meant for it."""
     lake = read_folder(curation.lake.sparkSession, lake_path, curation.lake.schema)

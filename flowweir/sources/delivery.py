@@ -1,16 +1,18 @@
 """CSV deliveries: a few files of flows, each with a header of its own.
 
 A delivery is read either from the files themselves or from the tables in which their lines were landed.
-Only the headers are held in the application; the lines stay in Spark and are scanned once for all files.
+Only the headers are held in the application; the lines stay in Spark and are parsed once for all files.
 """
 
 import csv
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -136,8 +138,10 @@ def landed_delivery(spark: SparkSession, data_dir: str) -> Delivery:
 
 
 def read_delivery(spark: SparkSession, train_path: str, test_path: str) -> Delivery:
-    """The delivery of a train and a test file. Either may be a folder of parts with the same header."""
-    return _read_files(spark, [(train_path, "train"), (test_path, "test")])
+    """The delivery of a train and a test file. Either may be a folder of parts, each with its own header."""
+    for path in (train_path, test_path):
+        storage.require(spark, path, "CSV file")
+    return _read_files(spark, {"train": [train_path], "test": [test_path]})
 
 
 def read_delivery_folder(spark: SparkSession, raw_folder: str) -> Delivery:
@@ -145,20 +149,37 @@ def read_delivery_folder(spark: SparkSession, raw_folder: str) -> Delivery:
     paths = storage.matching(spark, f"{raw_folder}/*.csv")
     if not paths:
         raise MissingInput(f"no CSV files in {raw_folder}")
-    return _read_files(spark, [(path, None) for path in paths])
+    return _read_files(spark, {None: paths})
 
 
-def _read_files(spark: SparkSession, paths_and_splits: Sequence[tuple[str, str | None]]) -> Delivery:
-    for path, _ in paths_and_splits:
-        storage.require(spark, path, "CSV file")
-    files, bodies = [], []
-    for file_id, (path, split) in enumerate(paths_and_splits, start=1):
-        lines = spark.read.text(path).toDF("line_text").where(F.col("line_text") != "")
-        header_line = next((row.line_text for row in lines.take(1)), "")
-        files.append(CsvFile(file_id, split, header_line))
-        body = lines.where(F.col("line_text") != header_line)
-        bodies.append(body.withColumn("file_id", F.lit(file_id).cast("long")))
-    return Delivery(files, reduce(DataFrame.union, bodies).withColumn("line_id", F.monotonically_increasing_id()))
+def _read_files(spark: SparkSession, paths: Mapping[str | None, Sequence[str]]) -> Delivery:
+    """Read the files of each split. One aggregate finds all headers, however many files there are."""
+
+    def non_empty_lines(split: str | None) -> DataFrame:
+        return spark.read.text(list(paths[split])).where(F.col("value") != "").select(
+            F.xxhash64(F.lit(split), "_metadata.file_path").alias("file_id"),
+            F.lit(split).cast("string").alias("dataset_split"),
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+        )
+
+    # This closure refers to nothing in the package, so executors need only NumPy and Arrow.
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop the line with which a task enters a file's first block. Text has no row number to filter by."""
+        previous = [[0, -1]]
+        for batch in batches:
+            blocks = np.column_stack([batch["file_id"], batch["block_start"]])
+            is_header = np.diff(blocks, axis=0, prepend=previous).any(axis=1) & (blocks[:, 1] == 0)
+            previous = blocks[-1:]
+            yield batch.drop_columns("block_start").filter(~is_header)
+
+    lines = reduce(DataFrame.union, map(non_empty_lines, paths))
+    first_blocks = lines.where(F.col("block_start") == 0).withColumn("position", F.monotonically_increasing_id())
+    headers = first_blocks.groupBy("file_id", "dataset_split").agg(F.min_by("line_text", "position"))
+    files = [CsvFile(*row) for row in sorted(headers.collect())]
+    files += [CsvFile(0, split, "") for split in paths.keys() - {file.dataset_split for file in files}]
+    body = lines.drop("dataset_split").mapInArrow(without_headers, "file_id bigint, line_text string")
+    return Delivery(files, body.withColumn("line_id", F.monotonically_increasing_id()))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

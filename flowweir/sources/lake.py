@@ -30,9 +30,14 @@ def read_folder(
     return (reader.schema(schema) if schema else reader).parquet(subtree)
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the Parquet files directly in a folder; none if it has no such file."""
+    return read_folder(spark, path).columns if storage.matching(spark, f"{path}/*.parquet") else []
+
+
 def overwrite_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset, including partitions that the new rows lack, and return the stored rows."""
-    storage.require_replaceable(rows.sparkSession, path)
+    storage.require_replaceable(rows.sparkSession, path, rows)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema).select(*rows.columns)

@@ -3,15 +3,18 @@
 Paths go through Hadoop's file system layer, so any URI that the cluster can read will do.
 """
 
+import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowweir.errors import InputRefused, MissingInput
+from flowweir.sources.tables import TABLES
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -43,18 +46,29 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise ``InputRefused`` if a path holds anything that does not look like a job's earlier output.
+def require_replaceable(spark: SparkSession, path: str, *inputs: DataFrame) -> None:
+    """Raise ``InputRefused`` unless a path is free or holds a job's earlier output.
 
-    Spark's overwrite mode clears whatever is at a path, so a mistyped argument must not reach it.
+    Spark's overwrite mode clears whatever is at a path, so a mistyped argument must not reach it. Refused are a
+    path that holds files which the ``inputs`` read, any table of a data folder, and content of an unknown kind.
     """
     file_system, location = _locate(spark, path)
+    folder = _plain(file_system.makeQualified(location).toUri().toString())
+    is_table = any(f"/{name}.parquet/" in folder for name in TABLES)
+    if is_table or any(_plain(file).startswith(folder) for rows in inputs for file in rows.inputFiles()):
+        raise InputRefused(f"{path} overlaps the input, so it is not overwritten")
     if not file_system.exists(location) or matching(spark, f"{path}/{EARLIER_OUTPUT}"):
         return
     if file_system.listStatus(location):
         raise InputRefused(f"{path} holds something other than earlier output, so it is not overwritten")
 
 
+def _plain(uri: str) -> str:
+    """One spelling for each location, ending in a slash."""
+    parts = urlsplit(uri)
+    return posixpath.join(f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}", "")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless it is there."""
     file_system, location = _locate(spark, path)
@@ -96,7 +110,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later plans see the true size and can skip columns."""
-    path = work_folder(rows.sparkSession, "table")
+    return _store(rows, work_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``checkpoint_table``, whose tables are removed when the block ends."""
+    folder = work_folder(spark, "scratch")
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import uuid
+from collections.abc import Callable
 
 import pytest
 
@@ -52,14 +54,36 @@ def namespace(spark):
     return work_namespace(spark)
 
 
+@pytest.fixture
+def count_jobs(spark):
+    """Tells how many Spark jobs a function starts."""
+
+    def count(action: Callable[[], object]) -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setJobGroup(group, "counted")
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return count
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data folder {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

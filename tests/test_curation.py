@@ -9,8 +9,10 @@ from flowweir.plans import baseline, curation
 from flowweir.plans.retry import Retry
 from flowweir.queries.deliveries import CURATE_FLOW_LAKE_SQL
 from flowweir.schema import CURATED_LAKE, STRING, columns
-from flowweir.sources.delivery import Delivery, read_csv, read_delivery
-from tests.builders import fail_on_call, rows_of, write_csv
+from flowweir.sources.delivery import Delivery, read_csv, read_delivery, read_delivery_folder
+from flowweir.sources.lake import overwrite_folder
+from flowweir.sources.tables import read_flows
+from tests.builders import fail_on_call, flow, rows_of, write_csv, write_tables
 from tests.comparison import assert_matches_sql, connect
 
 HEADER = "id,dur,sbytes,dbytes,proto,state,attack_cat,label"
@@ -87,6 +89,32 @@ def test_a_lake_path_that_names_the_input_is_not_overwritten(spark, job, tmp_pat
     assert sorted(path.name for path in tmp_path.iterdir() if path.is_file()) == ["test.csv", "train.csv"]
 
 
+def test_an_output_that_overlaps_parquet_input_is_refused(spark, tmp_path):
+    records = read_flows(spark, write_tables(tmp_path / "data", flow_records=[flow(1)]))
+    extract = overwrite_folder(records, f"{tmp_path}/an extract", ["dataset_split"])
+    for mistaken in ("data/flow_records.parquet", "data/label_reviews.parquet/", "an extract", "data/../an extract/."):
+        with pytest.raises(InputRefused, match="overlaps the input"):
+            overwrite_folder(extract, f"{tmp_path}/{mistaken}")
+    assert records.count() == extract.count() == 1
+
+
+def test_each_part_is_read_by_its_own_header_and_loses_only_its_first_line(spark, job, tmp_path):
+    (tmp_path / "parts").mkdir()
+    write_csv(tmp_path / "parts" / "a.csv", "dur,sbytes,label", "1.5,10,0", "dur,sbytes,label")
+    write_csv(tmp_path / "parts" / "b.csv", "", "sbytes,dur,label", "20,2.5,1")
+    flows = read_delivery(spark, f"{tmp_path}/parts", job.test).flows().where("dataset_split = 'train'")
+    assert rows_of(flows, "dur", "sbytes", "label") == [(None, None, None), (1.5, 10, 0), (2.5, 20, 1)]
+
+
+def test_many_files_take_no_more_jobs_than_few(spark, tmp_path, count_jobs):
+    jobs, durations = [], []
+    for count in (2, 20):
+        for number in range(count):
+            write_csv(tmp_path / f"{number}.csv", f"column_{number},dur", f"x,{number}")
+        jobs.append(count_jobs(lambda: durations.append(rows_of(read_delivery_folder(spark, tmp_path).flows(), "dur"))))
+    assert jobs[0] == jobs[1] and durations[1] == [(number,) for number in range(20)]
+
+
 def test_a_missing_file_fails_at_once(spark, job):
     with pytest.raises(MissingInput, match="absent.csv"):
         read_delivery(spark, job.train, f"{job.lake}/absent.csv")
