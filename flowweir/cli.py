@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -10,19 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flowweir.errors import InputRefused
-from flowweir.ml.linear_model import LinearModel
-from flowweir.ml.registry import ModelRegistry
+from flowweir.ml.registry import ModelRegistry, load_current_model
 from flowweir.ml.run_log import RunLog
-from flowweir.plans import anomalies, baseline, curation, gate, loading, scoring, training, trees, tuning
-from flowweir.plans.corrections import ReviewedFlowTable
+from flowweir.ml.samples import with_flow_ids
+from flowweir.plans import anomalies, baseline, corrections, curation, gate, loading, scoring, training, trees, tuning
 from flowweir.plans.incremental import DailyWarehouse
 from flowweir.plans.retry import Retry
 from flowweir.queries.catalog import all_queries
 from flowweir.session import build_session
 from flowweir.sources.delivery import read_delivery, read_delivery_folder
 from flowweir.sources.jdbc import JdbcWarehouse
+from flowweir.sources.storage import require_replaceable
 from flowweir.sources.tables import read_flows, read_table, stream_table
-from flowweir.sources.warehouse import attach_tables
+from flowweir.sources.warehouse import attach_tables, replace_table
 from flowweir.streaming.alerts import FloodAlerts, ScoreAlerts
 from flowweir.streaming.curation import LakeCurator
 from flowweir.streaming.episodes import AttackEpisodes
@@ -33,6 +34,8 @@ from flowweir.streaming.retraining import SelfRetrainingScorer
 log = logging.getLogger(__name__)
 
 EXIT_REFUSED = 3
+# Credentials come from the environment, which keeps them out of the command line and of process listings.
+JDBC_VARIABLES = {"user": "FLOWWEIR_JDBC_USER", "password": "FLOWWEIR_JDBC_PASSWORD"}
 
 
 def curate(spark: SparkSession, train_path: str, test_path: str, lake_path: str) -> None:
@@ -78,12 +81,9 @@ def load_days(spark: SparkSession, data_dir: str, namespace: str, before: str) -
     return warehouse.table("current_summary")
 
 
-def merge_reviews(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Add new flows to a stored flow table and merge the analysts' reviews into it."""
-    table = ReviewedFlowTable(spark, table_path)
-    table.load(read_flows(spark, data_dir))
-    table.merge(read_table(spark, data_dir, "label_reviews"))
-    return table.flows()
+def merge_reviews(spark: SparkSession, data_dir: str, flow_table: str) -> DataFrame:
+    """Merge the analysts' corrections and withdrawals into the warehouse flow table."""
+    return corrections.merge_reviews(read_table(spark, data_dir, "label_reviews"), flow_table)
 
 
 def build_features(spark: SparkSession, raw_folder: str, feature_path: str) -> DataFrame:
@@ -106,15 +106,19 @@ def train(
     retry_delay: float = Retry.delay,
 ) -> DataFrame:
     """Train and store a model. Kinds: logistic, tuned, forest, boosted, categories, anomalies."""
-    flows, run_log = spark.table(flow_table), RunLog(spark, runs)
-    retry = replace(training.TRAINING_RETRY, delay=retry_delay)
+    require_replaceable(spark, model_path, spark.table(flow_table))
+    run_log, retry = RunLog(spark, runs), replace(training.TRAINING_RETRY, delay=retry_delay)
+
+    def flows() -> DataFrame:
+        return with_flow_ids(spark.table(flow_table))
+
     kinds = {
-        "logistic": lambda: training.run_tracked_training(spark, flow_table, model_path, run_log, retry=retry),
-        "tuned": lambda: tuning.tune_regularization(flows, model_path, run_log, "id"),
-        "forest": lambda: trees.train_ensemble(flows, trees.random_forest(), model_path, run_log, "id"),
-        "boosted": lambda: trees.train_ensemble(flows, trees.boosted_trees(), model_path, run_log, "id"),
-        "categories": lambda: trees.train_category_classifier(flows, model_path, run_log, "id"),
-        "anomalies": lambda: anomalies.detect_anomalies(flows, model_path, "id"),
+        "logistic": lambda: training.run_tracked_training(spark, flow_table, model_path, run_log, retry),
+        "tuned": lambda: tuning.tune_regularization(flows(), model_path, run_log),
+        "forest": lambda: trees.train_ensemble(flows(), trees.random_forest(), model_path, run_log),
+        "boosted": lambda: trees.train_ensemble(flows(), trees.boosted_trees(), model_path, run_log),
+        "categories": lambda: trees.train_category_classifier(flows(), model_path, run_log),
+        "anomalies": lambda: anomalies.detect_anomalies(flows(), model_path),
     }
     return _choose(kinds, kind)()
 
@@ -123,30 +127,33 @@ def promote(spark: SparkSession, flow_table: str, registry_path: str, runs: str,
     """Retrain the classifier and make it current if it is better. A first model starts an empty registry."""
     registry = ModelRegistry(spark, registry_path)
     if first_model:
-        registry.adopt([LinearModel.load(spark, first_model)])
+        registry.adopt([load_current_model(spark, first_model)])
     return scoring.retrain_and_promote(spark.table(flow_table), registry, RunLog(spark, runs))
 
 
 def score(spark: SparkSession, data_dir: str, model_path: str, score_table: str) -> DataFrame:
-    """Score the collector's flows with a stored logistic model."""
-    return scoring.score_flows(read_flows(spark, data_dir), LinearModel.load(spark, model_path), score_table)
+    """Score the collector's flows with a registry's current model, or a stored model of any kind."""
+    return scoring.score_with_stored(read_flows(spark, data_dir), model_path, score_table)
 
 
-def stream(spark: SparkSession, job: str, data_dir: str, folder: str, model: str = "", interval: str = "") -> DataFrame:
+def stream(
+    spark: SparkSession, job: str, data_dir: str, folder: str, model: str = "", table: str = "", interval: str = ""
+) -> DataFrame:
     """Run a streaming job: curate, summary, monitor, episodes, floods, outcomes, alerts or retrain.
 
-    The last two need a stored model. Without an interval the job stops once it has caught up.
+    The last two need a logistic model or a registry, and the summary can keep a warehouse table current.
+    Without an interval the job stops once it has caught up.
     """
     jobs = {
         "curate": lambda: LakeCurator(spark, folder),
-        "summary": lambda: LiveSummary(spark, folder),
+        "summary": lambda: LiveSummary(spark, folder, table),
         "monitor": lambda: AttackMonitor(spark, folder),
         "episodes": lambda: AttackEpisodes(spark, folder),
         "floods": lambda: FloodAlerts(spark, folder),
         "outcomes": lambda: DetectorOutcomes(spark, folder),
-        "alerts": lambda: ScoreAlerts(spark, folder, LinearModel.load(spark, model)),
+        "alerts": lambda: ScoreAlerts(spark, folder, load_current_model(spark, model)),
         "retrain": lambda: SelfRetrainingScorer(
-            spark, folder, LinearModel.load(spark, model), lambda: read_table(spark, data_dir, "label_reviews")
+            spark, folder, load_current_model(spark, model), lambda: read_table(spark, data_dir, "label_reviews")
         ),
     }
     chosen = _choose(jobs, job)()
@@ -163,9 +170,15 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Da
     return spark.read.parquet(output)
 
 
-def export(spark: SparkSession, table: str, jdbc_url: str, target_table: str) -> None:
-    """Reload a table of a relational database from a warehouse table."""
-    JdbcWarehouse(jdbc_url).reload(spark.table(table), target_table)
+def export(spark: SparkSession, table: str, jdbc_url: str, target_table: str, mode: str = "reload") -> None:
+    """Copy a warehouse table to a relational database: reload keeps the target's definition, replace does not."""
+    database = _database(jdbc_url)
+    _choose({"reload": database.reload, "replace": database.replace}, mode)(spark.table(table), target_table)
+
+
+def fetch(spark: SparkSession, jdbc_url: str, source_table: str, table: str, key: str = "id") -> DataFrame:
+    """Replace a warehouse table with a table of a relational database, read in ranges of a numeric key."""
+    return replace_table(_database(jdbc_url).read(spark, source_table, key), table)
 
 
 def sql(spark: SparkSession, statement: str) -> DataFrame:
@@ -175,10 +188,14 @@ def sql(spark: SparkSession, statement: str) -> DataFrame:
 
 COMMANDS = (
     curate, load_warehouse, daily, archive, quarantine, load_days, merge_reviews, build_features,
-    baseline.publish_features, baseline_chain, train, promote, score, stream, query, export, sql,
+    baseline.publish_features, baseline_chain, train, promote, score, stream, query, export, fetch, sql,
 )
 
 
+def _database(url: str) -> JdbcWarehouse:
+    return JdbcWarehouse(url, {key: os.environ[name] for key, name in JDBC_VARIABLES.items() if name in os.environ})
+
+
 def _choose(options: dict, name: str):
     if name not in options:
         raise InputRefused(f"'{name}' is not one of: {', '.join(options)}")
@@ -211,6 +228,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         attach_tables(spark)
+        corrections.attach_corrections(spark)
     try:
         result = arguments.pop("command")(spark, **arguments)
     except InputRefused as refusal:

@@ -10,7 +10,7 @@ from flowweir.errors import MissingInput
 from flowweir.ml.linear_model import MODEL_RECORD, LinearModel
 from flowweir.schema import BIGINT, BOOLEAN, columns, types_of
 from flowweir.sources import storage
-from flowweir.sources.lake import read_folder
+from flowweir.sources.lake import read_folder, stored_columns
 from flowweir.sources.tables import small_table
 
 VERSION_RECORD = columns(version=BIGINT, promoted=BOOLEAN, **types_of(MODEL_RECORD))
@@ -58,3 +58,9 @@ class ModelRegistry:
             for version, model in enumerate(models, first_version)
         )
         small_table(self.spark, records, VERSION_RECORD).write.parquet(self.path, mode="append")
+
+
+def load_current_model(spark: SparkSession, path: str) -> LinearModel:
+    """The current model if the path is a registry's, and otherwise the one model stored there."""
+    is_registry = "promoted" in stored_columns(spark, path)
+    return ModelRegistry(spark, path).current() if is_registry else LinearModel.load(spark, path)

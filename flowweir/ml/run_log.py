@@ -1,40 +1,58 @@
 """The append-only log of training runs, in the layout that ``reports.runs`` compares."""
 
+import logging
 import secrets
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowweir.sources import storage
 from flowweir.sources.tables import TABLES, read_table, small_table
 
+log = logging.getLogger(__name__)
+
+
+def now() -> datetime:
+    """The present instant, to note as a run's start."""
+    return datetime.now(UTC)
+
 
 @dataclass(frozen=True)
 class Run:
-    """A finished run. Parameters are stored as text; a metric may be None where it is undefined."""
+    """A finished run. Parameters are stored as text; a metric may be None where it is undefined.
+
+    Its id and end are fixed when it is made, so logging it again writes the same rows.
+    """
 
     experiment: str
     name: str
     started_at: datetime
     params: Mapping[str, object]
     metrics: Mapping[str, float | None]
+    run_id: int = field(default_factory=lambda: secrets.randbits(62))
+    ended_at: datetime = field(default_factory=now)
+
+    def head(self) -> dict:
+        """The run's row in ``training_runs``."""
+        return {
+            "run_id": self.run_id,
+            "experiment": self.experiment,
+            "run_name": self.name,
+            "run_status": "FINISHED",
+            "started_at": self.started_at,
+            "ended_at": self.ended_at,
+        }
 
     def entries(self) -> Iterator[dict]:
-        """The kind, name and value of each parameter and metric."""
-        for name, value in self.params.items():
-            yield {"entry_kind": "param", "entry_name": name, "text_value": str(value)}
-        for name, value in self.metrics.items():
-            yield {"entry_kind": "metric", "entry_name": name, "number_value": value}
-
-
-def now() -> datetime:
-    """The present instant, to note as a run's start."""
-    return datetime.now(UTC)
-
-
-def _new_id() -> int:
-    return secrets.randbits(63)
+        """The rows of its parameters and metrics in ``run_entries``."""
+        params = (("param", name, {"text_value": str(value)}) for name, value in self.params.items())
+        metrics = (("metric", name, {"number_value": value}) for name, value in self.metrics.items())
+        origin = {"run_id": self.run_id, "logged_at": self.ended_at}
+        for entry_id, (kind, name, value) in enumerate([*params, *metrics], self.run_id):
+            yield {"entry_id": entry_id, "entry_kind": kind, "entry_name": name, **value, **origin}
 
 
 @dataclass(frozen=True)
@@ -45,25 +63,22 @@ class RunLog:
     folder: str
 
     def append(self, *runs: Run) -> None:
-        """Record finished runs. Their entries go first, so a stop never leaves a finished run without them."""
-        ended_at, heads, entries = now(), [], []
-        for run in runs:
-            run_id = _new_id()
-            heads.append(
-                {
-                    "run_id": run_id,
-                    "experiment": run.experiment,
-                    "run_name": run.name,
-                    "run_status": "FINISHED",
-                    "started_at": run.started_at,
-                    "ended_at": ended_at,
-                }
-            )
-            entries += [
-                {"entry_id": _new_id(), "run_id": run_id, "logged_at": ended_at, **entry} for entry in run.entries()
-            ]
+        """Record the finished runs that the log lacks, and report their ids.
+
+        Their entries go first, so a stop never leaves a finished run without them.
+        """
+        stored = self._stored_ids([run.run_id for run in runs])
+        new = [run for run in runs if run.run_id not in stored]
+        entries, heads = [entry for run in new for entry in run.entries()], [run.head() for run in new]
         for name, records in (("run_entries", entries), ("training_runs", heads)):
             small_table(self.spark, records, TABLES[name]).write.parquet(f"{self.folder}/{name}.parquet", mode="append")
+        for run in runs:
+            log.info("logged %s as run %d of %s", run.name, run.run_id, run.experiment)
+
+    def _stored_ids(self, run_ids: list[int]) -> set[int]:
+        if not storage.exists(self.spark, f"{self.folder}/training_runs.parquet"):
+            return set()
+        return {row.run_id for row in self.runs().select("run_id").where(F.col("run_id").isin(run_ids)).collect()}
 
     def runs(self) -> DataFrame:
         """All recorded runs."""

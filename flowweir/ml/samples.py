@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from flowweir.errors import NotEnoughSamples
 from flowweir.functions.flows import in_split, is_labelled
 from flowweir.operators.cleaning import sanitize
-from flowweir.schema import ATTACK, DOUBLE, LABELS, MODEL_FEATURES, NORMAL, STRING, columns
+from flowweir.operators.ordered import running_totals
+from flowweir.schema import ATTACK, DOUBLE, FLOW_RECORDS, LABELS, MODEL_FEATURES, NORMAL, STRING, columns
 from flowweir.sources.lake import overwrite_folder, read_folder
-from flowweir.sources.storage import checkpoint
+from flowweir.sources.storage import checkpoint, checkpoint_table
 from flowweir.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,21 @@ log = logging.getLogger(__name__)
 SCALING_TABLE = columns(feature=STRING, center=DOUBLE, spread=DOUBLE)
 
 
+def with_flow_ids(flows: DataFrame) -> DataFrame:
+    """Give every flow a ``flow_id`` that is the same after each reload, so that splits can be drawn from it.
+
+    A flow from a CSV file has none. It gets a hash of its fields and of its number among the flows that equal it.
+    """
+    unnumbered = flows.where(F.col("flow_id").isNull())
+    if unnumbered.isEmpty():
+        return flows
+    content = F.xxhash64(*(name for name in FLOW_RECORDS.names if name in flows.columns))
+    marked = unnumbered.withColumns({"content": content, "row": F.monotonically_increasing_id(), "equals": F.lit(1)})
+    counted = running_totals(marked, ["content"], ["row"], sums=["equals"])
+    numbered = counted.withColumn("flow_id", F.xxhash64("content", "equals_before")).select(*flows.columns)
+    return flows.where(F.col("flow_id").isNotNull()).union(checkpoint_table(numbered))
+
+
 def labelled_samples(
     flows: DataFrame, *keep: str, split: str | None = None, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
@@ -40,12 +56,6 @@ def in_fixed_order(samples: DataFrame, key: str) -> DataFrame:
     return checkpoint(samples.sortWithinPartitions(key))
 
 
-def winsorize(samples: DataFrame, share: float = 0.99, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Lower each feature's largest values to a high quantile, so that a few giant flows do not steer a fit."""
-    ceilings = samples.approxQuantile(list(features), [share], (1 - share) / 10)
-    return samples.withColumns({name: F.least(name, F.lit(top[0])) for name, top in zip(features, ceilings) if top})
-
-
 def mean_products(samples: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> np.ndarray:
     """The mean product of every two features. For standardised features, that is their correlation matrix."""
     lower = np.tril_indices(len(features))

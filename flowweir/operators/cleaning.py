@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowweir.errors import InputRefused
-from flowweir.functions.numeric import finite_or_zero
+from flowweir.functions.numeric import finite_or_zero, is_finite
 from flowweir.functions.text import parse_as
 from flowweir.functions.traffic import UNKNOWN
 from flowweir.schema import BASELINE_FEATURES, DOUBLE, MODEL_FEATURES, TABLE_FEATURES
 
+MAX_INT = 2**31 - 1
+
 
 def normalize_name(name: str) -> str:
     """A column name trimmed and lower-cased, with an underscore for each inner space."""
@@ -77,16 +79,22 @@ def cast_features(rows: DataFrame, features: Sequence[str] = TABLE_FEATURES) ->
 
     Text is read by the same rules as in a delivery. The label goes through double, so '1.0' is read as 1.
     """
-    casts = {
-        name: parse_as(F.col(name), DOUBLE) if type_name == "string" else F.col(name).try_cast("double")
-        for name, type_name in rows.dtypes
-        if name in (*features, "label")
-    }
+    casts = {name: _as_double(name, type_name) for name, type_name in rows.dtypes if name in (*features, "label")}
     if "label" in casts:
         casts["label"] = casts["label"].try_cast("int")
     return rows.withColumns(casts)
 
 
+def _as_double(name: str, type_name: str) -> Column:
+    return parse_as(F.col(name), DOUBLE) if type_name == "string" else F.col(name).try_cast("double")
+
+
+def mark_oversized_labels(rows: DataFrame) -> DataFrame:
+    """Put the largest int for a finite label beyond the ints. Coerced, it would become 0 and pass as normal."""
+    label = _as_double("label", dict(rows.dtypes)["label"])
+    return rows.withColumn("label", F.when(is_finite(label) & (F.abs(label) > MAX_INT), MAX_INT).otherwise(label))
+
+
 def coerce_numeric(rows: DataFrame, features: Sequence[str] = BASELINE_FEATURES) -> DataFrame:
     """Cast like ``cast_features``, then put 0 for whatever is missing or could not be read."""
     present = [name for name in (*features, "label") if name in rows.columns]

@@ -5,21 +5,25 @@ to find the k-th smallest draw. That takes two narrow scans, and the rows themse
 The key must be a unique integer; the hash maps distinct integers to distinct draws, so there are no ties.
 """
 
+import bisect
 import itertools
 import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowweir.schema import BIGINT, INT, columns
-from flowweir.sources.tables import small_table
+from flowweir.sources.storage import checkpoint_table
 
 SEED = 42
 VALIDATION_SHARE = Fraction(1, 5)
 HOLDOUT_SHARE = Fraction(3, 10)
 
+# Draws are uniform, so each further so many leading bits cut them into buckets of about equal size.
+BUCKET_BITS = 11
+
 
 def apportion(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
     """Share places among groups in proportion to their sizes; leftovers go to the largest remainders."""
@@ -33,87 +37,91 @@ def apportion(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
     return quotas
 
 
-def stratified_split(
-    rows: DataFrame,
-    key: str,
-    label_counts: Mapping[int, int],
-    share: Fraction = VALIDATION_SHARE,
-    seed: int = SEED,
-) -> DataFrame:
-    """Add ``subset``: 'validation' for ``ceil(share * n)`` rows with unchanged class shares, else 'fit'."""
-    quotas = apportion(math.ceil(share * sum(label_counts.values())), label_counts)
-    cuts = {label: [quota] for label, quota in quotas.items()}
-    part = _part_number(rows, key, F.col("label"), cuts, sum(label_counts.values()), seed)
-    return rows.withColumn("subset", F.when(part == 0, "validation").otherwise("fit"))
-
-
-def random_split(
-    rows: DataFrame, key: str, row_count: int, share: Fraction = HOLDOUT_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add ``subset``: 'holdout' for ``ceil(share * n)`` rows regardless of their label, else 'fit'."""
-    part = _part_number(rows, key, F.lit(0), {0: [math.ceil(share * row_count)]}, row_count, seed)
-    return rows.withColumn("subset", F.when(part == 0, "holdout").otherwise("fit"))
-
-
-def stratified_folds(
-    rows: DataFrame, key: str, label_counts: Mapping[int, int], folds: int, seed: int = SEED
-) -> DataFrame:
-    """Add ``fold``, from 1 up. The folds' counts of each label differ by at most one."""
-    cuts = {
-        label: list(itertools.accumulate(fold_sizes(count, folds).values()))[:-1]
-        for label, count in label_counts.items()
-    }
-    part = _part_number(rows, key, F.col("label"), cuts, sum(label_counts.values()), seed)
-    return rows.withColumn("fold", part + 1)
-
-
 def fold_sizes(count: int, folds: int) -> dict[int, int]:
-    """How many of one label's rows ``stratified_folds`` puts into each fold."""
+    """How many of one label's rows ``Lottery.stratified_folds`` puts into each fold."""
     return apportion(count, dict.fromkeys(range(1, folds + 1), 1))
 
 
-def _part_number(
-    rows: DataFrame, key: str, stratum: Column, cuts: Mapping[int, Sequence[int]], row_count: int, seed: int
-) -> Column:
-    """The number of cuts that lie before a row, where a cut at k follows the k-th draw of its stratum."""
-    draw = F.xxhash64(F.lit(seed), F.col(key).cast("long"))
-    draws = rows.select(stratum.alias("stratum"), draw.alias("draw"))
-    last_draws = _draws_at(draws, cuts, row_count)
-    passed = [
-        stratum.isin(group) & (draw > last_draws[group, position] if position else F.lit(True))
-        for group, positions in cuts.items()
-        for position in positions
-    ]
-    return sum((cut.cast("int") for cut in passed), F.lit(0))
+class Lottery:
+    """The draws of rows with a ``label`` of few values. The first scan happens here, and gives ``label_counts``."""
+
+    def __init__(self, rows: DataFrame, key: str, seed: int = SEED):
+        self.rows, self._draw = rows, F.xxhash64(F.lit(seed), F.col(key).cast("long"))
+        self._bucket_sizes = _bucket_sizes(self._draws(F.col("label")), BUCKET_BITS)
+        self.label_counts = {label: sizes.total() for label, sizes in sorted(self._bucket_sizes.items())}
+
+    def stratified_split(self, share: Fraction = VALIDATION_SHARE) -> DataFrame:
+        """Add ``subset``: 'validation' for ``ceil(share * n)`` rows with unchanged class shares, else 'fit'."""
+        quotas = apportion(math.ceil(share * sum(self.label_counts.values())), self.label_counts)
+        cuts = {label: [quota] for label, quota in quotas.items()}
+        part = self._part_number(F.col("label"), self._bucket_sizes, cuts)
+        return self.rows.withColumn("subset", F.when(part == 0, "validation").otherwise("fit"))
+
+    def random_split(self, share: Fraction = HOLDOUT_SHARE) -> DataFrame:
+        """Add ``subset``: 'holdout' for ``ceil(share * n)`` rows regardless of their label, else 'fit'."""
+        sizes = sum(self._bucket_sizes.values(), Counter())
+        part = self._part_number(F.lit(0), {0: sizes}, {0: [math.ceil(share * sizes.total())]})
+        return self.rows.withColumn("subset", F.when(part == 0, "holdout").otherwise("fit"))
+
+    def stratified_folds(self, folds: int) -> DataFrame:
+        """Add ``fold``, from 1 up. The folds' counts of each label differ by at most one."""
+        cuts = {
+            label: list(itertools.accumulate(fold_sizes(count, folds).values()))[:-1]
+            for label, count in self.label_counts.items()
+        }
+        return self.rows.withColumn("fold", self._part_number(F.col("label"), self._bucket_sizes, cuts) + 1)
+
+    def _draws(self, stratum: Column) -> DataFrame:
+        return self.rows.select(stratum.alias("stratum"), self._draw.alias("draw"))
+
+    def _part_number(self, stratum: Column, sizes: Mapping[int, Counter], cuts: Mapping[int, Sequence[int]]) -> Column:
+        """The number of cuts that lie before a row, where a cut at k follows the k-th draw of its stratum."""
+        wanted = sorted({(group, position) for group, positions in cuts.items() for position in positions if position})
+        last_draws = dict(zip(wanted, _draws_at(self._draws(stratum), sizes, BUCKET_BITS, wanted)))
+        passed = [
+            stratum.isin(group) & (self._draw > last_draws[group, position] if position else F.lit(True))
+            for group, positions in cuts.items()
+            for position in positions
+        ]
+        return sum((cut.cast("int") for cut in passed), F.lit(0))
+
+
+def _bucket(bits: int) -> Column:
+    return F.shiftright("draw", 64 - bits)
+
+
+def _bucket_sizes(draws: DataFrame, bits: int) -> dict[int, Counter]:
+    """For each stratum, the number of draws with each value of the leading bits."""
+    sizes = defaultdict(Counter)
+    for stratum, bucket, size in draws.groupBy("stratum", _bucket(bits)).count().collect():
+        sizes[stratum][bucket] = size
+    return sizes
 
 
 def _draws_at(
-    draws: DataFrame, positions: Mapping[int, Sequence[int]], row_count: int
-) -> dict[tuple[int, int], int]:
-    """The draws at the given positions of each stratum, counted from 1 in ascending order.
+    draws: DataFrame, sizes: Mapping[int, Counter], bits: int, wanted: Sequence[tuple[int, int]]
+) -> list[int]:
+    """The draws at the wanted (stratum, position) pairs, counted from 1 in ascending order.
 
-    Draws are uniform, so their leading bits cut them into about sqrt(n) buckets of about sqrt(n) rows.
-    Counting the buckets tells which one holds a position, and only that bucket is sorted.
+    The sizes tell which bucket holds a position. Only those buckets are cut finer, down to single draws.
     """
-    bucket_bits = max(1, row_count.bit_length() // 2)
-    draws = draws.withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
-    wanted = small_table(
-        draws.sparkSession,
-        ({"stratum": group, "position": place} for group, places in positions.items() for place in set(places)),
-        columns(stratum=INT, position=BIGINT),
-    )
-    target = Window.partitionBy("stratum", "position")
-    # Both broadcast sides have one row per wanted position.
-    holding = (
-        draws.groupBy("stratum", "bucket")
-        .agg(F.count("*").alias("size"))
-        .join(F.broadcast(wanted), "stratum")
-        .withColumn("offset", F.col("position") - F.sum("size").over(target.orderBy("bucket")) + F.col("size"))
-        .where(F.col("offset").between(1, F.col("size")))
-    )
-    found = (
-        draws.join(F.broadcast(holding), ["stratum", "bucket"])
-        .withColumn("place", F.row_number().over(target.orderBy("draw")))
-        .where(F.col("place") == F.col("offset"))
-    )
-    return {(row.stratum, row.position): row.draw for row in found.collect()}
+    holders, held, offsets = [], {}, []
+    for stratum, position in wanted:
+        buckets = sorted(sizes[stratum])
+        starts = [0, *itertools.accumulate(sizes[stratum][bucket] for bucket in buckets)]
+        index = bisect.bisect_left(starts, position) - 1
+        holders.append((stratum, buckets[index]))
+        held[holders[-1]] = starts[index + 1] - starts[index]
+        offsets.append(position - starts[index])
+    if bits == 64 or not wanted:
+        return [bucket for _, bucket in holders]
+
+    def held_before(stratum: int, bucket: int) -> int:
+        return sum(size for (group, other), size in held.items() if group == stratum and other < bucket)
+
+    draws = draws.where(F.array("stratum", _bucket(bits)).isin([F.lit(list(holder)) for holder in held]))
+    finer = 64 if max(held.values()) <= 2**BUCKET_BITS else min(bits + BUCKET_BITS, 64)
+    # With more cuts to come, the few draws that are left are stored, so that the rows are not scanned again.
+    draws = draws if finer == 64 else checkpoint_table(draws)
+    among_held = [(holder[0], held_before(*holder) + offset) for holder, offset in zip(holders, offsets)]
+    return _draws_at(draws, _bucket_sizes(draws, finer), finer, among_held)

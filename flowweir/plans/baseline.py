@@ -9,8 +9,8 @@ from flowweir.ml import metrics
 from flowweir.ml.logistic import Objective, fit_models
 from flowweir.ml.run_log import Run, RunLog, now
 from flowweir.ml.samples import Scaling, count_labels, labelled_samples, require_both_labels
-from flowweir.operators.cleaning import coerce_numeric, select_existing, with_row_id
-from flowweir.operators.splitting import random_split
+from flowweir.operators.cleaning import coerce_numeric, mark_oversized_labels, select_existing, with_row_id
+from flowweir.operators.splitting import Lottery
 from flowweir.schema import ATTACK, BASELINE_FEATURES, BIGINT, DOUBLE, STRING, TABLE_FEATURES, columns
 from flowweir.sources.delivery import Delivery, read_delivery_folder
 from flowweir.sources.lake import overwrite_folder, read_folder
@@ -50,9 +50,12 @@ def build_features_from_folder(spark: SparkSession, raw_folder: str, feature_pat
 
 def build_features(delivery: Delivery, feature_path: str) -> DataFrame:
     """Replace the feature folder with one row per line, without a shuffle, and return the stored rows."""
+    return overwrite_folder(feature_rows(_feature_fields(delivery)), feature_path)
+
+
+def _feature_fields(delivery: Delivery) -> DataFrame:
     types = {**dict.fromkeys([*TABLE_FEATURES, "label"], DOUBLE), "attack_cat": STRING}
-    fields = delivery.typed_fields(types, F.col("line_id").alias("row_id"))
-    return overwrite_folder(feature_rows(fields), feature_path)
+    return delivery.typed_fields(types, F.col("line_id").alias("row_id"))
 
 
 def build_features_from_records(records: DataFrame, feature_path: str) -> DataFrame:
@@ -71,10 +74,11 @@ def train_baseline(spark: SparkSession, feature_table: str, run_log: RunLog, key
     The area is logged as 0 if the holdout has a single label.
     """
     started_at = now()
-    samples = labelled_samples(coerce_numeric(spark.table(feature_table)), key, features=BASELINE_FEATURES)
-    label_counts = count_labels(samples)
-    require_both_labels(label_counts)
-    parts = random_split(samples, key, sum(label_counts.values()))
+    rows = coerce_numeric(mark_oversized_labels(spark.table(feature_table)))
+    samples = labelled_samples(rows, key, features=BASELINE_FEATURES)
+    lottery = Lottery(samples, key)
+    require_both_labels(lottery.label_counts)
+    parts = lottery.random_split()
     with cached(parts.where(F.col("subset") == "fit").select("label", *BASELINE_FEATURES)) as fit_part:
         fit_counts = count_labels(fit_part)
         require_both_labels(fit_counts)
@@ -87,13 +91,13 @@ def train_baseline(spark: SparkSession, feature_table: str, run_log: RunLog, key
     roc_auc = holdout.auc or 0.0
     run_log.append(Run("baseline", MODEL_NAME, started_at, {"model": MODEL_NAME}, {"roc_auc": roc_auc}))
     holdout_samples = holdout.positives + holdout.negatives
-    return Baseline(scored, label_counts[ATTACK], sum(fit_counts.values()), holdout_samples, roc_auc)
+    return Baseline(scored, lottery.label_counts[ATTACK], sum(fit_counts.values()), holdout_samples, roc_auc)
 
 
 def run_baseline_chain(delivery: Delivery, feature_path: str, feature_table: str, run_log: RunLog) -> DataFrame:
     """Build, publish and train in turn, and return one row of figures. A failed stage stops the later ones."""
     spark = delivery.spark
-    build_features(delivery, feature_path)
+    overwrite_folder(feature_rows(mark_oversized_labels(_feature_fields(delivery))), feature_path)
     published = publish_features(spark, feature_path, feature_table)
     baseline = train_baseline(spark, feature_table, run_log)
     figures = {

@@ -1,69 +1,72 @@
-"""Merging analysts' corrections and withdrawals into a stored flow table."""
+"""Merging analysts' corrections and withdrawals into the warehouse flow table.
+
+Reviews are few and fall all over the table, so rewriting files for them would rewrite nearly all of it. The first
+merge therefore puts a view under the table's name, over the loaded rows in ``<table>_as_loaded`` and the small
+``<table>_verdicts``. Every reader of the table sees the corrections, and they outlast a reload of the flows.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowweir.functions.clock import utc_day
+from flowweir.errors import MissingInput
 from flowweir.operators.reviews import REVIEW_ORDER, deciding_reviews
-from flowweir.schema import DATE, FLOW_RECORDS, INT, LABEL_REVIEWS, columns, types_of
-from flowweir.sources.batch_table import BatchTable
-from flowweir.sources.storage import cached, checkpoint
+from flowweir.schema import LABEL_REVIEWS, columns, types_of
+from flowweir.sources.warehouse import AS_LOADED, append_to_table, create_table, loaded_table
 
 log = logging.getLogger(__name__)
 
-REVIEWED_FLOWS = columns(
-    received_day=DATE,
-    **types_of(FLOW_RECORDS),
-    original_label=INT,
-    **types_of(LABEL_REVIEWS, *REVIEW_ORDER, "withdrawn"),
-)
-SET_BY_REVIEW = (*REVIEW_ORDER, "withdrawn", "label", "attack_cat")
+VERDICTS = "_verdicts"
+CORRECTED = ("label", "attack_cat")
+VERDICT_TABLE = columns(**types_of(LABEL_REVIEWS, "flow_id", *REVIEW_ORDER, "withdrawn", *CORRECTED))
 
 
-class ReviewedFlowTable:
-    """Flows by day of arrival, each with the review that decides it.
+def merge_reviews(reviews: DataFrame, flow_table: str) -> DataFrame:
+    """Apply reviews to a flow table and return its rows, with the deciding ``review_id`` and ``label_changed``.
 
-    A row changes only for a review later than the one it has, so reviews may come repeatedly and in any
-    order. A withdrawn flow leaves the live files for a folder of its own, from which a later review can
-    bring it back.
+    Only verdicts later than a flow's stored ones are written, so reviews may come repeatedly and in any order,
+    and a merge that stopped can be run again. A later review brings a withdrawn flow back.
     """
+    spark, verdict_table = reviews.sparkSession, flow_table + VERDICTS
+    if not spark.catalog.tableExists(loaded_table(spark, flow_table)):
+        raise MissingInput(f"there is no flow table {flow_table}; load the flows first")
+    create_table(spark, verdict_table, VERDICT_TABLE)
+    stored = spark.table(verdict_table).select(F.col("flow_id").alias("known"), F.struct(*REVIEW_ORDER).alias("order"))
+    is_superseded = (F.col("flow_id") == F.col("known")) & (F.struct(*REVIEW_ORDER) <= F.col("order"))
+    append_to_table(deciding_reviews(reviews).join(stored, is_superseded, "left_anti"), verdict_table)
+    _apply_verdicts(spark, flow_table)
+    log.info("merged the reviews into %s", flow_table)
+    return spark.table(flow_table)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, REVIEWED_FLOWS, "received_day", subfolders=["withdrawn"])
 
-    def load(self, records: DataFrame) -> None:
-        """Add those of the collector's flows that the table lacks. Flows that it has keep their reviews."""
-        unreviewed = {
-            "received_day": utc_day("received_at"),
-            "original_label": F.col("label"),
-            "withdrawn": F.lit(False),
-        }
-        flows = records.distinct().withColumns(unreviewed)
-        if self.table.last_batch_id() >= 0:
-            flows = checkpoint(flows.join(self.table.current().select("flow_id"), "flow_id", "left_anti"))
-            flows = self.table.current(self.table.partitions_of(flows)).unionByName(flows, allowMissingColumns=True)
-        self.table.replace(flows, (), self.table.next_batch_id())
+def attach_corrections(spark: SparkSession) -> None:
+    """Define the views again in the current namespace. Without a metastore, a new session knows none of them."""
+    for table in spark.catalog.listTables(pattern=f"*{VERDICTS}"):
+        flow_table = table.name.removesuffix(VERDICTS)
+        if spark.catalog.tableExists(loaded_table(spark, flow_table)):
+            _apply_verdicts(spark, flow_table)
 
-    def merge(self, reviews: DataFrame) -> None:
-        """Apply reviews. Only days with a changed flow are rewritten, and they appear all at once."""
-        verdicts = deciding_reviews(reviews).select("flow_id", F.struct(*SET_BY_REVIEW).alias("verdict"))
-        verdict = F.col("verdict")
-        is_later = F.struct(*(verdict[name].alias(name) for name in REVIEW_ORDER)) > F.struct(*REVIEW_ORDER)
-        news = self.table.current().join(verdicts, "flow_id").where(F.col("review_id").isNull() | is_later)
-        with cached(news.select("received_day", "flow_id", verdict)) as changes:
-            days = self.table.partitions_of(changes)
-            if days:
-                updates = {
-                    name: F.when(verdict.isNull(), F.col(name)).otherwise(verdict[name]) for name in SET_BY_REVIEW
-                }
-                merged = self.table.current(days).join(changes.drop("received_day"), "flow_id", "left")
-                self.table.replace(merged.withColumns(updates), days, self.table.next_batch_id())
-        log.info("reviews changed flows on %d days", len(days))
 
-    def flows(self) -> DataFrame:
-        """The flows that are not withdrawn, with ``label_changed``."""
-        label_changed = ~F.col("label").eqNullSafe(F.col("original_label"))
-        present = self.table.current().where(~F.col("withdrawn")).drop("withdrawn")
-        return present.withColumn("label_changed", label_changed)
+def _apply_verdicts(spark: SparkSession, flow_table: str) -> None:
+    loaded = flow_table + AS_LOADED
+    if not spark.catalog.tableExists(loaded):
+        spark.sql(f"ALTER TABLE {flow_table} RENAME TO {loaded}")
+    shown = (
+        f"if(verdict IS NULL, flows.{name}, verdict.{name}) AS {name}" if name in CORRECTED else f"flows.`{name}`"
+        for name in spark.table(loaded).columns
+    )
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {flow_table} AS
+        SELECT {", ".join(shown)}, verdict.review_id,
+            verdict IS NOT NULL AND NOT (verdict.label <=> flows.label) AS label_changed
+        FROM {loaded} flows
+        LEFT JOIN (
+            SELECT flow_id, max(struct({", ".join([*REVIEW_ORDER, "withdrawn", *CORRECTED])})) AS verdict
+            FROM {flow_table}{VERDICTS}
+            GROUP BY flow_id
+        ) latest ON latest.flow_id = flows.flow_id
+        WHERE verdict.withdrawn IS NOT TRUE
+        """
+    )

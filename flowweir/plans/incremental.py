@@ -1,31 +1,35 @@
 """Loading the warehouse one delivery day at a time, with a summary that never needs a full refresh."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.errors import InputRefused
-from flowweir.functions.clock import utc_day
+from flowweir.functions.clock import DAY, MICROS_PER_SECOND, slot_number
 from flowweir.operators.cleaning import fill_numbers, fill_text, stamp
 from flowweir.operators.quality import valid_flows
 from flowweir.reports.attacks import SUMMARY_TOTALS, summary_totals, with_mean_duration
-from flowweir.schema import BIGINT, DATE, DOUBLE, FLOW_RECORDS, SUMMARY_KEY, TIMESTAMP, columns, types_of
+from flowweir.schema import BIGINT, DATE, DOUBLE, FLOW_RECORDS, INT, SUMMARY_KEY, TIMESTAMP, columns, types_of
 from flowweir.sources.tables import small_table
 from flowweir.sources.warehouse import append_to_table, create_table, reload_table
 
 log = logging.getLogger(__name__)
 
 DAYS_PER_COMMIT = 31
+EPOCH = date(1970, 1, 1)
+LAST_MICROSECOND = 2**63 - 1
 
-DAILY_FLOWS = columns(load_day=DATE, **types_of(FLOW_RECORDS), loaded_at=TIMESTAMP)
+# Days are counted from the epoch, because neither Python's dates nor folder names can carry every day of Spark's.
+DELIVERY_DAY = {"day_number": INT, "load_day": DATE}
+DAILY_FLOWS = columns(**DELIVERY_DAY, **types_of(FLOW_RECORDS), loaded_at=TIMESTAMP)
 DAILY_SUMMARY = columns(
-    load_day=DATE, **types_of(FLOW_RECORDS, *SUMMARY_KEY), flows_added=BIGINT, **SUMMARY_TOTALS, avg_duration=DOUBLE
+    **DELIVERY_DAY, **types_of(FLOW_RECORDS, *SUMMARY_KEY), flows_added=BIGINT, **SUMMARY_TOTALS, avg_duration=DOUBLE
 )
-COMPLETED_LOADS = columns(load_day=DATE, completed_at=TIMESTAMP)
+COMPLETED_LOADS = columns(**DELIVERY_DAY, records=BIGINT, id_checksum=BIGINT, completed_at=TIMESTAMP)
 
 
 @dataclass(frozen=True)
@@ -35,38 +39,41 @@ class DailyWarehouse:
     A delivery is all records received on one UTC day. ``daily_flows`` and ``summary_history`` have one
     partition per delivery, ``current_summary`` has the latest figures, and ``completed_loads`` lists the
     deliveries that are done. That list is written last and all other writes can be repeated, so after a
-    stop the load goes on with the first incomplete delivery.
+    stop the load goes on with the first incomplete delivery. Valid flows that turn up for a day that is already
+    complete are not loaded: they are reported, and set aside in ``late_flows``.
     """
 
     spark: SparkSession
     namespace: str
 
     def table(self, name: str) -> DataFrame:
-        """Read one of the four tables."""
+        """Read one of the five tables."""
         return self.spark.table(self._qualified(name))
 
-    def load(
-        self, records: DataFrame, before: date | None = None, days_per_commit: int = DAYS_PER_COMMIT
-    ) -> list[date]:
-        """Load the deliveries that are not complete yet, in date order, and return their days.
+    def load(self, records: DataFrame, before: date | None = None, days_per_commit: int = DAYS_PER_COMMIT) -> list[str]:
+        """Load the deliveries that are not complete yet, in date order, and return their dates as text.
 
-        A completed day is never read again, so name the day that is still arriving as ``before``.
+        A completed day is never loaded again, so name the day that is still arriving as ``before``.
         A backlog is loaded ``days_per_commit`` days to a pass in place of one scan for each day.
         """
         self._create_tables()
-        completed = {row.load_day for row in self.table("completed_loads").collect()}
-        delivered = {row[0] for row in records.select(utc_day("received_at")).distinct().collect()}
-        pending = sorted(day for day in delivered - completed if before is None or day < before)
+        noted = self.table("completed_loads").select("day_number", "records", "id_checksum").collect()
+        completed, offered = {row.day_number for row in noted}, _describe_deliveries(records)
+        pending = sorted(day for day in offered.keys() - completed if before is None or day < (before - EPOCH).days)
         previous = max(completed, default=None)
-        if pending and previous and pending[0] < previous:
-            raise InputRefused(f"the delivery of {pending[0]} comes after that of {previous} was loaded")
+        if pending and completed and pending[0] < previous:
+            raise InputRefused(f"the delivery of {offered[pending[0]].date} comes after a later one was loaded")
+        if changed := sorted(completed & {day for day, *_ in {row[:3] for row in offered.values()} - set(noted)}):
+            self._report_late_flows(records, changed)
+            self._mark_complete(offered, changed)
         for start in range(0, len(pending), days_per_commit):
             days = pending[start : start + days_per_commit]
-            self._add_flows(records, days)
+            reload_table(_flows_of(records, days), self._qualified("daily_flows"))
             self._update_summaries(previous, days)
-            self._mark_complete(days)
+            self._mark_complete(offered, days)
+            log.info("loaded the deliveries from %s to %s", offered[days[0]].date, offered[days[-1]].date)
             previous = days[-1]
-        return pending
+        return [offered[day].date for day in pending]
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
@@ -74,38 +81,64 @@ class DailyWarehouse:
     def _create_tables(self) -> None:
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", args={"name": self.namespace})
         for name, layout in (("daily_flows", DAILY_FLOWS), ("summary_history", DAILY_SUMMARY)):
-            create_table(self.spark, self._qualified(name), layout, ["load_day"], overwrite_by_partition=True)
+            create_table(self.spark, self._qualified(name), layout, ["day_number"], overwrite_by_partition=True)
+        create_table(self.spark, self._qualified("late_flows"), DAILY_FLOWS)
         create_table(self.spark, self._qualified("current_summary"), DAILY_SUMMARY)
         create_table(self.spark, self._qualified("completed_loads"), COMPLETED_LOADS)
 
-    def _add_flows(self, records: DataFrame, days: Sequence[date]) -> None:
-        opens, closes = (datetime.combine(day, time.min, UTC) for day in (days[0], days[-1] + timedelta(days=1)))
-        delivered = records.where((F.col("received_at") >= opens) & (F.col("received_at") < closes))
-        flows = fill_text(fill_numbers(valid_flows(delivered).distinct()), ["attack_cat"])
-        dated = flows.withColumn("load_day", utc_day("received_at"))
-        reload_table(stamp(dated, "loaded_at"), self._qualified("daily_flows"))
+    def _report_late_flows(self, records: DataFrame, days: Sequence[int]) -> None:
+        """Set aside the flows of completed days that neither table has. Mere copies of loaded ones are no news."""
+        known = self.table("daily_flows").unionByName(self.table("late_flows")).where(F.col("day_number").isin(days))
+        reported = self.table("late_flows").count()
+        late = _flows_of(records, days).join(known, "flow_id", "left_anti")
+        if added := append_to_table(late, self._qualified("late_flows")).count() - reported:
+            log.warning("%d flows of completed days were not loaded; see %s", added, self._qualified("late_flows"))
 
-    def _update_summaries(self, previous: date | None, days: Sequence[date]) -> None:
+    def _update_summaries(self, previous: int | None, days: Sequence[int]) -> None:
         """Carry the last summary, and each new day's sums, forward into every later day of this commit."""
-        load_day = F.col("load_day")
-        last_summary = self.table("summary_history").where(load_day == previous)
-        carried = last_summary.select("load_day", *SUMMARY_KEY, *SUMMARY_TOTALS)
-        added = summary_totals(self.table("daily_flows").where(load_day.isin(list(days))), "load_day")
+        day = F.col("day_number")
+        carried = self.table("summary_history").where(day == previous).select(day, *SUMMARY_KEY, *SUMMARY_TOTALS)
+        added = summary_totals(self.table("daily_flows").where(day.isin(days)), day)
         summaries = (
             carried.unionByName(added)
-            .withColumnRenamed("load_day", "added_on")
-            .withColumn("load_day", F.explode(F.lit(list(days))))
-            .where(F.col("added_on") <= load_day)
-            .groupBy("load_day", *SUMMARY_KEY)
+            .withColumnRenamed("day_number", "added_on")
+            .withColumn("day_number", F.explode(F.lit(list(days))))
+            .where(F.col("added_on") <= day)
+            .groupBy(day, *SUMMARY_KEY)
             .agg(
-                F.sum(F.when(F.col("added_on") == load_day, F.col("flow_count")).otherwise(0)).alias("flows_added"),
+                F.sum(F.when(F.col("added_on") == day, F.col("flow_count")).otherwise(0)).alias("flows_added"),
                 *(F.sum(name).alias(name) for name in SUMMARY_TOTALS),
             )
         )
-        history = reload_table(with_mean_duration(summaries), self._qualified("summary_history"))
-        reload_table(history.where(load_day == days[-1]), self._qualified("current_summary"))
+        history = reload_table(_dated(with_mean_duration(summaries)), self._qualified("summary_history"))
+        reload_table(history.where(day == days[-1]), self._qualified("current_summary"))
 
-    def _mark_complete(self, days: Sequence[date]) -> None:
-        loads = small_table(self.spark, ({"load_day": day} for day in days), COMPLETED_LOADS)
-        append_to_table(stamp(loads, "completed_at"), self._qualified("completed_loads"))
-        log.info("loaded the deliveries from %s to %s", days[0], days[-1])
+    def _mark_complete(self, deliveries: Mapping[int, Row], days: Sequence[int]) -> None:
+        loads = small_table(self.spark, (deliveries[day].asDict() for day in days), COMPLETED_LOADS)
+        append_to_table(stamp(_dated(loads), "completed_at"), self._qualified("completed_loads"))
+
+
+def _day_number() -> Column:
+    return slot_number("received_at", DAY).cast("int").alias("day_number")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_day", F.date_from_unix_date("day_number"))
+
+
+def _describe_deliveries(records: DataFrame) -> dict[int, Row]:
+    """By day: the number of ``records`` and a checksum of their ids, which show a later change, and the ``date``."""
+    checksum = F.sum(F.hash("flow_id").cast("long")).alias("id_checksum")
+    days = records.groupBy(_day_number()).agg(F.count("*").alias("records"), checksum)
+    dated = days.withColumn("date", F.date_from_unix_date("day_number").cast("string"))
+    return {row.day_number: row for row in dated.collect()}
+
+
+def _flows_of(records: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The valid flows of some days in ascending order, ready to store. The range of instants reaches the scan."""
+    day_length = DAY * MICROS_PER_SECOND
+    first, last = max(days[0] * day_length, ~LAST_MICROSECOND), min((days[-1] + 1) * day_length - 1, LAST_MICROSECOND)
+    in_range = F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    delivered = records.where(in_range & _day_number().isin(days))
+    flows = fill_text(fill_numbers(valid_flows(delivered).distinct()), ["attack_cat"])
+    return stamp(_dated(flows.select("*", _day_number())), "loaded_at")

@@ -15,7 +15,7 @@ from flowweir.operators.unions import union_by_name, union_splits
 from flowweir.reports.attacks import attack_summary
 from flowweir.schema import LAKE_PARTITIONS, SPLITS, WAREHOUSE_FLOWS, WAREHOUSE_SUMMARY
 from flowweir.sources.lake import overwrite_lake, read_folder
-from flowweir.sources.warehouse import create_table, reload_table
+from flowweir.sources.warehouse import create_table, loaded_table, reload_table
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,9 @@ def publishable_flows(records: DataFrame) -> DataFrame:
 
 def reload_flows(flows: DataFrame, flow_table: str) -> DataFrame:
     """Replace the rows of the typed flow table, creating it if need be, and return the stored rows."""
-    create_table(flows.sparkSession, flow_table, WAREHOUSE_FLOWS, partition_by=["dataset_split"])
-    return reload_table(stamp(with_row_id(flows, "id"), "loaded_at"), flow_table)
+    target = loaded_table(flows.sparkSession, flow_table)
+    create_table(flows.sparkSession, target, WAREHOUSE_FLOWS, partition_by=["dataset_split"])
+    return reload_table(stamp(with_row_id(flows, "id"), "loaded_at"), target)
 
 
 def load_flow_table(spark: SparkSession, lake_path: str, flow_table: str, expected_rows: int | None = None) -> int:
@@ -55,9 +56,14 @@ def load_flow_table(spark: SparkSession, lake_path: str, flow_table: str, expect
 
 
 def rebuild_summary(spark: SparkSession, flow_table: str, summary_table: str) -> DataFrame:
-    """Replace the attack summary from the flow table, largest group first, and return the stored rows."""
-    create_table(spark, summary_table, WAREHOUSE_SUMMARY)
-    summary = attack_summary(spark.table(flow_table)).orderBy(F.desc("flow_count"))
+    """Replace the attack summary from the flow table and return the stored rows."""
+    return store_summary(attack_summary(spark.table(flow_table)), summary_table)
+
+
+def store_summary(summary: DataFrame, summary_table: str) -> DataFrame:
+    """Replace the rows of the summary table, largest group first, and return them as stored."""
+    create_table(summary.sparkSession, summary_table, WAREHOUSE_SUMMARY)
+    summary = summary.orderBy(F.desc("flow_count"))
     return reload_table(stamp(with_row_id(summary, "id"), "updated_at"), summary_table)
 
 

@@ -1,7 +1,8 @@
-"""Applying saved logistic models: scoring flows, comparing models, and promoting a better one."""
+"""Applying saved models: scoring flows, comparing models, and promoting a better one."""
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 
 from flowweir.errors import NotEnoughSamples
@@ -9,10 +10,14 @@ from flowweir.functions.flows import in_split, is_labelled
 from flowweir.ml import metrics
 from flowweir.ml.linear_model import LinearModel, margins_side_by_side
 from flowweir.ml.logistic import fit_balanced
-from flowweir.ml.registry import ModelRegistry
+from flowweir.ml.registry import ModelRegistry, load_current_model
 from flowweir.ml.run_log import Run, RunLog, now
 from flowweir.ml.samples import labelled_samples
+from flowweir.ml.unsupervised import AnomalyDetector
+from flowweir.plans.trees import score_with_ensemble
 from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, STRING, columns
+from flowweir.sources import storage
+from flowweir.sources.lake import stored_columns
 from flowweir.sources.tables import small_table
 from flowweir.sources.warehouse import replace_table
 
@@ -41,6 +46,18 @@ def score_flows(flows: DataFrame, model: LinearModel, score_table: str, key: str
     return replace_table(model.score(flows, key).distinct(), score_table)
 
 
+def score_with_stored(flows: DataFrame, model_path: str, score_table: str, key: str = "flow_id") -> DataFrame:
+    """Like ``score_flows``, with a registry's current model or any kind of model that training stored."""
+    spark = flows.sparkSession
+    if storage.exists(spark, f"{model_path}/metadata"):
+        scored = score_with_ensemble(flows, PipelineModel.load(model_path), key)
+    elif "threshold" in stored_columns(spark, model_path):
+        scored = AnomalyDetector.load(spark, model_path).score(flows, key)
+    else:
+        scored = load_current_model(spark, model_path).score(flows, key)
+    return replace_table(scored.distinct(), score_table)
+
+
 def _judge_on_test_split(flows: DataFrame, models: Sequence[LinearModel]) -> Mapping[int, Row]:
     """The metrics of each model, by its index, from one scan. Empty without labelled test flows."""
     test = flows.where(in_split("test") & is_labelled())

@@ -12,9 +12,9 @@ from flowweir.ml import metrics
 from flowweir.ml.linear_model import LinearModel
 from flowweir.ml.logistic import fit_balanced
 from flowweir.ml.run_log import Run, RunLog, now
-from flowweir.ml.samples import class_weight, count_labels, labelled_samples, measure_samples, require_both_labels
+from flowweir.ml.samples import class_weight, labelled_samples, measure_samples, require_both_labels, with_flow_ids
 from flowweir.operators.cleaning import fill_missing, sanitize
-from flowweir.operators.splitting import stratified_split
+from flowweir.operators.splitting import Lottery
 from flowweir.plans.retry import Retry
 from flowweir.schema import ATTACK, BIGINT, DOUBLE, FLOW_RECORDS, MODEL_FEATURES, NORMAL, columns, types_of
 from flowweir.sources.lake import read_folder
@@ -63,19 +63,19 @@ def scale_features(flows: DataFrame, scaling_path: str) -> DataFrame:
     return scaling.apply(weighted.unionByName(test, allowMissingColumns=True))
 
 
-def train_classifier(spark: SparkSession, flow_table: str, model_path: str, key: str = "id") -> Training:
+def train_classifier(spark: SparkSession, flow_table: str, model_path: str) -> Training:
     """Fit the classifier on 80% of a table's train split, store it, and score that split with the stored model.
 
-    ``key`` is the unique integer column from which the 20% for validation are drawn.
+    The same flows give the same 20% for validation, however they were loaded.
     """
-    samples = labelled_samples(spark.table(flow_table), key, split="train")
-    label_counts = count_labels(samples)
-    require_both_labels(label_counts, at_least=2)
-    parts = stratified_split(samples, key, label_counts)
+    samples = labelled_samples(with_flow_ids(spark.table(flow_table).where(in_split("train"))), "flow_id")
+    lottery = Lottery(samples, "flow_id")
+    require_both_labels(lottery.label_counts, at_least=2)
+    parts = lottery.stratified_split()
     fitted, _ = fit_balanced(parts.where(F.col("subset") == "fit"))
     fitted.save(spark, model_path)
     model = LinearModel.load(spark, model_path)
-    return Training(model, model.score(parts, key, "label", "subset"), label_counts)
+    return Training(model, model.score(parts, "flow_id", "label", "subset"), lottery.label_counts)
 
 
 def refit_classifier(flows: DataFrame, model_path: str) -> LinearModel:
@@ -107,16 +107,15 @@ def run_tracked_training(
     flow_table: str,
     model_path: str,
     run_log: RunLog,
-    key: str = "id",
     retry: Retry = TRAINING_RETRY,
 ) -> DataFrame:
-    """Check the data, train and store the classifier, log the run, and return its figures as one row.
+    """Check the data, train and store the classifier, log the run, and return its id and figures as one row.
 
     The run is logged last, so one that stops on the way is never recorded as finished.
     """
     started_at = now()
     retry.run(require_train_rows, spark.table(flow_table))
-    training = retry.run(train_classifier, spark, flow_table, model_path, key)
+    training = retry.run(train_classifier, spark, flow_table, model_path)
     figures = retry.run(measure_training, training)
     params = {
         "model_type": "LogisticRegression",
@@ -127,4 +126,4 @@ def run_tracked_training(
     }
     run = Run(EXPERIMENT, "weighted_logistic", started_at, params, {name: figures[name] for name in RUN_METRICS})
     retry.run(run_log.append, run)
-    return small_table(spark, [figures], RUN_REPORT)
+    return small_table(spark, [figures], RUN_REPORT).select(F.lit(run.run_id).alias("run_id"), "*")

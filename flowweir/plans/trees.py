@@ -11,7 +11,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.errors import NotEnoughSamples
@@ -49,15 +49,21 @@ def train_ensemble(
     require_both_labels(label_counts)
     model = _fit_and_store(samples, [learner], model_path)
 
-    probability = vector_to_array(F.col("probability"))[ATTACK]
-    test = model.transform(flows.where(in_split("test")))
-    scored = checkpoint(test.select(key, "dataset_split", "label", probability.alias("probability")))
+    scored = checkpoint(score_with_ensemble(flows.where(in_split("test")), model, key, "dataset_split", "label"))
     labelled = scored.where(is_labelled()).withColumnRenamed("probability", "score")
     params = {**_describe(learner), "total_samples": sum(label_counts.values())}
     judged = metrics.loggable(metrics.evaluate(labelled, ["dataset_split"]).first())
     run_log.append(Run(EXPERIMENT, type(learner).__name__, started_at, params, judged))
-    prediction = (F.col("probability") > metrics.ALERT_PROBABILITY).cast("int")
-    return scored.select(key, "label", "probability", prediction.alias("prediction"))
+    return scored.drop("dataset_split")
+
+
+def score_with_ensemble(flows: DataFrame, model: PipelineModel, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns with ``probability`` and ``prediction``, or a ``predicted`` category and ``confidence``."""
+    scored, chances = model.transform(flows), vector_to_array(F.col("probability"))
+    if "predicted" in scored.columns:
+        return scored.select(*keep, "predicted", F.array_max(chances).alias("confidence"))
+    prediction = (chances[ATTACK] > metrics.ALERT_PROBABILITY).cast("int")
+    return scored.select(*keep, chances[ATTACK].alias("probability"), prediction.alias("prediction"))
 
 
 def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog, key: str = "flow_id") -> DataFrame:
@@ -77,9 +83,7 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     learner = random_forest().setWeightCol("weight")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(ATTACK_CATEGORIES))
     model = _fit_and_store(samples.withColumn("weight", class_weight(counts)), [learner, naming], model_path)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    test = model.transform(attacks.where(in_split("test")))
-    classified = checkpoint(test.select(key, category.alias("category"), "predicted", confidence))
+    classified = checkpoint(score_with_ensemble(attacks.where(in_split("test")), model, key, category.alias("category")))
 
     params = {**_describe(learner), "total_samples": sum(counts.values()), "categories": len(counts)}
     run_log.append(Run("attack-categories", type(learner).__name__, started_at, params, _category_metrics(classified)))

@@ -11,8 +11,8 @@ from flowweir.ml import metrics
 from flowweir.ml.linear_model import LinearModel, margins_side_by_side
 from flowweir.ml.logistic import Objective, fit_models
 from flowweir.ml.run_log import Run, RunLog, now
-from flowweir.ml.samples import Scaling, balanced_weights, count_labels, labelled_samples, require_both_labels
-from flowweir.operators.splitting import fold_sizes, stratified_folds
+from flowweir.ml.samples import Scaling, balanced_weights, labelled_samples, require_both_labels
+from flowweir.operators.splitting import Lottery, fold_sizes
 from flowweir.schema import BIGINT, BOOLEAN, DOUBLE, INT, columns
 from flowweir.sources.storage import cached
 from flowweir.sources.tables import small_table
@@ -47,9 +47,10 @@ def tune_regularization(
     """
     started_at = now()
     with cached(labelled_samples(flows, key, split="train")) as samples:
-        label_counts = count_labels(samples)
+        lottery = Lottery(samples, key)
+        label_counts = lottery.label_counts
         require_both_labels(label_counts, at_least=folds)
-        dealt = stratified_folds(samples, key, label_counts, folds)
+        dealt = lottery.stratified_folds(folds)
         models = _fit_grid(dealt, label_counts, candidates, folds)
         judged = _judge_held_out(dealt, {cell: model for cell, model in models.items() if cell.fold})
 

@@ -46,13 +46,13 @@ WHERE dataset_split = 'train'
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled train flows split 80/20, with exact sizes and unchanged class shares."""
     labels = _labels(spark, data_dir, "train")
-    return splitting.stratified_split(labels, "flow_id", samples.count_labels(labels))
+    return splitting.Lottery(labels, "flow_id").stratified_split()
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled flows split 70/30, with exact sizes and regardless of label."""
     labels = _labels(spark, data_dir, None)
-    return splitting.random_split(labels, "flow_id", labels.count())
+    return splitting.Lottery(labels, "flow_id").random_split()
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

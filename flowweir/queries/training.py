@@ -28,7 +28,7 @@ def _loaded_flow_table(spark: SparkSession, data_dir: str) -> str:
 def train_intrusion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit and validation flows as scored by the freshly trained and stored logistic classifier."""
     flow_table = _loaded_flow_table(spark, data_dir)
-    return training.train_classifier(spark, flow_table, work_folder(spark, "model"), key="flow_id").scored
+    return training.train_classifier(spark, flow_table, work_folder(spark, "model")).scored
 
 
 @empty_if_refused(training.RUN_REPORT)
@@ -39,7 +39,6 @@ def tracked_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         _loaded_flow_table(spark, data_dir),
         work_folder(spark, "model"),
         work_run_log(spark),
-        key="flow_id",
         retry=replace(training.TRAINING_RETRY, delay=0),
     )
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowweir.operators.cleaning import conform
 from flowweir.operators.quality import JUDGED_COLUMNS
-from flowweir.plans import baseline, loading
-from flowweir.plans.corrections import ReviewedFlowTable
+from flowweir.plans import baseline, corrections, loading
 from flowweir.plans.incremental import DailyWarehouse
 from flowweir.queries import sql_parts as sql
 from flowweir.queries.common import work_table
@@ -13,7 +12,7 @@ from flowweir.schema import STORED_FIELDS, SUMMARY_COLUMNS, SUMMARY_KEY, TABLE_F
 from flowweir.sources.lake import overwrite_folder, overwrite_lake, read_folder
 from flowweir.sources.storage import work_folder
 from flowweir.sources.tables import read_flows, read_table
-from flowweir.sources.warehouse import work_namespace
+from flowweir.sources.warehouse import replace_table, work_namespace
 
 _STORED = f"{', '.join(STORED_FIELDS)}, attack_cat, label"
 
@@ -146,10 +145,10 @@ GROUP BY ALL
 
 def merge_label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flows after the analysts' corrections and withdrawals are merged in."""
-    table = ReviewedFlowTable(spark, work_folder(spark, "reviewed-flows"))
-    table.load(read_flows(spark, data_dir))
-    table.merge(read_table(spark, data_dir, "label_reviews"))
-    return table.flows().select("flow_id", "dataset_split", "label", "attack_cat", "review_id", "label_changed")
+    flow_table = work_table(spark, "flows")
+    replace_table(read_flows(spark, data_dir).distinct(), flow_table)
+    merged = corrections.merge_reviews(read_table(spark, data_dir, "label_reviews"), flow_table)
+    return merged.select("flow_id", "dataset_split", "label", "attack_cat", "review_id", "label_changed")
 
 
 MERGE_LABEL_REVIEWS_SQL = f"""

@@ -1,6 +1,7 @@
 """How far recent traffic has moved away from the traffic that models were trained on."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from flowweir.functions.flows import in_split, is_labelled
 from flowweir.operators.cleaning import fill_text, sanitize
 from flowweir.operators.ordered import at_percentile, running_totals, value_distribution
 from flowweir.operators.totals import feature_values
-from flowweir.schema import DOUBLE, MODEL_FEATURES, SPLITS, STRING, columns
+from flowweir.schema import BIGINT, DOUBLE, MODEL_FEATURES, SPLITS, STRING, columns
 from flowweir.sources.storage import checkpoint
 
 DECILES = range(10, 100, 10)
@@ -19,11 +20,11 @@ SMALLEST_SHARE = 0.0001
 DRIFT_LIMIT = 0.2
 CATEGORY_COLUMNS = ("proto", "service", "state")
 
-DECILE_PROFILE = columns(feature=STRING, edges=ArrayType(DOUBLE), base_shares=ArrayType(DOUBLE))
+DECILE_PROFILE = columns(feature=STRING, edges=ArrayType(DOUBLE), base_shares=ArrayType(DOUBLE), base_flows=BIGINT)
 
 
 def decile_profile(flows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """One row per feature: its exact decile ``edges``, and the ``base_shares`` of flows in the bins between.
+    """One row per feature: its exact decile ``edges``, and the ``base_shares`` of ``base_flows`` in the bins.
 
     Equal edges enclose an empty bin, which adds nothing to a stability index.
     """
@@ -32,6 +33,7 @@ def decile_profile(flows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     return distribution.groupBy("feature").agg(
         F.array(*map(at_percentile, DECILES)).alias("edges"),
         _bin_shares(at_or_below, F.max("value_count")).alias("base_shares"),
+        F.max("value_count").alias("base_flows"),
     )
 
 
@@ -40,10 +42,13 @@ def _bin_shares(at_or_below: Sequence[Column], total: Column) -> Column:
     return F.array(*(F.greatest((high - low) / total, F.lit(SMALLEST_SHARE)) for low, high in zip(bounds, bounds[1:])))
 
 
-def stability_index(
+def compare_with_profile(
     flows: DataFrame, profile: DataFrame, by: Sequence[str] = (), features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
-    """The population stability index of each feature against a ``decile_profile``, per group of flows."""
+    """Each feature of each group of flows against a ``decile_profile``.
+
+    ``psi`` is the population stability index, and ``gap`` the largest difference in the share of flows up to an edge.
+    """
     # The profile has one row per feature.
     edges = F.broadcast(profile)
     at_or_below = [F.count_if(F.col("value") <= F.col("edges")[index]) for index in range(len(DECILES))]
@@ -55,8 +60,10 @@ def stability_index(
     )
     terms = F.zip_with("shares", "base_shares", lambda now, base: (now - base) * F.ln(now / base))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    shifts = accumulate(F.col("shares")[index] - F.col("base_shares")[index] for index in range(len(DECILES)))
+    gap = F.greatest(*map(F.abs, shifts))
     return observed.join(edges, "feature").select(
-        *by, "feature", "flows", psi.alias("psi"), (psi > DRIFT_LIMIT).alias("drifted")
+        *by, "feature", "flows", psi.alias("psi"), (psi > DRIFT_LIMIT).alias("drifted"), gap.alias("gap")
     )
 
 
@@ -64,7 +71,7 @@ def daily_feature_drift(flows: DataFrame) -> DataFrame:
     """Each day's test flows measured against the train split, feature by feature."""
     recent = flows.where(in_split("test") & F.col("started_at").isNotNull())
     profile = checkpoint(decile_profile(flows.where(in_split("train"))))
-    return stability_index(recent.withColumn("flow_day", utc_day("started_at")), profile, ["flow_day"])
+    return compare_with_profile(recent.withColumn("flow_day", utc_day("started_at")), profile, ["flow_day"]).drop("gap")
 
 
 def _flows_per_split() -> list[Column]:

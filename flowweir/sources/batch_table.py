@@ -1,9 +1,11 @@
-"""Parquet tables that are written in numbered batches, so that a stopped write can be repeated safely."""
+"""Plain Parquet tables that numbered batches write, such that a stopped batch can be repeated.
+
+Both kinds have one writer, which finishes a batch before it begins the next. Partition values are dates or
+plain words, given as text.
+"""
 
-import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,111 +21,100 @@ from flowweir.sources.tables import small_table
 BATCH_ID = "batch_id"
 
 
-class _Folder(NamedTuple):
-    batch_id: int
-    parent: str
-    path: str
-
-
-def _value_of(path: str) -> str:
-    return path.rpartition("=")[2]
+def _value_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
-class BatchTable:
-    """Folders ``<partition>=<value>/batch_id=<n>``, of which readers see only the committed batches.
-
-    A table is either appended to and read with ``history``, or has whole partitions replaced and is read
-    with ``current``. Nothing that an earlier batch wrote is changed. So a batch that reads only what came
-    ``before`` it gives the same result when it runs again. There is one writer at a time, and partition
-    values are dates or plain words, given as text. Columns in ``subfolders`` divide a batch's folder further.
-    """
-
+class _Table:
     spark: SparkSession
     path: str
     schema: StructType
     partition: str | None = None
-    subfolders: Sequence[str] = ()
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the given rows belong."""
+        return {row[0] for row in rows.select(F.col(self.partition).cast("string")).distinct().collect()}
+
+    def _folders(self, partitions: Collection[str] | None, below: str = "") -> list[str]:
+        """The existing folders of the named partitions or of all, or what matches a pattern below them."""
+        if partitions is not None and not partitions:
+            return []
+        values = "*" if partitions is None else "{" + ",".join(partitions) + "}"
+        parent = f"{self.path}/{self.partition}={values}" if self.partition else self.path
+        return storage.matching(self.spark, parent + below)
+
+    def _read(self, folders: Sequence[str], layout: StructType) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], layout)
+        return self.spark.read.schema(layout).option("basePath", self.path).parquet(*folders).select(*layout.names)
+
+
+class BatchLog(_Table):
+    """Rows that are only ever added, in folders ``<partition>=<value>/batch_id=<n>``."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as one batch. Repeating a batch overwrites its earlier attempt."""
-        self._write(rows, batch_id)
-        self._commit(batch_id)
-
-    def replace(self, rows: DataFrame, partitions: Collection[str], batch_id: int) -> None:
-        """Make the rows the whole content of their partitions. Named partitions without rows become empty."""
-        self._write(rows, batch_id)
-        for value in partitions:
-            folder = f"{self.path}/{self.partition}={value}/{BATCH_ID}={batch_id}"
-            if not storage.exists(self.spark, folder):
-                storage.touch(self.spark, f"{folder}/_EMPTY")
-        self._commit(batch_id)
+        levels = [name for name in (self.partition, BATCH_ID) if name]
+        overwrite_partitions(conform(rows, self.schema).withColumn(BATCH_ID, F.lit(batch_id)), self.path, levels)
 
-    def accumulate(self, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:
-        """Upsert sums: add the increments to the rows with the same key, and insert those with a new key."""
-        touched = self.partitions_of(increments)
-        stored = self.current(touched, before=batch_id)
-        self.replace(add_up(stored.unionByName(increments), key), touched, batch_id)
+    def history(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all batches or the earlier ones, with their ``batch_id``. Only named partitions are listed."""
+        rows = self._read(self._folders(partitions), self._layout)
+        return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
-    def history(
-        self, partitions: Collection[str] | None = None, since: int = 0, before: int | None = None
-    ) -> DataFrame:
-        """The rows of all batches in a range, with their ``batch_id``, in all partitions or the named ones."""
-        return self._read([folder.path for folder in self._committed(partitions, before) if folder.batch_id >= since])
+    def batch(self, batch_id: int, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of one batch, without listing the folders of any other."""
+        return self._read(self._folders(partitions, f"/{BATCH_ID}={batch_id}"), self._layout)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch has just written, without listing the folders of any other."""
-        return self._read([folder.path for folder in self._folders(None, batch_id)])
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the last batch that added any. This lists all of them, so it suits rare additions."""
+        batch_ids = (int(_value_of(folder)) for folder in self._folders(None, f"/{BATCH_ID}=*"))
+        return self.batch(max((number for number in batch_ids if before is None or number < before), default=-1))
 
-    def current(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows that the latest batch left in each partition."""
-        latest = {folder.parent: folder.path for folder in self._committed(partitions, before)}
-        return self._read(list(latest.values())).drop(BATCH_ID)
+    @property
+    def _layout(self) -> StructType:
+        return columns(**types_of(self.schema), **{BATCH_ID: BIGINT})
 
-    def partitions(self) -> set[str]:
-        """The partitions that were ever written."""
-        return {_value_of(path) for path in storage.matching(self.spark, f"{self.path}/{self.partition}=*")}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which the given rows belong."""
-        return {row[0] for row in rows.select(F.col(self.partition).cast("string")).distinct().collect()}
+class StateTable(_Table):
+    """Current rows in folders ``<partition>=<value>``, which batches replace. No earlier version is kept.
 
-    def last_batch_id(self, before: int | None = None) -> int:
-        """The number of the latest committed batch that left a folder; -1 if there is none."""
-        return max((folder.batch_id for folder in self._committed(None, before)), default=-1)
+    New rows usually derive from the old ones, so they are first written in full beside the table. A batch that is
+    repeated after that point only copies them in again.
+    """
 
-    def next_batch_id(self) -> int:
-        """A number that no batch has used, whether it was committed or not."""
-        return max((folder.batch_id for folder in self._folders(None)), default=-1) + 1
+    def current(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all partitions or the named ones."""
+        return self._read(self._folders(partitions), self.schema)
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        levels = [name for name in (self.partition, BATCH_ID, *self.subfolders) if name]
-        overwrite_partitions(conform(rows, self.schema).withColumn(BATCH_ID, F.lit(batch_id)), self.path, levels)
+    def partitions(self) -> set[str]:
+        """The partitions that were ever written."""
+        return set(map(_value_of, self._folders(None)))
+
+    def replace(self, rows: DataFrame, partitions: Collection[str], batch_id: int) -> set[str]:
+        """Make the rows the whole content of their partitions and of the named ones, and return all of those."""
+        staged = StateTable(self.spark, f"{self.path}.staged", self.schema, self.partition)
+        if not storage.exists(self.spark, staged._marker(batch_id)):
+            writer = conform(rows, self.schema).write.option("partitionOverwriteMode", "static")
+            writer.parquet(staged.path, "overwrite", self.partition)
+            for value in set(partitions) - staged.partitions():
+                storage.touch(self.spark, f"{staged.path}/_emptied={value}")
+            staged._commit(batch_id)
+
+        overwrite_partitions(staged.current(), self.path, [self.partition])
+        emptied = set(map(_value_of, storage.matching(self.spark, f"{staged.path}/_emptied=*")))
+        for value in emptied:
+            self.current(()).drop(self.partition).write.parquet(f"{self.path}/{self.partition}={value}", "overwrite")
+        return staged.partitions() | emptied
+
+    def accumulate(self, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:
+        """Upsert sums: add the increments to the rows with the same key, and insert those with a new key."""
+        touched = self.partitions_of(increments)
+        self.replace(add_up(self.current(touched).unionByName(increments), key), touched, batch_id)
 
     def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/_commits/{batch_id}"
+        return f"{self.path}/_complete_{batch_id}"
 
     def _commit(self, batch_id: int) -> None:
         storage.touch(self.spark, self._marker(batch_id))
-
-    def _folders(self, partitions: Collection[str] | None, batch_id: int | str = "*") -> list[_Folder]:
-        """The folders of one batch or all, in the named partitions or all, oldest batch first."""
-        if partitions is not None and not partitions:
-            return []
-        values = "*" if partitions is None else "{" + ",".join(partitions) + "}"
-        parent = f"{self.path}/{self.partition}={values}" if self.partition else self.path
-        paths = storage.matching(self.spark, f"{parent}/{BATCH_ID}={batch_id}")
-        return sorted(_Folder(int(_value_of(path)), posixpath.dirname(path), path) for path in paths)
-
-    def _committed(self, partitions: Collection[str] | None, before: int | None) -> list[_Folder]:
-        folders = [folder for folder in self._folders(partitions) if before is None or folder.batch_id < before]
-        batch_ids = {folder.batch_id for folder in folders}
-        committed = {batch_id for batch_id in batch_ids if storage.exists(self.spark, self._marker(batch_id))}
-        return [folder for folder in folders if folder.batch_id in committed]
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        layout = columns(**types_of(self.schema), **{BATCH_ID: BIGINT})
-        if not paths:
-            return small_table(self.spark, [], layout)
-        reader = self.spark.read.schema(layout).option("basePath", self.path)
-        return reader.parquet(*paths).select(*layout.names)

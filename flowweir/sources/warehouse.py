@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from flowweir.operators.cleaning import conform
 from flowweir.sources import storage
 
+# Once reviews are merged into a table, its name is a view's, and its loaded rows go by this suffix.
+AS_LOADED = "_as_loaded"
+
 
 def _location(spark: SparkSession, table: str) -> str:
     namespace, _, name = table.rpartition(".")
@@ -21,6 +24,11 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def loaded_table(spark: SparkSession, table: str) -> str:
+    """The name under which a table's rows are loaded."""
+    return table + AS_LOADED if spark.catalog.tableExists(table + AS_LOADED) else table
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -76,7 +84,7 @@ def attach_tables(spark: SparkSession) -> None:
     for marker in storage.matching(spark, f"{_location(spark, '*')}/_SUCCESS"):
         folder = posixpath.dirname(marker)
         table = posixpath.basename(folder)
-        if not spark.catalog.tableExists(table) and storage.matching(spark, f"{folder}/[^_.]*"):
+        if not spark.catalog.tableExists(loaded_table(spark, table)) and storage.matching(spark, f"{folder}/[^_.]*"):
             spark.catalog.createTable(table, folder, "parquet")
             if any(column.isPartition for column in spark.catalog.listColumns(table)):
                 spark.catalog.recoverPartitions(table)

@@ -59,8 +59,8 @@ class FloodAlerts(StreamJob):
         super().__init__(spark, folder)
         self.min_flows = min_flows
         self.flows = self._flow_ledger("started_at", "dstip", "state", "sbytes")
-        self.minutes = self._table("minutes", MINUTE_COUNTS, "day")
-        self.alerts = self._table("alerts", FLOOD_ALERTS, "day")
+        self.minutes = self._log("minutes", MINUTE_COUNTS, "day")
+        self.alerts = self._state("alerts", FLOOD_ALERTS, "day")
         self._is_late = clock.seconds_between("started_at", "received_at") > LATEST_ALERT
 
     def select(self, flows: DataFrame) -> DataFrame:
@@ -73,10 +73,11 @@ class FloodAlerts(StreamJob):
         self.minutes.append(_count_minutes(timely), batch_id)
 
         period = Period.of(timely, "started_at", margin=FLOOD_WINDOW)
-        windows = _count_windows(self.minutes.history(period.days).where(period.covers("minute")))
+        minutes = self.minutes.history(period.days).where(period.covers("minute"))
+        windows = _count_windows(minutes.join(timely.select("dstip").distinct(), "dstip", "left_semi"))
         # Counts only grow, so a window below the minimum has never had an alert.
         changed = windows.where((F.col(BATCH_ID) == batch_id) & (F.col("flows") >= self.min_flows)).drop(BATCH_ID)
-        stored = self.alerts.current(period.days, before=batch_id)
+        stored = self.alerts.current(period.days)
         unchanged = stored.join(changed, ["dstip", "window_start"], "left_anti")
         floods = changed.where(F.col("unanswered") * 2 > F.col("flows"))
         self.alerts.replace(unchanged.unionByName(floods), period.days, batch_id)

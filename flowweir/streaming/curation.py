@@ -23,7 +23,7 @@ class LakeCurator(StreamJob):
         super().__init__(spark, folder)
         self.lake_path = f"{folder}/lake"
         self.flows = self._flow_ledger()
-        self.quarantine = self._table("quarantine", columns(**types_of(FLOW_RECORDS), reasons=STRING))
+        self.quarantine = self._log("quarantine", columns(**types_of(FLOW_RECORDS), reasons=STRING))
 
     def select(self, flows: DataFrame) -> DataFrame:
         return flows.select(*FLOW_RECORDS.names)

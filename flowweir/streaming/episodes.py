@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from flowweir.functions import clock
 from flowweir.functions.flows import counted_bytes, is_attack
 from flowweir.operators.joins import Salting
-from flowweir.schema import BIGINT, DATE, STRING, TIMESTAMP, columns
+from flowweir.schema import BIGINT, STRING, TIMESTAMP, columns
+from flowweir.sources.storage import cached
 from flowweir.streaming.job import Period, StreamJob
 
 # A pause of this many seconds, or more, ends an episode.
 PAUSE = 10 * clock.MINUTE
 
-EPISODE_KEY = {"last_day": DATE, "srcip": STRING, "first_at": TIMESTAMP, "last_at": TIMESTAMP}
+EPISODE_KEY = {"days": STRING, "srcip": STRING, "first_at": TIMESTAMP, "last_at": TIMESTAMP}
 EPISODE_TARGETS = columns(**EPISODE_KEY, dstip=STRING, flows=BIGINT, total_bytes=BIGINT)
 EPISODES = columns(**EPISODE_KEY, flows=BIGINT, victims=BIGINT, total_bytes=BIGINT)
 
@@ -21,15 +22,16 @@ class AttackEpisodes(StreamJob):
     """Keeps one row per episode, open ones included. A late flow may extend an episode or join two.
 
     Behind the episodes lies a table with one row per episode and target, so that victims stay exact when
-    episodes merge and no flow is ever read twice. Both tables are partitioned by an episode's last day, and
-    a batch rewrites the days from its earliest flow on.
+    episodes merge and no flow is ever read twice. Both tables are partitioned by the ``days`` that an episode
+    spans, written ``<first>_<last>``. A batch reads only the partitions that its flows can reach, merges only
+    the episodes of its own sources, and rewrites only the partitions where those were or now are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.flows = self._flow_ledger("started_at", "srcip", "dstip", "sbytes", "dbytes")
-        self.targets = self._table("episode_targets", EPISODE_TARGETS, "last_day")
-        self.episodes = self._table("episodes", EPISODES, "last_day")
+        self.targets = self._state("episode_targets", EPISODE_TARGETS, "days")
+        self.episodes = self._state("episodes", EPISODES, "days")
 
     def select(self, flows: DataFrame) -> DataFrame:
         return flows.where(is_attack()).dropna(subset=["srcip", "started_at"]).select(*self.flows.columns)
@@ -39,7 +41,8 @@ class AttackEpisodes(StreamJob):
         reach = Period.of(fresh, "started_at", margin=PAUSE)
         if not reach.days:
             return
-        days = {day for day in self.targets.partitions() if day >= min(reach.days)}
+        reachable = self.targets.current([days for days in self.targets.partitions() if _overlap(days, reach)])
+        own = reachable.join(fresh.select("srcip").distinct(), "srcip", "left_semi")
         single_flows = fresh.select(
             "srcip",
             F.col("started_at").alias("first_at"),
@@ -48,15 +51,22 @@ class AttackEpisodes(StreamJob):
             F.lit(1).alias("flows"),
             counted_bytes().alias("total_bytes"),
         )
-        stored = self.targets.current(days, before=batch_id).drop("last_day")
-        self.targets.replace(_merge_pieces(single_flows.unionByName(stored)), days, batch_id)
-        episodes = self.targets.batch(batch_id).groupBy(*EPISODE_KEY).agg(
+        with cached(_merge_pieces(single_flows.unionByName(own.drop("days")))) as merged:
+            touched = self.targets.partitions_of(merged.select("days").union(own.select("days")))
+            others = self.targets.current(touched).join(fresh.select("srcip").distinct(), "srcip", "left_anti")
+            touched = self.targets.replace(others.unionByName(merged), touched, batch_id)
+        episodes = self.targets.current(touched).groupBy(*EPISODE_KEY).agg(
             F.sum("flows").alias("flows"), F.count("dstip").alias("victims"), F.sum("total_bytes").alias("total_bytes")
         )
-        self.episodes.replace(episodes, days, batch_id)
+        self.episodes.replace(episodes, touched, batch_id)
 
     def result(self) -> DataFrame:
-        return self.episodes.current().drop("last_day")
+        return self.episodes.current().drop("days")
+
+
+def _overlap(days: str, period: Period) -> bool:
+    first, last = days.split("_")
+    return any(first <= day <= last or day in (first, last) for day in period.days)
 
 
 def _merge_pieces(pieces: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def _merge_pieces(pieces: DataFrame) -> DataFrame:
         .withColumn("after_pause", clock.seconds_between(active_until, "first_at") >= PAUSE)
         .withColumn("episode", F.count_if("after_pause").over(timeline))
         .select(*slot, first_at.over(episode).alias("first_at"), last_at.over(episode).alias("last_at"))
-        .withColumn("last_day", clock.utc_day("last_at"))
+        .withColumn("days", F.concat_ws("_", clock.utc_day("first_at"), clock.utc_day("last_at")))
     )
     per_target = slotted.groupBy(*slot, "dstip").agg(*sums)
     return Salting.measure(slotted, slot).join(per_target, spans).groupBy(*EPISODE_KEY, "dstip").agg(*sums)

@@ -12,7 +12,7 @@ from flowweir.errors import InputRefused
 from flowweir.functions.clock import shifted, utc_day
 from flowweir.schema import DATE, FLOW_RECORDS, columns, types_of
 from flowweir.sources import storage
-from flowweir.sources.batch_table import BatchTable
+from flowweir.sources.batch_table import BatchLog, StateTable
 
 
 class StreamJob(ABC):
@@ -51,8 +51,11 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: StructType, partition: str | None = None) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition)
+    def _log(self, name: str, schema: StructType, partition: str | None = None) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, partition)
+
+    def _state(self, name: str, schema: StructType, partition: str) -> StateTable:
+        return StateTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
     def _flow_ledger(self, *names: str) -> "Ledger":
         layout = columns(**types_of(FLOW_RECORDS, "flow_id", "received_at", *names))
@@ -93,14 +96,11 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, time: str):
         self.columns, self.key, self.time = schema.names, key, time
-        self.table = BatchTable(spark, path, columns(day=DATE, **types_of(schema)), "day")
+        self.table = BatchLog(spark, path, columns(day=DATE, **types_of(schema)), "day")
 
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of a batch that no earlier batch had, each once."""
-        if batch_id == 0:
-            return batch.distinct()
-        seen = self.during(Period.of(batch, self.time), before=batch_id)
-        return batch.distinct().join(seen.select(self.key), self.key, "left_anti")
+        return self._unseen(batch, Period.of(batch, self.time), batch_id) if batch_id else batch.distinct()
 
     def record(self, fresh: DataFrame, batch_id: int) -> None:
         """Store the ledger's columns of a batch's first arrivals."""
@@ -108,8 +108,16 @@ class Ledger:
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch's first arrivals and return them as stored."""
-        self.record(self.first_arrivals(batch.select(*self.columns), batch_id), batch_id)
-        return self.table.batch(batch_id)
+        records = batch.select(*self.columns)
+        if batch_id == 0:
+            self.record(records.distinct(), batch_id)
+            return self.table.batch(batch_id)
+        period = Period.of(records, self.time)
+        self.record(self._unseen(records, period, batch_id), batch_id)
+        return self.table.batch(batch_id, period.days)
+
+    def _unseen(self, batch: DataFrame, period: Period, batch_id: int) -> DataFrame:
+        return batch.distinct().join(self.during(period, before=batch_id).select(self.key), self.key, "left_anti")
 
     def during(self, period: Period, before: int | None = None) -> DataFrame:
         """The records admitted in a period."""

@@ -8,6 +8,7 @@ from flowweir.functions.flows import counted_bytes, is_attack
 from flowweir.functions.numeric import percentage
 from flowweir.operators.cleaning import fill_missing
 from flowweir.operators.quality import JUDGED_COLUMNS, is_valid, valid_flows
+from flowweir.plans.loading import store_summary
 from flowweir.reports.attacks import SUMMARY_TOTALS, summary_totals, with_mean_duration
 from flowweir.schema import BIGINT, DATE, FLOW_RECORDS, SUMMARY_COLUMNS, SUMMARY_KEY, TIMESTAMP, columns, types_of
 from flowweir.streaming.job import StreamJob
@@ -21,12 +22,16 @@ WINDOW_SUMS = columns(
 
 
 class LiveSummary(StreamJob):
-    """Keeps the attack summary of the valid flows equal to what a full rebuild would give."""
+    """Keeps the attack summary of the valid flows equal to what a full rebuild would give.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a ``summary_table``, each batch also refreshes that warehouse table, in the layout that the daily run uses.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, summary_table: str | None = None):
         super().__init__(spark, folder)
+        self.summary_table = summary_table
         self.flows = self._flow_ledger(*JUDGED_COLUMNS, "attack_cat")
-        self.summary = self._table("summary", SUMMARY_SUMS, "dataset_split")
+        self.summary = self._state("summary", SUMMARY_SUMS, "dataset_split")
 
     def select(self, flows: DataFrame) -> DataFrame:
         return valid_flows(flows).select(*self.flows.columns)
@@ -34,6 +39,8 @@ class LiveSummary(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = fill_missing(self.flows.admit(batch, batch_id))
         self.summary.accumulate(summary_totals(fresh), SUMMARY_KEY, batch_id)
+        if self.summary_table:
+            store_summary(self.result(), self.summary_table)
 
     def result(self) -> DataFrame:
         return with_mean_duration(self.summary.current()).select(*SUMMARY_COLUMNS)
@@ -45,7 +52,7 @@ class AttackMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.flows = self._flow_ledger("started_at", *JUDGED_COLUMNS)
-        self.windows = self._table("windows", WINDOW_SUMS, "day")
+        self.windows = self._state("windows", WINDOW_SUMS, "day")
 
     def select(self, flows: DataFrame) -> DataFrame:
         return flows.where(F.col("started_at").isNotNull()).select(*self.flows.columns)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from flowweir.functions import clock
 from flowweir.ml.metrics import outcome_conditions
 from flowweir.operators.joins import lookup
-from flowweir.operators.ranking import latest_per_key
 from flowweir.reports.detectors import usable_scores
-from flowweir.schema import DATE, DETECTOR_SCORES, STRING, columns, types_of
+from flowweir.schema import BOOLEAN, DATE, DETECTOR_SCORES, STRING, columns, types_of
 from flowweir.sources.batch_table import BATCH_ID
 from flowweir.streaming.job import Ledger, Period, StreamJob
 
@@ -16,13 +15,13 @@ from flowweir.streaming.job import Ledger, Period, StreamJob
 MATCH_WITHIN = clock.HOUR
 UNMATCHED = "unmatched"
 
-OUTCOME_LOG = columns(day=DATE, **types_of(DETECTOR_SCORES), outcome=STRING)
+OUTCOME_LOG = columns(day=DATE, **types_of(DETECTOR_SCORES), outcome=STRING, is_revision=BOOLEAN)
 
 
 class DetectorOutcomes(StreamJob):
     """Appends each score's outcome: a cell of the confusion matrix, 'unlabelled' or 'unmatched'.
 
-    A score that is still waiting is logged as unmatched at once, and logged again if its flow turns up.
+    A score that is still waiting is logged as unmatched at once, and again as a revision if its flow turns up.
     """
 
     inputs = ("flow_records", "detector_scores")
@@ -31,7 +30,7 @@ class DetectorOutcomes(StreamJob):
         super().__init__(spark, folder)
         self.flows = self._flow_ledger("label")
         self.scores = Ledger(spark, f"{folder}/admitted_scores", DETECTOR_SCORES, "score_id", "scored_at")
-        self.outcomes = self._table("outcomes", OUTCOME_LOG, "day")
+        self.outcomes = self._log("outcomes", OUTCOME_LOG, "day")
 
     def select(self, flows: DataFrame, scores: DataFrame) -> DataFrame:
         """Both streams as one, so that a single checkpoint records how far each has been read."""
@@ -44,7 +43,8 @@ class DetectorOutcomes(StreamJob):
         outcomes = self._judge(new_scores, self.flows.during(Period.of(new_scores, "scored_at", margin=MATCH_WITHIN)))
         if batch_id:
             waiting = self.scores.during(Period.of(new_flows, "received_at", margin=MATCH_WITHIN), before=batch_id)
-            outcomes = outcomes.unionByName(self._judge(waiting, new_flows).where(F.col("outcome") != UNMATCHED))
+            revised = self._judge(waiting, new_flows).where(F.col("outcome") != UNMATCHED)
+            outcomes = outcomes.unionByName(revised.withColumn("is_revision", F.lit(True)), allowMissingColumns=True)
         self.outcomes.append(outcomes, batch_id)
 
     def _judge(self, scores: DataFrame, flows: DataFrame) -> DataFrame:
@@ -55,4 +55,6 @@ class DetectorOutcomes(StreamJob):
         return joined.withColumn("outcome", F.when(matched, cell).otherwise(UNMATCHED))
 
     def result(self) -> DataFrame:
-        return latest_per_key(self.outcomes.history(), ["score_id"], [BATCH_ID]).drop("day", BATCH_ID)
+        logged, is_unmatched = self.outcomes.history(), F.col("outcome") == UNMATCHED
+        still_waiting = logged.where(is_unmatched).join(logged.where("is_revision"), "score_id", "left_anti")
+        return logged.where(~is_unmatched).unionByName(still_waiting).drop("day", "is_revision", BATCH_ID)

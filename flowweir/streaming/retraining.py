@@ -1,41 +1,55 @@
 """Live scoring that retrains its model when the traffic drifts."""
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowweir.errors import NotEnoughSamples
 from flowweir.ml.linear_model import MODEL_RECORD, LinearModel
 from flowweir.ml.logistic import fit_balanced
-from flowweir.ml.samples import labelled_samples, winsorize
-from flowweir.operators.reviews import with_reviewed_labels
-from flowweir.reports.drift import DECILE_PROFILE, decile_profile, stability_index
+from flowweir.ml.samples import count_labels, labelled_samples, require_both_labels
+from flowweir.operators.reviews import deciding_reviews
+from flowweir.reports.drift import DECILE_PROFILE, DRIFT_LIMIT, compare_with_profile, decile_profile
 from flowweir.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, MODEL_FEATURES, STRING, TIMESTAMP, columns
-from flowweir.sources.storage import cached
+from flowweir.sources.batch_table import BATCH_ID
 from flowweir.sources.tables import small_table
-from flowweir.streaming.job import StreamJob
+from flowweir.streaming.job import Period, StreamJob
 
 log = logging.getLogger(__name__)
 
+# The chance that a check takes sampling noise for drift.
+FALSE_ALARM_RATE = 0.001
+# In a retraining the live model weighs about as much as this many reviewed flows, so a few cannot overturn it.
+LIVE_MODEL_FLOWS = 1_000
+# The curvature that one flow near the decision boundary gives the loss, along a standardised feature.
+CURVATURE_PER_FLOW = 0.25
+
 LIVE_SCORES = columns(
     day=DATE, flow_id=BIGINT, received_at=TIMESTAMP, model_id=BIGINT, probability=DOUBLE, prediction=INT
 )
-DRIFT_CHECKS = columns(feature=STRING, flows=BIGINT, psi=DOUBLE, drifted=BOOLEAN)
+# A check covers the flows from first_batch on, which were received on the listed days.
+DRIFT_CHECKS = columns(
+    feature=STRING, flows=BIGINT, psi=DOUBLE, drifted=BOOLEAN, first_batch=BIGINT, days=ArrayType(STRING)
+)
 
 
 class SelfRetrainingScorer(StreamJob):
     """Scores each flow once, with the model that is live when it arrives.
 
-    The first flows set the profile of usual traffic, and every further ``min_flows`` flows are checked
-    against it. If a feature has drifted, a model is fitted on the flows since that profile, with their labels
-    as analysts have corrected, supplied or withdrawn them by then. It scores from the next batch on, and the
-    drifted traffic becomes the new profile. While either label has fewer than ``min_samples`` flows, the old
-    model and profile stay and the next check tries again.
+    The first batch sets the profile of usual traffic, and every later one is checked against it. A feature has
+    drifted if its stability index is high and the shift is too large to be chance for so many flows. A high index
+    that could be chance is checked again together with the next batch, so small batches add up. Usual traffic with
+    twice the flows of the profile replaces it, so a small first batch does not blunt the checks for long.
 
-    ``read_reviews`` is called for each retraining, so that it sees the reviews as they are then.
+    On drift, the live model is refitted on all admitted flows that analysts have reviewed by then, with their
+    labels and without the withdrawn ones. The result scores from the next batch on, and the drifted traffic becomes
+    the profile. While either label has fewer than ``min_samples`` such flows, model and profile stay and the next
+    check tries again. ``read_reviews`` is called for each attempt, so that it sees the reviews as they are then.
     """
 
     def __init__(
@@ -45,51 +59,68 @@ class SelfRetrainingScorer(StreamJob):
         first_model: LinearModel,
         read_reviews: Callable[[], DataFrame],
         first_new_id: int = 1,
-        min_flows: int = 200,
         min_samples: int = 20,
     ):
         super().__init__(spark, folder)
-        self.first_model, self.read_reviews, self.first_new_id = first_model, read_reviews, first_new_id
-        self.min_flows, self.min_samples = min_flows, min_samples
-        self.flows = self._flow_ledger("label", *MODEL_FEATURES)
-        self.scores = self._table("scores", LIVE_SCORES, "day")
-        self.models = self._table("models", MODEL_RECORD)
-        self.profiles = self._table("profiles", DECILE_PROFILE)
-        self.checks = self._table("drift_checks", DRIFT_CHECKS)
+        self.first_model, self.read_reviews = first_model, read_reviews
+        self.first_new_id, self.min_samples = first_new_id, min_samples
+        self.flows = self._flow_ledger(*MODEL_FEATURES)
+        self.scores = self._log("scores", LIVE_SCORES, "day")
+        self.models = self._log("models", MODEL_RECORD)
+        self.profiles = self._log("profiles", DECILE_PROFILE)
+        self.checks = self._log("drift_checks", DRIFT_CHECKS)
 
     def select(self, flows: DataFrame) -> DataFrame:
         return flows.select(*self.flows.columns)
 
     def live_model(self, batch_id: int | None = None) -> LinearModel:
         """The model that scores the given batch, by default the next one."""
-        record = self.models.current(before=batch_id).first()
+        record = self.models.latest(before=batch_id).first()
         return self.first_model if record is None else LinearModel.from_record(record)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        model = self.live_model(batch_id)
-        self.scores.append(model.score(self.flows.admit(batch, batch_id), "day", "flow_id", "received_at"), batch_id)
-
-        profiled, checked = self.profiles.last_batch_id(batch_id), self.checks.last_batch_id(batch_id)
-        unchecked = self.flows.table.history(since=max(profiled, checked) + 1)
-        if unchecked.count() < self.min_flows:
+        model, fresh = self.live_model(batch_id), self.flows.admit(batch, batch_id)
+        arrival = Period.of(fresh, "received_at")
+        if not arrival.days:
             return
-        if profiled >= 0:
-            recent = self.flows.table.history(since=profiled + 1)
-            if not (self._has_drifted(unchecked, batch_id) and self._retrain(model, recent, batch_id)):
-                return
-        self.profiles.append(decile_profile(unchecked), batch_id)
-
-    def _has_drifted(self, flows: DataFrame, batch_id: int) -> bool:
-        self.checks.append(stability_index(flows, self.profiles.current(before=batch_id)), batch_id)
-        return not self.checks.current().where("drifted").isEmpty()
+        self.scores.append(model.score(fresh, "day", "flow_id", "received_at"), batch_id)
 
-    def _retrain(self, outgoing: LinearModel, recent: DataFrame, batch_id: int) -> bool:
+        profile = self.profiles.latest(before=batch_id).collect()
+        if not profile:
+            self.profiles.append(decile_profile(fresh), batch_id)
+            return
+        checked, verdicts = self._check(profile, arrival, batch_id)
+        if any(verdict["drifted"] for verdict in verdicts):
+            is_new_norm = self._retrain(model, arrival, batch_id)
+        else:
+            is_new_norm = verdicts[0]["flows"] >= 2 * profile[0].base_flows
+        if is_new_norm:
+            self.profiles.append(decile_profile(checked), batch_id)
+
+    def _check(self, profile: list[Row], arrival: Period, batch_id: int) -> tuple[DataFrame, list[dict]]:
+        """Log a verdict per feature on this batch and those still in doubt, and return their flows and verdicts."""
+        first_batch, days = batch_id, arrival.days
+        previous = self.checks.batch(batch_id - 1).where(F.col(BATCH_ID) > profile[0].batch_id).collect()
+        if any(row.psi > DRIFT_LIMIT for row in previous) and not any(row.drifted for row in previous):
+            first_batch, days = previous[0].first_batch, days.union(previous[0].days)
+        flows = self.flows.table.history(days).where(F.col(BATCH_ID) >= first_batch)
+
+        compared = compare_with_profile(flows, small_table(self.spark, map(Row.asDict, profile), DECILE_PROFILE))
+        verdicts = [row.asDict() | {"first_batch": first_batch, "days": sorted(days)} for row in compared.collect()]
+        for verdict in verdicts:
+            verdict["drifted"] &= verdict["gap"] > _chance_gap(verdict["flows"], profile[0].base_flows)
+        self.checks.append(small_table(self.spark, verdicts, DRIFT_CHECKS), batch_id)
+        return flows, verdicts
+
+    def _retrain(self, outgoing: LinearModel, arrival: Period, batch_id: int) -> bool:
         """Fit and store the next model, and tell whether there were enough labels to do so."""
-        stream_time = recent.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        reviews = self.read_reviews().where(F.col("reviewed_at") <= F.timestamp_micros(F.lit(stream_time)))
+        known = self.read_reviews().where(F.col("reviewed_at") <= F.timestamp_micros(F.lit(arrival.last)))
+        labels = deciding_reviews(known).where(~F.col("withdrawn")).select("flow_id", "label")
         try:
-            with cached(labelled_samples(with_reviewed_labels(recent, reviews))) as samples:
-                fitted, _ = fit_balanced(winsorize(samples), self.min_samples)
+            # Too few reviews show without reading any flows.
+            require_both_labels(count_labels(labels), self.min_samples)
+            samples = labelled_samples(self.flows.records().join(labels, "flow_id"))
+            fitted, _ = fit_balanced(samples, self.min_samples, 1 / (LIVE_MODEL_FLOWS * CURVATURE_PER_FLOW), outgoing)
         except NotEnoughSamples as shortage:
             log.warning("batch %d: traffic has drifted, but %s", batch_id, shortage)
             return False
@@ -100,3 +131,8 @@ class SelfRetrainingScorer(StreamJob):
 
     def result(self) -> DataFrame:
         return self.scores.history().drop("day")
+
+
+def _chance_gap(flows: int, base_flows: int) -> float:
+    """The Kolmogorov-Smirnov bound on how far two samples of the same traffic differ, over all features."""
+    return math.sqrt(math.log(2 * len(MODEL_FEATURES) / FALSE_ALARM_RATE) * (1 / flows + 1 / base_flows) / 2)

@@ -3,13 +3,21 @@
 import pytest
 
 from flowweir.schema import BIGINT, STRING, columns
-from flowweir.sources.batch_table import BatchTable
+from flowweir.sources import batch_table
+from flowweir.sources.batch_table import BatchLog, StateTable
 from tests.builders import fail_on_call, rows_of, table
 
+LAYOUT = columns(part=STRING, key=STRING, n=BIGINT)
+
+
+@pytest.fixture
+def logged(spark, tmp_path):
+    return BatchLog(spark, str(tmp_path / "a log"), LAYOUT, "part")
+
 
 @pytest.fixture
-def stored(spark, tmp_path):
-    return BatchTable(spark, str(tmp_path / "a table"), columns(part=STRING, key=STRING, n=BIGINT), "part")
+def state(spark, tmp_path):
+    return StateTable(spark, str(tmp_path / "a table"), LAYOUT, "part")
 
 
 @pytest.fixture
@@ -17,37 +25,35 @@ def rows(spark):
     return lambda *values: table(spark, "part string, key string, n long", values)
 
 
-def test_a_new_table_is_empty(stored):
-    assert rows_of(stored.history()) == rows_of(stored.current()) == []
-    assert (stored.last_batch_id(), stored.next_batch_id()) == (-1, 0)
+def test_new_tables_are_empty(logged, state):
+    assert rows_of(logged.history()) == rows_of(logged.latest()) == rows_of(state.current()) == []
 
 
-def test_appending_a_batch_again_replaces_it(stored, rows):
-    stored.append(rows(("a", "x", 1)), 0)
+def test_appending_a_batch_again_replaces_it(logged, rows):
+    logged.append(rows(("a", "x", 1)), 9)
     for _ in range(2):
-        stored.append(rows(("a", "y", 2), ("b", "z", 3)), 1)
-    assert rows_of(stored.history(), "key", "batch_id") == [("x", 0), ("y", 1), ("z", 1)]
-    assert rows_of(stored.history({"a"}, since=1), "key") == [("y",)]
+        logged.append(rows(("a", "y", 2), ("b", "z", 3)), 10)
+    assert rows_of(logged.history(), "key", "batch_id") == [("x", 9), ("y", 10), ("z", 10)]
+    assert rows_of(logged.batch(10, {"a"}), "key") == [("y",)]
+    assert rows_of(logged.latest(), "key") == [("y",), ("z",)]
+    assert rows_of(logged.latest(before=10)) == rows_of(logged.history({"a"}, before=10)) == [("a", "x", 1, 9)]
 
 
-def test_a_replaced_partition_may_become_empty_and_earlier_states_stay_readable(stored, rows):
-    stored.replace(rows(("a", "x", 1), ("b", "y", 2), ("c", "z", 3)), (), 9)
-    stored.replace(rows(("a", "x", 5)), {"a", "b"}, 10)
-    assert rows_of(stored.current()) == [("a", "x", 5), ("c", "z", 3)]
-    assert rows_of(stored.current({"b"}, before=10)) == [("b", "y", 2)]
+def test_a_replaced_partition_may_become_empty_and_leaves_no_earlier_rows(spark, state, rows):
+    state.replace(rows(("a", "x", 1), ("b", "y", 2), ("c", "z", 3)), (), 9)
+    assert state.replace(rows(("a", "x", 5)), {"b"}, 10) == {"a", "b"}
+    on_disk = rows_of(spark.read.parquet(state.path), *LAYOUT.names)
+    assert rows_of(state.current()) == on_disk == [("a", "x", 5), ("c", "z", 3)]
 
 
-def test_accumulating_a_batch_again_adds_it_once(stored, rows):
-    stored.accumulate(rows(("a", "x", 1), ("b", "x", 1)), ["part", "key"], 0)
-    for _ in range(2):
-        stored.accumulate(rows(("a", "x", 2), ("a", "y", 4)), ["part", "key"], 1)
-    assert rows_of(stored.current()) == [("a", "x", 3), ("a", "y", 4), ("b", "x", 1)]
-
-
-def test_an_uncommitted_batch_is_invisible_and_keeps_its_number(stored, rows, monkeypatch):
-    stored.append(rows(("a", "x", 1)), 0)
-    fail_on_call(monkeypatch, BatchTable, "_commit", 1)
+@pytest.mark.parametrize("stop", [(StateTable, "_commit"), (batch_table, "overwrite_partitions")])
+def test_a_stopped_batch_is_invisible_and_adds_once_however_often_it_is_repeated(state, rows, monkeypatch, stop):
+    state.accumulate(rows(("a", "x", 1), ("b", "x", 1)), ["part", "key"], 0)
+    increments = rows(("a", "x", 2), ("a", "y", 4))
+    fail_on_call(monkeypatch, *stop, 1)
     with pytest.raises(OSError, match="simulated"):
-        stored.append(rows(("a", "y", 2)), 1)
-    assert rows_of(stored.current()) == [("a", "x", 1)]
-    assert (stored.last_batch_id(), stored.next_batch_id()) == (0, 2)
+        state.accumulate(increments, ["part", "key"], 1)
+    assert rows_of(state.current()) == [("a", "x", 1), ("b", "x", 1)]
+    for _ in range(2):
+        state.accumulate(increments, ["part", "key"], 1)
+    assert rows_of(state.current()) == [("a", "x", 3), ("a", "y", 4), ("b", "x", 1)]

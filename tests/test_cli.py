@@ -1,9 +1,12 @@
 """The command line, from made-up CSV files to a scored table."""
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from flowweir.cli import EXIT_REFUSED, main
-from tests.builders import flow, review, write_csv, write_tables
+from flowweir.ml.linear_model import LinearModel
+from flowweir.ml.registry import ModelRegistry
+from tests.builders import flow, review, rows_of, table, write_csv, write_tables
 
 
 @pytest.fixture
@@ -41,13 +44,50 @@ def test_other_kinds_of_model_train_from_the_warehouse(run, small_dir, tmp_path,
     run("archive", small_dir, tmp_path / "lake")
     run("load-warehouse", tmp_path / "lake", f"{namespace}.flows", f"{namespace}.summary")
     assert column in run("train", f"{namespace}.flows", tmp_path / "model", tmp_path / "runs", "--kind", kind)
+    scores = run("score", small_dir, tmp_path / "model", f"{namespace}.scores")
+    assert ("probability" if kind == "tuned" else column) in scores
+
+
+def test_scoring_with_a_registry_uses_the_promoted_model(spark, run, tmp_path, namespace):
+    data_dir, registry = write_tables(tmp_path, flow_records=[flow(1)]), ModelRegistry(spark, f"{tmp_path}/registry")
+    for promoted in (True, False, True, False, False):
+        registry.add(LinearModel(0.0, ()), promoted)
+    run("score", data_dir, registry.path, f"{namespace}.scores")
+    assert rows_of(spark.table(f"{namespace}.scores"), "model_id") == [(3,)]
+    registry.versions().drop("promoted").write.parquet(f"{tmp_path}/heap")
+    assert main(["score", data_dir, f"{tmp_path}/heap", f"{namespace}.scores"]) == EXIT_REFUSED
+
+
+def test_tables_are_copied_from_and_to_a_database_with_credentials_from_the_environment(
+    spark, run, namespace, monkeypatch
+):
+    calls, extent = [], table(spark, "low long, high long", [(5, 90)])
+    monkeypatch.setattr(DataFrameReader, "load", lambda _reader, **options: calls.append(options) or extent)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _writer, **options: calls.append(options))
+    # The address and the password are made up.
+    monkeypatch.setenv("FLOWWEIR_JDBC_PASSWORD", "made-up")
+    assert "90" in run("fetch", "jdbc:postgresql://warehouse.example/flows", "events", f"{namespace}.events")
+    run("export", f"{namespace}.events", "jdbc:postgresql://warehouse.example/flows", "copy", "--mode", "replace")
+    assert [call["password"] for call in calls] == ["made-up"] * 3 and "truncate" not in calls[-1]
 
 
 def test_the_jobs_on_collected_flows(run, tmp_path, namespace):
-    data_dir = write_tables(tmp_path, flow_records=[flow(1), flow(2, label=7)], label_reviews=[review(1, 1, 60)])
+    data_dir = write_tables(tmp_path, flow_records=[flow(1), flow(2, label=7)])
     assert "invalid_label" in run("quarantine", data_dir, tmp_path / "published", f"{namespace}.quarantine")
     assert "Normal" in run("load-days", data_dir, namespace, "2025-03-04")
-    assert "DoS" in run("merge-reviews", data_dir, tmp_path / "reviewed")
+
+
+def test_sql_and_training_see_merged_reviews(spark, run, tmp_path, namespace):
+    reviews = [review(n, n, 60, withdrawn=n >= 6) for n in range(10)]
+    data_dir = write_tables(tmp_path, flow_records=[flow(n, sttl=n) for n in range(20)], label_reviews=reviews)
+    flows = f"{namespace}.flows"
+    run("archive", data_dir, tmp_path / "lake")
+    run("load-warehouse", tmp_path / "lake", flows, f"{namespace}.summary")
+    assert "DoS" in run("merge-reviews", data_dir, flows)
+    assert "16/6" in run("sql", f"SELECT count(*) || '/' || sum(label) FROM {flows}")
+    run("train", flows, tmp_path / "model", tmp_path / "runs")
+    logged = dict(rows_of(spark.read.parquet(f"{tmp_path}/runs/run_entries.parquet"), "entry_name", "text_value"))
+    assert (logged["total_samples"], logged["attack_samples"]) == ("16", "6")
 
 
 def test_refused_input_has_its_own_exit_status(spark, tmp_path):

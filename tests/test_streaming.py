@@ -10,7 +10,8 @@ from flowweir.errors import InputRefused
 from flowweir.ml.linear_model import LinearModel, newest_saved_model
 from flowweir.queries import streams
 from flowweir.queries.quality import QUARANTINE_BAD_FLOWS_SQL
-from flowweir.sources.batch_table import BatchTable
+from flowweir.sources import storage
+from flowweir.sources.batch_table import BatchLog, StateTable
 from flowweir.sources.tables import read_table, stream_table
 from flowweir.streaming.alerts import FloodAlerts, ScoreAlerts
 from flowweir.streaming.curation import LakeCurator
@@ -18,7 +19,7 @@ from flowweir.streaming.episodes import AttackEpisodes
 from flowweir.streaming.monitors import AttackMonitor, LiveSummary
 from flowweir.streaming.outcomes import DetectorOutcomes
 from flowweir.streaming.retraining import SelfRetrainingScorer
-from tests.builders import at, deliver, flow, review, rows_of
+from tests.builders import at, deliver, fail_on_call, flow, frame, review, rows_of
 from tests.comparison import assert_same_rows, connect
 from tests.odd_data import odd_tables
 
@@ -71,7 +72,8 @@ def test_shuffled_batches_and_two_crashes_give_the_batch_result(spark, odd_dir,
         for records in (tables[name][0::3], tables[name][1::3], [], tables[name][2::3]):
             deliver(tmp_path, name, records)
     crash_once_in_batch(monkeypatch, kind, "process", 1, after=True)
-    crash_once_in_batch(monkeypatch, BatchTable, "_commit", 3, after=False)
+    midway = (BatchLog, "append") if kind in (LakeCurator, ScoreAlerts, DetectorOutcomes) else (StateTable, "replace")
+    crash_once_in_batch(monkeypatch, *midway, 3, after=True)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="simulated"):
             catch_up(restarted(), tmp_path)
@@ -80,18 +82,19 @@ def test_shuffled_batches_and_two_crashes_give_the_batch_result(spark, odd_dir,
         assert_holds(restarted().quarantine.history(), odd_dir, QUARANTINE_BAD_FLOWS_SQL)
 
 
-def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
-    job = LiveSummary(spark, str(tmp_path / "job"))
+def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path, namespace):
+    job = LiveSummary(spark, str(tmp_path / "job"), f"{namespace}.summary")
+    statement = f"SELECT label, flow_count FROM {namespace}.summary"
     deliver(tmp_path, "flow_records", [flow(1)])
     query = job.start(stream_table(spark, str(tmp_path), "flow_records"), interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert rows_of(job.result(), "label", "flow_count") == [(0, 1)]
+        assert rows_of(job.result(), "label", "flow_count") == rows_of(spark.sql(statement)) == [(0, 1)]
         deliver(tmp_path, "flow_records", [flow(1), flow(2), flow(3, label=1)])
         # The first call may be answered by a look at the folder that began before the delivery.
         for _ in range(2):
             query.processAllAvailable()
-        assert rows_of(job.result(), "label", "flow_count") == [(0, 2), (1, 1)]
+        assert rows_of(job.result(), "label", "flow_count") == rows_of(spark.sql(statement)) == [(0, 2), (1, 1)]
     finally:
         query.stop()
 
@@ -111,6 +114,24 @@ def test_a_late_flow_joins_two_episodes_across_midnight(spark, tmp_path):
     assert rows_of(catch_up(job, tmp_path), "flows", "victims", "total_bytes") == [(3, 2, 450)]
 
 
+def test_a_flow_with_a_wrong_clock_leaves_other_days_untouched(spark, tmp_path):
+    job = AttackEpisodes(spark, str(tmp_path / "job"))
+    job.process(frame(spark, [flow(day, day * DAY + 3_600, label=1) for day in range(4)]), 0)
+    files = {*job.targets.current().inputFiles(), *job.result().inputFiles()}
+    job.process(frame(spark, [flow(9, -at(0).timestamp(), label=1, received_at=at(4 * DAY))]), 1)
+    assert files < {*job.targets.current().inputFiles(), *job.result().inputFiles()}
+    assert job.result().count() == 5
+
+
+def test_neither_file_system_calls_nor_stored_summaries_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    job, calls, costs = LiveSummary(spark, str(tmp_path)), fail_on_call(monkeypatch, storage, "_locate"), []
+    for batch_id in range(5):
+        calls.clear()
+        job.process(frame(spark, [flow(batch_id)]), batch_id)
+        costs.append((len(calls), len(list(tmp_path.glob("summary*/**/*")))))
+    assert len(set(costs[1:])) == 1 and rows_of(job.result(), "flow_count") == [(5,)]
+
+
 def test_a_flood_alert_is_withdrawn_when_answers_outweigh_it(spark, tmp_path):
     job = FloodAlerts(spark, str(tmp_path / "job"), min_flows=2)
     late = flow(3, state="INT", received_at=at(3_601))
@@ -131,6 +152,12 @@ def test_a_waiting_score_is_matched_when_its_flow_comes(spark, tmp_path):
     assert rows_of(catch_up(job, tmp_path), "outcome") == [("tp",)]
 
 
+def scorer(spark, inbox):
+    silent = LinearModel(-1.0, (), model_id=4)
+    read_reviews = functools.partial(read_table, spark, str(inbox), "label_reviews")
+    return SelfRetrainingScorer(spark, f"{inbox}/job", silent, read_reviews)
+
+
 def test_drift_brings_a_model_trained_on_the_reviews_known_by_then(spark, tmp_path, monkeypatch):
     draw = random.Random(3)
     for day in range(5):
@@ -144,16 +171,29 @@ def test_drift_brings_a_model_trained_on_the_reviews_known_by_then(spark, tmp_pa
     deliver(tmp_path, "label_reviews", [review(n, 2_000 + n, 2.5 * DAY, n % 2) for n in range(60)])
     deliver(tmp_path, "label_reviews", [review(100 + n, 2_000 + n, 9 * DAY, 1 - n % 2) for n in range(300)])
 
-    def restarted():
-        silent = LinearModel(-1.0, (), model_id=4)
-        read_reviews = functools.partial(read_table, spark, str(tmp_path), "label_reviews")
-        return SelfRetrainingScorer(spark, f"{tmp_path}/job", silent, read_reviews)
-
     crash_once_in_batch(monkeypatch, SelfRetrainingScorer, "process", 3, after=True)
     with pytest.raises(StreamingQueryException, match="simulated"):
-        catch_up(restarted(), tmp_path)
-    scores = catch_up(restarted(), tmp_path)
+        catch_up(scorer(spark, tmp_path), tmp_path)
+    scores = catch_up(scorer(spark, tmp_path), tmp_path)
     batches = rows_of(scores.groupBy("batch_id", "model_id").count())
     assert batches == [(0, 4, 500), (1, 4, 500), (2, 4, 500), (3, 4, 500), (4, 5, 500)]
     assert scores.where("model_id = 5 AND prediction = flow_id % 2").count() == 500
-    assert rows_of(restarted().checks.history().where("drifted"), "batch_id", "feature") == [(2, "dur"), (3, "dur")]
+    drifted = scorer(spark, tmp_path).checks.history().where("drifted")
+    assert rows_of(drifted, "batch_id", "feature") == [(2, "dur"), (3, "dur")]
+
+
+def test_small_batches_add_up_to_drift_and_only_reviews_make_a_model(spark, tmp_path):
+    job, sizes = scorer(spark, tmp_path), [100, 3, 3, 3]
+    deliver(tmp_path, "label_reviews", [])
+    for batch_id, size in enumerate(sizes):
+        flows = [flow(batch_id * 1_000 + n, batch_id * DAY, dur=n + 500.0 * batch_id, label=n % 2) for n in range(size)]
+        job.process(frame(spark, flows), batch_id)
+    checks = rows_of(job.checks.history().where("feature = 'dur'"), "flows", "drifted")
+    assert checks == [(3, False), (6, False), (9, True)] and job.live_model().model_id == 4
+
+    # Analysts call the longer flows of the first day attacks, but withdraw the longest, whatever label they give.
+    verdicts = [review(n, n, DAY, int(30 <= n < 60), withdrawn=n >= 60) for n in range(100)]
+    deliver(tmp_path, "label_reviews", verdicts)
+    job.process(frame(spark, flows), len(sizes) - 1)
+    judged = job.live_model().score(frame(spark, [flow(1, dur=25.0), flow(2, dur=35.0)]), "flow_id")
+    assert rows_of(judged, "flow_id", "model_id", "prediction") == [(1, 5, 0), (2, 5, 1)]

@@ -1,5 +1,6 @@
 """The logistic models against exact fits in NumPy, and the jobs around them."""
 
+import itertools
 import math
 
 import numpy as np
@@ -7,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flowweir.errors import MissingInput, NotEnoughSamples
+from flowweir.ml import logistic
 from flowweir.ml.linear_model import LinearModel, Term
 from flowweir.ml.logistic import Objective, fit_models
 from flowweir.ml.registry import ModelRegistry
 from flowweir.ml.run_log import Run, RunLog, now
-from flowweir.ml.samples import Scaling, balanced_weights, count_labels, labelled_samples
-from flowweir.operators.splitting import stratified_folds
+from flowweir.ml.samples import Scaling, balanced_weights, labelled_samples
+from flowweir.operators.splitting import Lottery
 from flowweir.plans import baseline, loading, scoring, training, tuning
 from flowweir.plans.retry import Retry
 from flowweir.queries import scoring as scoring_queries, training as queries
@@ -20,9 +22,9 @@ from flowweir.queries.common import model_flows
 from flowweir.queries.samples import random_split, stratified_split
 from flowweir.reports.runs import compare_runs
 from flowweir.schema import BASELINE_FEATURES, MODEL_FEATURES
-from flowweir.sources.delivery import landed_delivery
+from flowweir.sources.delivery import landed_delivery, read_delivery_folder
 from tests import exact
-from tests.builders import by_flow, fail_on_call, flow, frame, rows_of, table, write_tables
+from tests.builders import by_flow, fail_on_call, flow, frame, rows_of, table, write_csv, write_tables
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -69,10 +71,11 @@ def test_the_baseline_is_the_exact_minimiser_on_unscaled_features(spark, data_di
     assert scored.probability.to_numpy() == pytest.approx(exact.sigmoid(inputs @ point[:-1] + point[-1]), abs=1e-5)
 
 
-def test_an_enormous_outlier_and_a_constant_feature_do_not_stall_the_fit(spark):
-    rows = [*((float(n % 50), 4e9, int(n % 50 + n % 7 * 5 > 40)) for n in range(350)), (1e12, 4e9, 1)]
+@pytest.mark.parametrize("outlier", [1e12, 1e18])
+def test_an_enormous_outlier_and_a_constant_feature_do_not_stall_the_fit(spark, outlier):
+    rows = [*((float(n % 50), 4e9, int(n % 50 + n % 7 * 5 > 40)) for n in range(350)), (outlier, 4e9, 1)]
     features = ["sbytes", "dbytes"]
-    samples = table(spark, "sbytes double, dbytes double, label int", rows)
+    samples = table(spark, "sbytes double, dbytes double, label int", rows).coalesce(1)
     (model,) = fit_models(samples, [Objective(Scaling.unscaled(features))], features, 200)
     values, _, labels = map(np.array, zip(*rows))
     slope, intercept = exact.minimise(values[:-1, None], labels[:-1], np.ones(350))
@@ -80,6 +83,29 @@ def test_an_enormous_outlier_and_a_constant_feature_do_not_stall_the_fit(spark):
     assert found == pytest.approx(exact.sigmoid(slope * values + intercept), abs=1e-4)
 
 
+@pytest.mark.parametrize("outlier", [1e13, 1e15, 1e18])
+def test_the_descent_reaches_the_least_loss_with_an_outlier_in_any_feature(small_dir, outlier):
+    flows = exact.distinct_flows(small_dir).query("label in (0, 1)")
+    usual, labels = flows[list(BASELINE_FEATURES)].to_numpy(), flows.label.to_numpy()
+
+    def sums(inputs, labels, point):
+        design = np.column_stack([inputs, np.ones(len(inputs))]) * (2 * labels - 1)[:, None]
+        right, wrong = exact.sigmoid(design @ point), exact.sigmoid(-design @ point)
+        curvature = (design.T * right * wrong) @ design
+        return np.concatenate([[np.logaddexp(0, -design @ point).sum()], -wrong @ design, curvature.ravel()])
+
+    free = exact.minimise(usual, labels, np.ones(len(labels)))
+    for feature, label in itertools.product(np.eye(len(BASELINE_FEATURES)), (0, 1)):
+        # At the optimum the outlier costs nothing. If the feature's weight would speak against it, that is 0.
+        allowed = usual if (free[:-1] @ feature > 0) == label else usual * (1 - feature)
+        least = sums(allowed, labels, exact.minimise(allowed, labels, np.ones(len(labels))))[0]
+        samples = np.vstack([usual, outlier * feature]), np.append(labels, label)
+        descent = logistic._Descent(Objective(Scaling.unscaled(BASELINE_FEATURES)), BASELINE_FEATURES)
+        for _ in itertools.takewhile(lambda _: not descent.finished, range(baseline.MAX_ITERATIONS)):
+            descent.advance(sums(*samples, descent.best + descent.step))
+        assert descent.finished and sums(*samples, descent.best + descent.step)[0] == pytest.approx(least, rel=1e-4)
+
+
 def test_the_published_coefficients_are_those_of_the_whole_split(spark, data_dir):
     terms = queries.classifier_coefficients(spark, data_dir).toPandas().set_index("term")
     flows = exact.labelled(exact.distinct_flows(data_dir), "train")
@@ -130,6 +156,40 @@ def test_a_stop_while_logging_leaves_no_finished_run(run_log, monkeypatch):
     assert rows_of(compare_runs(run_log.runs(), run_log.entries()), "model_type", "roc_auc") == [("b", None)]
 
 
+def test_a_run_whose_logging_is_retried_is_logged_once_under_its_id(spark, namespace, tmp_path, run_log, monkeypatch):
+    def append_and_lose_the_answer(log, *runs):
+        monkeypatch.undo()
+        log.append(*runs)
+        if not attempts:
+            attempts.append(runs)
+            raise OSError("simulated outage")
+
+    attempts, flow_table = [], f"{namespace}.flows"
+    loading.reload_flows(frame(spark, separable_flows()), flow_table)
+    monkeypatch.setattr(RunLog, "append", append_and_lose_the_answer)
+    report = training.run_tracked_training(spark, flow_table, f"{tmp_path}/model", run_log, Retry(1, delay=0))
+    assert attempts and rows_of(run_log.runs(), "run_id") == rows_of(report, "run_id")
+    assert run_log.entries().count() == 15
+
+
+def test_flows_without_ids_get_the_same_validation_part_however_they_are_loaded(spark, namespace, tmp_path):
+    flows = [flow(None, label=n % 2, sttl=n % 2 * 20 + n % 70) for n in range(200)]
+    parts = []
+    for loaded in (frame(spark, flows).coalesce(1), frame(spark, flows[::-1]).repartition(5)):
+        loading.reload_flows(loaded, f"{namespace}.flows")
+        scored = training.train_classifier(spark, f"{namespace}.flows", f"{tmp_path}/model").scored
+        parts.append(by_flow(scored.where("subset = 'validation'")).margin.to_dict())
+    assert len(parts[0]) == 40 and parts[0] == pytest.approx(parts[1])
+
+
+def test_a_label_beyond_32_bits_is_no_sample_of_the_baseline_chain(spark, tmp_path, namespace, run_log):
+    labels = [n % 2 for n in range(38)] + ["Inf", "1.9"] + ["3000000000", "-1e30"] * 5
+    write_csv(tmp_path / "flows.csv", "dur,label", *(f"{n},{label}" for n, label in enumerate(labels)))
+    delivery = read_delivery_folder(spark, str(tmp_path))
+    figures = baseline.run_baseline_chain(delivery, f"{tmp_path}/features", f"{namespace}.features", run_log)
+    assert rows_of(figures, "feature_rows", "attack_samples", "fit_samples", "holdout_samples") == [(50, 20, 28, 12)]
+
+
 def test_the_baseline_chain_can_be_rerun(spark, medium_dir, tmp_path, namespace, run_log, monkeypatch):
     def run():
         delivery = landed_delivery(spark, medium_dir)
@@ -146,8 +206,8 @@ def test_the_baseline_chain_can_be_rerun(spark, medium_dir, tmp_path, namespace,
 
 
 def test_a_holdout_with_one_label_logs_area_zero(spark, namespace, run_log):
-    keys = table(spark, "row_id long", [(1,), (2,), (3,)])
-    fit_key = rows_of(baseline.random_split(keys, "row_id", 3).where("subset = 'fit'"))[0][0]
+    keys = table(spark, "row_id long, label int", [(1, 0), (2, 0), (3, 0)])
+    fit_key = rows_of(Lottery(keys, "row_id").random_split().where("subset = 'fit'"))[0][0]
     flows = frame(spark, [flow(key, label=int(key == fit_key)) for key in (1, 2, 3)])
     flows.write.saveAsTable(f"{namespace}.features")
     assert baseline.train_baseline(spark, f"{namespace}.features", run_log, "flow_id").roc_auc == 0
@@ -157,7 +217,7 @@ def test_cross_validation_matches_separate_exact_fits(spark, odd_dir, tmp_path,
     flows = model_flows(spark, odd_dir)
     report = tuning.tune_regularization(flows, f"{tmp_path}/model", run_log).toPandas()
     samples = labelled_samples(flows, "flow_id", split="train")
-    dealt = by_flow(stratified_folds(samples, "flow_id", count_labels(samples), 5))
+    dealt = by_flow(Lottery(samples, "flow_id").stratified_folds(5))
     assert len(report) == 25 and run_log.runs().count() == 5
     for cell in report.itertuples():
         held_out = dealt[dealt.fold == cell.fold]

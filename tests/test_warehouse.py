@@ -4,15 +4,14 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from flowweir.errors import InputRefused, LoadMismatch, MissingInput
-from flowweir.plans import baseline, loading
-from flowweir.plans.corrections import ReviewedFlowTable
+from flowweir.plans import baseline, corrections, loading
 from flowweir.plans.incremental import DailyWarehouse
 from flowweir.queries.warehouse import INCREMENTAL_DAILY_LOAD_SQL, MERGE_LABEL_REVIEWS_SQL
 from flowweir.schema import LABEL_REVIEWS
 from flowweir.sources import warehouse
-from flowweir.sources.batch_table import BatchTable
 from flowweir.sources.jdbc import JdbcWarehouse
 from flowweir.sources.lake import overwrite_lake
 from flowweir.sources.tables import read_flows, read_table
@@ -83,54 +82,80 @@ def test_a_stopped_daily_load_goes_on_where_it_was(spark, odd_dir, namespace, mo
     fail_on_call(monkeypatch, DailyWarehouse, step, 2)
     with pytest.raises(OSError, match="simulated"):
         daily.load(records, days_per_commit=4)
-    done = [day for (day,) in rows_of(daily.table("completed_loads"), "load_day")]
-    first_files = {path for path in daily.table("daily_flows").inputFiles() if any(str(day) in path for day in done)}
+    numbers, done = zip(*rows_of(daily.table("completed_loads"), "day_number", "load_day"))
+    first_files = {path for path in daily.table("daily_flows").inputFiles() if any(f"={n}/" in path for n in numbers)}
 
-    assert len(done) == 4 and min(daily.load(records, days_per_commit=4)) > max(done)
+    assert first_files and len(done) == 4 and min(daily.load(records, days_per_commit=4)) > str(max(done))
     assert first_files < set(daily.table("daily_flows").inputFiles())
     assert daily.load(records) == []
-    history = daily.table("summary_history").drop("timed_flows", "total_duration")
+    history = daily.table("summary_history").drop("day_number", "timed_flows", "total_duration")
     assert_matches_sql(history, odd_dir, INCREMENTAL_DAILY_LOAD_SQL)
 
 
 def test_a_daily_load_updates_and_inserts_summary_rows(spark, namespace):
     daily = DailyWarehouse(spark, namespace)
     records = frame(spark, [flow(1), flow(2, DAY, dur=2.5), flow(3, DAY, label=1)])
-    assert daily.load(records, before=date(2025, 3, 4)) == [date(2025, 3, 3)]
+    assert daily.load(records, before=date(2025, 3, 4)) == ["2025-03-03"]
     for name in ("daily_flows", "summary_history", "current_summary", "completed_loads"):
         spark.sql(f"DROP TABLE {namespace}.{name}")
-    assert daily.load(records) == [date(2025, 3, 4)]
+    assert daily.load(records) == ["2025-03-04"]
     assert rows_of(daily.table("current_summary"), "label", "flow_count", "avg_duration") == [(0, 2, 2.0), (1, 1, 1.5)]
     with pytest.raises(InputRefused, match="2025-03-02"):
         daily.load(frame(spark, [flow(4, -DAY)]))
 
 
-def test_reviews_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
-    stored, reviews = ReviewedFlowTable(spark, str(tmp_path)), read_table(spark, odd_dir, "label_reviews")
-    stored.load(read_flows(spark, odd_dir))
+def test_days_at_the_edges_of_the_calendar_are_loaded(spark, namespace):
+    days = ["0001-01-01", "1582-10-10", "2025-03-03", "9999-12-31"]
+    arrivals = F.lit([f"{day} 23:59:59Z" for day in days])[F.col("flow_id")].cast("timestamp")
+    daily = DailyWarehouse(spark, namespace)
+    assert daily.load(frame(spark, map(flow, range(4))).withColumn("received_at", arrivals)) == days
+    history = daily.table("summary_history").withColumn("load_day", F.col("load_day").cast("string"))
+    assert rows_of(history, "load_day", "flow_count") == list(zip(days, range(1, 5)))
+
+
+def test_new_flows_of_a_completed_day_are_reported_once_and_mere_copies_are_not(spark, namespace, caplog):
+    daily = DailyWarehouse(spark, namespace)
+    for offered in ([flow(1)], [flow(1)] * 2, [flow(1), flow(2)], [flow(1), flow(2), flow(2)]):
+        daily.load(frame(spark, offered))
+    assert caplog.text.count("1 flows of completed days were not loaded") == 1
+    assert [rows_of(daily.table(name), "flow_id") for name in ("daily_flows", "late_flows")] == [[(1,)], [(2,)]]
+
+
+def test_reviews_may_come_in_any_order_and_twice(spark, odd_dir, namespace):
+    reviews = read_table(spark, odd_dir, "label_reviews")
+    warehouse.replace_table(read_flows(spark, odd_dir).distinct(), f"{namespace}.flows")
     for part in ("review_id >= 100", "review_id < 50", "review_id BETWEEN 40 AND 110"):
-        stored.merge(reviews.where(part))
-    stored.load(read_flows(spark, odd_dir))
-    flows = stored.flows().select("flow_id", "dataset_split", "label", "attack_cat", "review_id", "label_changed")
+        merged = corrections.merge_reviews(reviews.where(part), f"{namespace}.flows")
+    flows = merged.select("flow_id", "dataset_split", "label", "attack_cat", "review_id", "label_changed")
     assert_matches_sql(flows, odd_dir, MERGE_LABEL_REVIEWS_SQL)
 
 
-def test_a_merge_is_all_or_nothing_and_touches_only_its_days(spark, tmp_path, monkeypatch):
+def test_merges_write_only_new_verdicts_and_outlast_stops_reloads_and_sessions(spark, monkeypatch):
     def merge(*reviews):
-        stored.merge(frame(spark, reviews, LABEL_REVIEWS))
+        corrections.merge_reviews(frame(spark, reviews, LABEL_REVIEWS), "merged")
 
-    stored = ReviewedFlowTable(spark, str(tmp_path))
-    stored.load(frame(spark, [flow(1), flow(2, DAY)]))
-    fail_on_call(monkeypatch, BatchTable, "_commit", 1)
+    def seen_in_sql():
+        return rows_of(spark.sql("SELECT flow_id, label, label_changed, sbytes FROM merged"))
+
+    with pytest.raises(MissingInput):
+        merge()
+    files = set(loading.reload_flows(frame(spark, [flow(1), flow(2, DAY)]), "merged").inputFiles())
+    fail_on_call(monkeypatch, corrections, "_apply_verdicts", 1)
     with pytest.raises(OSError, match="simulated"):
-        merge(review(1, 1, 10))
+        merge(review(2, 2, 10, withdrawn=True))
     merge(review(2, 2, 10, withdrawn=True))
-    assert rows_of(stored.flows(), "flow_id", "label") == [(1, 0)]
-    assert [path.name for path in tmp_path.glob("received_day=2025-03-04/batch_id=2/*")] == ["withdrawn=true"]
-    merge(review(3, 2, 20))
-    restored = rows_of(stored.flows(), "flow_id", "label", "label_changed", "sbytes")
-    assert restored == [(1, 0, False, 100), (2, 1, True, 100)]
-    assert any("2025-03-03/batch_id=0/" in path for path in stored.flows().inputFiles())
+    assert seen_in_sql() == [(1, 0, False, 100)]
+    for _ in range(2):
+        merge(review(2, 2, 10, withdrawn=True), review(3, 2, 20))
+    assert seen_in_sql() == [(1, 0, False, 100), (2, 1, True, 100)]
+    assert spark.table("merged_verdicts").count() == 2 and set(spark.table("merged_as_loaded").inputFiles()) == files
+
+    for dropped in ("VIEW merged", "TABLE merged_as_loaded", "TABLE merged_verdicts"):
+        spark.sql(f"DROP {dropped}")
+    warehouse.attach_tables(spark)
+    corrections.attach_corrections(spark)
+    loading.reload_flows(frame(spark, [flow(2, sbytes=7)]), "merged")
+    assert seen_in_sql() == [(2, 1, True, 7)]
 
 
 def test_a_jdbc_reload_truncates_and_refuses_overlong_text_first(spark, monkeypatch):
