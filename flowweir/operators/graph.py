@@ -15,7 +15,8 @@ from flowweir.functions.numeric import or_zero
 from flowweir.operators.joins import Salting, lookup
 from flowweir.schema import DOUBLE, STRING, columns
 from flowweir.session import shuffle_partitions
-from flowweir.sources.storage import cached, checkpoint, checkpoint_table
+from flowweir.sources.batch_table import BatchLog
+from flowweir.sources.storage import cached, checkpoint, checkpoint_table, scratch_tables, work_folder
 from flowweir.sources.tables import small_table
 
 # Up to this many hops, searching one hop at a time is cheaper than preparing leaps.
@@ -45,15 +46,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a logarithmic number of iterations (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     both_ways = F.inline(F.array(_edge("src", "dst"), _edge("dst", "src")))
-    edges = checkpoint_table(edges.where(F.col("src") != F.col("dst")).select(both_ways).distinct())
-    levels = []
-    # Edges run both ways, so the hubs among sources are also the hubs among destinations and leaders.
-    while (hubs := Salting.measure(edges, ["src"])).row_count:
-        leaders = checkpoint(_choose_leaders(edges, seed=len(levels)))
-        levels.append((leaders, hubs))
-        edges = checkpoint_table(_contract(edges, leaders, hubs))
-
-    components = edges.select("src", F.col("dst").alias("component"))
+    components, levels = edges.select("src", F.col("dst").alias("component")).limit(0), []
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(edges.where(F.col("src") != F.col("dst")).select(both_ways).distinct())
+        while edge_count := edges.count():
+            leaders = checkpoint_table(_choose_leaders(edges, seed=len(levels)))
+            # Edges run both ways, so the hubs among sources are also the hubs among destinations and leaders.
+            hubs = Salting.from_counts(leaders, ["src"], edge_count)
+            levels.append((leaders, hubs))
+            edges = store(_contract(edges, leaders.drop("count"), hubs))
+
     for leaders, hubs in reversed(levels):
         members = leaders.select(F.col("src").alias("member"), F.col("leader").alias("src"))
         components = hubs.join(members, components, "left").select(
@@ -71,7 +73,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def candidate(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("priority"), F.col(node).alias("node"))
 
-    return edges.groupBy("src").agg(F.least(candidate("src"), F.min(candidate("dst")))["node"].alias("leader"))
+    leader = F.least(candidate("src"), F.min(candidate("dst")))["node"]
+    return edges.groupBy("src").agg(leader.alias("leader"), F.count("*").alias("count"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: Salting) -> DataFrame:
@@ -99,34 +102,38 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``hops`` and nearest ``origin`` for all that distinct edges lead to from the origins.
 
     ``origins`` has a ``node`` column. Of equally near origins the smallest is named. The search takes one
-    hop per iteration until no route improves. If it is still going after the depth of an ordinary network,
-    it also leaps along chains of nodes, twice as far each time. A leap is a real path, so it can only
+    hop per iteration from its frontier: the nodes whose route has just improved. Only that is written, and it is
+    added to a table of visits that is never rewritten. If the search is still going after the depth of an ordinary
+    network, it also leaps along chains of nodes, twice as far each time. A leap is a real path, so it can only
     hasten the result.
     """
-    best = checkpoint(origins.select("node", _route(F.lit(0), F.col("node"))).distinct())
-    leaps = _leaps(edges)
-    with _traversal(edges) as edges_leaving:
+    spark, route = edges.sparkSession, F.col("route")
+    offers = origins.select("node", _route(F.lit(0), F.col("node"))).distinct()
+    visits = BatchLog(spark, work_folder(spark, "visits"), offers.schema)
+    with _traversal(edges) as edges_leaving, scratch_tables(spark) as store:
+        leaps = itertools.cycle(_leaps(edges, store))
         for iteration in itertools.count():
-            routes = best.select("node", "route.*")
-            if routes.where("is_new").isEmpty():
-                return routes.drop("is_new")
-            moves = [(edges_leaving(routes.where("is_new")), 1)]
-            if iteration >= ORDINARY_DEPTH:
-                shortcuts, length = next(leaps)
-                moves.append((lookup(shortcuts, routes.withColumnRenamed("node", "src"), ["src"]), length))
-            offers = routes.select("node", _route(F.col("hops"), F.col("origin"), is_new=False))
-            for moved, length in moves:
-                offers = offers.union(moved.select("dst", _route(F.col("hops") + length, F.col("origin"))))
-            best = checkpoint(offers.groupBy("node").agg(F.min("route").alias("route")))
+            visits.append(offers, iteration)
+            frontier, visited = (rows.select("node", route) for rows in (visits.batch(iteration), visits.history()))
+            if not frontier.inputFiles():
+                return visited.groupBy("node").agg(F.min(route).alias("route")).select("node", "route.*")
+            moves = edges_leaving(frontier).select("dst", _route(route.hops + 1, route.origin))
+            if iteration >= ORDINARY_DEPTH and (leap := next(leaps, None)):
+                shortcuts, length = leap
+                leapt = shortcuts.join(visited.withColumnRenamed("node", "src"), "src")
+                moves = moves.union(leapt.select("dst", _route(route.hops + length, route.origin)))
+            best = moves.groupBy("dst").agg(F.min(route).alias("offer"))
+            is_no_better = (F.col("dst") == F.col("node")) & (F.col("offer") >= route)
+            offers = best.join(visited, is_no_better, "left_anti").toDF("node", "route")
 
 
-def _route(hops: Column, origin: Column, is_new: bool = True) -> Column:
-    """A route to a node. The smaller of two is the better one, and of two equal ones the old one."""
-    return F.struct(hops.alias("hops"), origin.alias("origin"), F.lit(is_new).alias("is_new")).alias("route")
+def _route(hops: Column, origin: Column) -> Column:
+    """A route to a node. The smaller of two is the better one."""
+    return F.struct(hops.alias("hops"), origin.alias("origin")).alias("route")
 
 
-def _leaps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Yield the paths of length 2, 4, 8 and so on along chains, starting over when they run out.
+def _leaps(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Iterator[tuple[DataFrame, int]]:
+    """Yield the paths of length 2, 4, 8 and so on along chains, until there are none.
 
     Two paths are joined only at a node with at most two on either side, so there are never more than four
     paths per node.
@@ -137,15 +144,14 @@ def _leaps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         grouped = paths.groupBy(F.col(node).alias("node"))
         return grouped.agg(F.when(F.count("*") <= 2, ends).alias(other)).dropna()
 
-    while True:
-        paths = edges
-        for doublings in range(1, MAX_DOUBLINGS + 1):
-            meetings = few_neighbours(paths, "dst", "src").join(few_neighbours(paths, "src", "dst"), "node")
-            joined = meetings.select(F.explode("src").alias("src"), "dst").withColumn("dst", F.explode("dst"))
-            paths = checkpoint_table(joined.where(F.col("src") != F.col("dst")).distinct())
-            yield paths, 2**doublings
-            if paths.isEmpty():
-                break
+    paths = edges
+    for doublings in range(1, MAX_DOUBLINGS + 1):
+        meetings = few_neighbours(paths, "dst", "src").join(few_neighbours(paths, "src", "dst"), "node")
+        joined = meetings.select(F.explode("src").alias("src"), "dst").withColumn("dst", F.explode("dst"))
+        paths = store(joined.where(F.col("src") != F.col("dst")).distinct())
+        if paths.isEmpty():
+            return
+        yield paths, 2**doublings
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

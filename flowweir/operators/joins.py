@@ -39,6 +39,14 @@ class Salting:
         enough = max(row_count / slices, MIN_HOT_ROWS)
         return cls(key, sorted(item for item, count in candidates if count >= enough), slices, row_count)
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: Sequence[str], row_count: int) -> "Salting":
+        """The same from each key's ``count`` of rows, where those are at hand. At most ``slices`` keys are hot."""
+        slices = min(shuffle_partitions(counts.sparkSession), MAX_SLICES)
+        enough = max(row_count / slices, MIN_HOT_ROWS)
+        hot = counts.where(F.col("count") >= enough).select(F.xxhash64(*key)).collect() if row_count >= enough else []
+        return cls(key, sorted(row[0] for row in hot), slices, row_count)
+
     @property
     def join_key(self) -> list[str]:
         """The columns on which a scattered and a replicated side meet."""

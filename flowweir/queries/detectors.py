@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowweir.functions.flows import is_labelled
 from flowweir.ml import metrics
 from flowweir.operators.cleaning import flow_labels
 from flowweir.operators.reviews import with_reviewed_labels
@@ -12,7 +13,7 @@ from flowweir.sources.tables import read_flows, read_table
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flow_labels(read_flows(spark, data_dir))
+    return flow_labels(read_flows(spark, data_dir).where(is_labelled()))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ GROUP BY 1, 2
 
 def daily_detector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's daily F1 against the labels as analysts corrected them, beside its previous week."""
-    flows = with_reviewed_labels(_labels(spark, data_dir), read_table(spark, data_dir, "label_reviews"))
+    flows = with_reviewed_labels(flow_labels(read_flows(spark, data_dir)), read_table(spark, data_dir, "label_reviews"))
     scored = detectors.labelled_scores(read_table(spark, data_dir, "detector_scores"), flows, "scored_at")
     return detectors.daily_performance(scored)
 

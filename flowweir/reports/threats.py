@@ -65,15 +65,14 @@ def scans(flows: DataFrame, window_seconds: int = 10 * clock.MINUTE, min_targets
             F.count_if(is_attack()).alias("attacks"),
         )
     )
-    windows = targets.groupBy("srcip", "window_start").agg(
-        F.sum("flows").alias("flows"),
-        F.count("*").alias("targets"),
-        F.count_distinct("dstip").alias("hosts"),
-        F.count_distinct("dsport").alias("ports"),
-        F.sum("established").alias("established"),
-        F.sum("attacks").alias("attacks"),
-    )
-    return windows.where((F.col("targets") >= min_targets) & (F.col("established") * 2 < F.col("flows")))
+    window = ["srcip", "window_start"]
+    sums = (F.sum(name).alias(name) for name in ("flows", "established", "attacks"))
+    windows = targets.groupBy(*window).agg(F.count("*").alias("targets"), *sums)
+    suspects = windows.where((F.col("targets") >= min_targets) & (F.col("established") * 2 < F.col("flows")))
+    # Counting two columns distinctly doubles the rows, so it waits until few are left.
+    scanned = targets.select(*window, "dstip", "dsport").join(suspects, window).groupBy(*suspects.columns)
+    counted = scanned.agg(F.count_distinct("dstip").alias("hosts"), F.count_distinct("dsport").alias("ports"))
+    return counted.select(*window, "flows", "targets", "hosts", "ports", "established", "attacks")
 
 
 def recon_then_exploit(flows: DataFrame, within_seconds: int = clock.HOUR) -> DataFrame:

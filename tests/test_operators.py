@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowweir.ml import metrics
 from flowweir.operators import graph, ordered, splitting
 from flowweir.operators.joins import Salting, lookup
+from flowweir.sources.batch_table import BatchLog
 from tests.builders import fail_on_call, rows_of, table
 from tests.exact import roc_area
 
@@ -96,10 +97,20 @@ def test_long_chains_are_crossed_in_few_iterations_with_exact_hops(spark, monkey
         arrivals = [(dst, frontier[src]) for src, dst in links if src in frontier and dst not in expected]
         frontier = dict(sorted(arrivals, reverse=True))
 
-    iterations = fail_on_call(monkeypatch, graph, "checkpoint")
+    iterations = fail_on_call(monkeypatch, BatchLog, "append")
     reached = graph.shortest_hops(table(spark, "src int, dst int", links), table(spark, "node int", [(0,), (2_000,)]))
     assert {node: (hops, origin) for node, hops, origin in reached.collect()} == expected
-    assert len(iterations) < 30
+    assert graph.ORDINARY_DEPTH < len(iterations) < 30
+
+
+def test_a_ladder_takes_few_jobs_per_hop_and_writes_each_node_once(spark, monkeypatch, count_jobs):
+    rungs = 24
+    links = [(src, dst) for src in range(3 * rungs) for dst in range(3 * rungs + 3) if dst // 3 == src // 3 + 1]
+    edges, origins, reached = table(spark, "src int, dst int", links), table(spark, "node int", [(0,)]), []
+    writes = fail_on_call(monkeypatch, BatchLog, "append")
+    assert count_jobs(lambda: reached.extend(graph.shortest_hops(edges, origins).collect())) <= 6 * rungs
+    assert sorted(reached) == [(0, 0, 0), *((node, node // 3, 0) for node in range(3, 3 * rungs + 3))]
+    assert writes[0][0].history().count() == len(reached)
 
 
 def test_pagerank_with_a_hub_matches_matrix_powers(spark):
@@ -123,14 +134,17 @@ def test_pagerank_with_a_hub_matches_matrix_powers(spark):
 )
 def test_a_stratified_split_has_exact_sizes(spark, counts, quotas):
     rows = spark.range(sum(counts.values())).withColumn("label", (F.col("id") >= counts.get(0, 0)).cast("int"))
-    parts = splitting.stratified_split(rows, "id", counts)
+    lottery = splitting.Lottery(rows, "id")
+    assert lottery.label_counts == counts
+    parts = lottery.stratified_split()
     validation = parts.groupBy("label").agg(F.count_if(F.col("subset") == "validation"))
     assert dict(validation.collect()) == quotas
 
 
 def test_a_split_ignores_layout_and_id_order_but_not_its_seed(spark):
     def holdout(rows, seed=splitting.SEED):
-        return {key for key, subset in rows_of(splitting.random_split(rows, "id", 2_001, seed=seed)) if subset != "fit"}
+        parts = splitting.Lottery(rows.withColumn("label", F.col("id") % 2), "id", seed).random_split()
+        return {row.id for row in parts.collect() if row.subset != "fit"}
 
     chosen = holdout(spark.range(2_001))
     assert len(chosen) == 601 and 250 < sum(key < 1_000 for key in chosen) < 350
@@ -139,5 +153,12 @@ def test_a_split_ignores_layout_and_id_order_but_not_its_seed(spark):
 
 def test_folds_differ_by_at_most_one_per_label(spark):
     rows = spark.range(110).withColumn("label", (F.col("id") < 7).cast("int"))
-    sizes = Counter(rows_of(splitting.stratified_folds(rows, "id", {0: 103, 1: 7}, 5), "label", "fold"))
+    sizes = Counter(rows_of(splitting.Lottery(rows, "id").stratified_folds(5), "label", "fold"))
     assert [sizes[cell] for cell in itertools.product((0, 1), range(1, 6))] == [21, 21, 21, 20, 20, 2, 2, 1, 1, 1]
+
+
+def test_folds_are_the_same_when_buckets_must_be_cut_several_times(spark, monkeypatch):
+    rows = spark.range(3_000).withColumn("label", F.col("id") % 2)
+    expected = rows_of(splitting.Lottery(rows, "id").stratified_folds(5))
+    monkeypatch.setattr(splitting, "BUCKET_BITS", 3)
+    assert rows_of(splitting.Lottery(rows, "id").stratified_folds(5)) == expected

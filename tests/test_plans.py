@@ -34,6 +34,14 @@ def test_reports_read_only_their_columns_and_push_their_filters(spark, small_dir
     assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<flow_id:bigint,attack_cat:string,label:int>"}
 
 
+def test_detector_reports_drop_unlabelled_flows_at_the_scan(spark, small_dir, plan_of):
+    assert re.search(r"PushedFilters: \[.*In\(label", plan_of(detectors.classification_metrics(spark, small_dir)))
+
+
+def test_scan_detection_counts_distinct_values_only_in_suspect_windows(spark, small_dir, plan_of):
+    assert re.search(r"Expand.*Join.*Filter .*targets#\d+L >= 20", plan_of(threats.scan_detection(spark, small_dir)), re.S)
+
+
 def test_copies_collapse_before_the_shuffle(spark, small_dir, plan_of):
     plan = plan_of(attacks.protocol_distribution(spark, small_dir))
     assert re.search(r"Exchange hashpartitioning\(flow_id.*\n.*HashAggregate\(keys=\[flow_id", plan)
@@ -83,6 +91,13 @@ def test_work_goes_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with storage.scratch_tables(spark) as store:
+        files = store(spark.range(3)).inputFiles()
+        assert files and all(storage.exists(spark, path) for path in files)
+    assert not any(storage.exists(spark, path) for path in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
