@@ -79,17 +79,16 @@ def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> C
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``centre``.
 
-    The centre is the smallest set. Where a common passage fills a bucket, that is the likeliest to link.
+    The centre is the member with the most company over all its buckets. Among edited copies that is the least
+    edited, and where a common passage fills a bucket it is the one with least else: the likeliest to link.
     """
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    smallest_first = F.shiftleft("n_shingles", 32) + F.hash("doc_id")
-    centres = members.groupBy("bucket").agg(
-        F.min_by("doc_id", smallest_first).alias("centre"),
-        F.min("n_shingles").alias("centre_size"),
-        F.count("*").alias("members"),
-    )
-    centres = checkpoint_table(centres.where(F.col("members") > 1).drop("members"))
-    return checkpoint_table(attach(members, centres, "bucket"))
+    sizes = checkpoint_table(members.groupBy("bucket").count().where(F.col("count") > 1))
+    company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
+    members = checkpoint_table(attach(members, sizes, "bucket").withColumn("company", company))
+    best = F.max(F.struct("company", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size")))
+    centres = members.groupBy("bucket").agg(best.alias("best")).select("bucket", "best.centre", "best.centre_size")
+    return checkpoint_table(attach(members.drop("count", "company"), checkpoint_table(centres), "bucket"))
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
