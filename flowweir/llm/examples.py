@@ -47,11 +47,14 @@ class Example(NamedTuple):
 
 
 def sample_passages(documents: DataFrame, count: int) -> list[list[str]]:
-    """The words of a short passage from each of at most ``count`` texts, chosen by the texts' hashes."""
-    texts = documents.select(readable("text").alias("text"), F.xxhash64("text").alias("draw"))
+    """The words of a short passage from each of at most ``count`` distinct texts, chosen by the texts' hashes."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    # A limit alone would have every task offer ``count`` passages, so only about twice as many enter in all.
+    drawn = documents.where(draw / 2.0**63 < 2 * count / max(documents.count(), 1))
+    texts = drawn.select(readable("text").alias("text"), draw.alias("draw"))
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int")
     passages = texts.select("draw", F.substr("text", start, F.lit(PASSAGE_CHARS)).alias("passage"))
-    chosen = dict(passages.orderBy("draw").limit(count).collect()).values()
+    chosen = dict(passages.distinct().orderBy("draw").limit(count).collect()).values()
     # The first and the last word may be cut.
     return [words for passage in chosen if (words := passage.split()[1:-1])] or [PLAIN_PASSAGE.split()]
 
