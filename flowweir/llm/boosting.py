@@ -14,14 +14,17 @@ class Split(NamedTuple):
 
     feature: int
     limit: int
-    low: "Split | float"
-    high: "Split | float"
+    low: "Tree"
+    high: "Tree"
+
+
+Tree = Split | float
 
 
 class BoostedTrees(NamedTuple):
     """Trees whose leaves add up to the log odds of the positive class."""
 
-    trees: tuple[Split | float, ...]
+    trees: tuple[Tree, ...]
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """The log odds for each row of whole-number features."""
@@ -30,7 +33,7 @@ class BoostedTrees(NamedTuple):
     def sql(self, features: str) -> str:
         """The same as an expression, given an expression for the array of features."""
 
-        def branch(tree: Split | float) -> str:
+        def branch(tree: Tree) -> str:
             if not isinstance(tree, Split):
                 return f"{tree!r}D"
             return f"if({features}[{tree.feature}] <= {tree.limit}, {branch(tree.low)}, {branch(tree.high)})"
@@ -73,13 +76,13 @@ def calibrate(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tu
     return float(line[0]), float(line[1])
 
 
-def _values(tree: Split | float, features: np.ndarray) -> np.ndarray | float:
+def _values(tree: Tree, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(tree, Split):
         return tree
     return np.where(features[:, tree.feature] <= tree.limit, _values(tree.low, features), _values(tree.high, features))
 
 
-def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Tree:
     def worth(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         return np.square(residual) / (curvature + LEAF_PENALTY)
 
@@ -93,5 +96,5 @@ def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, d
     if best is None:
         return float(rate * residual / (curvature + LEAF_PENALTY))
     is_low = features[:, best[0]] <= best[1]
-    low, high = (_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (is_low, ~is_low))
-    return Split(*best, low, high)
+    branches = (_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (is_low, ~is_low))
+    return Split(*best, *branches)

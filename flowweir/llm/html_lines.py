@@ -13,17 +13,26 @@ CONTAINERS = frozenset("article center div form main section td".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 OTHER_BLOCKS = frozenset("address details dl fieldset figure hgroup hr legend ol summary table th tr ul".split())
 BLOCKS = PROSE | CONTAINERS | FURNITURE | OTHER_BLOCKS
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+EMBEDDED = frozenset("audio canvas iframe object svg video".split())
+UNSEEN = EMBEDDED | frozenset("button noscript script select style template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FRAME = frozenset("body head html".split())
 # The open elements that a start tag ends. Any block also ends a paragraph.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words by which a class, id or role names a part of the page around the article.
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ad|advert\w*|alert|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie|dialog|"
     r"disqus|footer|gdpr|header|masthead|menu|menubar|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|"
-    r"promo|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)s?(?![a-z])"
+    r"promo|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)"
+    r"s?(?![a-z])"
 )
 CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -89,8 +89,16 @@ GUESSES = (
         "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
     ),
     Guess("ssn", r"\d(?<![\w.-].)\d\d[ -]?\d\d[ -]?\d{4}(?!\w|[.-]\d)", "ssn|social security|taxpayer|tax id"),
-    Guess("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)", "iban|account|konto|compte|cuenta"),
-    Guess("host", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}(?![\w:])", "ip|ipv6|mac|address|host|client"),
+    Guess(
+        "iban",
+        r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)",
+        "iban|account|konto|compte|cuenta",
+    ),
+    Guess(
+        "host",
+        r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}(?![\w:])",
+        "ip|ipv6|mac|address|host|client",
+    ),
     Guess(
         "birthdate",
         r"\d(?<![\w./-].)(?:\d{3}-\d\d-\d\d|\d?[./-]\d\d?[./-]\d{4})(?!\w)",

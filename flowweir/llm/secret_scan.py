@@ -56,8 +56,10 @@ SECRETS = (
     f"{{|||Bearer |key=|use }}«{_ISSUED}»{{|||.|,}}",
     f"«{_ISSUED}»",
     "«{<alnum 32-48>|<base64 40>|<urlsafe 32-44>}»",
-    "{postgres|mysql|mongodb|redis|amqp|https}://<lower 3-8>:«{<alnum 8-20>|<lower 4-9><digit 1-4>}»@<lower 2-8>.example{|:5432/app}",
-    "-----BEGIN {|RSA |EC |OPENSSH }PRIVATE KEY-----\n«<base64 64>\n<base64 64>\n<base64 10-62>{|=|==}»\n-----END PRIVATE KEY-----",
+    "{postgres|mysql|mongodb|redis|amqp|https}://<lower 3-8>:«{<alnum 8-20>|<lower 4-9><digit 1-4>}»"
+    "@<lower 2-8>.example{|:5432/app}",
+    "-----BEGIN {|RSA |EC |OPENSSH }PRIVATE KEY-----\n«<base64 64>\n<base64 64>\n<base64 10-62>{|=|==}»\n"
+    "-----END PRIVATE KEY-----",
 )
 SETTINGS = (
     "{host|server|region|mode|user|name|<lower 3-10>|<upper 3-8>_<upper 3-8>}{=| = |: }{<lower 3-12>|<digit 1-6>|true}",
@@ -74,12 +76,14 @@ HARMLESS = (
     "{<digit 1-19>|<digit 1-3>.<digit 1-3>.<digit 1-3>.<digit 1-3>|20<digit 2>-0<high 1>-1<digit 1>T1<digit 1>:30:00Z}",
     "+<digit 1-2> (<digit 3>) <digit 3>-<digit 4>",
     "<lower 3-9>{|.<lower 3-8>|<digit 1-4>|.<digit 2>}@<lower 3-8>{|<digit 1>}.example{|.com}",
-    "https://{|www.}<lower 3-9>.example{|:8080}/{<lower 3-9>|<upper 1><lower 4-9>_<upper 1><lower 4-9>}/{<digit 2-8>|<lower 4-9>?page=<digit 1>}",
+    "https://{|www.}<lower 3-9>.example{|:8080}/{<lower 3-9>|<upper 1><lower 4-9>_<upper 1><lower 4-9>}/"
+    "{<digit 2-8>|<lower 4-9>?page=<digit 1>}",
     "{get|set|Abstract|on}<upper 1><lower 3-9><upper 1><lower 3-9>{|<upper 1><lower 3-9><upper 1><lower 3-9>}{|()}",
-    "{<lower 14-30>|<upper 8-24>|<upper 3-9>_<upper 3-9>_<upper 3-9>|<lower 3-9>_<lower 3-9>-<lower 3-9>}{||!!|***|$$$|###|%%%|&&&}",
+    "{<lower 14-30>|<upper 8-24>|<upper 3-9>_<upper 3-9>_<upper 3-9>|<lower 3-9>_<lower 3-9>-<lower 3-9>}"
+    "{||!!|***|$$$|###|%%%|&&&}",
     "{the|a|your|The} {password|secret|token|key|credentials|API key}{ is| was| of| to|,|.|}",
     "{Basic|Bearer|password|secret|token} <lower 2-12>",
-    f"{_NAME}{{=| = |: }}{{null|None|true|\"\"|********|$<upper 4-9>|<<lower 4-9>>|os.environ|get_<lower 4-8>()|[SECRET]}}",
+    _NAME + '{=| = |: }{null|None|true|""|********|$<upper 4-9>|<<lower 4-9>>|os.environ|get_<lower 4-8>()|[SECRET]}',
     "-----BEGIN {CERTIFICATE|PUBLIC KEY}-----",
 )
 
@@ -165,7 +169,8 @@ def _tagged(texts: pa.Array, tagger: crf.ChainModel) -> Iterator[tuple[int, int,
     is_secret = tags != crf.OUTSIDE
     goes_on = (tags == crf.INSIDE) & np.roll(is_secret, 1)
     firsts, lasts = np.flatnonzero(is_secret & ~goes_on), np.flatnonzero(is_secret & ~np.roll(goes_on, -1))
-    rows, from_span, counts = np.unique(np.searchsorted(tokens.bounds, firsts, side="right") - 1, True, False, True)
+    owners = np.searchsorted(tokens.bounds, firsts, side="right") - 1
+    rows, from_span, counts = np.unique(owners, return_index=True, return_counts=True)
     for row, span, count in zip(rows.tolist(), from_span, counts):
         # Every byte that does not continue a character starts a code point.
         points = bounds_of(np.frombuffer(texts[row].as_buffer(), np.uint8) >> 6 != 0b10)

@@ -23,23 +23,27 @@ HEADING, BODY = f"<h1>{TITLE}</h1>", "".join(f"<p>{paragraph}</p>" for paragraph
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{sentence(seed, 3)}</a></li>' for seed in range(8)) + "</ul>"
 CHATTER = "".join(f"<article><b>reader</b><p>{sentence(seed, 150)}</p></article>" for seed in range(10, 14))
 SMALL_PRINT = "<div><span><i>All</i> <b>rights</b></span> <span>reserved</span></div>"
-SECTIONS = "".join(f"<section><p>{one}</p><p>{other}</p></section>" for one, other in zip(PARAGRAPHS[::2], [*PARAGRAPHS[1::2], ""]))
+SECTIONS = "".join(f"<section><p>{'<p>'.join(PARAGRAPHS[at : at + 2])}</section>" for at in (0, 2, 4))
+UNCLOSED = "".join(f"<p><b>{paragraph}<br>" for paragraph in PARAGRAPHS)
+TAGS = "<p> </p> <p/> <div> </div> <td> <li> <h1> </a> <article> <nav> <header> <br> <script> <b> </b>".split()
+FRAGMENTS = [*TAGS, "<a href=x>", "<", ">", "</", "<![", "<!--", "&", f"&#{'9' * 5_000};", "word"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{HEADING}{BODY}</article>"
     f"<aside><p>{sentence(7, 90)}</p></aside><section id='comments'>{CHATTER}</section></main><footer>Us</footer>",
     "named divisions": f"<div class='cookieBar'>{sentence(8, 40)}</div><div class='page has-sidebar'><div class=post>"
     f"{HEADING}{BODY}</div><div id=sidebar>{sentence(9, 60)}</div></div>",
-    "bare divisions": f"<div>{LINKS}</div><div><div>{HEADING}{BODY}</div><div>{LINKS}{sentence(5, 20)}</div></div>{SMALL_PRINT}",
+    "bare divisions": f"<div>{LINKS}</div><div><div>{HEADING}{BODY}</div>"
+    f"<div>{LINKS}{sentence(5, 20)}</div></div>{SMALL_PRINT}",
     "title apart": f"<div>{LINKS}</div><div>{HEADING}<div>{BODY}</div></div>{SMALL_PRINT}",
     "sections": f"{LINKS}<div>{HEADING}{SECTIONS}</div>{SMALL_PRINT}",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{BODY}<tr><td>{SMALL_PRINT}</table>",
     "no container": f"{LINKS}{HEADING}{BODY}{LINKS}{SMALL_PRINT}",
     "breaks": f"{LINKS}<div>{HEADING}{'<br> <br>'.join(PARAGRAPHS)}</div>",
-    "unclosed": f"<nav>{LINKS}</nav><article>{HEADING}{''.join(f'<p><b>{text}<br>' for text in PARAGRAPHS)}</article><footer>Us",
+    "unclosed": f"<nav>{LINKS}</nav><article>{HEADING}{UNCLOSED}</article><footer>Us",
     "one big form": f"<form>{LINKS}<div>{HEADING}{BODY}</div></form>",
     "interrupted": f"<article><header>{HEADING}<p>By us</p></header><div class=ad>{sentence(6, 30)}</div>{BODY}{LINKS}"
-    "<script>let p = '<p>no</p>'</script><style>p {}</style><!-- no --><p hidden>no</p><form>Your name</form></article>",
+    "<script>let p = '<p>no</p>'</script><style>p {}</style><!-- no --><p hidden>no</p><form>Name</form></article>",
 }
 
 
@@ -59,8 +63,7 @@ def test_smoothing_keeps_a_level_and_clustering_parts_two_levels():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(re.findall(r"\S+", "< > </ <p> </p> <div> </div> <td> <li> <h1> <a href=x> </a> <article> <nav> "
-    f"<header> <br> <![ <!-- <script> <b> </b> <p/> & &#{'9' * 5000}; word"))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(fragments):
     text = main_text("".join(fragments))
     assert text == text.strip()
@@ -68,7 +71,7 @@ def test_no_markup_is_too_broken(fragments):
 
 def test_odd_pages_get_defined_texts(spark):
     deep, long = "<div>" * 20_000 + "<p>deep", "<article>" + "<p>A line of text." * 30_000
-    pages = [(0, None), (1, ""), (2, f"<nav>{LINKS}</nav>"), (3, "just text"), (3, "just text"), (4, deep), (None, long)]
+    pages = [(0, None), (1, ""), (2, f"<nav>{LINKS}</nav>"), *[(3, "just text")] * 2, (4, deep), (None, long)]
     rows = with_clashing(frame(spark, "page_id long, html string", pages), "text")
     texts = [row.text for row in by_id(extract_main_text(rows), "page_id")]
     assert texts == ["", "", "", "just text", "just text", "deep", "\n\n".join(["A line of text."] * 30_000)]

@@ -56,13 +56,14 @@ def test_odd_documents_are_mixed_to_their_targets_and_copied(spark, as_if_large)
 def test_rates_are_tilted_to_keep_an_average_and_reruns_agree(spark):
     chance = random.Random(0)
     usual = {"short": 4.0, "middling": 4.5, "long": 5.0}
-    rows = [(n, source, int(chance.lognormvariate(usual[source], 0.8)) + 1) for n, source in enumerate(list(usual) * 400)]
+    rows = [(n, name, int(chance.lognormvariate(usual[name], 0.8)) + 1) for n, name in enumerate(list(usual) * 400)]
     corpus, weights = frame(spark, SIZED, rows), frame(spark, WEIGHTS, zip(usual, (4.0, 2.0, 2.0)))
-    plan, again = (by_id(plan_mix(given, weights, preserve=[F.log("size")])) for given in (corpus, corpus.repartition(7)))
+    plan, again = (by_id(plan_mix(each, weights, preserve=[F.log("size")])) for each in (corpus, corpus.repartition(7)))
     assert [row.copies for row in plan] == [row.copies for row in again]
 
     sizes, rates = np.array([(row.size, row.rate) for row in plan]).T
-    assert np.average(np.log(sizes), weights=sizes * rates) == pytest.approx(np.average(np.log(sizes), weights=sizes), abs=0.02)
+    in_corpus, in_mix = (np.average(np.log(sizes), weights=tokens) for tokens in (sizes, sizes * rates))
+    assert in_mix == pytest.approx(in_corpus, abs=0.02)
     assert rates.max() == 3 and all(abs(row.copies - row.rate) < 1 for row in plan)
     slopes = []
     for first in range(3):

@@ -64,7 +64,7 @@ def test_segments_and_blocks_merge_to_the_exact_result_with_a_third_of_all_rows_
     points[::3] = points[0]
     vectors = with_clashing(frame(spark, VECTORS, enumerate(points.tolist())), "segment", "score", "query_id")
     asked = vectors.where("vec_id % 50 = 0")
-    exact = nearest_neighbours(vectors, asked, search=ForestSearch(recall=1, trees=2, segment_rows=200, block_queries=8))
+    exact = nearest_neighbours(vectors, asked, 10, ForestSearch(recall=1, trees=2, segment_rows=200, block_queries=8))
     assert sorted(map(tuple, exact.collect())) == brute_force(points, range(0, 900, 50))
     assert measure_recall(nearest_neighbours(vectors, asked, search=ForestSearch(segment_rows=200)), exact) >= 0.95
 
@@ -84,4 +84,5 @@ def test_the_query_finds_nine_in_ten_true_neighbours_at_their_exact_distance(spa
     expected = {(row[0], row[2]) for row in brute_force(points, range(0, len(points), 100))}
     found = queries.nearest_embeddings(spark, medium_dir).collect()
     assert len(found) == len(expected) and np.mean([(row.query_id, row.vec_id) in expected for row in found]) >= 0.9
-    assert all(row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), rel=1e-12) for row in found)
+    distances = [math.dist(points[row.query_id], points[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(distances, rel=1e-12)

@@ -77,7 +77,8 @@ def test_the_window_count_rises_until_the_pieces_fit_or_padding_forbids_it():
 def test_pieces_give_back_every_document_however_the_rows_are_partitioned(spark, ids_of):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(seed, seed) for seed in range(150))]
     corpus = with_clashing(documents(spark, texts), "ids", "start", "group", "copy")
-    packed = [pack_documents(rows, tokenizer_file(), 2, 256, group_pieces=100) for rows in (corpus, corpus.repartition(5))]
+    layouts = corpus, corpus.repartition(5)
+    packed = [pack_documents(rows, tokenizer_file(), 2, 256, group_pieces=100) for rows in layouts]
     pieces = sorted(packed[0].collect())
     assert pieces == sorted(packed[1].collect())
     joined = defaultdict(bytes)

@@ -131,7 +131,7 @@ def test_distances_equal_those_of_plain_concentration_steps(spark, monkeypatch):
 
 
 def test_a_corpus_too_small_for_an_estimate_is_judged_by_the_base_rules(spark):
-    corpus = frame(spark, TABLES["documents"], [(None, junk(1), None, None, None), *[(1, "too short", "en", "a", 9)] * 2])
+    corpus = frame(spark, TABLES["documents"], [(None, junk(1), None, None, None), *[(1, "short", "en", "a", 5)] * 2])
     judged = by_id(apply_quality_rules(corpus))
     assert [(row.doc_id, row.kept, row.distance) for row in judged] == [(1, False, None)] * 2 + [(None, True, None)]
     assert apply_quality_rules(corpus.limit(0)).collect() == []

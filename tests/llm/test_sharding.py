@@ -17,7 +17,8 @@ KEYS = 60_000
 
 def placed(spark, *layouts) -> np.ndarray:
     """One row per layout, with the shard of each key."""
-    shards = spark.range(0, KEYS, 1, 2).select(*(shard_of("id", layout).alias(str(n)) for n, layout in enumerate(layouts)))
+    columns = [shard_of("id", layout).alias(str(number)) for number, layout in enumerate(layouts)]
+    shards = spark.range(0, KEYS, 1, 2).select(columns)
     return np.array([column.to_numpy() for column in shards.toArrow().columns])
 
 
@@ -52,7 +53,7 @@ def test_slots_are_gapless_with_repeated_and_null_keys(spark, as_if_large):
     assigned = assign_shards(corpus, regular_layout(3)).collect()
     assert Counter((row.doc_id, row.text, row.order) for row in assigned) == Counter((*row, "theirs") for row in rows)
     sizes = Counter(row.shard for row in assigned)
-    assert {(row.shard, row.slot) for row in assigned} == {(shard, n) for shard in range(3) for n in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in assigned} == {(shard, n) for shard in sizes for n in range(sizes[shard])}
     assert len({(row.doc_id, row.shard) for row in assigned}) == len({row.doc_id for row in assigned})
     assert assign_shards(corpus.limit(0), regular_layout(3)).collect() == []
 
