@@ -4,11 +4,14 @@ Each stage takes the session, all documents that the stage before it kept, and t
 return the columns they were given, extra ones included. No documents in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.llm import mixing, near_duplicates, quality_classifier, queries, secret_scan
 from flowweir.llm.corpus import read_corpus
+from flowweir.session import build_session
 from flowweir.sources.storage import checkpoint_table
 
 
@@ -48,8 +51,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each hands its result to the next as Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for _, stage in earlier:
         docs = checkpoint_table(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into packed training sequences.")
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
