@@ -83,7 +83,8 @@ def train_category_classifier(flows: DataFrame, model_path: str, run_log: RunLog
     learner = random_forest().setWeightCol("weight")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(ATTACK_CATEGORIES))
     model = _fit_and_store(samples.withColumn("weight", class_weight(counts)), [learner, naming], model_path)
-    classified = checkpoint(score_with_ensemble(attacks.where(in_split("test")), model, key, category.alias("category")))
+    test = attacks.where(in_split("test"))
+    classified = checkpoint(score_with_ensemble(test, model, key, category.alias("category")))
 
     params = {**_describe(learner), "total_samples": sum(counts.values()), "categories": len(counts)}
     run_log.append(Run("attack-categories", type(learner).__name__, started_at, params, _category_metrics(classified)))

@@ -39,7 +39,8 @@ def test_detector_reports_drop_unlabelled_flows_at_the_scan(spark, small_dir, pl
 
 
 def test_scan_detection_counts_distinct_values_only_in_suspect_windows(spark, small_dir, plan_of):
-    assert re.search(r"Expand.*Join.*Filter .*targets#\d+L >= 20", plan_of(threats.scan_detection(spark, small_dir)), re.S)
+    plan = plan_of(threats.scan_detection(spark, small_dir))
+    assert re.search(r"Expand.*Join.*Filter .*targets#\d+L >= 20", plan, re.DOTALL)
 
 
 def test_copies_collapse_before_the_shuffle(spark, small_dir, plan_of):
