@@ -17,13 +17,16 @@ SKETCH = "n_shingles long, digest binary, buckets array<long>"
 class MinHash:
     """How texts become sets and buckets. Letters A to Z are lower-cased, and a shingle is ``width`` words.
 
-    Sets of Jaccard similarity J share no bucket with chance ``(1 - J ** band_size) ** bands``. For the
-    defaults that is 5 in a million at 0.75, and 5 in a hundred million at 0.8.
+    Sets of Jaccard similarity J share a band's bucket with chance ``J ** band_size``, and a link between them is
+    found if they share ``least_shared`` buckets. With the defaults that fails 3 times in a million at exactly 0.75,
+    and 6 times in a billion at 0.8. The bands of very small sets are not independent, which makes it about 1 in
+    20,000 at 0.75 for them. Asking for several of many bands keeps out most documents that share only a passage.
     """
 
     width: int = 5
-    bands: int = 32
+    bands: int = 48
     band_size: int = 4
+    least_shared: int = 3
 
     def shingles(self, text: Column | str) -> Column:
         """The distinct shingles of a whole text, as 64-bit hashes."""

@@ -3,12 +3,15 @@
 1. Documents with equal shingle sets collapse into one, so copies cost nothing further.
 2. Each bucket proposes only the edges from its members to one centre: at most one per band and document.
 3. Edges are confirmed on the full sets, and connected components make classes of them.
-4. A star misses a link between two members that are unlike the centre. So the members of buckets that still
-   hold several classes go through an exact prefix filter, which proposes edges between classes only.
+4. A star misses a link between two members that are unlike the centre. So the documents whose buckets still
+   hold other classes go through an exact prefix filter, which proposes edges between classes only.
 
 No bucket is capped or gathered in one task: centres come from partial aggregates, and hot keys are salted.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from flowweir.llm.joins import attach
 from flowweir.llm.minhash import MinHash
 from flowweir.operators.graph import connected_components
 from flowweir.operators.joins import Salting
-from flowweir.sources.storage import checkpoint_table
+from flowweir.sources.storage import checkpoint_table, scratch_tables
 
 
 def near_duplicate_classes(documents: DataFrame, percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
@@ -29,142 +32,139 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 75, minhash: Min
     result. A row with a null id is linked with nothing and kept. Other columns are ignored.
     """
     texts = documents.select("doc_id", "text")
-    sketches = _sketches(texts, minhash)
-    classes = attach(sketches.drop("buckets"), _class_of_sets(texts, sketches, percent, minhash), "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return classes.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    verdict = [component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")]
+    with scratch_tables(documents.sparkSession) as store:
+        sketches = store(texts.withColumn("sketch", minhash.sketch("text")).select("doc_id", "sketch.*"))
+        components = _Search(percent, minhash, store).components_of_sets(texts, sketches)
+        labelled = attach(sketches.drop("buckets"), components, "digest", "left")
+        return checkpoint_table(labelled.select("doc_id", "n_shingles", *verdict))
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
     classes = near_duplicate_classes(documents, percent, minhash)
-    dropped = checkpoint_table(classes.where(~F.col("kept")).select("doc_id").distinct())
+    dropped = checkpoint_table(classes.where(~F.col("kept")).select("doc_id"))
     return attach(documents, dropped, "doc_id", "left_anti").to(documents.schema)
 
 
-def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    return checkpoint_table(texts.select("doc_id", minhash.sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
-
-
-def _class_of_sets(texts: DataFrame, sketches: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
-    """``digest`` and ``component_id`` of every set that has a copy or a link."""
-    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    per_set = linkable.groupBy("digest", "n_shingles", "buckets")
-    originals = checkpoint_table(per_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-
-    members = _bucket_members(originals)
-    candidates = attach(texts, checkpoint_table(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = checkpoint_table(candidates.distinct().select("doc_id", minhash.shingles("text").alias("shingles")))
-
-    may_link = _enough(F.col("centre_size"), F.col("n_shingles"), F.col("centre_size"), percent)
-    spokes = members.where((F.col("doc_id") != F.col("centre")) & may_link).select("doc_id", "centre")
-    classes = _star_classes(_confirm(spokes, sets, percent))
-    missed = _edges_between_classes(_contested_sets(members, classes, sets), percent)
-    classes = _merge_classes(classes, _confirm(missed, sets, percent))
-
-    smallest = checkpoint_table(classes.groupBy("class").agg(F.min("doc_id").alias("component_id")))
-    labelled = attach(originals.select("doc_id", "digest", "copies"), classes, "doc_id", "left")
-    labelled = labelled.where(F.col("class").isNotNull() | (F.col("copies") > 1))
-    named = attach(labelled, smallest, "class", "left")
-    return checkpoint_table(named.select("digest", F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether two sets with so many shingles in common are linked."""
-    return 100 * shared.cast("long") >= percent * (size.cast("long") + other_size - shared)
-
-
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its ``centre``.
-
-    The centre is the member with the most company over all its buckets. Among edited copies that is the least
-    edited, and where a common passage fills a bucket it is the one with least else: the likeliest to link.
-    """
-    members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    sizes = checkpoint_table(members.groupBy("bucket").count().where(F.col("count") > 1))
-    company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
-    members = checkpoint_table(attach(members, sizes, "bucket").withColumn("company", company))
-    best = F.max(F.struct("company", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size")))
-    centres = members.groupBy("bucket").agg(best.alias("best")).select("bucket", "best.centre", "best.centre_size")
-    return checkpoint_table(attach(members.drop("count", "company"), checkpoint_table(centres), "bucket"))
-
-
-def _confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct edges from ``doc_id`` to ``centre`` whose full sets are similar enough."""
-    edges = checkpoint_table(edges.distinct())
-    hubs = Salting.measure(edges, ["centre"])
-    if not hubs.row_count:
-        return edges
-
-    def sets_at(end: str) -> DataFrame:
-        return attach(sets.toDF(end, f"{end}_set"), checkpoint_table(edges.select(end).distinct()), end, "left_semi")
-
-    spokes = hubs.scatter(edges).join(sets_at("doc_id"), "doc_id")
-    paired = spokes.join(hubs.replicate(sets_at("centre")), hubs.join_key)
-    # The same test as in ``_enough``, arranged so that the intersection is computed once.
-    shared = F.size(F.array_intersect("doc_id_set", "centre_set")).cast("long")
-    linked = (100 + percent) * shared >= percent * (F.size("doc_id_set").cast("long") + F.size("centre_set"))
-    return checkpoint_table(paired.where(linked).select(*edges.columns))
-
-
-def _star_classes(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class`` of all linked documents. Only the far smaller graph of centres is iterated on."""
-    ends = links.select(F.explode(F.array("doc_id", "centre")).alias("doc_id"), "centre")
-    stars = checkpoint_table(ends.groupBy("doc_id").agg(F.collect_set("centre").alias("centres")))
-    bridges = stars.select(F.array_min("centres").alias("src"), F.explode("centres").alias("dst"))
-    components = checkpoint_table(connected_components(bridges))
-    joined = attach(stars.select("doc_id", F.array_min("centres").alias("node")), components, "node", "left")
-    return checkpoint_table(joined.select("doc_id", F.coalesce("component", "node").alias("class")))
-
-
-def _contested_sets(members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The set and ``class`` of each document that shares a bucket with another class."""
-    labelled = attach(members.select("doc_id", "bucket"), classes, "doc_id", "left")
-    labelled = labelled.withColumn("class", F.coalesce("class", "doc_id"))
-    is_mixed = (F.min("class") != F.max("class")).alias("is_mixed")
-    mixed = checkpoint_table(labelled.groupBy("bucket").agg(is_mixed).where("is_mixed").select("bucket"))
-    contested = attach(labelled, mixed, "bucket", "left_semi").select("doc_id", "class")
-    return attach(sets, checkpoint_table(contested.distinct()), "doc_id")
-
-
-def _edges_between_classes(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that include every link between two classes (prefix filtering; Xiao and others, 2008).
-
-    Only shingles found in several classes can be shared across one. Taken rarest first, the first that two
-    documents share must leave each with enough ``remaining`` to reach the threshold. A common passage comes
-    last in that order, so it proposes nothing unless it is nearly all of both documents.
-    """
-    shingles = sets.select("doc_id", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counted = shingles.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("class") != F.max("class")).alias("is_mixed")
-    )
-    crossing = attach(shingles, checkpoint_table(counted.where("is_mixed").drop("is_mixed")), "shingle")
-    from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
-    ranked = crossing.withColumn("remaining", F.row_number().over(from_commonest)).drop("frequency")
-    remaining, size = F.col("remaining"), F.col("size")
-    prefixes = checkpoint_table(ranked.where(_enough(remaining, size, remaining, percent)))
-
-    # The largest class under a shingle provides no centres, so its members are never paired with each other.
-    per_class = prefixes.groupBy("shingle", "class").count()
-    largest = per_class.groupBy("shingle").agg(F.max_by("class", "count").alias("largest"))
-    centres = attach(prefixes, checkpoint_table(largest), "shingle").where(F.col("class") != F.col("largest"))
-    centres = centres.withColumnsRenamed(
-        {"doc_id": "centre", "class": "centre_class", "size": "centre_size", "remaining": "centre_remaining"}
-    )
-    hot = Salting.measure(prefixes, ["shingle"])
-    met = hot.scatter(prefixes).join(hot.replicate(centres), hot.join_key)
-    once = (F.col("class") == F.col("largest")) | (F.col("class") > F.col("centre_class"))
-    may_link = _enough(F.least(remaining, "centre_remaining"), size, F.col("centre_size"), percent)
-    return met.where(once & may_link).select("doc_id", "centre", "class", "centre_class")
-
-
-def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Unite the classes that links join. A class is named after a member, which may have been alone so far."""
-    if links.isEmpty():
-        return classes
-    merged = checkpoint_table(connected_components(links.select("class", "centre_class").toDF("src", "dst")))
-    members = classes.toDF("doc_id", "node").union(merged.select("node", "node")).distinct()
-    joined = attach(members, merged, "node", "left")
-    return checkpoint_table(joined.select("doc_id", F.coalesce("component", "node").alias("class")))
+@dataclass(frozen=True)
+class _Search:
+    """The steps from sketches to classes. A ``class`` is named after any one of its members."""
+
+    percent: int
+    minhash: MinHash
+    store: Callable[[DataFrame], DataFrame]
+
+    def components_of_sets(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+        """``digest`` and ``component_id`` of every set that has a copy or a link."""
+        linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+        per_set = linkable.groupBy("digest", "n_shingles", "buckets")
+        originals = self.store(per_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+
+        members = self._bucket_members(originals)
+        candidates = attach(texts, self.store(members.select("doc_id").distinct()), "doc_id", "left_semi")
+        sets = self.store(candidates.distinct().select("doc_id", self.minhash.shingles("text").alias("shingles")))
+        classes = self._star_classes(self._confirm(self._spokes(members), sets))
+        missed = self._edges_between_classes(attach(sets, self._contested(members, classes), "doc_id"))
+        classes = self._merge_classes(classes, self._confirm(missed, sets))
+
+        smallest = self.store(classes.groupBy("class").agg(F.min("doc_id").alias("component_id")))
+        labelled = attach(originals.select("doc_id", "digest", "copies"), classes, "doc_id", "left")
+        named = attach(labelled.where(F.col("class").isNotNull() | (F.col("copies") > 1)), smallest, "class", "left")
+        return self.store(named.select("digest", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+    def _enough(self, shared: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets with so many shingles in common are linked."""
+        return (100 + self.percent) * shared.cast("long") >= self.percent * (size.cast("long") + other_size)
+
+    def _bucket_members(self, originals: DataFrame) -> DataFrame:
+        """Each shared ``bucket`` of the documents that have enough of them, and their ``company`` in all together."""
+        members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+        sizes = self.store(members.groupBy("bucket").count().where(F.col("count") > 1))
+        own = Window.partitionBy("doc_id")
+        tallies = {"company": F.sum(F.col("count") - 1).over(own), "shared": F.count("*").over(own)}
+        tallied = attach(members, sizes, "bucket").withColumns(tallies)
+        return self.store(tallied.where(F.col("shared") >= self.minhash.least_shared).drop("count", "shared"))
+
+    def _spokes(self, members: DataFrame) -> DataFrame:
+        """The edges from each ``doc_id`` to the ``centre`` of each of its buckets, unless sizes rule a link out.
+
+        The centre is the member with the most company. Among edited copies that is the least edited, and where a
+        common passage fills a bucket it is the one with least else: the likeliest to link.
+        """
+        best = F.max(F.struct("company", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size")))
+        centres = members.groupBy("bucket").agg(best.alias("best")).select("bucket", "best.centre", "best.centre_size")
+        spokes = attach(members, self.store(centres), "bucket").where(F.col("doc_id") != F.col("centre"))
+        sizes = F.col("n_shingles"), F.col("centre_size")
+        return spokes.where(self._enough(F.least(*sizes), *sizes)).select("doc_id", "centre")
+
+    def _confirm(self, edges: DataFrame, sets: DataFrame) -> DataFrame:
+        """The distinct edges from ``doc_id`` to ``centre`` whose full sets are similar enough."""
+        edges = self.store(edges.distinct())
+        hubs = Salting.measure(edges, ["centre"])
+        if not hubs.row_count:
+            return edges
+        centre_sets = hubs.replicate(sets.toDF("centre", "centre_shingles"))
+        paired = hubs.scatter(edges).join(sets, "doc_id").join(centre_sets, hubs.join_key)
+        sizes = map(F.size, (F.array_intersect("shingles", "centre_shingles"), "shingles", "centre_shingles"))
+        return self.store(paired.where(self._enough(*sizes)).select(*edges.columns))
+
+    def _star_classes(self, links: DataFrame) -> DataFrame:
+        """``doc_id`` and ``class`` of all linked documents. Only the far smaller graph of centres is iterated on."""
+        ends = links.select(F.explode(F.array("doc_id", "centre")).alias("doc_id"), "centre")
+        stars = self.store(ends.groupBy("doc_id").agg(F.collect_set("centre").alias("centres")))
+        bridges = stars.select(F.array_min("centres").alias("src"), F.explode("centres").alias("dst"))
+        return self._renamed(stars.select("doc_id", F.array_min("centres")), self.store(connected_components(bridges)))
+
+    def _merge_classes(self, classes: DataFrame, links: DataFrame) -> DataFrame:
+        """Unite the classes that links join, among which are documents that were alone so far."""
+        if links.isEmpty():
+            return classes
+        merged = self.store(connected_components(links.select("class", "centre_class").toDF("src", "dst")))
+        return self._renamed(classes.union(merged.select("node", "node")).distinct(), merged)
+
+    def _renamed(self, classes: DataFrame, components: DataFrame) -> DataFrame:
+        joined = attach(classes.toDF("doc_id", "node"), components, "node", "left")
+        return self.store(joined.select("doc_id", F.coalesce("component", "node").alias("class")))
+
+    def _contested(self, members: DataFrame, classes: DataFrame) -> DataFrame:
+        """``doc_id`` and ``class`` of each document that shares enough buckets with other classes to link to one."""
+        labelled = attach(members.select("doc_id", "bucket"), classes, "doc_id", "left")
+        labelled = labelled.withColumn("class", F.coalesce("class", "doc_id"))
+        in_mixed = attach(labelled, self._in_several_classes(labelled, "bucket"), "bucket")
+        tallies = in_mixed.groupBy("doc_id", "class").count()
+        return self.store(tallies.where(F.col("count") >= self.minhash.least_shared).drop("count"))
+
+    def _in_several_classes(self, rows: DataFrame, key: str) -> DataFrame:
+        """The values of a column that occur in more than one ``class``, with their ``frequency``."""
+        is_mixed = (F.min("class") != F.max("class")).alias("is_mixed")
+        counted = rows.groupBy(key).agg(F.count("*").alias("frequency"), is_mixed)
+        return self.store(counted.where("is_mixed").drop("is_mixed"))
+
+    def _edges_between_classes(self, sets: DataFrame) -> DataFrame:
+        """Edges that include every link between two classes (prefix filtering; Xiao and others, 2008).
+
+        Only shingles found in several classes can be shared across one. Taken rarest first, the first that two
+        documents share must leave each with enough ``remaining`` to reach the threshold. A common passage comes
+        last in that order, so it proposes nothing unless it is nearly all of both documents.
+        """
+        remaining, size = F.col("remaining"), F.col("size")
+        shingles = sets.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        crossing = attach(shingles.drop("shingles"), self._in_several_classes(shingles, "shingle"), "shingle")
+        from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
+        ranked = crossing.withColumn("remaining", F.row_number().over(from_commonest)).drop("frequency")
+        prefixes = self.store(ranked.where(self._enough(remaining, size, remaining)))
+
+        # The largest class under a shingle provides no centres, so its members are never paired with each other.
+        per_class = prefixes.groupBy("shingle", "class").count()
+        largest = self.store(per_class.groupBy("shingle").agg(F.max_by("class", "count").alias("largest")))
+        centres = attach(prefixes, largest, "shingle").where(F.col("class") != F.col("largest"))
+        centres = centres.withColumnsRenamed(
+            {"doc_id": "centre", "class": "centre_class", "size": "centre_size", "remaining": "centre_remaining"}
+        )
+        hot = Salting.measure(prefixes, ["shingle"])
+        met = hot.scatter(prefixes).join(hot.replicate(centres), hot.join_key)
+        once = (F.col("class") == F.col("largest")) | (F.col("class") > F.col("centre_class"))
+        may_link = self._enough(F.least(remaining, "centre_remaining"), size, F.col("centre_size"))
+        return met.where(once & may_link).select("doc_id", "centre", "class", "centre_class")

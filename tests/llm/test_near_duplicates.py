@@ -55,6 +55,14 @@ def test_signatures_agree_as_often_as_sets_overlap(words):
     assert np.mean(signatures[::2] == signatures[1::2]) == pytest.approx(0.5, abs=0.02)
 
 
+@pytest.mark.parametrize("shingles", [4, 12, 40, 200, 2_000])
+def test_pairs_at_the_threshold_share_enough_buckets(shingles):
+    minhash, lengths = MinHash(), (shingles + 4, shingles * 3 // 4 + 4)
+    texts = [numbered_words(f"{pair}-", count) for pair in range(200_000 // (shingles + 40)) for count in lengths]
+    signatures = minhash.signatures(*minhash.sets(pa.array(texts))).reshape(-1, minhash.band_size, minhash.bands)
+    assert (signatures[::2] == signatures[1::2]).all(axis=1).sum(axis=1).min() >= minhash.least_shared
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     texts = hard_cases()
     corpus = with_clashing(documents(spark, texts), "kept", "digest", "class", "centre", "shingles")
@@ -64,7 +72,7 @@ def test_classes_equal_those_of_all_pairs(spark):
 def test_a_link_between_members_unlike_their_centre_is_found_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("flowweir.llm.joins.BROADCAST_ROWS", 0)
     # With a single minimum for a signature, the passage's own text becomes the centre of the only bucket.
-    minhash, passage = MinHash(bands=1, band_size=1), numbered_words("p", 100)
+    minhash, passage = MinHash(bands=1, band_size=1, least_shared=1), numbered_words("p", 100)
     pairs = ([f"{passage} {numbered_words(f'{pair}-', count)}" for count in (60, 70)] for pair in range(40))
 
     def shares_the_bucket(pair: list[str]) -> bool:
