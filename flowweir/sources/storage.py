@@ -54,12 +54,13 @@ def require_replaceable(spark: SparkSession, path: str, *inputs: DataFrame) -> N
     """
     file_system, location = _locate(spark, path)
     folder = _plain(file_system.makeQualified(location).toUri().toString())
-    is_table = any(f"/{name}.parquet/" in folder for name in TABLES)
-    if is_table or any(_plain(file).startswith(folder) for rows in inputs for file in rows.inputFiles()):
-        raise InputRefused(f"{path} overlaps the input, so it is not overwritten")
-    if not file_system.exists(location) or matching(spark, f"{path}/{EARLIER_OUTPUT}"):
+    if any(f"/{name}.parquet/" in folder for name in TABLES):
+        raise InputRefused(f"{path} overlaps the input tables, so it is not overwritten")
+    if not file_system.exists(location):
         return
-    if file_system.listStatus(location):
+    if any(_plain(file).startswith(folder) for rows in inputs for file in rows.inputFiles()):
+        raise InputRefused(f"{path} overlaps the input, so it is not overwritten")
+    if not matching(spark, f"{path}/{EARLIER_OUTPUT}") and file_system.listStatus(location):
         raise InputRefused(f"{path} holds something other than earlier output, so it is not overwritten")
 
 
