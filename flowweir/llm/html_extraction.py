@@ -6,7 +6,6 @@ then taken whole, so an article keeps its heading and its short paragraphs. Page
 is shuffled.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,6 +17,8 @@ from flowweir.llm.texts import bounds_of, over_texts
 
 # A line with more than this share of link text is navigation, unless it is a heading or a paragraph.
 MAX_LINK_SHARE = 0.7
+# The text under a title is taken for the article if it has this share of the content, even if comments have more.
+TITLED_SHARE = 0.1
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -51,7 +52,11 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
         return ""
     is_content = smoothed >= content_threshold(smoothed)
 
-    region = _region(blocks, own_chars * is_content, is_title & eligible)
+    content, is_title = bounds_of(own_chars * (is_content & ~is_title)), is_title & eligible
+    containers = [block for block in blocks if block.tag in CONTAINERS]
+    # A site's name is followed by its menu, and an article's title by text.
+    leads_text = is_title & np.append(eligible[1:], False)
+    region = _marked_article(containers, content, is_title) or _densest(containers, lines, content, leads_text)
     if region is None:
         kept = _grow(is_content, eligible & np.array([line.block.tag in PROSE for line in lines]))
     else:
@@ -105,31 +110,39 @@ def _in_furniture(blocks: Sequence[Element], chars: np.ndarray, is_title: np.nda
     return _covered(others, len(chars)) | (_covered(list(headers), len(chars)) & ~is_title)
 
 
-def _region(blocks: Sequence[Element], content_chars: np.ndarray, is_title: np.ndarray) -> Element | None:
-    """The element in which the content lines gather, or none if they stand directly in the page."""
-    content, titles = bounds_of(content_chars), bounds_of(is_title)
-    holders = [block for block in blocks if block.tag in CONTAINERS and _within(block, content)]
-    articles = [
-        block
-        for block in holders
-        if block.tag == "article" and (_within(block, titles) or 2 * _within(block, content) > content[-1])
-    ]
-    if articles:
-        return max(articles, key=lambda block: (_within(block, titles) > 0, _within(block, content)))
+def _marked_article(containers: Sequence[Element], content: np.ndarray, is_title: np.ndarray) -> Element | None:
+    """The ``article`` element that has content and a title, or else most content. ``content`` is a running sum."""
+    titles = bounds_of(is_title)
+
+    def claim(block: Element) -> tuple[bool, int]:
+        return _within(block, titles) > 0, _within(block, content)
+
+    articles = (block for block in containers if block.tag == "article" and _within(block, content))
+    return max((block for block in articles if claim(block) > (False, content[-1] / 2)), key=claim, default=None)
+
+
+def _densest(
+    containers: Sequence[Element], lines: Sequence[Line], content: np.ndarray, is_title: np.ndarray
+) -> Element | None:
+    """The innermost element in which content lines gather, or none if they stand directly in the page."""
+
+    def holding(share: float) -> list[Element]:
+        several_lines = (block for block in reversed(containers) if block.stop - block.start > 1)
+        return [block for block in several_lines if _within(block, content) > share * content[-1]]
 
-    majorities = [block for block in holders if 2 * _within(block, content) > content[-1]]
-    region = next((block for block in reversed(majorities) if block.stop - block.start > 1), None)
+    majority = next(iter(holding(0.5)), None)
+    titled = (block for block in holding(TITLED_SHARE) if is_title[max(block.start - 1, 0) : block.start + 1].any())
+    region = next(titled, majority)
     if region is None:
         return None
-    # One of several like sections stands for them all, and a title claims what follows it in its element.
-    alike = Counter((block.block, block.tag, block.names) for block in holders if block.names or block.tag == "section")
-    if alike[region.block, region.tag, region.names] > 1:
-        region = region.block
-    titled = region
-    while titled.block and not _within(titled, titles):
-        titled = titled.block
-    has_lead = titled.block and content[region.start] - content[titled.start] > content_chars[is_title].sum()
-    return titled if has_lead and is_title[titled.start] else region
+    if majority and region.start <= majority.start and majority.stop <= region.stop:
+        lead = lines[region.start : majority.start]
+        has_lead = content[majority.start] > content[region.start] or any(line.block.tag == "p" for line in lead)
+        region = region if has_lead else majority
+    # One of several like sections stands for them all.
+    kind = region.block, region.tag, region.names
+    is_one_of_several = sum((block.block, block.tag, block.names) == kind for block in containers) > 1
+    return region.block if is_one_of_several and (region.names or region.tag == "section") else region
 
 
 def _lines_of(region: Element, lines: Sequence[Line], eligible: np.ndarray) -> np.ndarray:

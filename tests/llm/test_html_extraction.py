@@ -12,6 +12,7 @@ from flowweir.llm import queries
 from flowweir.llm.corpus import read_corpus
 from flowweir.llm.html_extraction import content_threshold, extract_main_text, main_text, smooth
 from tests.llm.corpora import by_id, frame, prose, with_clashing
+from tests.llm.web_pages import anonymous_page
 
 
 def sentence(seed: int, length: int) -> str:
@@ -52,6 +53,11 @@ def test_the_article_comes_out_whole_and_alone(layout):
     assert main_text(f"<html><head><title>Tab</title></head><body>{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+def test_articles_are_found_among_comments_and_notices_that_nothing_names():
+    pages = map(anonymous_page, range(10_000, 10_500))
+    assert np.mean([main_text(page) == "\n\n".join(blocks) for page, blocks in pages]) >= 0.98
+
+
 def test_references_are_decoded_once_and_white_space_is_tidied():
     page = "<p>\n Fish &amp;amp; <i>ch</i>ips &lt;b&gt;\t&#233;&#x1F600;<br>x <a href=/>link</a>. </p>"
     assert main_text(page) == "Fish &amp; chips <b> é😀 x link."
