@@ -57,13 +57,14 @@ class DailyWarehouse:
         A backlog is loaded ``days_per_commit`` days to a pass in place of one scan for each day.
         """
         self._create_tables()
-        noted = self.table("completed_loads").select("day_number", "records", "id_checksum").collect()
+        noted = set(self.table("completed_loads").select("day_number", "records", "id_checksum").collect())
         completed, offered = {row.day_number for row in noted}, _describe_deliveries(records)
         pending = sorted(day for day in offered.keys() - completed if before is None or day < (before - EPOCH).days)
         previous = max(completed, default=None)
         if pending and completed and pending[0] < previous:
             raise InputRefused(f"the delivery of {offered[pending[0]].date} comes after a later one was loaded")
-        if changed := sorted(completed & {day for day, *_ in {row[:3] for row in offered.values()} - set(noted)}):
+        unfamiliar = {day for day, row in offered.items() if (day, row.records, row.id_checksum) not in noted}
+        if changed := sorted(completed & unfamiliar):
             self._report_late_flows(records, changed)
             self._mark_complete(offered, changed)
         for start in range(0, len(pending), days_per_commit):
