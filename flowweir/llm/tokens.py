@@ -10,6 +10,8 @@ from flowweir.llm.texts import bounds_of, split_words
 ID_LISTS = pa.large_list(pa.uint32())
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
+# Words of printable ASCII and Western letters, which lower-casing and composing leave at their length in bytes.
+PLAIN_WORD = "^[!-~À-ÿ]+$"
 
 
 class Encoder:
@@ -23,8 +25,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        marks_word_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
-        self.by_word = marks_word_ends and self._ids(" a \t\n\v\f\r b ") == self._ids("a") + self._ids("b")
+        word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        self.by_word = bool(word_end) and self._ids(" a \t\n\v\f\r b ") == self._ids("a") + self._ids("b")
+        tokens = self.tokenizer.get_vocab()
+        self.token_lengths = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_lengths[list(tokens.values())] = [len(token.removesuffix(word_end)) for token in tokens]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +42,7 @@ class Encoder:
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.bounds]
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
         self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
@@ -46,14 +51,26 @@ class Encoder:
         if len(self.known_words) > REMEMBERED_WORDS:
             self._forget()
         places = pc.index_in(vocabulary, self.known_words).fill_null(-1).to_numpy().copy()
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new_words))
-        calls = (new_words[start : start + WORDS_PER_CALL] for start in range(0, len(new_words), WORDS_PER_CALL))
-        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_words, calls)])
-        self.known_words = pa.concat_arrays([self.known_words, new_words])
+        unknown = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(vocabulary.take(unknown), PLAIN_WORD))
+        for new, encode in ((unknown[is_plain], self._encode_together), (unknown[~is_plain], self._encode_apart)):
+            words = vocabulary.take(new)
+            places[new] = len(self.known_words) + np.arange(len(new))
+            calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL))
+            self.known_ids = pa.concat_arrays([self.known_ids, *map(encode, calls)])
+            self.known_words = pa.concat_arrays([self.known_words, words])
         return self.known_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, which takes half the time, if their tokens' lengths show where each word ends."""
+        ids = np.array(self._ids(" ".join(words.to_numpy(zero_copy_only=False))), np.uint32)
+        token_bounds, word_bounds = bounds_of(self.token_lengths[ids]), bounds_of(pc.binary_length(words).to_numpy())
+        cuts = token_bounds.searchsorted(word_bounds)
+        if cuts[-1] != len(ids) or (token_bounds[cuts] != word_bounds).any():
+            return self._encode_apart(words)
+        return pa.LargeListArray.from_arrays(cuts, ids)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
         encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pa.LargeListArray.from_arrays(bounds_of(counts), np.array(encoding.ids, np.uint32))
