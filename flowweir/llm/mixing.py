@@ -6,7 +6,7 @@ corpus, the mix takes those closest in relative entropy to reading every token o
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowweir.functions.numeric import or_zero
 from flowweir.operators.joins import Salting
 from flowweir.operators.ordered import running_totals, with_row_number
-from flowweir.sources.storage import checkpoint_table
+from flowweir.sources.storage import checkpoint_table, scratch_tables
 
 TOLERANCE = 1e-6
 MAX_ITERATIONS = 100
@@ -26,6 +26,8 @@ SLOPE_STEP, SLOPE_ITERATIONS = 0.5, 10
 # Beyond this exponent a rate is 0 or the limit for all purposes, and sums of rates stay finite.
 LARGEST_EXPONENT = 300.0
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but spaces and the control characters from tab to carriage return."""
@@ -64,14 +66,16 @@ def plan_mix(
         or_zero("size").cast("long").alias("size"),
         *(value.cast("double").alias(name) for value, name in zip(preserve, covariates)),
     )
-    rows = _standardise(checkpoint_table(rows), covariates)
-    sizes = rows.groupBy("stratum").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy(_stratum()).agg(F.max("weight").cast("double").alias("weight"))
-    sources = checkpoint_table(sizes.join(weights, "stratum", "left").fillna({"weight": 0.0}))
-    rated = _balance(rows, _with_targets(sources, share, max_repeats), covariates, max_repeats)
-    return _round_to_copies(rated, seed).select(
-        "doc_id", "stratum.source", "size", "source_size", "target", "rate", "copies"
-    )
+    with scratch_tables(documents.sparkSession) as store:
+        rows = _standardise(store(rows), covariates)
+        sizes = rows.groupBy("stratum").agg(F.sum("size").alias("source_size"))
+        sources = store(sizes.join(weights, "stratum", "left").fillna({"weight": 0.0}))
+        hot = Salting.measure(rows, ["stratum"])
+        rated = _balance(rows, _with_targets(sources, share, max_repeats), covariates, max_repeats, hot, store)
+        plan = _narrow_misses(store(_round_to_copies(rated, seed)), hot)
+        columns = "doc_id", "stratum.source", "size", "source_size", "target", "rate", "copies"
+        return checkpoint_table(plan.select(*columns))
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -126,7 +130,9 @@ def _dot(names: Sequence[str], factors: np.ndarray) -> Column:
     return sum((F.col(name) * values[index] for index, name in enumerate(names)), F.lit(0.0))
 
 
-def _balance(rows: DataFrame, sources: DataFrame, covariates: Sequence[str], max_repeats: int) -> DataFrame:
+def _balance(
+    rows: DataFrame, sources: DataFrame, covariates: Sequence[str], max_repeats: int, hot: Salting, store: Store
+) -> DataFrame:
     """Add the ``rate`` of each row, by Newton iterations on the dual.
 
     An iteration is one aggregate over all rows. The Hessian is diagonal in the tilts, so these are eliminated
@@ -135,7 +141,7 @@ def _balance(rows: DataFrame, sources: DataFrame, covariates: Sequence[str], max
     target, mass, curvature = F.col("target"), F.col("mass"), F.col("curvature")
     start = F.when(target <= 0, -np.inf).when(target >= F.col("source_size") * max_repeats, np.inf)
     state = sources.withColumn("tilt", start.otherwise(F.log(target / F.col("source_size"))))
-    slopes, hot = np.zeros(len(covariates)), Salting.measure(rows, ["stratum"])
+    slopes = np.zeros(len(covariates))
     for iteration in range(MAX_ITERATIONS):
         exponent = F.col("tilt") + _dot(covariates, slopes)
         tilted = F.exp(F.greatest(F.least(exponent, F.lit(LARGEST_EXPONENT)), F.lit(-LARGEST_EXPONENT)))
@@ -145,7 +151,7 @@ def _balance(rows: DataFrame, sources: DataFrame, covariates: Sequence[str], max
         factor = F.greatest(1 + F.try_divide(target - mass, curvature), F.try_divide(target, "unlimited_mass"))
         is_off = F.abs(mass - target) > TOLERANCE * F.greatest(target, F.lit(1.0))
         sums = _dual_sums(rated, state.columns, covariates, max_repeats)
-        sums = checkpoint_table(sums).withColumn("step", F.when(is_off, F.log(factor)).otherwise(0.0))
+        sums = store(sums).withColumn("step", F.when(is_off, F.log(factor)).otherwise(0.0))
 
         sources_off, change = _slope_change(sums, covariates, slopes, is_off)
         change *= iteration < SLOPE_ITERATIONS
@@ -211,4 +217,21 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     )
     queued = running_totals(drawn, ["stratum"], ["turn", "luck"], sums=["certain", "optional"])
     is_wanted = F.col("certain_total") + F.col("optional_before") + size / 2 <= F.col("target")
-    return queued.withColumn("copies", (whole + ((F.col("optional") > 0) & is_wanted).cast("int")).cast("int"))
+    may_vary = F.col("optional") > 0
+    return queued.select(
+        *rated.columns,
+        (whole + (may_vary & is_wanted).cast("int")).cast("int").alias("copies"),
+        F.when(may_vary, F.when(is_wanted, -1).otherwise(1)).alias("other_rounding"),
+        F.when(may_vary, F.col("optional_before")).alias("place"),
+    )
+
+
+def _narrow_misses(rounded: DataFrame, hot: Salting) -> DataFrame:
+    """In each source, round the one row the other way that brings the source nearest to its target, if any does."""
+    miss = F.max("target") - F.sum(F.col("size") * F.col("copies"))
+    with_miss = hot.join(rounded, rounded.groupBy("stratum").agg(miss.alias("miss")))
+    narrowed = F.abs(F.col("miss") - F.col("other_rounding") * F.col("size"))
+    helping = with_miss.where(narrowed < F.abs("miss")).groupBy("stratum")
+    chosen = helping.agg(F.min_by("place", F.struct(narrowed, "place")).alias("chosen"))
+    change = F.when(F.col("place") == F.col("chosen"), F.col("other_rounding")).otherwise(0)
+    return hot.join(rounded, chosen, "left").withColumn("copies", F.col("copies") + change)
