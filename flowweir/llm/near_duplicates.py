@@ -26,7 +26,8 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 75, minhash: Min
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row with a ``doc_id`` and a ``text``.
 
     Two documents are linked if their shingle sets share at least ``percent`` of their union. ``component_id``
-    is the smallest id that links lead to, and ``kept`` marks that document.
+    is the smallest id that links lead to, and ``kept`` marks that document. A ``percent`` below 75 needs a
+    ``minhash`` with a smaller ``band_size``.
 
     A null or wordless text has no shingles and no links. Rows that repeat an id and its text get the same
     result. A row with a null id is linked with nothing and kept. Other columns are ignored.
@@ -65,9 +66,11 @@ class _Search:
         members = self._bucket_members(originals)
         candidates = attach(texts, self.store(members.select("doc_id").distinct()), "doc_id", "left_semi")
         sets = self.store(candidates.distinct().select("doc_id", self.minhash.shingles("text").alias("shingles")))
-        classes = self._star_classes(self._confirm(self._spokes(members), sets))
-        missed = self._edges_between_classes(attach(sets, self._contested(members, classes), "doc_id"))
-        classes = self._merge_classes(classes, self._confirm(missed, sets))
+        spokes, sizes = self._spokes(members), (F.col("n_shingles"), F.col("centre_size"))
+        edges = spokes.where(self._enough(F.least(*sizes), *sizes)).select("doc_id", "centre")
+        classes = self._star_classes(self._confirm(edges, sets))
+        prefixes = self._prefixes(attach(sets, self._contested(spokes, classes), "doc_id"))
+        classes = self._merge_classes(classes, self._confirm(self._edges_between_classes(prefixes), sets))
 
         smallest = self.store(classes.groupBy("class").agg(F.min("doc_id").alias("component_id")))
         labelled = attach(originals.select("doc_id", "digest", "copies"), classes, "doc_id", "left")
@@ -88,16 +91,14 @@ class _Search:
         return self.store(tallied.where(F.col("shared") >= self.minhash.least_shared).drop("count", "shared"))
 
     def _spokes(self, members: DataFrame) -> DataFrame:
-        """The edges from each ``doc_id`` to the ``centre`` of each of its buckets, unless sizes rule a link out.
+        """The members of each bucket other than its ``centre``, with that and its ``centre_size``.
 
         The centre is the member with the most company. Among edited copies that is the least edited, and where a
         common passage fills a bucket it is the one with least else: the likeliest to link.
         """
         best = F.max(F.struct("company", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size")))
         centres = members.groupBy("bucket").agg(best.alias("best")).select("bucket", "best.centre", "best.centre_size")
-        spokes = attach(members, self.store(centres), "bucket").where(F.col("doc_id") != F.col("centre"))
-        sizes = F.col("n_shingles"), F.col("centre_size")
-        return spokes.where(self._enough(F.least(*sizes), *sizes)).select("doc_id", "centre")
+        return attach(members, self.store(centres), "bucket").where(F.col("doc_id") != F.col("centre"))
 
     def _confirm(self, edges: DataFrame, sets: DataFrame) -> DataFrame:
         """The distinct edges from ``doc_id`` to ``centre`` whose full sets are similar enough."""
@@ -128,9 +129,9 @@ class _Search:
         joined = attach(classes.toDF("doc_id", "node"), components, "node", "left")
         return self.store(joined.select("doc_id", F.coalesce("component", "node").alias("class")))
 
-    def _contested(self, members: DataFrame, classes: DataFrame) -> DataFrame:
-        """``doc_id`` and ``class`` of each document that shares enough buckets with other classes to link to one."""
-        labelled = attach(members.select("doc_id", "bucket"), classes, "doc_id", "left")
+    def _contested(self, spokes: DataFrame, classes: DataFrame) -> DataFrame:
+        """``doc_id`` and ``class`` of each document that has uncompared members of other classes in enough buckets."""
+        labelled = attach(spokes.select("doc_id", "bucket"), classes, "doc_id", "left")
         labelled = labelled.withColumn("class", F.coalesce("class", "doc_id"))
         in_mixed = attach(labelled, self._in_several_classes(labelled, "bucket"), "bucket")
         tallies = in_mixed.groupBy("doc_id", "class").count()
@@ -142,29 +143,42 @@ class _Search:
         counted = rows.groupBy(key).agg(F.count("*").alias("frequency"), is_mixed)
         return self.store(counted.where("is_mixed").drop("is_mixed"))
 
-    def _edges_between_classes(self, sets: DataFrame) -> DataFrame:
-        """Edges that include every link between two classes (prefix filtering; Xiao and others, 2008).
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """The shingles under which each set must look for links to other classes (Xiao and others, 2008).
 
         Only shingles found in several classes can be shared across one. Taken rarest first, the first that two
         documents share must leave each with enough ``remaining`` to reach the threshold. A common passage comes
-        last in that order, so it proposes nothing unless it is nearly all of both documents.
+        last in that order, so it is in no prefix unless it is most of the document.
         """
         remaining, size = F.col("remaining"), F.col("size")
         shingles = sets.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
         crossing = attach(shingles.drop("shingles"), self._in_several_classes(shingles, "shingle"), "shingle")
         from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
         ranked = crossing.withColumn("remaining", F.row_number().over(from_commonest)).drop("frequency")
-        prefixes = self.store(ranked.where(self._enough(remaining, size, remaining)))
-
-        # The largest class under a shingle provides no centres, so its members are never paired with each other.
-        per_class = prefixes.groupBy("shingle", "class").count()
-        largest = self.store(per_class.groupBy("shingle").agg(F.max_by("class", "count").alias("largest")))
-        centres = attach(prefixes, largest, "shingle").where(F.col("class") != F.col("largest"))
-        centres = centres.withColumnsRenamed(
-            {"doc_id": "centre", "class": "centre_class", "size": "centre_size", "remaining": "centre_remaining"}
-        )
-        hot = Salting.measure(prefixes, ["shingle"])
-        met = hot.scatter(prefixes).join(hot.replicate(centres), hot.join_key)
+        # The size of the largest set with which the remaining shingles could still make a link.
+        reach = F.floor((100 + self.percent) * remaining.cast("long") / self.percent) - size
+        prefixes = ranked.where(self._enough(remaining, size, remaining)).withColumn("reach", reach)
+        return self.store(prefixes.drop("remaining"))
+
+    def _edges_between_classes(self, prefixes: DataFrame) -> DataFrame:
+        """Edges that include every link between two classes: their ends share a prefix and reach each other.
+
+        Whoever cannot link even with the best partner under a shingle leaves first, which is nearly everyone under
+        a template that many documents fill differently. And the largest class under a shingle provides no centres,
+        so its members are never paired with each other.
+        """
+        size, reach = F.col("size"), F.col("reach")
+        extremes = [F.min(size).alias("size"), F.max(reach).alias("reach")]
+        per_class = prefixes.groupBy("shingle", "class").agg(F.count("*").alias("members"), *extremes)
+        per_shingle = per_class.groupBy("shingle").agg(F.max_by("class", "members"), *extremes)
+        per_shingle = self.store(per_shingle.toDF("shingle", "largest", "least_size", "best_reach"))
+        is_hopeful = (reach >= F.col("least_size")) & (size <= F.col("best_reach"))
+        hopeful = attach(prefixes, per_shingle, "shingle").where(is_hopeful)
+
+        centres = hopeful.where(F.col("class") != F.col("largest")).select("shingle", "doc_id", "class", size, reach)
+        centres = centres.toDF("shingle", "centre", "centre_class", "centre_size", "centre_reach")
+        hot = Salting.measure(hopeful, ["shingle"])
+        met = hot.scatter(hopeful).join(hot.replicate(centres), hot.join_key)
         once = (F.col("class") == F.col("largest")) | (F.col("class") > F.col("centre_class"))
-        may_link = self._enough(F.least(remaining, "centre_remaining"), size, F.col("centre_size"))
-        return met.where(once & may_link).select("doc_id", "centre", "class", "centre_class")
+        in_reach = (reach >= F.col("centre_size")) & (size <= F.col("centre_reach"))
+        return met.where(once & in_reach).select("doc_id", "centre", "class", "centre_class")

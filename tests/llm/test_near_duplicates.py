@@ -11,6 +11,7 @@ import pytest
 from flowweir.llm import queries
 from flowweir.llm.minhash import MinHash
 from flowweir.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from flowweir.operators.joins import Salting
 from tests.comparison import assert_same_rows, connect
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, numbered_words, prose, with_clashing
 
@@ -41,6 +42,8 @@ def hard_cases() -> list[str | None]:
         *(" ".join(stretch[start : start + 100]) for start in range(0, 300, 12)),
         *(f"{passage} {numbered_words(f'own{number}-', chance.randint(8, 80))}" for number in range(80)),
         *[prose(2)] * 80,
+        # Edited copies without their original, many of them near the threshold.
+        *(" ".join(word + f"-{copy}" * (chance.random() < 0.03) for word in stretch[::-1]) for copy in range(150)),
     ]
     chance.shuffle(texts)
     return texts
@@ -84,6 +87,20 @@ def test_a_link_between_members_unlike_their_centre_is_found_without_broadcasts(
     assert len(texts) > 4 and by_id(kept) == [row for row in by_id(corpus) if row.doc_id == 0 or row.doc_id % 2]
 
 
+def test_documents_that_fill_one_template_differently_are_never_paired_with_each_other(spark, monkeypatch):
+    measure, joined_rows = Salting.measure, {}
+
+    def watched(rows, key):
+        salting = measure(rows, key)
+        joined_rows.setdefault(key[0], salting.row_count)
+        return salting
+
+    monkeypatch.setattr(Salting, "measure", watched)
+    texts = [f"{numbered_words('p', 100)} {numbered_words(f'{number}-', 20 + number % 8)}" for number in range(2_000)]
+    assert near_duplicate_classes(documents(spark, texts)).where("kept").count() == len(texts)
+    assert joined_rows["shingle"] == 0 and joined_rows["centre"] <= MinHash.bands * len(texts)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     text = prose(3)
     rows = [(5, text), (5, text), *[(9, f"{text} more")] * 2, (None, text), (None, None)]
