@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.functions.numeric import or_zero
+from flowweir.llm.joins import attach
 from flowweir.operators.joins import Salting
 from flowweir.operators.ordered import running_totals, with_row_number
 from flowweir.sources.storage import checkpoint_table, scratch_tables
@@ -85,8 +86,9 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """
     key = F.struct("doc_id").alias("key")
     copies = plan.groupBy(key).agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    taken = documents.select(key, F.struct("*").alias("row")).join(checkpoint_table(copies.where("copies > 0")), "key")
-    return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    rows = documents.select(key, F.struct("*").alias("document"))
+    taken = attach(rows, checkpoint_table(copies.where(F.col("copies") > 0)), "key")
+    return taken.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
 
 def _stratum() -> Column:
