@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.llm.expressions import readable
-from flowweir.llm.texts import slices
+from flowweir.llm.texts import BATCH_BYTES, limit_batches, slices
 from flowweir.llm.tokens import Encoder
 
 ID_BYTES = 4
 # Only for estimating how many pieces a corpus will give.
 USUAL_BYTES_PER_TOKEN = 4
-# Looking up known words costs the same for any amount of text, so the encoder takes larger slices.
-ENCODED_BYTES = 16 << 20
 
 PIECES = "doc_id long, start long, doc_tokens long, ids binary, copy long"
 PLACED_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -61,12 +59,14 @@ def pack_documents(
     expected_pieces = 1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (USUAL_BYTES_PER_TOKEN * capacity))
     groups = math.ceil((documents.agg(F.sum(expected_pieces)).first()[0] or 1) / group_pieces)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    limit_batches(documents.sparkSession)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, copies = Encoder(definition), Counter()
         for batch in batches:
-            for part in slices(batch["text"], ENCODED_BYTES):
+            for part in slices(batch["text"], BATCH_BYTES):
                 yield _pieces(batch[part], encoder, copies, end_id, capacity)
+        pa.default_memory_pool().release_unused()
 
     def place(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _place(pieces, key[0].as_py() << 32, capacity, max_padding)

@@ -7,33 +7,47 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.llm.expressions import readable
 
 # Tasks work on about this much text at a time, which bounds their scratch arrays. No text is ever cut.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES, BATCH_SETTING = 2 * SLICE_BYTES, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA, FIRST_MIX, SECOND_MIX = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen its own limit.
+
+    Spark's default suits narrow rows. With documents it fills tens of megabytes, of which a task holds several
+    copies outside the heap. The setting stays, because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with about ``size`` bytes each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if stop > start)
 
 
 def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """The column that a function of an array of texts gives. The function never sees a null."""
+    """The column that a function of an array of texts gives, under ``limit_batches``. The function sees no null."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
                 yield function(texts[part])
+        # The worker outlives its task, and would keep the freed memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return in_slices(readable(text))
 
@@ -83,14 +97,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], bounds_of(counts))
 
 
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every run of ``width`` words in order, and the number of such windows in each text.
 
     A text with fewer words has one window of them all, and one without words has none.
     """
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    lengths = np.diff(words.bounds)
+    hashes, lengths = word_hashes(words.vocabulary), np.diff(words.bounds)
     # Zeros after each text keep a window from reaching into the next one.
     starts = bounds_of(lengths + width)
     padded = np.zeros(starts[-1] + width, np.uint64)

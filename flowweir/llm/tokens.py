@@ -5,10 +5,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flowweir.llm.texts import bounds_of, split_words
+from flowweir.llm.texts import bounds_of, split_words, word_hashes
 
 ID_LISTS = pa.large_list(pa.uint32())
-REMEMBERED_WORDS = 1_000_000
+SLOTS_PER_WORD = 4
 WORDS_PER_CALL = 256
 # Words of printable ASCII and Western letters, which lower-casing and composing leave at their length in bytes.
 PLAIN_WORD = "^[!-~À-ÿ]+$"
@@ -18,10 +18,11 @@ class Encoder:
     """Encodes texts with a ``tokenizers`` definition, without special tokens, padding or truncation.
 
     A vocabulary that marks word ends and drops white space gives a word the same ids wherever it stands.
-    Each distinct word is then encoded once and looked up afterwards, which is several times faster.
+    Up to about ``remembered_words`` are then encoded once and looked up afterwards, which is several times faster.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = 1_000_000):
+        self.remembered_words = remembered_words
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -45,13 +46,16 @@ class Encoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self.known_words, self.known_ids = pa.array([""], pa.large_string()), pa.array([[]], ID_LISTS)
+        self.places = np.zeros(SLOTS_PER_WORD * self.remembered_words, np.int32)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self.known_words) > REMEMBERED_WORDS:
+        """The ids of each word. A word whose hash slot has gone to another since is encoded anew."""
+        if len(self.known_words) > self.remembered_words:
             self._forget()
-        places = pc.index_in(vocabulary, self.known_words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
+        slots = word_hashes(vocabulary) % np.uint64(len(self.places))
+        places = self.places[slots]
+        unknown = np.flatnonzero(pc.not_equal(self.known_words.take(places), vocabulary))
         is_plain = np.asarray(pc.match_substring_regex(vocabulary.take(unknown), PLAIN_WORD))
         for new, encode in ((unknown[is_plain], self._encode_together), (unknown[~is_plain], self._encode_apart)):
             words = vocabulary.take(new)
@@ -59,6 +63,7 @@ class Encoder:
             calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL))
             self.known_ids = pa.concat_arrays([self.known_ids, *map(encode, calls)])
             self.known_words = pa.concat_arrays([self.known_words, words])
+        self.places[slots] = places
         return self.known_ids.take(places)
 
     def _encode_together(self, words: pa.Array) -> pa.Array:

@@ -55,6 +55,13 @@ def test_the_encoder_agrees_with_the_tokenizer(name):
     agrees()
 
 
+@pytest.mark.parametrize("remembered_words", [1, 300])
+def test_words_that_share_a_slot_or_were_forgotten_keep_their_ids(ids_of, remembered_words):
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file()).to_str(), remembered_words)
+    for text in map(prose, [*range(20), *range(20)]):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1].tolist()
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 12])
 def test_differencing_gives_the_loads_of_the_plain_method(count):
     lengths = random.Random(count).sample(range(1, 10**9), 40)
