@@ -43,10 +43,24 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 75, minhash: Min
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
-    classes = near_duplicate_classes(documents, percent, minhash)
-    dropped = checkpoint_table(classes.where(~F.col("kept")).select("doc_id"))
-    return attach(documents, dropped, "doc_id", "left_anti").to(documents.schema)
+    """The documents that ``near_duplicate_classes`` keeps, with all their columns.
+
+    Rows that share an id stay if any of them is kept, each text once. Null ids and wordless texts link with
+    nothing, not even their own repeats.
+    """
+    classes = near_duplicate_classes(documents, percent, minhash).where(_is_linkable())
+    per_id = classes.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = checkpoint_table(per_id.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+    untouched = attach(documents, affected.select("doc_id"), "doc_id", "left_anti").to(documents.schema)
+    repeated_ids = affected.where("kept").select("doc_id")
+    if repeated_ids.isEmpty():
+        return untouched
+    repeated = attach(documents, repeated_ids, "doc_id", "left_semi").to(documents.schema)
+    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _is_linkable() -> Column:
+    return (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
 
 
 @dataclass(frozen=True)
@@ -59,8 +73,7 @@ class _Search:
 
     def components_of_sets(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
         """``digest`` and ``component_id`` of every set that has a copy or a link."""
-        linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        per_set = linkable.groupBy("digest", "n_shingles", "buckets")
+        per_set = sketches.where(_is_linkable()).groupBy("digest", "n_shingles", "buckets")
         originals = self.store(per_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
         members = self._bucket_members(originals)

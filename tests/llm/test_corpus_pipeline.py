@@ -31,7 +31,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     good, distinct, redacted, mixed, pieces = results
 
     assert sorted(row.doc_id for row in good) == [0, *range(44)]
-    assert sorted(row.doc_id for row in distinct) == [0, *range(42)]
+    assert sorted(row.doc_id for row in distinct) == list(range(42))
     expected = {row.doc_id: row.text.replace(SECRET, "[ASSIGN]") for row in distinct}
     assert all((row.text, row.n_chars) == (expected[row.doc_id], len(row.text)) for row in redacted + mixed)
     assert len(redacted) == len(distinct) and {row.ids for row in mixed} == {"theirs"}

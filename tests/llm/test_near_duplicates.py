@@ -87,6 +87,14 @@ def test_a_link_between_members_unlike_their_centre_is_found_without_broadcasts(
     assert len(texts) > 4 and by_id(kept) == [row for row in by_id(corpus) if row.doc_id == 0 or row.doc_id % 2]
 
 
+def test_rows_that_share_an_id_leave_each_text_once(spark):
+    one, other = numbered_words("a", 30), numbered_words("b", 30)
+    rows = [(1, one), (1, one), (2, one), (2, one), (3, other), (3, "short"), (3, other), (None, one), (4, None)]
+    kept = drop_near_duplicates(with_clashing(spark.createDataFrame(rows, "doc_id long, text string"), "kept", "rows"))
+    expected = [(1, one), (3, other), (3, "short"), (4, None), (None, one)]
+    assert sorted(map(tuple, kept.collect()), key=str) == [(*row, "theirs", "theirs") for row in expected]
+
+
 def test_documents_that_fill_one_template_differently_are_never_paired_with_each_other(spark, monkeypatch):
     measure, joined_rows = Salting.measure, {}
 
