@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.llm.expressions import readable
-from flowweir.llm.texts import BATCH_BYTES, limit_batches, slices
+from flowweir.llm.texts import BATCH_BYTES, limit_batches, release_memory, slices
 from flowweir.llm.tokens import Encoder
 
 ID_BYTES = 4
 # Only for estimating how many pieces a corpus will give.
 USUAL_BYTES_PER_TOKEN = 4
+LOW_MEMORY_WORDS, LOW_MEMORY_SLICE_BYTES = 500_000, 2 << 20
 
 PIECES = "doc_id long, start long, doc_tokens long, ids binary, copy long"
 PLACED_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -44,13 +45,14 @@ def pack_documents(
     capacity: int = 4096,
     max_padding: float = 0.01,
     group_pieces: int = 2048,
+    low_memory: bool = False,
 ) -> DataFrame:
     """Pack ``doc_id`` and ``text`` into sequences of at most ``capacity`` tokens, and return one row per piece.
 
     A document is its token ids and then ``end_id``, ``doc_tokens`` in all. A piece holds ``length`` of them
     from ``start`` on, as little-endian 32-bit numbers in ``ids``, and lies at ``offset`` in ``sequence_id``.
     Padding stays within the share ``max_padding`` plus one sequence per group. Only the process that submits
-    the job reads ``tokenizer_file``.
+    the job reads ``tokenizer_file``. ``low_memory`` gives the same result with smaller workers and more CPU time.
 
     A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one with a null id,
     and other columns are ignored. For distinct rows the result does not depend on their partitioning.
@@ -62,11 +64,15 @@ def pack_documents(
     limit_batches(documents.sparkSession)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, copies = Encoder(definition), Counter()
+        encoder = Encoder(definition, LOW_MEMORY_WORDS) if low_memory else Encoder(definition)
+        copies = Counter()
         for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES):
+            for part in slices(batch["text"], LOW_MEMORY_SLICE_BYTES if low_memory else BATCH_BYTES):
                 yield _pieces(batch[part], encoder, copies, end_id, capacity)
-        pa.default_memory_pool().release_unused()
+                if low_memory:
+                    release_memory()
+        del encoder
+        release_memory()
 
     def place(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _place(pieces, key[0].as_py() << 32, capacity, max_padding)

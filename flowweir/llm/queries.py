@@ -39,10 +39,11 @@ def production_quality_model(documents: DataFrame, data_dir: str) -> quality_cla
     return quality_classifier.fit_quality_model(documents, labels.where(~is_held_out()))
 
 
-def production_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def production_packing(documents: DataFrame, tokenizer_dir: str | None = None, low_memory: bool = False) -> DataFrame:
     """Pack into sequences of 4096 tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.pack_documents(documents, tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packing.pack_documents(documents, tokenizer_file, END_OF_DOCUMENT, low_memory=low_memory)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def production_mix(documents: DataFrame) -> DataFrame:

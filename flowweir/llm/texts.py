@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from flowweir.llm.expressions import readable
 
 # Tasks work on about this much text at a time, which bounds their scratch arrays. No text is ever cut.
-SLICE_BYTES = 2 << 20
-BATCH_BYTES, BATCH_SETTING = 2 * SLICE_BYTES, "spark.sql.execution.arrow.maxBytesPerBatch"
+SLICE_BYTES = 1 << 20
+BATCH_BYTES, BATCH_SETTING = 4 * SLICE_BYTES, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA, FIRST_MIX, SECOND_MIX = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
@@ -30,6 +30,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's allocator and the system's keep after it is freed, since a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with about ``size`` bytes each."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
@@ -46,8 +52,7 @@ def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Col
         for texts in batches:
             for part in slices(texts):
                 yield function(texts[part])
-        # The worker outlives its task, and would keep the freed memory while it idles.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return in_slices(readable(text))
 

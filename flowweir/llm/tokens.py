@@ -9,6 +9,8 @@ from flowweir.llm.texts import bounds_of, split_words, word_hashes
 
 ID_LISTS = pa.large_list(pa.uint32())
 SLOTS_PER_WORD = 4
+# Words that take more than this on average, with their ids, are forgotten sooner.
+BYTES_PER_WORD = 64
 WORDS_PER_CALL = 256
 # Words of printable ASCII and Western letters, which lower-casing and composing leave at their length in bytes.
 PLAIN_WORD = "^[!-~À-ÿ]+$"
@@ -21,7 +23,7 @@ class Encoder:
     Up to about ``remembered_words`` are then encoded once and looked up afterwards, which is several times faster.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 1_000_000):
+    def __init__(self, definition: str, remembered_words: int = 500_000):
         self.remembered_words = remembered_words
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
@@ -51,7 +53,8 @@ class Encoder:
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of each word. A word whose hash slot has gone to another since is encoded anew."""
-        if len(self.known_words) > self.remembered_words:
+        held_bytes = self.known_words.nbytes + self.known_ids.nbytes
+        if max(len(self.known_words), held_bytes // BYTES_PER_WORD) > self.remembered_words:
             self._forget()
         slots = word_hashes(vocabulary) % np.uint64(len(self.places))
         places = self.places[slots]

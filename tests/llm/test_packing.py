@@ -62,6 +62,12 @@ def test_words_that_share_a_slot_or_were_forgotten_keep_their_ids(ids_of, rememb
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1].tolist()
 
 
+def test_saving_memory_changes_no_piece(spark):
+    corpus = documents(spark, [*ODD_TEXTS, *map(prose, range(30))])
+    usual, saving = (sorted(queries.production_packing(corpus, low_memory=low).collect()) for low in (False, True))
+    assert usual == saving
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 12])
 def test_differencing_gives_the_loads_of_the_plain_method(count):
     lengths = random.Random(count).sample(range(1, 10**9), 40)
