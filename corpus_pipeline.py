@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack every row, copies too. The result has a row per piece, with its token ``ids``."""
-    return queries.production_packing(docs)
+    # The earlier stages have grown the executors' heaps, which leaves little room for Python workers.
+    return queries.production_packing(docs, low_memory=True)
 
 
 STAGES = [
