@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowweir.llm.expressions import readable
-from flowweir.llm.texts import BATCH_BYTES, limit_batches, release_memory, slices
+from flowweir.llm.texts import limit_batches, release_memory, slices
 from flowweir.llm.tokens import Encoder
 
 ID_BYTES = 4
 # Only for estimating how many pieces a corpus will give.
 USUAL_BYTES_PER_TOKEN = 4
+# A word is looked up once per slice, so the encoder is faster on large ones.
+ENCODED_BYTES = 16 << 20
 LOW_MEMORY_WORDS, LOW_MEMORY_SLICE_BYTES = 500_000, 2 << 20
 
 PIECES = "doc_id long, start long, doc_tokens long, ids binary, copy long"
@@ -61,13 +63,14 @@ def pack_documents(
     expected_pieces = 1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (USUAL_BYTES_PER_TOKEN * capacity))
     groups = math.ceil((documents.agg(F.sum(expected_pieces)).first()[0] or 1) / group_pieces)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    limit_batches(documents.sparkSession)
+    if low_memory:
+        limit_batches(documents.sparkSession)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, LOW_MEMORY_WORDS) if low_memory else Encoder(definition)
         copies = Counter()
         for batch in batches:
-            for part in slices(batch["text"], LOW_MEMORY_SLICE_BYTES if low_memory else BATCH_BYTES):
+            for part in slices(batch["text"], LOW_MEMORY_SLICE_BYTES if low_memory else ENCODED_BYTES):
                 yield _pieces(batch[part], encoder, copies, end_id, capacity)
                 if low_memory:
                     release_memory()
