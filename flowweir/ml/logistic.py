@@ -4,6 +4,9 @@ Flow measures are few but extremely heavy-tailed. On them a first-order solver s
 data fifty to several hundred times and can stop short of the optimum. Newton's method needs about ten
 passes. In each pass the tasks reduce their samples to a loss, a gradient and a Hessian, which Spark adds
 up. Any number of models, such as a whole cross-validation grid, share the same passes.
+
+The loss of an enormous flow has a sharp bend that no Hessian shows from afar, so a step can be thousands of
+times too long. The tasks therefore also trace such bends along the step, and one pass tells how far to go.
 """
 
 import logging
@@ -30,6 +33,11 @@ TOLERANCE = 1e-11
 # One enormous value can hold nearly all of a feature's curvature and make every step look useless. Each step then
 # cuts that curvature to about a third. So the promise counts only once no curvature falls below this share.
 STEADY = 0.9
+# A sample's loss can bend sharply within a step that moves its margin by more than this.
+SHARP_MOVE = 4.0
+# The shares of a step at which bends are traced, and the most that is kept of a step that overshot.
+STEP_SHARES = np.geomspace(2.0**-32, 1.0, 513)
+LONGEST_RETRY = 0.9
 
 NO_PRIOR = LinearModel(0.0, ())
 
@@ -64,9 +72,10 @@ class _Descent:
         self.stretch = np.ones_like(self.best)
         self.finished = False
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: np.ndarray, bends: np.ndarray | None = None) -> None:
         """Given the sums at ``best + step``, move there and plan the next step, or shorten one that overshot.
 
+        With its ``bends``, a step is shortened to where the objective is least; without them it is halved.
         A weight that an enormous value holds back takes steps of twice the length each time, until its slope turns.
         """
         if not np.isfinite(sums).all():
@@ -76,7 +85,7 @@ class _Descent:
         value = loss + self.penalty @ (point - self.anchor) ** 2 / 2
         slope, is_stretched = gradient + self.penalty * (point - self.anchor), self.stretch > 1
         if value > self.best_value * (1 + TOLERANCE) or (slope * self.slope < 0)[is_stretched].any():
-            self.step /= self.stretch if is_stretched.any() else 2
+            self.step *= 1 / self.stretch if is_stretched.any() else self._share_to_keep(slope, bends)
             self.stretch[:] = 1
             return
         curvature = curvature.reshape(len(point), -1)
@@ -92,6 +101,17 @@ class _Descent:
         self.best, self.best_value, self.slope, self.curvatures = point, value, slope, np.diag(hessian)
         self.finished = is_spent and not is_held_back.any()
 
+    def _share_to_keep(self, end_slope: np.ndarray, bends: np.ndarray | None) -> float:
+        """The share of the step at which the slope along it is 0.
+
+        ``bends`` is how far sharp bends have raised that slope at each of ``STEP_SHARES``. The rest rises evenly.
+        """
+        if bends is None:
+            return 0.5
+        start, end = self.slope @ self.step, end_slope @ self.step
+        slopes = start + bends + STEP_SHARES * max(end - start - bends[-1], 0.0)
+        return min(np.interp(0.0, slopes, STEP_SHARES), LONGEST_RETRY)
+
     def model(self) -> LinearModel:
         """The best model so far."""
         *weights, intercept = (self.best + self.step if self.finished else self.best).tolist()
@@ -105,44 +125,74 @@ def fit_models(
     features: Sequence[str] = MODEL_FEATURES,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[LinearModel]:
-    """Fit one model per objective. The samples are read once per iteration, so they should be cached."""
-    fold = F.col("fold") if "fold" in samples.columns else F.lit(0)
-    matrix = samples.select("label", fold.alias("fold"), *features)
+    """Fit one model per objective. The samples are read once and kept in packed form for the iterations."""
     descents = [_Descent(objective, features) for objective in objectives]
     active = descents
-    for _ in range(max_iterations):
-        for index, sums in _loss_sums(matrix, active).collect():
-            active[index].advance(sums.toArray())
-        active = [fit for fit in active if not fit.finished]
-        if not active:
-            break
-    else:
-        log.warning("%d of %d fits did not converge in %d iterations", len(active), len(descents), max_iterations)
+    with cached(_packed(samples, features)) as blocks:
+        for _ in range(max_iterations):
+            for index, sums, bends in _loss_sums(blocks, active).collect():
+                active[index].advance(sums.toArray(), bends.toArray())
+            active = [fit for fit in active if not fit.finished]
+            if not active:
+                break
+        else:
+            log.warning("%d of %d fits did not converge in %d iterations", len(active), len(descents), max_iterations)
     return [fit.model() for fit in descents]
 
 
-def _loss_sums(matrix: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
-    """Per fit, one vector with the summed log loss, its gradient and its Hessian at the planned point."""
-    trials = [(fit.best + fit.step, fit.centers, fit.spreads, fit.class_weights, fit.held_out_fold) for fit in descents]
+def _packed(samples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each Arrow batch of samples as one ``block`` of doubles: its labels, its folds, and then each feature.
 
-    # This closure refers to nothing in the package, so executors need only NumPy and Arrow.
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Handing single rows to Python costs several times more than the sums over them, so it is done only once.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, folds, *inputs = (column.to_numpy() for column in batch.columns)
-            values, signs, sums = np.column_stack(inputs), 2 * labels - 1, []
-            for point, centers, spreads, class_weights, held_out_fold in trials:
-                scaled = np.column_stack([(values - centers) / spreads, np.ones(len(values))])
-                weights = class_weights[labels] * (folds != (held_out_fold or -1))
-                agreement = signs * (scaled @ point)
-                odds = np.exp(-np.abs(agreement))
-                loss = weights @ (np.maximum(-agreement, 0) + np.log1p(odds))
-                residuals = -signs * weights * np.where(agreement < 0, 1, odds) / (1 + odds)
-                curvature = (scaled.T * (weights * odds / (1 + odds) ** 2)) @ scaled
-                sums.append(np.concatenate([[loss], residuals @ scaled, curvature.ravel()]))
-            yield pa.record_batch({"fit": range(len(trials)), "sums": sums})
-
-    partials = matrix.mapInArrow(partial_sums, "fit bigint, sums array<double>")
-    return partials.groupBy("fit").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
+            block = np.array([column.to_numpy() for column in batch.columns], dtype=float)
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    fold = F.col("fold") if "fold" in samples.columns else F.lit(0)
+    return samples.select("label", fold.alias("fold"), *features).mapInArrow(pack, "block binary")
+
+
+def _loss_sums(blocks: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
+    """Per fit, two vectors: the summed log loss, gradient and Hessian at the planned point, and the step's bends."""
+    trials = [(fit.best, fit.step, fit.centers, fit.spreads, fit.class_weights, fit.held_out_fold) for fit in descents]
+    width = len(descents[0].best)
+
+    # These closures need nothing of the package but constants, so executors need only NumPy and Arrow.
+    def sums_at(point: np.ndarray, signed: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        agreement = point @ signed
+        odds = np.exp(-np.abs(agreement))
+        loss = weights @ (np.maximum(-agreement, 0) + np.log1p(odds))
+        residuals = weights * np.where(agreement < 0, 1, odds) / (1 + odds)
+        curvature = (signed * (weights * odds / (1 + odds) ** 2)) @ signed.T
+        return np.concatenate([[loss], -(signed @ residuals), curvature.ravel()])
+
+    def slope_rises(starts: np.ndarray, moves: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
+        return moves * (np.exp(-np.logaddexp(0, starts)) - np.exp(-np.logaddexp(0, starts + shares * moves)))
+
+    def bends_along(best: np.ndarray, step: np.ndarray, signed: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        moves = step @ signed
+        far = np.flatnonzero(np.abs(moves) > SHARP_MOVE)
+        starts, moves, weights = best @ signed[:, far], moves[far], weights[far]
+        bent = slope_rises(starts, moves, 1.0) > 1
+        return slope_rises(starts[bent], moves[bent], STEP_SHARES[:, None]) @ weights[bent]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, bends = np.zeros((len(trials), 1 + width + width**2)), np.zeros((len(trials), len(STEP_SHARES)))
+        for block in (block for batch in batches for block in batch["block"]):
+            (labels, folds), values = np.split(np.frombuffer(block.as_buffer()).reshape(width + 1, -1), [2])
+            for index, (best, step, centers, spreads, class_weights, held_out_fold) in enumerate(trials):
+                scaled = (values - centers[:, None]) / spreads[:, None]
+                signed = np.vstack([scaled, np.ones_like(labels)]) * (2 * labels - 1)
+                weights = class_weights[labels.astype(int)] * (folds != (held_out_fold or -1))
+                sums[index] += sums_at(best + step, signed, weights)
+                bends[index] += bends_along(best, step, signed, weights)
+        yield pa.record_batch({"fit": range(len(sums)), "sums": list(sums), "bends": list(bends)})
+
+    partials = blocks.mapInArrow(partial_sums, "fit bigint, sums array<double>, bends array<double>")
+    return partials.groupBy("fit").agg(*(Summarizer.sum(array_to_vector(F.col(name))) for name in ("sums", "bends")))
 
 
 def fit_balanced(

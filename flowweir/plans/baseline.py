@@ -14,7 +14,6 @@ from flowweir.operators.splitting import Lottery
 from flowweir.schema import ATTACK, BASELINE_FEATURES, BIGINT, DOUBLE, STRING, TABLE_FEATURES, columns
 from flowweir.sources.delivery import Delivery, read_delivery_folder
 from flowweir.sources.lake import overwrite_folder, read_folder
-from flowweir.sources.storage import cached
 from flowweir.sources.tables import small_table
 from flowweir.sources.warehouse import replace_table
 
@@ -79,11 +78,11 @@ def train_baseline(spark: SparkSession, feature_table: str, run_log: RunLog, key
     lottery = Lottery(samples, key)
     require_both_labels(lottery.label_counts)
     parts = lottery.random_split()
-    with cached(parts.where(F.col("subset") == "fit").select("label", *BASELINE_FEATURES)) as fit_part:
-        fit_counts = count_labels(fit_part)
-        require_both_labels(fit_counts)
-        objective = Objective(Scaling.unscaled(BASELINE_FEATURES))
-        (model,) = fit_models(fit_part, [objective], BASELINE_FEATURES, MAX_ITERATIONS)
+    fit_part = parts.where(F.col("subset") == "fit")
+    fit_counts = count_labels(fit_part)
+    require_both_labels(fit_counts)
+    objective = Objective(Scaling.unscaled(BASELINE_FEATURES))
+    (model,) = fit_models(fit_part, [objective], BASELINE_FEATURES, MAX_ITERATIONS)
 
     scored = model.score(parts, key, "label", "subset")
     held_out = scored.where(F.col("subset") == "holdout").withColumnRenamed("probability", "score")

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from flowweir.errors import MissingInput, NotEnoughSamples
 from flowweir.ml import logistic
@@ -106,6 +107,38 @@ def test_the_descent_reaches_the_least_loss_with_an_outlier_in_any_feature(small
         assert descent.finished and sums(*samples, descent.best + descent.step)[0] == pytest.approx(least, rel=1e-4)
 
 
+def test_a_few_enormous_flows_among_many_cost_few_passes(spark, monkeypatch):
+    # Made up for the test: two transfers of gigabytes, and ordinary flows that each come 300 times.
+    random, labels, copies = np.random.default_rng(5), np.arange(2_000) % 2, np.full(2_000, 300)
+    packets = np.ceil(random.lognormal(2, 1.5, (2_000, 2)))
+    sizes = np.round(packets * random.uniform(100, 1_000, (2_000, 2)) * (1 + labels[:, None] / 2))
+    packets[:2] = random.integers(1_000_000, 4_000_000, (2, 2))
+    sizes[:2], labels[:2], copies[:2] = 1_400 * packets[:2], 0, 1
+    inputs, features = np.hstack([packets, sizes]), ["spkts", "dpkts", "sbytes", "dbytes"]
+    layout = "spkts double, dpkts double, sbytes double, dbytes double, label int, copies int"
+    flows = table(spark, layout, zip(*inputs.T.tolist(), labels.tolist(), copies.tolist()))
+    samples = flows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+
+    passes = fail_on_call(monkeypatch, logistic, "_loss_sums")
+    (model,) = fit_models(samples, [Objective(Scaling.unscaled(features))], features, 20)
+    assert len(passes) <= 12
+    point = exact.minimise(inputs, labels, copies)
+    found = [row.probability for row in model.score(flows).collect()]
+    assert found == pytest.approx(exact.sigmoid(inputs @ point[:-1] + point[-1]), abs=1e-5)
+
+
+def test_a_fit_reads_each_sample_once(spark):
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    read = spark.sparkContext.accumulator(0)
+    samples = table(spark, "dur double, label int", [(float(n % 9), int(n % 9 + n % 4 > 5)) for n in range(90)])
+    fit_models(samples.mapInArrow(counted, samples.schema), [Objective(Scaling.unscaled(["dur"]))], ["dur"])
+    assert read.value == 90
+
+
 def test_the_published_coefficients_are_those_of_the_whole_split(spark, data_dir):
     terms = queries.classifier_coefficients(spark, data_dir).toPandas().set_index("term")
     flows = exact.labelled(exact.distinct_flows(data_dir), "train")
