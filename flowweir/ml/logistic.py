@@ -10,6 +10,7 @@ times too long. The tasks therefore also trace such bends along the step, and on
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -156,9 +157,14 @@ def _packed(samples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _loss_sums(blocks: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
-    """Per fit, two vectors: the summed log loss, gradient and Hessian at the planned point, and the step's bends."""
-    trials = [(fit.best, fit.step, fit.centers, fit.spreads, fit.class_weights, fit.held_out_fold) for fit in descents]
-    width = len(descents[0].best)
+    """Per fit, two vectors: the summed log loss, gradient and Hessian at the planned point, and the step's bends.
+
+    Fits that differ only in their penalty share the work of picking, standardising and weighting the samples.
+    """
+    count, width, trials = len(descents), len(descents[0].best), defaultdict(list)
+    for index, fit in enumerate(descents):
+        preparation = fit.held_out_fold, tuple(fit.centers), tuple(fit.spreads), tuple(fit.class_weights)
+        trials[preparation].append((index, fit.best, fit.step))
 
     # These closures need nothing of the package but constants, so executors need only NumPy and Arrow.
     def sums_at(point: np.ndarray, signed: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -180,16 +186,20 @@ def _loss_sums(blocks: DataFrame, descents: Sequence[_Descent]) -> DataFrame:
         return slope_rises(starts[bent], moves[bent], STEP_SHARES[:, None]) @ weights[bent]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, bends = np.zeros((len(trials), 1 + width + width**2)), np.zeros((len(trials), len(STEP_SHARES)))
+        sums, bends = np.zeros((count, 1 + width + width**2)), np.zeros((count, len(STEP_SHARES)))
         for block in (block for batch in batches for block in batch["block"]):
             (labels, folds), values = np.split(np.frombuffer(block.as_buffer()).reshape(width + 1, -1), [2])
-            for index, (best, step, centers, spreads, class_weights, held_out_fold) in enumerate(trials):
-                scaled = (values - centers[:, None]) / spreads[:, None]
-                signed = np.vstack([scaled, np.ones_like(labels)]) * (2 * labels - 1)
-                weights = class_weights[labels.astype(int)] * (folds != (held_out_fold or -1))
-                sums[index] += sums_at(best + step, signed, weights)
-                bends[index] += bends_along(best, step, signed, weights)
-        yield pa.record_batch({"fit": range(len(sums)), "sums": list(sums), "bends": list(bends)})
+            for (held_out_fold, centers, spreads, class_weights), fits in trials.items():
+                kept = folds != (held_out_fold or -1)
+                kept_labels = labels[kept].astype(int)
+                signs, weights = 2.0 * kept_labels - 1, np.take(class_weights, kept_labels)
+                signed = np.tile(signs, (width, 1))
+                for row, feature, center, spread in zip(signed, values.compress(kept, axis=1), centers, spreads):
+                    row *= (feature - center) / spread
+                for index, best, step in fits:
+                    sums[index] += sums_at(best + step, signed, weights)
+                    bends[index] += bends_along(best, step, signed, weights)
+        yield pa.record_batch({"fit": range(count), "sums": list(sums), "bends": list(bends)})
 
     partials = blocks.mapInArrow(partial_sums, "fit bigint, sums array<double>, bends array<double>")
     return partials.groupBy("fit").agg(*(Summarizer.sum(array_to_vector(F.col(name))) for name in ("sums", "bends")))

@@ -43,7 +43,7 @@ def tune_regularization(
     """Cross-validate each inverse strength ``c`` on the train split and store the best, fitted on all of it.
 
     Returns one row per candidate and fold, and logs one run per candidate. All fits, including those on
-    the whole split, share the same dozen passes over the flows.
+    the whole split, share the same ten to twenty passes over the flows.
     """
     started_at = now()
     with cached(labelled_samples(flows, key, split="train")) as samples:

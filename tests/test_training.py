@@ -43,6 +43,23 @@ def separable_flows(count=40):
     return [flow(n, label=n % 2, sttl=60 + n % 2 * 150 + n, dataset_split=splits[n % 4]) for n in range(count)]
 
 
+def heavy_tailed_flows(spark):
+    # Made up for the tests: two transfers of gigabytes, and ordinary flows that each stand for 300.
+    random, labels, copies = np.random.default_rng(5), np.arange(2_000) % 2, np.full(2_000, 300)
+    packets = np.ceil(random.lognormal(2, 1.5, (2_000, 2)))
+    sizes = np.round(packets * random.uniform(100, 1_000, (2_000, 2)) * (1 + labels[:, None] / 2))
+    packets[:2] = random.integers(1_000_000, 4_000_000, (2, 2))
+    sizes[:2], labels[:2], copies[:2] = 1_400 * packets[:2], 0, 1
+    layout = "kind long, spkts double, dpkts double, sbytes double, dbytes double, label int, copies int"
+    columns = np.arange(2_000), *packets.T, *sizes.T, labels, copies
+    return table(spark, layout, zip(*(column.tolist() for column in columns)))
+
+
+def with_copies(flows):
+    first_id = F.col("kind") * 1_000
+    return flows.withColumn("flow_id", F.explode(F.sequence(first_id, first_id + F.col("copies") - 1)))
+
+
 def test_scaling_uses_the_population_deviation_and_survives_storage(spark, tmp_path):
     samples = table(spark, "a double, b double", [(1.0, 0.1), (3.0, 0.1)] * 3)
     scaling = Scaling.fit(samples, ["a", "b"])
@@ -108,21 +125,13 @@ def test_the_descent_reaches_the_least_loss_with_an_outlier_in_any_feature(small
 
 
 def test_a_few_enormous_flows_among_many_cost_few_passes(spark, monkeypatch):
-    # Made up for the test: two transfers of gigabytes, and ordinary flows that each come 300 times.
-    random, labels, copies = np.random.default_rng(5), np.arange(2_000) % 2, np.full(2_000, 300)
-    packets = np.ceil(random.lognormal(2, 1.5, (2_000, 2)))
-    sizes = np.round(packets * random.uniform(100, 1_000, (2_000, 2)) * (1 + labels[:, None] / 2))
-    packets[:2] = random.integers(1_000_000, 4_000_000, (2, 2))
-    sizes[:2], labels[:2], copies[:2] = 1_400 * packets[:2], 0, 1
-    inputs, features = np.hstack([packets, sizes]), ["spkts", "dpkts", "sbytes", "dbytes"]
-    layout = "spkts double, dpkts double, sbytes double, dbytes double, label int, copies int"
-    flows = table(spark, layout, zip(*inputs.T.tolist(), labels.tolist(), copies.tolist()))
-    samples = flows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-
+    flows, features = heavy_tailed_flows(spark), ["spkts", "dpkts", "sbytes", "dbytes"]
     passes = fail_on_call(monkeypatch, logistic, "_loss_sums")
-    (model,) = fit_models(samples, [Objective(Scaling.unscaled(features))], features, 20)
+    (model,) = fit_models(with_copies(flows), [Objective(Scaling.unscaled(features))], features, 20)
     assert len(passes) <= 12
-    point = exact.minimise(inputs, labels, copies)
+    rows = flows.toPandas()
+    inputs = rows[features].to_numpy()
+    point = exact.minimise(inputs, rows.label.to_numpy(), rows.copies.to_numpy())
     found = [row.probability for row in model.score(flows).collect()]
     assert found == pytest.approx(exact.sigmoid(inputs @ point[:-1] + point[-1]), abs=1e-5)
 
@@ -263,6 +272,32 @@ def test_cross_validation_matches_separate_exact_fits(spark, odd_dir, tmp_path,
     assert stored.margin.to_numpy() == pytest.approx(exact.balanced_classifier(dealt, best)(dealt), abs=1e-6)
 
 
+def test_cross_validation_with_enormous_flows_costs_few_passes(spark, tmp_path, run_log, monkeypatch):
+    flows = with_copies(heavy_tailed_flows(spark)).withColumn("dataset_split", F.lit("train"))
+    flows = flows.withColumns({name: F.lit(0.0) for name in MODEL_FEATURES if name not in flows.columns})
+    passes = fail_on_call(monkeypatch, logistic, "_loss_sums", 30)
+    assert tuning.tune_regularization(flows, f"{tmp_path}/model", run_log).count() == 25
+    assert len(passes) <= 20
+
+
+def test_fits_that_share_passes_equal_fits_on_their_own_samples(spark):
+    rows = [(float(n % 9), int(n % 9 + n % 4 > 5), 1 + n // 45) for n in range(90)]
+    samples = table(spark, "dur double, label int, fold int", rows).repartitionByRange(2, "fold")
+    plain, scaled = Scaling.unscaled(["dur"]), Scaling({"dur": 4.0}, {"dur": 2.5})
+    objectives = [
+        Objective(plain, held_out_fold=1),
+        Objective(plain, held_out_fold=2),
+        Objective(scaled, held_out_fold=1),
+        Objective(plain, {0: 1.0, 1: 3.0}, held_out_fold=1),
+        Objective(plain, c=0.01, held_out_fold=1),
+    ]
+    for objective, model in zip(objectives, fit_models(samples, objectives, ["dur"]), strict=True):
+        values, labels, _ = map(np.array, zip(*(row for row in rows if row[2] != objective.held_out_fold)))
+        inputs = (values[:, None] - objective.scaling.centers["dur"]) / objective.scaling.spreads["dur"]
+        point = exact.minimise(inputs, labels, np.vectorize(objective.class_weights.get)(labels), objective.c)
+        assert [model.terms[0].weight, model.intercept] == pytest.approx(point, abs=1e-6)
+
+
 def test_the_challenger_is_judged_on_the_test_split(spark, medium_dir):
     (outcome,) = scoring_queries.retrain_and_promote(spark, medium_dir).collect()
     flows = exact.distinct_flows(medium_dir)
