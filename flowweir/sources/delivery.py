@@ -153,7 +153,7 @@ def read_delivery_folder(spark: SparkSession, raw_folder: str) -> Delivery:
 
 
 def _read_files(spark: SparkSession, paths: Mapping[str | None, Sequence[str]]) -> Delivery:
-    """Read the files of each split. One aggregate finds all headers, however many files there are."""
+    """Read the files, split by split in the order given. One aggregate finds all headers, however many files there are."""
 
     def non_empty_lines(split: str | None) -> DataFrame:
         return spark.read.text(list(paths[split])).where(F.col("value") != "").select(
@@ -178,6 +178,7 @@ def _read_files(spark: SparkSession, paths: Mapping[str | None, Sequence[str]])
     headers = first_blocks.groupBy("file_id", "dataset_split").agg(F.min_by("line_text", "position"))
     files = [CsvFile(*row) for row in sorted(headers.collect())]
     files += [CsvFile(0, split, "") for split in paths.keys() - {file.dataset_split for file in files}]
+    files.sort(key=lambda file: list(paths).index(file.dataset_split))
     body = lines.drop("dataset_split").mapInArrow(without_headers, "file_id bigint, line_text string")
     return Delivery(files, body.withColumn("line_id", F.monotonically_increasing_id()))
 

@@ -115,6 +115,15 @@ def test_many_files_take_no_more_jobs_than_few(spark, tmp_path, count_jobs):
     assert jobs[0] == jobs[1] and durations[1] == [(number,) for number in range(20)]
 
 
+def test_train_files_are_listed_before_test_files_whatever_their_paths(spark, tmp_path):
+    for split in ("train", "test"):
+        (tmp_path / split).mkdir()
+        for number in range(8):
+            write_csv(tmp_path / split / f"{number}.csv", "dur", f"{number}")
+    delivery = read_delivery(spark, f"{tmp_path}/train", f"{tmp_path}/test")
+    assert [file.dataset_split for file in delivery.files] == ["train"] * 8 + ["test"] * 8
+
+
 def test_a_missing_file_fails_at_once(spark, job):
     with pytest.raises(MissingInput, match="absent.csv"):
         read_delivery(spark, job.train, f"{job.lake}/absent.csv")
