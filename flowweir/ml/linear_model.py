@@ -22,14 +22,7 @@ MODEL_RECORD = columns(
     intercept=DOUBLE,
     terms=ArrayType(columns(feature=STRING, center=DOUBLE, spread=DOUBLE, weight=DOUBLE)),
 )
-VARIANTS = ArrayType(
-    columns(
-        variant=INT,
-        intercept=DOUBLE,
-        slots=ArrayType(INT),
-        **dict.fromkeys(("centers", "spreads", "weights"), ArrayType(DOUBLE)),
-    )
-)
+VARIANT_TERM = {"slot": INT, "center": DOUBLE, "spread": DOUBLE, "weight": DOUBLE}
 COEFFICIENT_TABLE = columns(term=STRING, center=DOUBLE, spread=DOUBLE, coefficient=DOUBLE)
 
 
@@ -112,23 +105,18 @@ def margins_side_by_side(flows: DataFrame, models: Sequence[LinearModel], *keep:
     """
     width = max((len(model.terms) for model in models), default=0)
     slots = {name: slot for slot, name in enumerate(MODEL_FEATURES, start=1)}
+    fields = {f"{name}_{at}": kind for at in range(width) for name, kind in VARIANT_TERM.items()}
+    layout = columns(variant=INT, intercept=DOUBLE, **fields)
     variants = []
     for index, model in enumerate(models):
-        terms = model.terms + (Term("", 0.0, 1.0, 0.0),) * (width - len(model.terms))
-        variants.append(
-            {
-                "variant": index,
-                "intercept": model.intercept,
-                "slots": [slots.get(term.feature, 0) for term in terms],
-                "centers": [term.center for term in terms],
-                "spreads": [term.spread or 1.0 for term in terms],
-                "weights": [term.weight for term in terms],
-            }
-        )
-    parts = (f"weights[{at}] * (inputs[slots[{at}]] - centers[{at}]) / spreads[{at}]" for at in range(width))
+        values = [index, model.intercept]
+        for term in model.terms + (Term("", 0.0, 1.0, 0.0),) * (width - len(model.terms)):
+            values += [slots.get(term.feature, 0), term.center, term.spread or 1.0, term.weight]
+        variants.append(dict(zip(layout.names, values)))
+    parts = (f"weight_{at} * (inputs[slot_{at}] - center_{at}) / spread_{at}" for at in range(width))
     return (
         flows.select(*keep, F.array(F.lit(0.0), *map(finite_or_zero, MODEL_FEATURES)).alias("inputs"))
-        .select("*", F.inline(F.from_json(F.lit(json.dumps(variants)), VARIANTS)))
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(variants)), ArrayType(layout))))
         .select(*keep, "variant", F.expr(f"intercept + ({' + '.join(['0D', *parts])})").alias("score"))
     )
 

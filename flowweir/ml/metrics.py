@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowweir.functions.flows import is_attack, is_normal
 from flowweir.functions.numeric import ratio_or_zero
+from flowweir.operators.bands import BAND, SLICE, in_bands
 from flowweir.operators.ordered import BLOCK, in_blocks, one_block_per_task
 
 # A score above the threshold predicts an attack. The margin 0 is the probability 0.5.
@@ -50,32 +51,61 @@ def with_rates(confusion: DataFrame) -> DataFrame:
     )
 
 
-def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``positives`` and ``negatives`` per group and distinct score. Ties collapse before the shuffle."""
+def score_counts(scored: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    """``positives``, ``negatives`` and any ``totals`` per group and score. Ties collapse before the shuffle."""
     return scored.groupBy(*by, "score").agg(
         F.count_if(is_attack()).alias("positives"),
         F.count_if(is_normal()).alias("negatives"),
+        *totals,
     )
 
 
-def evaluate(scored: DataFrame, by: Sequence[str], threshold: float = ALERT_PROBABILITY) -> DataFrame:
+def _tied_in_bands(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """Give each row the lowest ``score`` of its band, which is on the same side of the threshold, and a ``lead``.
+
+    The leads keep what the new ties hide. Over a band they add up to the pairs that the attack wins less those
+    that it loses: attacks count the normal rows at or below them, and normal rows take off the attacks likewise.
+    """
+    at_or_below = Window.partitionBy(BAND, SLICE, *by).orderBy("score")
+    attacks = F.sum("label").over(at_or_below)
+    normals = F.count("label").over(at_or_below) - attacks
+    return in_bands(scored, by, "score", threshold).select(
+        *by,
+        "label",
+        F.first("score").over(at_or_below).alias("score"),
+        F.when(is_attack(), normals).otherwise(-attacks).alias("lead"),
+    )
+
+
+def evaluate(
+    scored: DataFrame, by: Sequence[str], threshold: float = ALERT_PROBABILITY, banded: bool = False
+) -> DataFrame:
     """Per group: ``positives``, ``negatives``, the confusion matrix, its rates and the ROC area ``auc``.
 
     The area is the share of (attack, normal) pairs that the attack wins, ties counting half, and null if
     a class is missing. Pairs are counted within blocks of neighbouring scores and then between whole
     blocks, so no task ranks more than one block.
+
+    That shuffles each distinct score three times. With ``banded``, one shuffle settles the pairs within narrow
+    bands of scores, and each band goes on as a single score. The result is the same. See ``in_bands`` for the
+    rows that it suits.
     """
+    if banded:
+        counts = score_counts(_tied_in_bands(scored, by, threshold), by, F.sum("lead").alias("lead"))
+        lead = F.col("lead")
+    else:
+        counts, lead = score_counts(scored, by), F.lit(0)
     positives, negatives, alert = F.col("positives"), F.col("negatives"), F.col("score") > threshold
     sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "tp", "fp", "wins")]
     lower_in_block = F.sum(negatives).over(Window.partitionBy(*by, BLOCK).orderBy("score")) - negatives
     in_lower_blocks = F.sum(negatives).over(Window.partitionBy(*by).orderBy(BLOCK)) - negatives
     totals = (
-        one_block_per_task(in_blocks(score_counts(scored, by), by, ["score"]))
+        one_block_per_task(in_blocks(counts, by, ["score"]))
         .withColumns(
             {
                 "tp": F.when(alert, positives).otherwise(0),
                 "fp": F.when(alert, negatives).otherwise(0),
-                "wins": positives * (lower_in_block + negatives / 2),
+                "wins": positives * (lower_in_block + negatives / 2) + lead / 2,
             }
         )
         .groupBy(*by, BLOCK)
