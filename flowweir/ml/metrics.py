feature_ablation: hold fewer scores in each task

Symptom: Ablation spills on large inputs. On 0.06 GB nothing spills yet, but one task already held 170 MB.
Evidence: Each flow becomes twelve scores, yet the 8.1 million scores ran in tasks sized for 0.7 million flows. Hash tables of scores took 170 MB a task and the sort 101 MB. Ranking in bands removes the tables, but left the sort in 12 tasks.
Fix: Multiply the sorting tasks by the number of model variants, up to the count at which Spark would sort the shuffle in memory, and never below the session's own count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 766 -> 565 s, shuffle 3.03 -> 1.34 GB, spill 0.52 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 822 -> 134 MB; at 6 GB of input CPU 4610 -> 2420 s, shuffle 16.46 -> 8.02 GB, spill 5.92 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 78 -> 21 s, peak JVM execution memory of a task 1711 -> 268 MB; with hot keys, at 1 GB of input CPU 756 -> 560 s, shuffle 3.04 -> 1.34 GB, spill 0.54 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 822 -> 134 MB.

@@ -60,7 +60,7 @@ def score_counts(scored: DataFrame, by: Sequence[str], *totals: Column) -> DataF
     )
 
 
-def _tied_in_bands(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+def _tied_in_bands(scored: DataFrame, by: Sequence[str], threshold: float, fan_out: int) -> DataFrame:
     """Give each row the lowest ``score`` of its band, which is on the same side of the threshold, and a ``lead``.
 
     The leads keep what the new ties hide. Over a band they add up to the pairs that the attack wins less those
@@ -69,7 +69,7 @@ def _tied_in_bands(scored: DataFrame, by: Sequence[str], threshold: float) -> Da
     at_or_below = Window.partitionBy(BAND, SLICE, *by).orderBy("score")
     attacks = F.sum("label").over(at_or_below)
     normals = F.count("label").over(at_or_below) - attacks
-    return in_bands(scored, by, "score", threshold).select(
+    return in_bands(scored, by, "score", threshold, fan_out).select(
         *by,
         "label",
         F.first("score").over(at_or_below).alias("score"),
@@ -78,7 +78,7 @@ def _tied_in_bands(scored: DataFrame, by: Sequence[str], threshold: float) -> Da
 
 
 def evaluate(
-    scored: DataFrame, by: Sequence[str], threshold: float = ALERT_PROBABILITY, banded: bool = False
+    scored: DataFrame, by: Sequence[str], threshold: float = ALERT_PROBABILITY, banded: bool = False, fan_out: int = 1
 ) -> DataFrame:
     """Per group: ``positives``, ``negatives``, the confusion matrix, its rates and the ROC area ``auc``.
 
@@ -88,10 +88,10 @@ def evaluate(
 
     That shuffles each distinct score three times. With ``banded``, one shuffle settles the pairs within narrow
     bands of scores, and each band goes on as a single score. The result is the same. See ``in_bands`` for the
-    rows that it suits.
+    rows that it suits, and for ``fan_out``.
     """
     if banded:
-        counts = score_counts(_tied_in_bands(scored, by, threshold), by, F.sum("lead").alias("lead"))
+        counts = score_counts(_tied_in_bands(scored, by, threshold, fan_out), by, F.sum("lead").alias("lead"))
         lead = F.col("lead")
     else:
         counts, lead = score_counts(scored, by), F.lit(0)

@@ -7,7 +7,7 @@ before the row moves. As with blocks, the cuts come from a sample, which only de
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowweir.session import shuffle_partitions
@@ -20,17 +20,19 @@ CUTS_BELOW = "_cuts_below"
 CUTS_PER_TASK = 4
 MAX_CUTS = 8_000
 SAMPLE_SHARE = 0.02
+UNSORTED_SHUFFLE_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
-def in_bands(rows: DataFrame, by: Sequence[str], value: str, fixed_cut: float) -> DataFrame:
+def in_bands(rows: DataFrame, by: Sequence[str], value: str, fixed_cut: float, fan_out: int = 1) -> DataFrame:
     """Partition rows by ``BAND``, ``SLICE`` and group. Equal values share a band, and none crosses ``fixed_cut``.
 
     Bands go to the tasks in turn. Null and each value on a cut have a band to themselves, and a frequent value ends
     up on a cut. Only those bands come in several slices, one per group and incoming partition, so hot values spread.
 
     The rows are computed twice from their last shuffle, so this suits rows that are cheap to compute.
+    ``fan_out`` says how many of them each input row has become.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = _task_count(rows.sparkSession, fan_out)
     count = min(tasks * CUTS_PER_TASK, MAX_CUTS)
     located = _with_cuts_below(rows.withColumn(CUTS, _cuts(rows, value, count, fixed_cut)), value, count)
     below = F.col(CUTS_BELOW)
@@ -46,6 +48,17 @@ def in_bands(rows: DataFrame, by: Sequence[str], value: str, fixed_cut: float) -
     return banded.repartitionById(tasks, SLICE)
 
 
+def _task_count(spark: SparkSession, fan_out: int) -> int:
+    """The session's shuffle partitions, which are sized for the input, raised by the fan-out as far as that pays.
+
+    Up to a limit of partitions, Spark streams a shuffle to disk. Beyond it, each writing task sorts all its output
+    in memory, so further partitions would only move the burden there.
+    """
+    partitions = shuffle_partitions(spark)
+    limit = int(spark.sparkContext.getConf().get(UNSORTED_SHUFFLE_SETTING, "200"))
+    return max(partitions, min(partitions * fan_out, limit))
+
+
 def _cuts(rows: DataFrame, value: str, count: int, fixed_cut: float) -> Column:
     """``count`` sorted cuts: evenly spaced quantiles, the fixed one, and NaN, which Spark sorts above all numbers."""
     shares = F.expr(f"array({', '.join(f'{at / (count - 1)}D' for at in range(1, count - 1))})")

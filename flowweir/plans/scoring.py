@@ -62,7 +62,7 @@ def _judge_on_test_split(flows: DataFrame, models: Sequence[LinearModel]) -> Map
     """The metrics of each model, by its index, from one scan. Empty without labelled test flows."""
     test = flows.where(in_split("test") & is_labelled())
     scored = margins_side_by_side(test, models, "label")
-    judged = metrics.evaluate(scored, ["variant"], metrics.ALERT_MARGIN, banded=True)
+    judged = metrics.evaluate(scored, ["variant"], metrics.ALERT_MARGIN, banded=True, fan_out=len(models))
     return {row.variant: row for row in judged.collect()}
 
 

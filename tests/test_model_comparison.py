@@ -14,6 +14,7 @@ from flowweir.operators import bands
 from flowweir.plans import scoring
 from flowweir.queries import scoring as queries
 from flowweir.schema import MODEL_FEATURES
+from flowweir.session import shuffle_partitions
 from tests import exact
 from tests.builders import flow, frame, rows_of, table
 
@@ -34,20 +35,26 @@ def operators_of(node) -> list:
 
 
 @pytest.fixture
-def counters(monkeypatch):
-    """Gives one counter of each operator of a kind, from the plan that last judged models."""
+def operators(monkeypatch):
+    """Gives the operators of a kind in the plan that last judged models."""
     evaluate, results = metrics.evaluate, []
 
     def recording(*arguments, **options):
         results.append(evaluate(*arguments, **options))
         return results[-1]
 
-    def read(kind: str, counter: str) -> list[int]:
+    def find(kind: str) -> list:
         nodes = operators_of(results[-1]._jdf.queryExecution().executedPlan())
-        return [node.metrics().apply(counter).value() for node in nodes if node.nodeName().startswith(kind)]
+        return [node for node in nodes if node.nodeName().startswith(kind)]
 
     monkeypatch.setattr(metrics, "evaluate", recording)
-    return read
+    return find
+
+
+@pytest.fixture
+def counters(operators):
+    """Gives one counter of each of those operators."""
+    return lambda kind, counter: [node.metrics().apply(counter).value() for node in operators(kind)]
 
 
 def test_flows_are_read_once_and_each_score_is_shuffled_once(spark, medium_dir, counters):
@@ -57,6 +64,31 @@ def test_flows_are_read_once_and_each_score_is_shuffled_once(spark, medium_dir,
     assert len(counters("Scan", "numOutputRows")) == 1
 
 
+def test_ablation_holds_no_more_rows_in_a_task_than_its_input_does(spark, medium_dir, operators, counters):
+    flows = len(exact.labelled(exact.distinct_flows(medium_dir), "test"))
+    assert queries.feature_ablation(spark, medium_dir).count() == len(MODEL_FEATURES)
+    tasks = [exchange.outputPartitioning().numPartitions() for exchange in operators("Exchange")]
+    scores, ranking_tasks = max(zip(counters("Exchange", "shuffleRecordsWritten"), tasks))
+    assert scores / ranking_tasks <= flows / shuffle_partitions(spark)
+    # The aggregate below the range shuffle runs twice, first for the sample, so its counter is doubled.
+    *entries, doubled = sorted(counters("HashAggregate", "numOutputRows"))
+    assert max(*entries, doubled / 2) <= flows
+
+
+@pytest.mark.parametrize(("partitions", "fan_out", "tasks"), [(8, 0, 8), (8, 12, 96), (48, 12, 200), (300, 12, 300)])
+def test_tasks_follow_the_fan_out_but_never_make_a_shuffle_sort(spark, configure, capsys, partitions, fan_out, tasks):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    bands.in_bands(table(spark, "score double", [(1.0,)]), [], "score", 0.0, fan_out).explain()
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("labels", "areas"), [((), (None, None)), ((1, None), (None, None)), ((0, 1), (1.0, 0.5))])
+def test_ablation_has_areas_only_with_both_labels(spark, labels, areas):
+    flows = [flow(n, dataset_split="test", dur=n or None, label=label) for n, label in enumerate(labels)]
+    model = LinearModel(0.0, (Term("dur", 0.0, 1.0, 1.0), Term("dur", 1.0, 0.0, 2.0)))
+    assert rows_of(scoring.feature_ablation(frame(spark, flows * 2), model)) == [("dur", *areas)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 40, 6_000])
 def test_bands_change_no_metric(spark, count):
     draw = random.Random(4)
